@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -24,15 +24,14 @@ _SPELLING = {
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted_fields)
+    """A line's fields without their enclosing quotes; null if the quoting is broken."""
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), fields)
 
 
-def unquoted(field: Column) -> Column:
-    """A field's text without its enclosing quotes; null if that text is empty."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def spelled_as(text: Column, data_type: DataType) -> Column:
@@ -40,11 +39,16 @@ def spelled_as(text: Column, data_type: DataType) -> Column:
     return text.rlike(_SPELLING[data_type])
 
 
+def fits_type(text: Column, type_name: Column) -> Column:
+    """Whether a field is empty, or spells a value within the range of the SQL type of this name."""
+    verdict = F.when(text == "", True)
+    for data_type in _SPELLING:
+        value = text.try_cast(data_type)
+        in_range = F.abs(value) < float("inf") if data_type == DoubleType() else value.isNotNull()
+        verdict = verdict.when(type_name == data_type.simpleString(), spelled_as(text, data_type) & in_range)
+    return verdict.otherwise(True)
+
+
 def typed(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells; null if it is misspelled or out of the type's range."""
-    if data_type == StringType():
-        return text
-    value, fits = text.try_cast(data_type), spelled_as(text, data_type)
-    if data_type == DoubleType():
-        fits &= F.abs(value) < float("inf")
-    return F.when(fits, value)
+    """The value of a field that fits its type; null for an empty one."""
+    return F.when(text != "", text.try_cast(data_type))

@@ -17,6 +17,13 @@ from seatwise.sources.schemas import CHURN_MODEL
 INTERCEPT = "intercept"
 
 
+def probability_under(scaling: Scaling, terms: Mapping[str, float | Column]) -> Column:
+    """The logistic function of the intercept plus each coefficient times its standardised feature."""
+    # Added in name order, so that a model scores alike to the last bit after being stored and loaded.
+    products = (scaling.standardized(name) * terms[name] for name in sorted(scaling.features))
+    return 1 / (1 + F.exp(-sum(products, F.lit(terms[INTERCEPT]))))
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """A logistic regression on standardised features, together with the scaling it was trained under."""
@@ -35,10 +42,7 @@ class ChurnModel:
 
     def probability(self) -> Column:
         """The unrounded probability of churn, as if churned and retained accounts were equally common."""
-        contributions = self.contributions()
-        # Added in name order, so that a model scores alike to the last bit after being stored and loaded.
-        log_odds = sum((contributions[name] for name in sorted(contributions)), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
+        return probability_under(self.scaling, self.terms)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, with all that scoring needs."""

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import exact_mean
-from seatwise.functions.numeric import name_of_least
+from seatwise.functions.logic import name_of_least
 from seatwise.model.training import CELLS_PER_TASK
 from seatwise.operators.health import DIMENSIONS
-from seatwise.session import cached, checkpointed
+from seatwise.session import checkpointed
 
 Point = Sequence[float]
 
@@ -54,8 +54,8 @@ def _fit_centres(points: DataFrame, n_points: int, k: int, seed: int) -> list[Po
         return sorted(points.select(_AXES).take(k)) or [[0.0] * len(_AXES)]
     # MLlib draws its starting centres by position, so the layout must depend on the points alone.
     laid_out = points.repartition(math.ceil(n_points / CELLS_PER_TASK), *_AXES).sortWithinPartitions(*_AXES)
-    with cached(laid_out.select(array_to_vector(F.array(*_AXES)).alias("features"), "count")) as vectors:
-        fitted = KMeans(k=k, seed=seed, weightCol="count", maxIter=300, tol=0.01).fit(vectors)
+    vectors = checkpointed(laid_out).select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
+    fitted = KMeans(k=k, seed=seed, weightCol="count", maxIter=300, tol=0.01).fit(vectors)
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Collection, Hashable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Hashable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,11 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.numeric import flag
+from seatwise.functions.logic import flag
 from seatwise.model.churn_model import ChurnModel
 from seatwise.model.scaling import Scaling
 from seatwise.model.split import Split, balanced_weights, draw_split
-from seatwise.session import cached, concurrently, small_table
+from seatwise.session import checkpointed, concurrently, small_table
 from seatwise.settings import ModelRules
 
 CELLS_PER_TASK = 50_000
@@ -35,13 +34,18 @@ class TrainingCells:
 
     Stored features have two decimals, so the number of cells levels off as accounts are added, and each
     optimiser step reads the cells instead of the accounts. With counts as weights, the objective is
-    exactly the same. Any selection of groups can be fitted from the one cached table.
+    exactly the same. Any selection of groups can be fitted from the one table; ``group`` must have few values.
     """
 
-    def __init__(self, cells: DataFrame, scaling: Scaling) -> None:
-        self.table = cells
+    def __init__(
+        self, rows: DataFrame, scaling: Scaling, label: str = "is_churned", group: Column | None = None
+    ) -> None:
+        group = F.lit(0) if group is None else group
+        cells = rows.groupBy(group.alias("group"), F.col(label).alias("label"), *scaling.features)
+        self.table = checkpointed(cells.agg(F.count("*").alias("n")))
+        tallies = self.table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells"))
+        self._tallies = tallies.collect()
         self._scaling = scaling
-        self._tallies = cells.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells")).collect()
         self._vector = array_to_vector(F.array(*map(scaling.standardized, scaling.features)))
 
     @property
@@ -89,16 +93,6 @@ class TrainingCells:
         return ChurnModel(self._scaling, coefficients, fitted.intercept)
 
 
-@contextmanager
-def training_cells(
-    rows: DataFrame, scaling: Scaling, label: str = "is_churned", group: Column | None = None
-) -> Iterator[TrainingCells]:
-    """Collapse and cache ``rows`` for the fits inside the block. ``group`` must have few values."""
-    keys = [(F.lit(0) if group is None else group).alias("group"), F.col(label).alias("label"), *scaling.features]
-    with cached(rows.select(keys).groupBy("group", "label", *scaling.features).agg(F.count("*").alias("n"))) as cells:
-        yield TrainingCells(cells, scaling)
-
-
 @dataclass(frozen=True)
 class Trained:
     """A churn model with the accounts, split and rules that it was trained under."""
@@ -128,8 +122,8 @@ def split_and_scale(health: DataFrame, rules: ModelRules, n_folds: int = 1) -> t
 def train(health: DataFrame, rules: ModelRules = ModelRules()) -> Trained:
     """Train the churn model. ``health`` is read several times, so it should be stored or checkpointed."""
     split, scaling = split_and_scale(health, rules)
-    with training_cells(health.where(~split.is_test()), scaling) as cells:
-        return Trained(health, split, cells.fit(rules), rules)
+    model = TrainingCells(health.where(~split.is_test()), scaling).fit(rules)
+    return Trained(health, split, model, rules)
 
 
 def fit_per_group(health: DataFrame, column: str, values: Collection[str], rules: ModelRules) -> DataFrame:
@@ -138,9 +132,9 @@ def fit_per_group(health: DataFrame, column: str, values: Collection[str], rules
     Features are scaled over all accounts, so that the groups' coefficients can be compared.
     """
     spark, scaling = health.sparkSession, Scaling.measure(health, rules.features)
-    with training_cells(health.where(F.col(column).isin(list(values))), scaling, group=F.col(column)) as cells:
-        groups = [group for group in cells.groups if cells.has_both_classes([group])]
-        models = concurrently(spark, lambda group: cells.fit(rules, [group]), groups)
+    cells = TrainingCells(health.where(F.col(column).isin(list(values))), scaling, group=F.col(column))
+    groups = [group for group in cells.groups if cells.has_both_classes([group])]
+    models = concurrently(spark, lambda group: cells.fit(rules, [group]), groups)
     rows = []
     for group, model in zip(groups, models):
         sizes = cells.class_sizes([group])

@@ -11,13 +11,13 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.numeric import flag
+from seatwise.functions.logic import flag
+from seatwise.model.churn_model import INTERCEPT, probability_under
 from seatwise.model.scaling import Scaling
-from seatwise.model.training import MissingClassError, split_and_scale, training_cells
+from seatwise.model.training import MissingClassError, TrainingCells, split_and_scale
 from seatwise.operators.history import health_as_of
 from seatwise.operators.lifecycle import leaves_in, leaves_within
 from seatwise.operators.ranking import roc_auc
-from seatwise.operators.relational import as_rows
 from seatwise.session import concurrently, small_table
 from seatwise.settings import ModelRules, Settings
 
@@ -30,21 +30,22 @@ def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, r
     """
     spark, c_values = health.sparkSession, sorted({float(c_value) for c_value in c_values})
     split, scaling = split_and_scale(health, rules, n_folds)
-    with training_cells(health.where(~split.is_test()), scaling, group=split.fold()) as cells:
-        others = {fold: set(cells.groups) - {fold} for fold in cells.groups}
-        folds = [fold for fold in others if cells.has_both_classes([fold]) and cells.has_both_classes(others[fold])]
-        if not folds:
-            raise MissingClassError("No fold has churned and retained accounts both inside and outside it")
-        trials = list(product(c_values, folds))
-        fits = concurrently(spark, lambda trial: cells.fit(replace(rules, c_value=trial[0]), others[trial[1]]), trials)
-        models = dict(zip(trials, fits))
-
-        held_out = {
-            c_value: {"risk": F.coalesce(*[F.when(F.col("group") == fold, models[c_value, fold].probability()) for fold in folds])}
-            for c_value in c_values
-        }
-        scored = cells.table.select("group", "label", "n", as_rows("c_value", held_out))
-        areas = roc_auc(scored, F.col("risk"), F.col("label") == 1, F.col("n"), by=["c_value", "group"]).collect()
+    cells = TrainingCells(health.where(~split.is_test()), scaling, group=split.fold())
+    others = {fold: set(cells.groups) - {fold} for fold in cells.groups}
+    folds = [fold for fold in others if cells.has_both_classes([fold]) and cells.has_both_classes(others[fold])]
+    if not folds:
+        raise MissingClassError("No fold has churned and retained accounts both inside and outside it")
+
+    def fit_without(trial: tuple[float, int]) -> tuple[float, int, dict[str, float]]:
+        c_value, fold = trial
+        return c_value, fold, cells.fit(replace(rules, c_value=c_value), others[fold]).terms
+
+    term_names = [*scaling.features, INTERCEPT]
+    schema = f"c_value double, group int, terms struct<{', '.join(f'{name} double' for name in term_names)}>"
+    models = small_table(spark, concurrently(spark, fit_without, product(c_values, folds)), schema)
+    held_out = cells.table.join(F.broadcast(models), "group")
+    risk = probability_under(scaling, {name: F.col("terms")[name] for name in term_names})
+    areas = roc_auc(held_out, risk, F.col("label") == 1, F.col("n"), by=["c_value", "group"]).collect()
 
     by_strength = {c_value: [row.roc_auc for row in areas if row.c_value == c_value] for c_value in c_values}
     best = max(c_values, key=lambda c_value: fmean(by_strength[c_value]))
@@ -71,7 +72,7 @@ def forecast(earlier: DataFrame, later: DataFrame, rules: ModelRules) -> DataFra
 
     ``earlier`` is read twice, so it should be stored or checkpointed.
     """
-    with training_cells(earlier, Scaling.measure(earlier, rules.features), label="churned_later") as cells:
-        trainable = cells.has_both_classes(cells.groups)
-        probability = cells.fit(rules).probability() if trainable else F.lit(None).cast("double")
+    cells = TrainingCells(earlier, Scaling.measure(earlier, rules.features), label="churned_later")
+    trainable = cells.has_both_classes(cells.groups)
+    probability = cells.fit(rules).probability() if trainable else F.lit(None).cast("double")
     return later.withColumn("probability", probability)

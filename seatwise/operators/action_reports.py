@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import exact_mean, rounded_mean, score_spread, total
-from seatwise.functions.numeric import annual, name_of_greatest, round_even
+from seatwise.functions.logic import name_of_greatest
+from seatwise.functions.numeric import annual, round_even
 from seatwise.operators.accounts import is_active
 from seatwise.operators.expansion import QUADRANTS, components, is_ready
 from seatwise.operators.health import SEGMENTS, is_at_risk, weakest_dimension

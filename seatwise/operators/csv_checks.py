@@ -9,20 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.csv_fields import spelled_as, split_fields, typed, unquoted
+from seatwise.functions.csv_fields import fits_type, spelled_as, split_fields, typed
+from seatwise.functions.logic import literal_map
 from seatwise.operators.deliveries import account_months
-from seatwise.operators.relational import join_lookup, last_row_per_key, named
-from seatwise.sources.schemas import (
-    ACCOUNT_MONTH,
-    BIGINT,
-    COMPANIES,
-    CSV_LINES,
-    DOUBLE,
-    FEEDS,
-    SOURCE_TABLES,
-    TEXT,
-    Table,
-)
+from seatwise.operators.relational import join_lookup, last_row_per_key
+from seatwise.session import checkpointed
+from seatwise.sources.schemas import ACCOUNT_MONTH, BIGINT, COMPANIES, CSV_LINES, DOUBLE, FEEDS, SOURCE_TABLES, Table
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -41,8 +33,8 @@ def is_empty_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line") == "")
 
 
-def check_lines(lines: DataFrame, tables: tuple[Table, ...] = SOURCE_TABLES) -> DataFrame:
-    """The records of these tables' feeds, with the typed columns of all of them and a ``reason``.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every record with its ``fields`` in the declared order of its feed, and a ``reason`` to reject it.
 
     ``reason`` is null for a good line, and otherwise the first of:
 
@@ -50,49 +42,51 @@ def check_lines(lines: DataFrame, tables: tuple[Table, ...] = SOURCE_TABLES) ->
     - ``bad_shape``: broken quoting, or another number of fields than the header has;
     - ``missing_key``: an empty ``company_id`` or ``month``;
     - ``bad_value``: a field that does not fit its column's type.
+
+    The checks run over arrays. Spelling them out per column gives generated code too large for the JVM to
+    compile, and is several times slower.
     """
-    types = {field.name: field.dataType for table in tables for field in table.csv_schema}
-    lines = lines.where(F.col("feed").isin([table.name for table in tables]))
-    records = lines.where(is_record()).withColumn("fields", split_fields(F.col("line")))
+    records = lines.where(is_record()).withColumn("sent", split_fields(F.col("line")))
     salt = F.floor(F.col("line_no") / _LINES_PER_SALT)
-    with_header = join_lookup(records, _sound_headers(lines, tables, list(types)), ["file_name"], salt, "left")
+    with_header = join_lookup(records, checkpointed(_sound_headers(lines)), ["file_name"], salt, "left")
 
-    place = {name: F.col("places")[number] for number, name in enumerate(types)}
-    texts = with_header.withColumn("text", F.struct(*named({name: unquoted(F.get("fields", place[name])) for name in types})))
-    text = {name: F.col("text")[name] for name in types}
-    values = texts.withColumns({name: typed(text[name], data_type) for name, data_type in types.items()})
+    def sent_at(place: Column) -> Column:
+        return F.try_element_at("sent", place)
 
-    empty_keys = [place[name].isNotNull() & text[name].isNull() for name in ACCOUNT_MONTH if name in types]
-    misfits = [text[name].isNotNull() & F.isnull(name) for name in types if types[name] != TEXT]
     reason = (
         F.when(F.isnull("places"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "bad_shape")
-        .when(_any(empty_keys), "missing_key")
-        .when(_any(misfits), "bad_value")
+        .when(~F.array_size("sent").eqNullSafe(F.array_size("places")), "bad_shape")
+        .when(F.exists("key_places", lambda place: sent_at(place) == ""), "missing_key")
+        .when(F.array_contains(F.zip_with("sent", "types", fits_type), False), "bad_value")
     )
-    return values.select(*CSV_LINES.columns, *types, reason.alias("reason"))
+    fields = F.transform("places", sent_at)
+    return with_header.select(*CSV_LINES.columns, fields.alias("fields"), reason.alias("reason"))
 
 
-def _sound_headers(lines: DataFrame, tables: tuple[Table, ...], columns: list[str]) -> DataFrame:
-    """Per file with a sound header, its number of fields and each column's place; null if it has none."""
+def _sound_headers(lines: DataFrame) -> DataFrame:
+    """Per file with a sound header: where the declared columns and the keys stand, and each field's type."""
     names = F.split("line", ",")
-    matches = [
-        (F.col("feed") == table.name) & (F.sort_array(names) == F.lit(sorted(table.csv_schema.names)))
-        for table in tables
-    ]
-    places = F.transform(F.lit(columns), lambda name: (F.nullifzero(F.array_position(names, name)) - 1).cast("int"))
-    headers = lines.where(is_header() & _any(matches))
-    return headers.select("file_name", F.array_size(names).alias("n_fields"), places.alias("places"))
+    declared = literal_map({table.name: table.csv_schema.names for table in SOURCE_TABLES})[F.col("feed")]
+    fields = [field for table in SOURCE_TABLES for field in table.csv_schema]
+    type_of = literal_map({field.name: field.dataType.simpleString() for field in fields})
 
+    def place_of(name: Column) -> Column:
+        return F.array_position(names, name).cast("int")
 
-def _any(conditions: list[Column]) -> Column:
-    return F.greatest(F.lit(False), *conditions)
+    return lines.where(is_header() & (F.sort_array(names) == F.sort_array(declared))).select(
+        "file_name",
+        F.transform(declared, place_of).alias("places"),
+        F.transform(F.array_intersect(names, F.lit(ACCOUNT_MONTH)), place_of).alias("key_places"),
+        F.transform(names, lambda name: type_of[name]).alias("types"),
+    )
 
 
 def accepted(checked: DataFrame, table: Table) -> DataFrame:
     """One feed's good lines as typed rows, after the file and line that they came from."""
-    good = checked.where((F.col("feed") == table.name) & F.isnull("reason"))
-    return good.select(*LINE_KEY, *table.csv_schema.names)
+    values = [
+        typed(F.get("fields", place), field.dataType).alias(field.name) for place, field in enumerate(table.csv_schema)
+    ]
+    return checked.where((F.col("feed") == table.name) & F.isnull("reason")).select(*LINE_KEY, *values)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -114,20 +108,19 @@ def infer_types(lines: DataFrame) -> DataFrame:
     line width first, so the headers meet the tallies rather than the lines.
     """
     type_names = ["bigint", "double", "string"]
-    value = F.col("value")
-    width = F.when(typed(value, BIGINT).isNotNull(), 1).when(spelled_as(value, DOUBLE), 2).otherwise(3)
+    field = F.col("field")
+    type_no = F.when(~spelled_as(field, DOUBLE), 3).when(field.contains(".") | field.try_cast(BIGINT).isNull(), 2)
     tallies = (
         _one_row_per_field(lines.where(is_record()), split_fields(F.col("line")))
-        .withColumn("value", unquoted(F.col("field")))
-        .where(value.isNotNull())
+        .where(field != "")
         .groupBy("file_name", "n_fields", "column_no")
-        .agg(F.count("*").alias("n_values"), F.max(width).alias("type_no"))
+        .agg(F.count("*").alias("n_values"), F.max(type_no.otherwise(1)).alias("type_no"))
     )
     headers = _one_row_per_field(lines.where(is_header() & (F.col("line") != "")), F.split("line", ","))
     return headers.join(tallies, ["file_name", "n_fields", "column_no"], "left").select(
         "file_name",
         "column_no",
-        F.col("field").alias("column_name"),
+        field.alias("column_name"),
         F.zeroifnull("n_values").alias("n_values"),
         F.element_at(F.lit(type_names), F.coalesce("type_no", F.lit(len(type_names)))).alias("inferred_type"),
     )

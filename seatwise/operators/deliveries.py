@@ -23,11 +23,6 @@ def stack_deliveries(feeds: Feeds) -> DataFrame:
     return stack(rows.withColumnRenamed("loaded_at", feed.version) for feed, rows in feeds.items())
 
 
-def stack_by_table(feeds: Feeds, *columns: str) -> DataFrame:
-    """The given common columns of all deliveries, after a ``table_name`` column."""
-    return stack(rows.select(F.lit(feed.name).alias("table_name"), *columns) for feed, rows in feeds.items())
-
-
 def feeds_in(rows: DataFrame) -> list[Feed]:
     """The feeds whose columns a table of deliveries or account-months has."""
     columns = set(rows.columns)

@@ -6,13 +6,14 @@ long ago is judged on its own final months.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
+from seatwise.functions.logic import any_of
+from seatwise.functions.months import months_apart
 from seatwise.functions.numeric import relative_change, safe_ratio
 from seatwise.operators.deliveries import delivered, feeds_in, measures_in
 from seatwise.operators.relational import named
@@ -33,7 +34,7 @@ def recent_months(months: DataFrame, n: int) -> DataFrame:
         for feed in feeds
         for name in (*measures_in(months, feed), feed.version)
     }
-    return numbered.where(reduce(or_, is_recent.values())).withColumns(blanked)
+    return numbered.where(any_of(is_recent.values())).withColumns(blanked)
 
 
 def activity(feed: Feed) -> dict[str, Column]:
@@ -125,6 +126,22 @@ def billing_summary(months: DataFrame, n: int) -> DataFrame:
     return summary.select("company_id", "n_months", "last_month", "avg_payment_delay", failures)
 
 
+def coverage(companies: DataFrame, months: DataFrame, n: int, as_of: date) -> DataFrame:
+    """How much data each account's features rest on: the months taken from each feed, and a ``verdict``.
+
+    The verdict is the first that applies of ``blind`` (some feed has nothing), ``stale`` (some feed has
+    nothing for the ``n`` months up to ``as_of``), ``thin`` (some feed has under ``n`` months) and ``full``.
+    """
+    taken = {f"{feed.topic}_months": F.count(feed.version).cast("int") for feed in FEEDS}
+    oldest_feed = F.least(*[F.max(F.when(delivered(feed), F.col("month"))) for feed in FEEDS])
+    behind = F.greatest(months_apart(oldest_feed, F.lit(as_of)), F.lit(0)).alias("months_behind")
+    basis = recent_months(months, n).groupBy("company_id").agg(*named(taken), behind)
+    fewest = F.least(*taken)
+    verdict = F.when(fewest == 0, "blind").when(F.col("months_behind") >= n, "stale").when(fewest < n, "thin")
+    accounts = companies.select("company_id").join(basis, "company_id", "left").fillna(0, list(taken))
+    return accounts.withColumn("verdict", verdict.otherwise("full"))
+
+
 def _recent_of(months: DataFrame, feed: Feed, n: int) -> DataFrame:
     own = months.where(delivered(feed)).select(*ACCOUNT_MONTH, *feed.measures, feed.version)
     return recent_months(own, n)

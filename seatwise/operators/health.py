@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.numeric import name_of_least, ramp, round_even, weighted_sum
+from seatwise.functions.logic import name_of_least
+from seatwise.functions.numeric import ramp, round_even, weighted_sum
 from seatwise.operators.features import account_features
 from seatwise.settings import HealthRules, HealthWeights
 from seatwise.sources.schemas import DOUBLE, FEATURES_HEALTH

@@ -8,16 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import co_moment, exact_mean, score_spread, total
-from seatwise.functions.numeric import annual, exact_units, name_of_least, round_even
+from seatwise.functions.logic import name_of_least
+from seatwise.functions.numeric import annual, exact_units, round_even
 from seatwise.functions.text import date_text, decimal_text, money_text, percent_text
-from seatwise.operators.accounts import (
-    account_counts,
-    account_salt,
-    by_category,
-    churn_rate,
-    has_churned,
-    is_active,
-)
+from seatwise.operators.accounts import account_counts, account_salt, by_category, churn_rate, has_churned, is_active
 from seatwise.operators.health import DIMENSIONS, HEALTHY, SEGMENTS, health_score, health_segment, is_at_risk
 from seatwise.operators.ranking import roc_auc
 from seatwise.operators.relational import as_rows, join_lookup, side_by_side, top_rows

@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
+from seatwise.functions.logic import name_of_greatest
 from seatwise.functions.months import months_apart, steps_through
+from seatwise.functions.numeric import round_even
 from seatwise.operators.accounts import is_active
 from seatwise.operators.deliveries import latest_versions
 from seatwise.operators.features import rolling_activity, with_features
-from seatwise.operators.health import SEGMENTS, health_table, is_at_risk, with_health
+from seatwise.operators.health import DIMENSIONS, SEGMENTS, health_table, is_at_risk, with_health
 from seatwise.operators.lifecycle import final_month, leaves_in, leaves_within, with_lifetime
 from seatwise.operators.relational import stack
 from seatwise.session import small_table
-from seatwise.settings import Calendar, HealthRules
+from seatwise.settings import Calendar, HealthRules, HealthWeights
 
 CHURNED = "Churned"
 STATES = (*SEGMENTS, CHURNED)
 
 
-def health_as_of(companies: DataFrame, months: DataFrame, month: date, rules: HealthRules, calendar: Calendar) -> DataFrame:
+def health_as_of(
+    companies: DataFrame, months: DataFrame, month: date, rules: HealthRules, calendar: Calendar
+) -> DataFrame:
     """The health table of the accounts alive in one month, from only the months up to it."""
     alive = F.lit(month).between(F.col("signup_date"), final_month(calendar))
     return health_table(companies.where(alive), months.where(F.col("month") <= month), rules)
@@ -55,6 +59,33 @@ def health_history(companies: DataFrame, deliveries: DataFrame, rules: HealthRul
     )
 
 
+def score_changes(history: DataFrame, month: date, weights: HealthWeights) -> DataFrame:
+    """How each account's score moved into ``month``, and the points that each dimension contributed.
+
+    ``main_cause`` is the dimension that moved the score most, up or down; null if none moved. Accounts in
+    their first month have nothing to compare with, and no row.
+    """
+    in_order = Window.partitionBy("company_id").orderBy("month")
+    points = {
+        f"{dimension}_points": round_even((F.col(name) - F.lag(name).over(in_order)) * getattr(weights, dimension), 2)
+        for dimension, name in DIMENSIONS.items()
+    }
+    sizes = {dimension: F.abs(f"{dimension}_points") for dimension in DIMENSIONS}
+    return (
+        history.where(months_apart(F.col("month"), F.lit(month)).between(0, 1))
+        .withColumns({"previous_score": F.lag("health_score").over(in_order), **points})
+        .dropna(subset="previous_score")
+        .select(
+            "company_id",
+            "previous_score",
+            "health_score",
+            round_even(F.col("health_score") - F.col("previous_score"), 1).alias("score_change"),
+            *points,
+            F.when(F.greatest(*sizes.values()) > 0, name_of_greatest(sizes)).alias("main_cause"),
+        )
+    )
+
+
 def with_next_state(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``to_state``: the next month's segment or Churned; null in the calendar's last month."""
     following = F.lead("health_segment", 1, CHURNED).over(Window.partitionBy("company_id").orderBy("month"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
+from seatwise.functions.logic import flag
 from seatwise.functions.months import months_apart, steps_through
-from seatwise.functions.numeric import clamp, flag, safe_ratio, weighted_sum
+from seatwise.functions.numeric import clamp, safe_ratio, weighted_sum
 from seatwise.operators.accounts import has_churned
 from seatwise.operators.deliveries import delivered
 from seatwise.operators.relational import last_row_per_key, named
@@ -87,6 +88,28 @@ def cohort_retention(companies: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def survival(companies: DataFrame, category: str, calendar: Calendar) -> DataFrame:
+    """The Kaplan-Meier share of accounts that outlast each age, for every value of ``category``.
+
+    Accounts that are still active count only up to their present age, so a group with many young accounts
+    does not look more loyal than it is.
+    """
+    signup, age, last_age = F.col("signup_date"), F.col("months_since_signup"), F.col("last_age")
+    lives = (
+        with_lifetime(companies.dropna(subset=category), calendar)
+        .groupBy(category, months_apart(signup, F.col("final_month")).alias("last_age"))
+        .agg(F.count("*").alias("n"), F.count_if(leaves_in(F.col("final_month"))).alias("leavers"))
+    )
+    so_far = Window.partitionBy(category).orderBy(age)
+    return (
+        lives.withColumn("months_since_signup", F.explode(F.sequence(F.lit(0), last_age)))
+        .groupBy(category, age)
+        .agg(total("n").alias("n_observed"), total("leavers", age == last_age).alias("n_leaving"))
+        .withColumn("hazard", F.col("n_leaving") / F.col("n_observed"))
+        .withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
+    )
+
+
 def monthly_pressure(companies: DataFrame, months: DataFrame, rules: LifecycleRules) -> DataFrame:
     """A rule-based chance of leaving, for each month with usage in which the account was free to leave.
 

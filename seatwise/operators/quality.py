@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
+from seatwise.functions.logic import any_of
 from seatwise.functions.months import month_number, month_start
 from seatwise.functions.text import repaired_account_id
 from seatwise.operators.accounts import has_churned
-from seatwise.operators.deliveries import Feeds, delivered, stack_by_table, stack_deliveries
+from seatwise.operators.deliveries import Feeds, delivered, stack_deliveries
 from seatwise.operators.lifecycle import with_lifetime
 from seatwise.operators.relational import as_rows, named, side_by_side, stack
-from seatwise.session import small_table
 from seatwise.settings import Calendar, LifecycleRules
-from seatwise.sources.schemas import ACCOUNT_MONTH, COMPANIES, DOUBLE, SUPPORT, TEXT, USAGE, Table
+from seatwise.sources.schemas import ACCOUNT_MONTH, COMPANIES, SUPPORT, TEXT, USAGE, Feed, Table
 
 
 def audit(companies: DataFrame, feeds: Feeds, rules: LifecycleRules) -> DataFrame:
@@ -65,7 +61,7 @@ def _feed_breaches(companies: DataFrame, feeds: Feeds) -> DataFrame:
     for feed in feeds:
         row_rules = {
             "rows": F.lit(True),
-            "null_measure": reduce(or_, map(F.isnull, feed.measures)),
+            "null_measure": any_of(map(F.isnull, feed.measures)),
             "negative_measure": F.least(*feed.measures) < 0,
         }
         if feed is SUPPORT:
@@ -93,11 +89,10 @@ def _seat_breaches(companies: DataFrame, usage: DataFrame) -> DataFrame:
 def unknown_ids(companies: DataFrame, feeds: Feeds) -> DataFrame:
     """The ids in each feed that match no account, with their proper form and whether that one matches."""
     accounts = companies.select("company_id")
-    ids = stack_by_table(feeds, "company_id")
-    row_counts = {feed.name: F.count_if(F.col("table_name") == feed.name) for feed in feeds}
     strays = (
-        ids.groupBy("company_id")
-        .agg(*named(row_counts))
+        stack(rows.select("company_id", F.lit(1).alias(feed.name)) for feed, rows in feeds.items())
+        .groupBy("company_id")
+        .agg(*[F.count(feed.name).alias(feed.name) for feed in feeds])
         .join(accounts, "company_id", "left_anti")
         .withColumnRenamed("company_id", "raw_id")
         .withColumn("repaired_id", repaired_account_id(F.col("raw_id")))
@@ -108,7 +103,7 @@ def unknown_ids(companies: DataFrame, feeds: Feeds) -> DataFrame:
     return (
         strays.join(accounts, candidate == F.col("company_id"), "left")
         .withColumn("status", status.otherwise("repaired"))
-        .select("*", as_rows("table_name", {name: {"n_rows": F.col(name)} for name in row_counts}))
+        .select("*", as_rows("table_name", {feed.name: {"n_rows": F.col(feed.name)} for feed in feeds}))
         .where(F.col("n_rows") > 0)
         .select("table_name", "raw_id", "n_rows", "repaired_id", "status")
     )
@@ -117,14 +112,30 @@ def unknown_ids(companies: DataFrame, feeds: Feeds) -> DataFrame:
 def missing_stretches(companies: DataFrame, feeds: Feeds, calendar: Calendar) -> DataFrame:
     """The unbroken runs of months in an account's life for which a feed has no row.
 
-    An account's delivered months travel as a set, which the calendar bounds, so one shuffle is enough.
+    Delivered months are gathered as bits, 64 months to a word, so an account's rows shrink to a word or
+    two in each task before they are shuffled.
     """
-    month = month_number(F.col("month"))
-    month_sets = [F.collect_set(F.when(F.col("table_name") == feed.name, month)).alias(feed.name) for feed in feeds]
-    present = stack_by_table(feeds, *ACCOUNT_MONTH).groupBy("company_id").agg(*month_sets)
 
-    expected = F.sequence(month_number(F.col("signup_date")), month_number(F.col("final_month")))
-    by_feed = {feed.name: {"missing": F.coalesce(F.array_except(expected, feed.name), expected)} for feed in feeds}
+    def word_of(number: Column) -> Column:
+        return F.shiftright(number, 6)
+
+    def bit_of(number: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+
+    def missing(feed: Feed) -> Column:
+        life = F.sequence(month_number(F.col("signup_date")), month_number(F.col("final_month")))
+        return F.filter(life, lambda n: F.zeroifnull(F.col("words")[word_of(n)][feed.name]).bitwiseAND(bit_of(n)) == 0)
+
+    month = month_number(F.col("month"))
+    word, bit = word_of(month).alias("word"), bit_of(month)
+    present = (
+        stack(rows.select("company_id", word, bit.alias(feed.name)) for feed, rows in feeds.items())
+        .groupBy("company_id", "word")
+        .agg(F.struct(*[F.bit_or(feed.name).alias(feed.name) for feed in feeds]).alias("bits"))
+        .groupBy("company_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    )
+    by_feed = {feed.name: {"missing": missing(feed)} for feed in feeds}
     starts = F.array_except("missing", F.transform("missing", lambda number: number + 1))
     ends = F.array_except("missing", F.transform("missing", lambda number: number - 1))
     first, last = F.col("first"), F.col("last")
@@ -143,61 +154,37 @@ def missing_stretches(companies: DataFrame, feeds: Feeds, calendar: Calendar) ->
     )
 
 
-def lateness(feeds: Feeds, grace_days: int) -> DataFrame:
-    """Per feed and month, the accounts first delivered after ``grace_days``, and those delivered again."""
+def lateness(rows: DataFrame, grace_days: int) -> DataFrame:
+    """Per month of a feed, the accounts first delivered after ``grace_days``, and those delivered again."""
 
     def days_after_month(loaded_at: Column) -> Column:
         return F.datediff(F.to_date(loaded_at), F.add_months("month", 1))
 
     versions = (
-        stack_by_table(feeds, *ACCOUNT_MONTH, "loaded_at")
-        .groupBy("table_name", *ACCOUNT_MONTH)
-        .agg(
-            F.count_distinct("loaded_at").alias("n_versions"),
-            F.min("loaded_at").alias("first_load"),
-            F.max("loaded_at").alias("last_load"),
-        )
+        rows.select(*ACCOUNT_MONTH, "loaded_at")
+        .distinct()
+        .groupBy(*ACCOUNT_MONTH)
+        .agg(F.count("*").alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     )
-    return versions.groupBy("table_name", "month").agg(
+    return versions.groupBy("month").agg(
         F.count("*").alias("n_accounts"),
-        F.count_if(days_after_month(F.col("first_load")) >= grace_days).alias("n_late"),
-        F.count_if(F.col("n_versions") > 1).alias("n_restated"),
-        F.max("n_versions").alias("max_versions"),
-        days_after_month(F.max("last_load")).alias("max_lag_days"),
+        F.count_if(days_after_month(F.col("first")) >= grace_days).alias("n_late"),
+        F.count_if(F.col("n") > 1).alias("n_restated"),
+        F.max("n").alias("max_versions"),
+        days_after_month(F.max("last")).alias("max_lag_days"),
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of every table: its rows, nulls, exact distinct values and, for text, characters."""
-    cells, headings = [], []
-    for name, table in tables.items():
-        # Adding 0.0 turns -0.0 into 0.0, which is the same number but not the same text.
-        as_text = {
-            field.name: {"value": (table[field.name] + 0.0 if field.dataType == DOUBLE else table[field.name]).cast(TEXT)}
-            for field in table.schema
-        }
-        numbers = range(len(headings), len(headings) + len(as_text))
-        cells.append(table.select(as_rows("column_no", dict(zip(numbers, as_text.values())))))
-        headings += [(no, name, field.name, field.dataType == TEXT) for no, field in zip(numbers, table.schema)]
-
-    value = F.col("value")
-    profiles = (
-        stack(cells)
-        .groupBy("column_no", value)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            total("count").alias("n_rows"),
-            total("count", value.isNull()).alias("n_null"),
-            F.count(value).alias("n_distinct"),
-            F.sum(F.col("count") * F.length(value)).alias("n_chars"),
+def profile_columns(table: DataFrame) -> DataFrame:
+    """For every column: the table's rows, its nulls, its exact distinct values and, for text, its characters."""
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(field.name)).alias("n_null"),
+            F.count_distinct(field.name).alias("n_distinct"),
+            (F.zeroifnull(F.sum(F.length(field.name))) if field.dataType == TEXT else F.lit(None)).alias("n_chars"),
         )
-    )
-    schema = "column_no int, table_name string, column_name string, is_text boolean"
-    return (
-        small_table(profiles.sparkSession, headings, schema)
-        .join(profiles, "column_no", "left")
-        .fillna(0)
-        .withColumn("n_chars", F.when(F.col("is_text"), F.col("n_chars")))
-        .drop("column_no", "is_text")
-    )
+        for field in table.schema
+    ]
+    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

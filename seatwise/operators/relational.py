@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+from seatwise.session import fits_broadcast
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack tables after a first column, ``label``, that holds each one's name."""
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Merge one-row summaries with different columns into one row, without a join."""
     rows = stack(summaries)
@@ -47,22 +52,13 @@ def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) ->
     return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    salt: Column,
-    how: str = "inner",
-    broadcast_limit: int | None = None,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
     """Attach ``lookup``, which has one row per key, to rows that may crowd on a few keys.
 
-    The lookup is measured first and broadcast if it is small. Otherwise ``salt``, a non-null expression
-    on ``rows``, splits each key, and a lookup row is copied once for each salt that its key really has.
+    A lookup that measures small is broadcast. Otherwise ``salt``, a non-null expression on ``rows``,
+    splits each key, and a lookup row is copied once for each salt that its key really has.
     """
-    limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))

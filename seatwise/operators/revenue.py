@@ -58,6 +58,35 @@ def movements(revenue: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def retention(revenue: DataFrame, calendar: Calendar, span: int) -> DataFrame:
+    """What has become, each month, of the revenue of the accounts that were paying ``span`` months before.
+
+    Gross retention counts each account at no more than it paid then; net retention includes its growth.
+    Months less than ``span`` after the start of the calendar have no row.
+    """
+    month, closing = F.col("month"), F.col("closing")
+    # An account's rows are consecutive months, so its later revenue lies a fixed number of rows ahead.
+    later = F.lead(closing, span, 0).over(Window.partitionBy("company_id").orderBy(month))
+    pairs = (
+        revenue.withColumn("now", later)
+        .where(closing > 0)
+        .withColumns({"month": F.add_months(month, span), "kept": F.least(closing, "now")})
+    )
+    return (
+        _over_calendar(pairs, calendar)
+        .where(month >= F.add_months(F.lit(calendar.first_month), span))
+        .groupBy(month)
+        .agg(
+            F.count(closing).alias("n_accounts"),
+            F.count_if(F.col("now") > 0).alias("n_retained"),
+            total("closing").alias("starting_mrr"),
+            total("now").alias("current_mrr"),
+            F.try_divide(total("kept"), total("closing")).alias("gross_retention"),
+            F.try_divide(total("now"), total("closing")).alias("net_retention"),
+        )
+    )
+
+
 def _over_calendar(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows within the calendar, plus a blank row for each month so that no month goes missing."""
     within = rows.where(F.col("month").between(calendar.first_month, calendar.last_month))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import QUARTILES
-from seatwise.operators.relational import as_rows
 
 WATCHED_MEASURES = ("active_users", "logins", "avg_resolution_hours", "invoice_amount", "payment_delay_days")
 
@@ -19,19 +18,18 @@ _LOG2_SKETCH_ENTRIES = 14
 
 def measure_quartiles(months: DataFrame, measures: Sequence[str] = WATCHED_MEASURES) -> DataFrame:
     """Per measure and month: the exact count and extremes, and approximate quartiles."""
-    summaries = [
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.min(name).cast("double").alias("min_value"),
-            *[
-                F.percentile_approx(name, list(QUARTILES.values()), _QUARTILE_ACCURACY)[place].cast("double").alias(label)
-                for place, label in enumerate(QUARTILES)
-            ],
-            F.max(name).cast("double").alias("max_value"),
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), _QUARTILE_ACCURACY)
+        return F.struct(
+            F.count(value).alias("n_values"),
+            F.min(value).alias("min_value"),
+            *[quartiles[place].alias(label) for place, label in enumerate(QUARTILES)],
+            F.max(value).alias("max_value"),
         ).alias(name)
-        for name in measures
-    ]
-    long_form = months.groupBy("month").agg(*summaries).unpivot("month", list(measures), "metric", "summary")
+
+    long_form = months.groupBy("month").agg(*map(summary, measures)).unpivot("month", measures, "metric", "summary")
     return long_form.select("metric", "month", "summary.*").where(F.col("n_values") > 0)
 
 

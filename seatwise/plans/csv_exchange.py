@@ -9,10 +9,10 @@ from seatwise.operators import csv_checks
 from seatwise.operators.expansion import with_actions
 from seatwise.operators.health import health_table
 from seatwise.operators.quality import profile_columns
-from seatwise.operators.relational import stack
+from seatwise.operators.relational import stack, stack_labelled
 from seatwise.plans.modelling import churn_model_fit, stored_model
 from seatwise.plans.stages import load_companies, load_months
-from seatwise.session import checkpointed, concurrently
+from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import write_csv, write_parquet
 from seatwise.sources.folders import Location, output_folder
@@ -45,7 +45,7 @@ def load_monthly_csv(spark: SparkSession, input_dir: str, output_dir: str | None
 def csv_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every line that does not fit its feed, with the reason, so that the sender can fix it."""
     folder = output_folder(spark, input_dir, output_dir)
-    return _store_rejected(csv_checks.check_lines(read_csv_lines(spark, input_dir)), folder)
+    return _store_rejected(_load_checked(spark, input_dir), folder)
 
 
 def infer_csv_types(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,9 +58,10 @@ def health_from_csv(
 ) -> DataFrame:
     """Score the resellers' accounts straight from their files, and store the health table and the bad lines."""
     folder = output_folder(spark, input_dir, output_dir)
-    checked = checkpointed(csv_checks.check_lines(read_csv_lines(spark, input_dir)))
+    checked = _load_checked(spark, input_dir)
     _store_rejected(checked, folder)
-    return write_csv(health_table(*csv_checks.pooled_inputs(checked), settings.health), folder / RESELLER_HEALTH_TABLE)
+    health = health_table(*csv_checks.pooled_inputs(checked), settings.health)
+    return write_csv(health, folder / RESELLER_HEALTH_TABLE)
 
 
 def score_new_accounts(
@@ -80,8 +81,7 @@ def score_new_accounts(
         model_dir = output_folder(spark, input_dir, output_dir).path
         churn_model_fit(spark, input_dir, model_dir, settings=settings)
     model = stored_model(Location(spark, model_dir))
-    checked = checkpointed(csv_checks.check_lines(read_csv_lines(spark, input_dir)).drop("line"))
-    health = health_table(*csv_checks.pooled_inputs(checked), settings.health)
+    health = health_table(*csv_checks.pooled_inputs(_load_checked(spark, input_dir)), settings.health)
     return with_actions(health, model.probability(), settings.expansion).select(
         "company_id",
         *model.scaling.features,
@@ -102,14 +102,18 @@ def export_source_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     def export(table: Table) -> tuple[str, DataFrame]:
         rows = load_companies(spark, input_dir) if table is COMPANIES else load_months(spark, input_dir, table)
-        return table.name, write_csv(rows.select(table.csv_schema.names), folder / f"{table.name}.csv")
+        return table.name, profile_columns(write_csv(rows.select(table.csv_schema.names), folder / f"{table.name}.csv"))
+
+    return stack_labelled("table_name", dict(concurrently(spark, export, SOURCE_TABLES)))
+
 
-    return profile_columns(dict(concurrently(spark, export, SOURCE_TABLES)))
+def _load_checked(spark: SparkSession, input_dir: str) -> DataFrame:
+    return csv_checks.check_lines(read_csv_lines(spark, input_dir))
 
 
 def _store_typed(lines: DataFrame, tables: tuple[Table, ...], folder: Location) -> dict[Table, DataFrame]:
-    """Check the lines once, store the outcome, and return the typed tables as they read back."""
-    checked = checkpointed(csv_checks.check_lines(lines, tables))
+    """Store these feeds' good and bad lines, and return the typed tables as they read back."""
+    checked = csv_checks.check_lines(lines.where(F.col("feed").isin([table.name for table in tables])))
     outputs = {f"{table.name}.parquet": csv_checks.accepted(checked, table) for table in tables}
     outputs[QUARANTINE_TABLE] = csv_checks.rejected(checked)
     stored = concurrently(folder.spark, lambda name: write_parquet(outputs[name], folder / name), outputs)

@@ -54,6 +54,7 @@ def read_dashboard_table(spark: SparkSession, output_dir: str, name: str) -> Dat
 
 def _pages(final: DataFrame, trained: Trained, settings: Settings) -> dict[str, dict[str, DataFrame]]:
     model, lists = trained.model, settings.lists
+    riskiest = action_reports.riskiest_accounts(final, model.contributions(), lists.riskiest_accounts)
     return {
         "overview": {
             "executive_overview": action_reports.overview(final),
@@ -65,7 +66,7 @@ def _pages(final: DataFrame, trained: Trained, settings: Settings) -> dict[str,
             "health_score_distribution": health_reports.score_distribution(final),
         },
         "churn_risk": {
-            "churn_risk_reasons": action_reports.riskiest_accounts(final, model.contributions(), lists.riskiest_accounts),
+            "churn_risk_reasons": riskiest,
             "churn_drivers": model.importance(final.sparkSession),
             "churn_model_metrics": evaluation.metrics(trained.held_out(), settings.model.target_auc),
             "churn_by_tier_and_size": churn_by_category(final, ["plan_tier", "company_size"]),

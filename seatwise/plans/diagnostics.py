@@ -97,4 +97,5 @@ def account_clusters(spark: SparkSession, input_dir: str, *, k: int = 3, setting
     """Cluster the accounts by their health dimensions, as a check on the hand-set segments."""
     health = load_health(spark, input_dir, settings)
     accounts = checkpointed(health.select("company_id", "health_segment", "health_score", *DIMENSIONS.values()))
-    return with_clusters(accounts, k, settings.model.seed).select("company_id", "health_segment", "cluster_no", "distance")
+    clustered = with_clusters(accounts, k, settings.model.seed)
+    return clustered.select("company_id", "health_segment", "cluster_no", "distance")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import history
+from seatwise.operators.accounts import is_active
 from seatwise.operators.deliveries import stack_deliveries
 from seatwise.plans.stages import load_companies, load_months
 from seatwise.settings import DEFAULTS, Settings
@@ -44,6 +45,12 @@ def monthly_health_history(
     return read_parquet(table, HEALTH_HISTORY.schema).select(HEALTH_HISTORY.columns)
 
 
+def health_score_changes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain how each active account's score moved in the last month, dimension by dimension."""
+    active = _load_history(spark, input_dir, settings).where(is_active())
+    return history.score_changes(active, settings.calendar.last_month, settings.health.weights)
+
+
 def segment_transitions(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the accounts and revenue that change segment, stay or leave from each month to the next."""
     return history.transitions(_load_history(spark, input_dir, settings), settings.calendar)

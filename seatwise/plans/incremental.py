@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, time
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.logic import any_of
 from seatwise.operators.deliveries import Feeds, delivered, latest_versions, loaded_between, stack_deliveries
 from seatwise.operators.features import recent_months, summarize_activity, with_features
 from seatwise.operators.health import AT_RISK, ZERO_FILLED, as_stored, with_health
 from seatwise.operators.relational import stack
 from seatwise.plans.stages import load_companies
+from seatwise.session import checkpointed
 from seatwise.settings import DEFAULTS, HealthRules, Settings
 from seatwise.sources.folders import Location, output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds
@@ -42,11 +42,12 @@ class HealthStore:
 
     def rescore(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
         """Upsert the scores of the ids in ``deliveries``. A row with only an id just asks for a rescore."""
-        if self.table.version:
-            stored = self.table.lookup(deliveries.select("company_id"))
-            deliveries = stack([deliveries, stored.select("company_id", F.inline("recent_months"))])
         months = latest_versions(deliveries)
-        record = F.when(reduce(or_, map(delivered, FEEDS)), F.struct(*months.drop("company_id").columns))
+        if self.table.version:
+            months = checkpointed(months)
+            stored = self.table.lookup(months.select("company_id"))
+            months = latest_versions(stack([months, stored.select("company_id", F.inline("recent_months"))]))
+        record = F.when(any_of(map(delivered, FEEDS)), F.struct(*months.drop("company_id").columns))
         summary = summarize_activity(
             recent_months(months, self._rules.recent_months),
             F.collect_list(record).alias("recent_months"),

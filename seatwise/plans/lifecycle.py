@@ -26,6 +26,11 @@ def signup_cohort_retention(spark: SparkSession, input_dir: str, *, settings: Se
     return lifecycle.cohort_retention(load_companies(spark, input_dir), settings.calendar)
 
 
+def survival_by_tier(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare how long accounts stay on each plan tier, allowing for accounts that are still young."""
+    return lifecycle.survival(load_companies(spark, input_dir), "plan_tier", settings.calendar)
+
+
 def churn_pressure(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rate each account's monthly risk of leaving by fixed rules on engagement, support and payment."""
     companies, months = load_companies(spark, input_dir), load_months(spark, input_dir)
@@ -53,7 +58,8 @@ def derive_churn_labels(
 
 def list_price_mrr(spark: SparkSession, input_dir: str, *, band_pct: int = 15) -> DataFrame:
     """Find accounts that pay unusually far below or above the list price of their seats."""
-    return compare_with_list_price(load_companies(spark, input_dir), read_table(spark, input_dir, PLAN_PRICES), band_pct)
+    prices = read_table(spark, input_dir, PLAN_PRICES)
+    return compare_with_list_price(load_companies(spark, input_dir), prices, band_pct)
 
 
 def cohort_priors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,5 +76,16 @@ def assign_cohort(spark: SparkSession, input_dir: str, *, seed: int = 42) -> Dat
 
 def mrr_movements(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each month's change in revenue by new business, expansion, contraction and churn."""
+    return revenue.movements(_load_revenue(spark, input_dir, settings), settings.calendar)
+
+
+def revenue_retention(
+    spark: SparkSession, input_dir: str, *, span_months: int = 12, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each month's gross and net revenue retention, which shows whether upsells make up for churn."""
+    return revenue.retention(_load_revenue(spark, input_dir, settings), settings.calendar, span_months)
+
+
+def _load_revenue(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
     companies, months = load_companies(spark, input_dir), load_months(spark, input_dir, BILLING)
-    return revenue.movements(revenue.monthly_revenue(companies, months, settings.calendar), settings.calendar)
+    return revenue.monthly_revenue(companies, months, settings.calendar)

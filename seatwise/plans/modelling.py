@@ -130,7 +130,8 @@ def _train(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
 
 def _store_importance(model: ChurnModel, folder: Location) -> DataFrame:
     importance = model.importance(folder.spark)
-    write_csv(importance.orderBy("driver_rank").select(FEATURE_IMPORTANCE.columns).coalesce(1), folder / IMPORTANCE_TABLE)
+    in_order = importance.coalesce(1).sortWithinPartitions("driver_rank")
+    write_csv(in_order.select(FEATURE_IMPORTANCE.columns), folder / IMPORTANCE_TABLE)
     return importance
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import quality, sketches
 from seatwise.operators.accounts import portfolio_summary
-from seatwise.operators.relational import side_by_side, stack
+from seatwise.operators.relational import side_by_side, stack_labelled
 from seatwise.plans.stages import load_companies, load_months
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.inputs import read_feeds, read_table
-from seatwise.sources.schemas import FEEDS, USAGE, Feed
+from seatwise.sources.schemas import USAGE
 
 
 def source_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def history_gaps(spark: SparkSession, input_dir: str, *, settings: Settings = DE
 
 def feed_lateness(spark: SparkSession, input_dir: str, *, grace_days: int = 7) -> DataFrame:
     """Show how much of each month came too late for the first weekly run, or was restated."""
-    return quality.lateness(read_feeds(spark, input_dir), grace_days)
+    feeds = read_feeds(spark, input_dir)
+    return stack_labelled("table_name", {feed.name: quality.lateness(rows, grace_days) for feed, rows in feeds.items()})
 
 
 def approx_metric_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,9 +57,6 @@ def approx_active_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, input_dir: str, *, min_share: float = 0.02) -> DataFrame:
     """Name the accounts that flood a feed with deliveries."""
-
-    def senders(feed: Feed) -> DataFrame:
-        heavy = sketches.heavy_senders(read_table(spark, input_dir, feed), min_share)
-        return heavy.select(F.lit(feed.name).alias("table_name"), "*")
-
-    return stack(concurrently(spark, senders, FEEDS))
+    feeds = read_feeds(spark, input_dir)
+    senders = concurrently(spark, lambda rows: sketches.heavy_senders(rows, min_share), feeds.values())
+    return stack_labelled("table_name", {feed.name: heavy for feed, heavy in zip(feeds, senders)})

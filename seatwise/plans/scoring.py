@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import features, health_reports
+from seatwise.operators.accounts import is_active
 from seatwise.plans.stages import load_companies, load_health, load_months
 from seatwise.plans.text_reports import publish_summaries
 from seatwise.session import checkpointed
@@ -62,3 +63,9 @@ def support_features(spark: SparkSession, input_dir: str, *, settings: Settings
 def billing_features(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum up each id's recent payment delays and failures."""
     return features.billing_summary(load_months(spark, input_dir, BILLING), settings.health.recent_months)
+
+
+def score_coverage(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say how far each active account's score can be trusted, since missing data scores as flawless."""
+    active, months = load_companies(spark, input_dir).where(is_active()), load_months(spark, input_dir)
+    return features.coverage(active, months, settings.health.recent_months, settings.calendar.last_month)

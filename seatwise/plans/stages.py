@@ -1,4 +1,8 @@
-"""The intermediate tables that many jobs start from, computed from an input folder."""
+"""The intermediate tables that many jobs start from.
+
+Given a folder of source tables, they are computed from it. Given the output folder of an earlier run,
+the stored health and final tables are read instead, so any number of reports cost one pass over the feeds.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,8 @@ from seatwise.operators.expansion import with_actions
 from seatwise.operators.health import health_table
 from seatwise.session import checkpointed
 from seatwise.settings import Settings
-from seatwise.sources.inputs import read_feeds, read_table
-from seatwise.sources.schemas import COMPANIES, FEEDS, Feed
+from seatwise.sources.inputs import InputError, find, read_feeds, read_table
+from seatwise.sources.schemas import COMPANIES, FEATURES_FINAL, FEATURES_HEALTH, FEEDS, Feed, Table
 
 
 def load_companies(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,6 +29,8 @@ def load_months(spark: SparkSession, input_dir: str, *feeds: Feed) -> DataFrame:
 
 def load_health(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
     """The health table as a lazy plan, so that a report reads only the measures that it needs."""
+    if _is_stored(spark, input_dir, FEATURES_HEALTH):
+        return read_table(spark, input_dir, FEATURES_HEALTH)
     return health_table(load_companies(spark, input_dir), load_months(spark, input_dir), settings.health)
 
 
@@ -45,4 +51,14 @@ def final_table(trained: Trained, settings: Settings) -> DataFrame:
 
 
 def load_final(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
+    if _is_stored(spark, input_dir, FEATURES_FINAL):
+        return read_table(spark, input_dir, FEATURES_FINAL)
     return final_table(load_trained(spark, input_dir, settings), settings)
+
+
+def _is_stored(spark: SparkSession, input_dir: str, table: Table) -> bool:
+    """Whether the folder has no source tables, but a completely written ``table``."""
+    location = None if find(spark, input_dir, COMPANIES) else find(spark, input_dir, table)
+    if location and not (location / "_SUCCESS").exists():
+        raise InputError(f"{location.path} was not written completely")
+    return location is not None

@@ -48,7 +48,8 @@ def merge_monthly_facts(
         table.merge(batch, latest_versions, run=run, batches=number)
 
     measures = [name for feed in FEEDS for name in feed.measures]
-    return table.read().select(*ACCOUNT_MONTH, *measures, *[delivered(feed).alias(f"has_{feed.topic}") for feed in FEEDS])
+    sources = [delivered(feed).alias(f"has_{feed.topic}") for feed in FEEDS]
+    return table.read().select(*ACCOUNT_MONTH, *measures, *sources)
 
 
 def apply_churn_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

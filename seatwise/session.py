@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+BROADCAST_LIMIT_SETTING = "spark.seatwise.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+_BYTES_PER_FIELD = 16
+
 SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,16 +62,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the actions inside the block. Lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item side by side, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
@@ -75,6 +69,17 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [run.result() for run in runs]
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and say whether it is small enough to send to every executor.
+
+    The planner cannot know the size of a filtered or aggregated table, and adaptive execution learns it
+    only after the other side of a join has been shuffled. Measuring first saves that shuffle.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A table of a few rows, such as coefficients, held in the plan so that it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

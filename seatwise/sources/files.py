@@ -11,10 +11,11 @@ from seatwise.functions.text import DATE_FORMAT
 from seatwise.session import small_table
 from seatwise.sources.folders import Location
 
-# RFC 4180 quoting, with white space and backslashes left as they are.
+# RFC 4180 quoting, with white space, backslashes and control characters left as they are.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": DATE_FORMAT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

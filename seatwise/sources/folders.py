@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +30,14 @@ class Location:
         return file_system.exists(path)
 
     def qualified(self) -> str:
-        """The full URI, which is the same for every way of spelling the path."""
+        """The path with its scheme and host, which is the same for every way of spelling it."""
         file_system, path = self._resolve()
-        return file_system.makeQualified(path).toUri().toString()
+        return file_system.makeQualified(path).toString().rstrip("/")
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
-        return unquote(urlsplit(self.qualified()).path)
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getPath().rstrip("/")
 
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""

@@ -21,13 +21,18 @@ class InputError(ValueError):
     """An input table is missing or does not have its declared shape."""
 
 
+def find(spark: SparkSession, input_dir: str, table: Table) -> Location | None:
+    """Where a table lies in the input folder, if it is there."""
+    candidates = (Location(spark, input_dir) / f"{table.name}.{extension}" for extension in ("parquet", "csv"))
+    return next((location for location in candidates if location.exists()), None)
+
+
 def locate(spark: SparkSession, input_dir: str, table: Table) -> Location:
-    """Where a table lies in the input folder."""
-    for extension in ("parquet", "csv"):
-        location = Location(spark, input_dir) / f"{table.name}.{extension}"
-        if location.exists():
-            return location
-    raise InputError(f"{input_dir} holds neither {table.name}.parquet nor {table.name}.csv")
+    """Where a table that must be there lies in the input folder."""
+    location = find(spark, input_dir, table)
+    if location is None:
+        raise InputError(f"{input_dir} holds neither {table.name}.parquet nor {table.name}.csv")
+    return location
 
 
 def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatwise.session import checkpointed, fits_broadcast
 from seatwise.sources.files import read_parquet
 from seatwise.sources.folders import Journal, Location, fresh_name
 
@@ -53,12 +54,15 @@ class KeyedTable:
         return base.join(changed, self._keys, "left_anti").unionByName(changed).select(base.columns)
 
     def lookup(self, wanted: DataFrame, back: int = 0) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some or all of the keys."""
+        """The rows that match ``wanted``, whose columns are some or all of the keys.
+
+        ``wanted`` is read more than once. If it is small, the table is only scanned and not shuffled.
+        """
         layers = self._layers(back)
         if self._cluster_by in wanted.columns:
-            values = wanted.agg(F.collect_set(self._cluster_by)).first()[0]
+            values = [row[0] for row in wanted.select(self._cluster_by).distinct().collect()]
             layers = [layer.where(F.col(self._cluster_by).isin(values)) for layer in layers]
-        return self._newest(layers, wanted.distinct())
+        return self._newest(layers, F.broadcast(wanted) if fits_broadcast(wanted) else wanted)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -76,10 +80,12 @@ class KeyedTable:
         self._write_on_top(layers, rows, notes)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Upsert what ``resolve`` makes of the new rows together with the stored rows of their keys."""
+        """Upsert rows that may repeat keys or be outdated. ``resolve`` keeps the right row for each key."""
+        rows = resolve(rows)
         if self.version:
-            rows = rows.unionByName(self.lookup(rows.select(self._keys)))
-        self.upsert(resolve(rows), **notes)
+            rows = checkpointed(rows)
+            rows = resolve(rows.unionByName(self.lookup(rows.select(self._keys))))
+        self.upsert(rows, **notes)
 
     def _write_on_top(self, layers: Sequence[str], rows: DataFrame, notes: dict[str, Any]) -> None:
         entry = {"layers": [*layers, self._write(rows)], "notes": notes, "schema": rows.schema.jsonValue()}

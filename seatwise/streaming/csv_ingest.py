@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from seatwise.functions.aggregates import total
 from seatwise.operators.csv_checks import accepted, check_lines, is_empty_line, rejected
 from seatwise.operators.relational import stack
-from seatwise.session import cached, concurrently
+from seatwise.session import concurrently
 from seatwise.sources.files import read_parquet, write_parquet
 from seatwise.sources.folders import Journal, Location, output_folder
 from seatwise.sources.schemas import SOURCE_TABLES
@@ -38,12 +38,13 @@ class CsvIngest(StreamJob):
         def append(name: str, rows: DataFrame) -> None:
             write_parquet(rows, self.folder / name / f"batch={batch_id}")
 
-        with cached(check_lines(lines)) as checked:
-            outputs = {table.name: accepted(checked, table) for table in SOURCE_TABLES}
-            outputs[QUARANTINE] = rejected(checked)
-            outputs[FILES] = lines.groupBy("file_name", "feed").agg(F.count_if(is_empty_line()).alias("n_empty"))
-            concurrently(self.folder.spark, lambda output: append(*output), outputs.items())
-        self._journal.append({"batch": batch_id, "schemas": {name: rows.schema.jsonValue() for name, rows in outputs.items()}})
+        checked = check_lines(lines)
+        outputs = {table.name: accepted(checked, table) for table in SOURCE_TABLES}
+        outputs[QUARANTINE] = rejected(checked)
+        outputs[FILES] = lines.groupBy("file_name", "feed").agg(F.count_if(is_empty_line()).alias("n_empty"))
+        concurrently(self.folder.spark, lambda output: append(*output), outputs.items())
+        schemas = {name: rows.schema.jsonValue() for name, rows in outputs.items()}
+        self._journal.append({"batch": batch_id, "schemas": schemas})
 
     def has_result(self) -> bool:
         return len(self._journal) > 0

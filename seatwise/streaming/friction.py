@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
-from seatwise.functions.numeric import flag
+from seatwise.functions.logic import flag
 from seatwise.operators.deliveries import delivered
 from seatwise.operators.lifecycle import late_payment, slow_support
 from seatwise.operators.relational import as_rows, join_lookup, with_running_sums
@@ -73,8 +73,10 @@ class FrictionMonths(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._incidents.upsert(batch.distinct())
-        touched = self._incidents.last_written().select(ACCOUNT_MONTH).distinct()
-        incidents = join_lookup(self._incidents.read(), touched, ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
+        incidents = self._incidents.read()
+        if self.has_result():
+            touched = self._incidents.last_written().select(ACCOUNT_MONTH).distinct()
+            incidents = join_lookup(incidents, touched, ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
         self._matches.upsert(coincidences(incidents, self._max_gap))
 
     def has_result(self) -> bool:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
-from seatwise.functions.numeric import flag, round_even
+from seatwise.functions.logic import flag
+from seatwise.functions.numeric import round_even
 from seatwise.operators.accounts import EDIT_ORDER, as_edits, churn_rate, has_churned, is_active, latest_edits
 from seatwise.operators.deliveries import latest_versions
 from seatwise.operators.lifecycle import late_payment

@@ -45,14 +45,13 @@ class UsageAlerts(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._months.merge(batch, latest_versions)
+        if not self.has_result():
+            self._alerts.replace(self._review(self._months.read()))
+            return
         accounts = self._months.last_written().select("company_id")
-        drops = usage_drops(self._months.lookup(accounts), self._recent_months)
-        alerts = drops.select(*ACCOUNT_MONTH, F.struct(*drops.drop(*ACCOUNT_MONTH).columns).alias("details"))
-        if self.has_result():
-            stored = self._alerts.lookup(accounts).withColumnRenamed("details", "stored")
-            both = alerts.join(stored, ACCOUNT_MONTH, "full")
-            alerts = both.where(~F.col("details").eqNullSafe(F.col("stored"))).drop("stored")
-        self._alerts.upsert(alerts)
+        stored = self._alerts.lookup(accounts).withColumnRenamed("details", "stored")
+        both = self._review(self._months.lookup(accounts)).join(stored, ACCOUNT_MONTH, "full")
+        self._alerts.upsert(both.where(~F.col("details").eqNullSafe(F.col("stored"))).drop("stored"))
 
     def has_result(self) -> bool:
         return self._alerts.version > 0
@@ -60,6 +59,10 @@ class UsageAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read().where(F.col("details").isNotNull()).select(*ACCOUNT_MONTH, "details.*")
 
+    def _review(self, months: DataFrame) -> DataFrame:
+        drops = usage_drops(months, self._recent_months)
+        return drops.select(*ACCOUNT_MONTH, F.struct(*drops.drop(*ACCOUNT_MONTH).columns).alias("details"))
+
 
 def stream_usage_drop_alerts(
     spark: SparkSession,

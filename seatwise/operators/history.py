@@ -45,12 +45,9 @@ def health_history(companies: DataFrame, deliveries: DataFrame, rules: HealthRul
     signups = accounts.select("company_id", F.col("signup_date").alias("month"))
     month, final = F.col("month"), F.col("final_month")
     next_delivery = F.lead(month).over(Window.partitionBy("company_id").orderBy(month))
-    months = latest_versions(stack([deliveries, signups])).withColumn("next_month", next_delivery)
-    lived = (
-        rolling_activity(months, rules.recent_months)
-        .join(accounts, "company_id")
-        .where(month.between(F.col("signup_date"), final))
-    )
+    months = latest_versions(stack([deliveries, signups])).join(accounts, "company_id").where(month <= final)
+    rolling = rolling_activity(months.withColumn("next_month", next_delivery), rules.recent_months)
+    lived = rolling.where(month >= F.col("signup_date"))
     holds_through = F.least(F.add_months("next_month", -1), final)
     return (
         with_health(with_features(lived), rules)

@@ -11,7 +11,7 @@ from seatwise.functions.months import months_apart, steps_through
 from seatwise.functions.numeric import clamp, safe_ratio, weighted_sum
 from seatwise.operators.accounts import has_churned
 from seatwise.operators.deliveries import delivered
-from seatwise.operators.relational import last_row_per_key, named
+from seatwise.operators.relational import first_row_per_key, named
 from seatwise.settings import Calendar, LifecycleRules
 from seatwise.sources.schemas import ACCOUNT_MONTH, USAGE
 
@@ -138,10 +138,9 @@ def first_valid_notices(companies: DataFrame, cancellations: DataFrame, rules: L
     The other columns of ``cancellations`` come along. Notices are cut to one per account and month
     before the join, so an account that floods the web form costs no more than any other.
     """
-    countdown = {"id_countdown": F.bitwise_not("notice_id"), "month_countdown": -F.unix_date("month")}
-    monthly = last_row_per_key(cancellations.withColumns(countdown), ACCOUNT_MONTH, ["id_countdown"])
+    monthly = first_row_per_key(cancellations, ACCOUNT_MONTH, ["notice_id"])
     valid = monthly.join(companies.select("company_id", "signup_date"), "company_id").where(may_leave(rules))
-    return last_row_per_key(valid, ["company_id"], ["month_countdown"]).select(cancellations.columns)
+    return first_row_per_key(valid.drop("signup_date"), ["company_id"], ["month"])
 
 
 def cut_off_at_cancellation(

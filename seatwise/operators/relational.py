@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,13 +37,20 @@ def as_rows(label: str, cases: Mapping[object, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(F.lit(key).alias(label), *named(row)) for key, row in cases.items()]))
 
 
+def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that sorts first by ``order``."""
+    return _row_per_key(rows, keys, order, F.min_by)
+
+
 def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that sorts last by ``order``, where nulls sort first.
+    """For each key, the whole row that sorts last by ``order``, where nulls sort first."""
+    return _row_per_key(rows, keys, order, F.max_by)
 
-    This is an aggregate rather than a window, so a busy key is reduced before the shuffle.
-    """
+
+def _row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+    """An aggregate rather than a window, so that a busy key is reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
+    winners = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("winner"))
     return winners.select(*keys, "winner.*")
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seatwise.operators import history
-from seatwise.operators.accounts import is_active
+from seatwise.operators.accounts import has_churned, is_active
 from seatwise.operators.deliveries import stack_deliveries
 from seatwise.plans.stages import load_companies, load_months
 from seatwise.settings import DEFAULTS, Settings
@@ -47,7 +47,7 @@ def monthly_health_history(
 
 def health_score_changes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain how each active account's score moved in the last month, dimension by dimension."""
-    active = _load_history(spark, input_dir, settings).where(is_active())
+    active = _load_history(spark, input_dir, settings, only=is_active())
     return history.score_changes(active, settings.calendar.last_month, settings.health.weights)
 
 
@@ -65,7 +65,7 @@ def forward_churn_by_segment(
 
 def warning_lead_time(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how many months of warning the At-Risk segment gave before each account left."""
-    return history.warning_times(_load_history(spark, input_dir, settings))
+    return history.warning_times(_load_history(spark, input_dir, settings, only=has_churned()))
 
 
 def segment_forecast(
@@ -75,6 +75,8 @@ def segment_forecast(
     return history.project_segments(_load_history(spark, input_dir, settings), settings.calendar, months_ahead)
 
 
-def _load_history(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
-    deliveries = stack_deliveries(read_feeds(spark, input_dir))
-    return history.health_history(load_companies(spark, input_dir), deliveries, settings.health, settings.calendar)
+def _load_history(spark: SparkSession, input_dir: str, settings: Settings, only: Column | None = None) -> DataFrame:
+    """The history of all accounts, or of those that meet a condition."""
+    companies, deliveries = load_companies(spark, input_dir), stack_deliveries(read_feeds(spark, input_dir))
+    accounts = companies if only is None else companies.where(only)
+    return history.health_history(accounts, deliveries, settings.health, settings.calendar)

@@ -30,6 +30,8 @@ SESSION_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One modelling run generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -80,6 +82,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for a broadcast join if it fits; otherwise it is left to a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A table of a few rows, such as coefficients, held in the plan so that it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -44,6 +44,11 @@ class Location:
         file_system, path = self._resolve()
         return [entry.getPath().getName() for entry in file_system.listStatus(path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwise.session import checkpointed, fits_broadcast
+from seatwise.session import broadcast_if_small, checkpointed
 from seatwise.sources.files import read_parquet
 from seatwise.sources.folders import Journal, Location, fresh_name
 
+_LAYER_PREFIX = "rows"
+_FOLD_SIZE_RATIO = 3
+
 
 class KeyedTable:
     """A stored table with one current row per non-null key.
 
-    An upsert writes only its own rows, into a new folder, and then lists that folder in the journal; a
-    row hides the row with the same key in older folders. A run that stops half-way therefore leaves the
-    table as it was. Once ``max_layers`` folders are in use, they are folded into one. Nothing is deleted.
+    An upsert writes only its own rows, as a new layer in a folder of its own, and then lists that layer in
+    the journal; a row hides the row with the same key in older layers. A run that stops half-way therefore
+    leaves the table as it was. Once ``max_layers`` are in use, the newest are folded into one.
 
     ``cluster_by`` names a key with few values, such as the month. Files are sorted by it, so that
     lookups skip the row groups of all other values.
@@ -62,7 +65,7 @@ class KeyedTable:
         if self._cluster_by in wanted.columns:
             values = [row[0] for row in wanted.select(self._cluster_by).distinct().collect()]
             layers = [layer.where(F.col(self._cluster_by).isin(values)) for layer in layers]
-        return self._newest(layers, F.broadcast(wanted) if fits_broadcast(wanted) else wanted)
+        return self._newest(layers, broadcast_if_small(wanted))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -76,7 +79,7 @@ class KeyedTable:
         """Insert or replace rows, which must hold each key at most once."""
         layers = self._journal.latest().get("layers", [])
         if len(layers) >= self._max_layers:
-            layers = [self._write(self.read())]
+            layers = self._folded(layers)
         self._write_on_top(layers, rows, notes)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
@@ -87,12 +90,32 @@ class KeyedTable:
             rows = resolve(rows.unionByName(self.lookup(rows.select(self._keys))))
         self.upsert(rows, **notes)
 
+    def superseded(self) -> list[Location]:
+        """The folders that neither this version nor the one before it uses.
+
+        The table never deletes anything. These may be expired while no job is using the table.
+        """
+        in_use = {name for back in (0, 1) for name in self._journal.latest(back).get("layers", [])}
+        written = {name for name in self._folder.children() if name.startswith(_LAYER_PREFIX)}
+        return [self._folder / name for name in sorted(written - in_use)]
+
+    def _folded(self, layers: Sequence[str]) -> list[str]:
+        """Fold the newest layers into one, but stop short of a layer that is much larger than they are.
+
+        The bulk of a table is then rewritten only once its changes have grown to a comparable size.
+        """
+        sizes = [(self._folder / name).size() for name in layers]
+        first = max(len(layers) - 2, 0)
+        while first > 0 and sizes[first - 1] <= _FOLD_SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return [*layers[:first], self._write(self._newest(self._layers()[first:]))]
+
     def _write_on_top(self, layers: Sequence[str], rows: DataFrame, notes: dict[str, Any]) -> None:
         entry = {"layers": [*layers, self._write(rows)], "notes": notes, "schema": rows.schema.jsonValue()}
         self._journal.append(entry)
 
     def _write(self, rows: DataFrame) -> str:
-        name = fresh_name("rows")
+        name = fresh_name(_LAYER_PREFIX)
         ordered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
         ordered.write.parquet((self._folder / name).path)
         return name

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from seatwise.session import checkpointed
+from seatwise.session import broadcast_if_small, checkpointed
 from seatwise.sources.folders import Location
 from seatwise.sources.inputs import read_table, stream_reader, stream_table
 from seatwise.sources.schemas import CSV_LINES, SOURCE_TABLES
@@ -48,8 +48,8 @@ def numbered(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
         .select("file_name", "block", (through_block - F.col("last_id")).alias("shift"))
     )
-    shifted = lines.join(shifts, ["file_name", "block"]).withColumn("line_no", F.col("id") + F.col("shift"))
-    return shifted.select(CSV_LINES.columns)
+    shifted = lines.join(broadcast_if_small(shifts), ["file_name", "block"])
+    return shifted.withColumn("line_no", F.col("id") + F.col("shift")).select(CSV_LINES.columns)
 
 
 def _raw_lines(reader: DataFrameReader | DataStreamReader, drops: Location) -> DataFrame:

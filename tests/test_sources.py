@@ -130,3 +130,17 @@ def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
         table.upsert(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), step=2)
     reopened = KeyedTable(Location(spark, str(tmp_path)), ["id"])
     assert (reopened.read().count(), reopened.notes) == (3, {"step": 1})
+
+
+def test_small_upserts_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), ["id"], max_layers=3)
+    table.replace(spark.range(100_000).withColumn("step", F.lit(0)))
+    (bulk,) = tmp_path.glob("rows-*")
+    for step in range(1, 5):
+        table.upsert(spark.range(step, 5, 1, 1).withColumn("step", F.lit(step)))
+    assert dict(table.read().where("step > 0").collect()) == {1: 1, 2: 2, 3: 3, 4: 4}
+
+    files_in_use = " ".join(table.read().inputFiles() + table.read(back=1).inputFiles())
+    assert bulk.name in files_in_use
+    unused = {str(folder) for folder in tmp_path.glob("rows-*") if folder.name not in files_in_use}
+    assert {folder.path for folder in table.superseded()} == unused != set()

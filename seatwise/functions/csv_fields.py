@@ -6,9 +6,11 @@ number. Files from outside must be refused for such faults, so their lines go th
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -22,6 +24,21 @@ _SPELLING = {
     DateType(): r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+# Spellings that are certain to be in range, which nearly all real values have.
+_PLAIN_SPELLING = {
+    StringType(): r'[^",]++',
+    IntegerType(): r"-?[0-9]{1,9}",
+    LongType(): r"-?[0-9]{1,18}",
+    DoubleType(): r"-?[0-9]{1,18}(?:\.[0-9]++)?",
+    DateType(): r"[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-01",
+}
+
+
+def is_plain_record(line: Column, schema: StructType, required: Collection[str]) -> Column:
+    """Whether one match shows a line to be good: no quotes, and everyday values in the schema's order."""
+    fields = [f"(?:{_PLAIN_SPELLING[field.dataType]})" + ("" if field.name in required else "?") for field in schema]
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
 
 def split_fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes; null if the quoting is broken."""

@@ -6,11 +6,15 @@ many small ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seatwise.functions.csv_fields import fits_type, spelled_as, split_fields, typed
-from seatwise.functions.logic import literal_map
+from seatwise.functions.csv_fields import fits_type, is_plain_record, spelled_as, split_fields, typed
+from seatwise.functions.logic import any_of, literal_map
 from seatwise.operators.deliveries import account_months
 from seatwise.operators.relational import join_lookup, last_row_per_key
 from seatwise.session import checkpointed
@@ -40,45 +44,52 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     - ``bad_header``: line 1 is missing, or is not the feed's column names in some order;
     - ``bad_shape``: broken quoting, or another number of fields than the header has;
-    - ``missing_key``: an empty ``company_id`` or ``month``;
+    - ``missing_key``: an empty ``company_id`` or ``month``, the columns that every feed declares first;
     - ``bad_value``: a field that does not fit its column's type.
 
-    The checks run over arrays. Spelling them out per column gives generated code too large for the JVM to
-    compile, and is several times slower.
+    Most lines pass on a single pattern match. The rest are checked field by field, over arrays: spelling
+    that out per column would generate code too large for the JVM to compile.
     """
-    records = lines.where(is_record()).withColumn("sent", split_fields(F.col("line")))
+    line, feed = F.col("line"), F.col("feed")
+    is_plain = any_of(
+        (feed == table.name) & is_plain_record(line, table.csv_schema, ACCOUNT_MONTH) for table in SOURCE_TABLES
+    )
+    records = lines.where(is_record()).withColumns({"sent": split_fields(line), "is_plain": is_plain})
     salt = F.floor(F.col("line_no") / _LINES_PER_SALT)
-    with_header = join_lookup(records, checkpointed(_sound_headers(lines)), ["file_name"], salt, "left")
-
-    def sent_at(place: Column) -> Column:
-        return F.try_element_at("sent", place)
+    joined = join_lookup(records, checkpointed(_unusual_files(lines)), ["file_name"], salt, "left")
 
+    fields = F.coalesce(F.transform("places", lambda place: F.try_element_at("sent", place)), "sent")
+    types = _by_feed(lambda schema: [field.dataType.simpleString() for field in schema])
+    n_keys = _by_feed(lambda schema: sum(name in ACCOUNT_MONTH for name in schema.names))
     reason = (
-        F.when(F.isnull("places"), "bad_header")
-        .when(~F.array_size("sent").eqNullSafe(F.array_size("places")), "bad_shape")
-        .when(F.exists("key_places", lambda place: sent_at(place) == ""), "missing_key")
-        .when(F.array_contains(F.zip_with("sent", "types", fits_type), False), "bad_value")
+        F.when(F.col("has_bad_header"), "bad_header")
+        .when(F.col("is_plain") & F.isnull("places"), None)
+        .when(~F.array_size("sent").eqNullSafe(F.array_size(types)), "bad_shape")
+        .when(F.array_contains(F.slice(fields, 1, n_keys), ""), "missing_key")
+        .when(F.array_contains(F.zip_with(fields, types, fits_type), False), "bad_value")
     )
-    fields = F.transform("places", sent_at)
-    return with_header.select(*CSV_LINES.columns, fields.alias("fields"), reason.alias("reason"))
-
+    return joined.select(*CSV_LINES.columns, fields.alias("fields"), reason.alias("reason"))
 
-def _sound_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a sound header: where the declared columns and the keys stand, and each field's type."""
-    names = F.split("line", ",")
-    declared = literal_map({table.name: table.csv_schema.names for table in SOURCE_TABLES})[F.col("feed")]
-    fields = [field for table in SOURCE_TABLES for field in table.csv_schema]
-    type_of = literal_map({field.name: field.dataType.simpleString() for field in fields})
 
-    def place_of(name: Column) -> Column:
-        return F.array_position(names, name).cast("int")
+def _unusual_files(lines: DataFrame) -> DataFrame:
+    """The files with a bad header, and those with the declared columns in other ``places``.
 
-    return lines.where(is_header() & (F.sort_array(names) == F.sort_array(declared))).select(
+    Leaving out all ordinary files keeps this table small enough to broadcast, so lines need no shuffle.
+    """
+    names, declared = F.split("line", ","), _by_feed(lambda schema: schema.names)
+    sound_headers = lines.where(is_header() & (F.sort_array(names) == F.sort_array(declared))).select(
         "file_name",
-        F.transform(declared, place_of).alias("places"),
-        F.transform(F.array_intersect(names, F.lit(ACCOUNT_MONTH)), place_of).alias("key_places"),
-        F.transform(names, lambda name: type_of[name]).alias("types"),
+        (names == declared).alias("is_ordinary"),
+        F.transform(declared, lambda name: F.array_position(names, name).cast("int")).alias("places"),
     )
+    files = lines.select("file_name").distinct().join(sound_headers, "file_name", "left")
+    unusual = files.where(~F.col("is_ordinary").eqNullSafe(True))
+    return unusual.select("file_name", F.isnull("places").alias("has_bad_header"), "places")
+
+
+def _by_feed(value: Callable[[StructType], Any]) -> Column:
+    """A constant that follows from the declared schema of the line's feed."""
+    return literal_map({table.name: value(table.csv_schema) for table in SOURCE_TABLES})[F.col("feed")]
 
 
 def accepted(checked: DataFrame, table: Table) -> DataFrame:

@@ -35,7 +35,7 @@ class HealthStore:
     """
 
     def __init__(self, folder: Location, rules: HealthRules) -> None:
-        self.table = KeyedTable(folder, ["company_id"])
+        self.table = KeyedTable(folder, ["company_id"], sort_by=["company_id"])
         self._rules = rules
         if self.table.notes.get("rules", repr(rules)) != repr(rules):
             raise ValueError(f"{folder.path} was scored under other rules; start over in a new folder")

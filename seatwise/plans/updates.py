@@ -35,7 +35,7 @@ def merge_monthly_facts(
     the calendar's last month. A restart on the same inputs resumes after the last finished batch.
     """
     folder = output_folder(spark, input_dir, output_dir)
-    table = KeyedTable(folder / "account_months", ACCOUNT_MONTH, cluster_by="month")
+    table = KeyedTable(folder / "account_months", ACCOUNT_MONTH, sort_by=["month"])
     if cutoffs is None:
         cutoffs = [datetime.combine(settings.calendar.month(offset), time.min) for offset in (0, 1)]
     batches = list(pairwise([None, *sorted(cutoffs), None]))

@@ -28,7 +28,7 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One modelling run generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from seatwise.sources.folders import Journal, Location, fresh_name
 
 _LAYER_PREFIX = "rows"
 _FOLD_SIZE_RATIO = 3
+_MAX_FILTER_VALUES = 200
 
 
 class KeyedTable:
@@ -25,16 +26,14 @@ class KeyedTable:
     the journal; a row hides the row with the same key in older layers. A run that stops half-way therefore
     leaves the table as it was. Once ``max_layers`` are in use, the newest are folded into one.
 
-    ``cluster_by`` names a key with few values, such as the month. Files are sorted by it, so that
-    lookups skip the row groups of all other values.
+    Files are sorted by the key columns in ``sort_by``, so that a lookup of a few accounts or months can
+    skip most of the table by Parquet's statistics.
     """
 
-    def __init__(
-        self, folder: Location, keys: Sequence[str], cluster_by: str | None = None, max_layers: int = 8
-    ) -> None:
+    def __init__(self, folder: Location, keys: Sequence[str], sort_by: Sequence[str] = (), max_layers: int = 8) -> None:
         self._folder = folder
         self._keys = list(keys)
-        self._cluster_by = cluster_by
+        self._sort_by = list(sort_by)
         self._max_layers = max_layers
         self._journal = Journal(folder)
 
@@ -61,11 +60,17 @@ class KeyedTable:
 
         ``wanted`` is read more than once. If it is small, the table is only scanned and not shuffled.
         """
-        layers = self._layers(back)
-        if self._cluster_by in wanted.columns:
-            values = [row[0] for row in wanted.select(self._cluster_by).distinct().collect()]
-            layers = [layer.where(F.col(self._cluster_by).isin(values)) for layer in layers]
-        return self._newest(layers, broadcast_if_small(wanted))
+        candidate = self.prefilter(wanted)
+        return self._newest([layer.where(candidate) for layer in self._layers(back)], broadcast_if_small(wanted))
+
+    def prefilter(self, wanted: DataFrame) -> Column:
+        """A condition that every row matching ``wanted`` meets, on the sort columns where it has few values."""
+        condition = F.lit(True)
+        for name in [name for name in self._sort_by if name in wanted.columns]:
+            values = [row[name] for row in wanted.select(name).distinct().take(_MAX_FILTER_VALUES + 1)]
+            if len(values) <= _MAX_FILTER_VALUES:
+                condition &= F.col(name).isin(values)
+        return condition
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -116,7 +121,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = fresh_name(_LAYER_PREFIX)
-        ordered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
         ordered.write.parquet((self._folder / name).path)
         return name
 

@@ -68,7 +68,8 @@ class FrictionMonths(StreamJob):
     def __init__(self, folder: Location, max_gap: timedelta) -> None:
         super().__init__(folder)
         self._max_gap = max_gap
-        self._incidents = KeyedTable(folder / "incidents", [*ACCOUNT_MONTH, "is_support", "loaded_at"])
+        keys = [*ACCOUNT_MONTH, "is_support", "loaded_at"]
+        self._incidents = KeyedTable(folder / "incidents", keys, sort_by=["month", "company_id"])
         self._matches = KeyedTable(folder / "matches", ACCOUNT_MONTH)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +77,8 @@ class FrictionMonths(StreamJob):
         incidents = self._incidents.read()
         if self.has_result():
             touched = self._incidents.last_written().select(ACCOUNT_MONTH).distinct()
-            incidents = join_lookup(incidents, touched, ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
+            candidates = incidents.where(self._incidents.prefilter(touched))
+            incidents = join_lookup(candidates, touched, ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
         self._matches.upsert(coincidences(incidents, self._max_gap))
 
     def has_result(self) -> bool:

@@ -19,7 +19,7 @@ from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import Location, output_folder
 from seatwise.sources.inputs import stream_table
 from seatwise.sources.keyed_table import KeyedTable
-from seatwise.sources.schemas import ACCOUNT_MONTH, BILLING, COMPANY_UPDATES
+from seatwise.sources.schemas import BILLING, COMPANY_UPDATES
 from seatwise.streaming.job import BEFORE_FIRST_BATCH, Pacing, StreamJob, stream_deliveries
 
 
@@ -41,7 +41,7 @@ class RunningTotals(StreamJob):
     ) -> None:
         super().__init__(folder)
         self._keys, self._latest, self._group, self._amounts = list(keys), latest, group, amounts
-        self._records = KeyedTable(folder / "records", keys, cluster_by=group if group in keys else None)
+        self._records = KeyedTable(folder / "records", keys, sort_by=keys)
         self._totals = KeyedTable(folder / "totals", [group])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +92,7 @@ def stream_billing_totals(
         "failed_amount": F.when(failed, F.col("invoice_amount")),
     }
     folder = output_folder(spark, input_dir, output_dir) / "billing_totals"
-    job = RunningTotals(folder, ACCOUNT_MONTH, latest_versions, "month", amounts)
+    job = RunningTotals(folder, ["month", "company_id"], latest_versions, "month", amounts)
     return job.run(stream_deliveries(spark, input_dir, [BILLING], pacing), pacing)
 
 

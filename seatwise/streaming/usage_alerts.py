@@ -40,8 +40,8 @@ class UsageAlerts(StreamJob):
     def __init__(self, folder: Location, recent_months: int) -> None:
         super().__init__(folder)
         self._recent_months = recent_months
-        self._months = KeyedTable(folder / "months", ACCOUNT_MONTH, cluster_by="month")
-        self._alerts = KeyedTable(folder / "alerts", ACCOUNT_MONTH)
+        self._months = KeyedTable(folder / "months", ACCOUNT_MONTH, sort_by=["company_id"])
+        self._alerts = KeyedTable(folder / "alerts", ACCOUNT_MONTH, sort_by=["company_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._months.merge(batch, latest_versions)

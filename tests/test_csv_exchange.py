@@ -1,8 +1,11 @@
 """Taking in the resellers' files, and handing tables out as CSV."""
 
+import random
+
 import numpy as np
 import pytest
 
+from seatwise.catalog import JOBS
 from seatwise.operators.csv_checks import LINE_KEY, check_lines
 from seatwise.plans.csv_exchange import (
     QUARANTINE_TABLE,
@@ -14,7 +17,19 @@ from seatwise.plans.csv_exchange import (
 from seatwise.plans.stages import load_companies, load_health
 from seatwise.settings import DEFAULTS
 from seatwise.sources.inputs import check_schemas
-from seatwise.sources.schemas import BILLING, COMPANIES, CSV_LINES, FEEDS, SOURCE_TABLES, USAGE
+from seatwise.sources.schemas import (
+    BIGINT,
+    BILLING,
+    COMPANIES,
+    CSV_LINES,
+    DATE,
+    DOUBLE,
+    FEEDS,
+    INT,
+    SOURCE_TABLES,
+    TEXT,
+    USAGE,
+)
 from seatwise.sources.text_lines import DROPS, read_csv_lines
 from tests.awkward import awkward_tables
 from tests.brute_force import sigmoid
@@ -54,6 +69,29 @@ def test_the_first_fault_of_a_line_is_its_reason(spark):
     assert {row.line: row.reason for row in check_lines(lines).collect()} == reasons
 
 
+def test_randomly_damaged_lines_are_judged_as_specified(spark, tmp_path):
+    rng, lines = random.Random(11), []
+    spellings = {
+        TEXT: ["A", '"b,c"', ""],
+        INT: ["0", "2147483647", "-999999999"],
+        BIGINT: ["12", "", "9223372036854775807", "-999999999999999999"],
+        DOUBLE: ["4", "48.25"],
+        DATE: ["2024-01-01", "2024-12-01", "2024-02-29"],
+    }
+    for table in SOURCE_TABLES:
+        for number, fields in enumerate([list(table.csv_schema), list(table.csv_schema)[::-1]]):
+            texts = []
+            for _ in range(1500):
+                text = ",".join(rng.choice(spellings[field.dataType]) for field in fields)
+                at = rng.randrange(len(text))
+                texts.append(text[:at] + rng.choice(['"', *",-. 039e", ""]) + text[at + rng.randint(0, 1) :])
+            lines += csv_file(f"{number}/{table.name}", table, [",".join(field.name for field in fields), *texts])
+    inputs = write_tables(tmp_path, {CSV_LINES: lines})
+    expected = Expected(inputs)
+    for name in ("csv_quarantine", "load_companies_csv", "load_monthly_csv"):
+        assert_matches(JOBS[name](spark, inputs), expected[name])
+
+
 def test_every_monthly_record_is_stored_once(spark, awkward_dir, awkward, tmp_path):
     load_monthly_csv(spark, awkward_dir, str(tmp_path))
     tables = sorted((tmp_path / "monthly_files").iterdir())

@@ -112,7 +112,7 @@ def test_a_created_file_is_never_replaced(spark, tmp_path):
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_a_keyed_table_behaves_like_a_dictionary(request, tmp_path, session):
     spark, rng, expected = request.getfixturevalue(session), random.Random(5), {}
-    table = KeyedTable(Location(spark, str(tmp_path)), ["part", "key"], cluster_by="part", max_layers=3)
+    table = KeyedTable(Location(spark, str(tmp_path)), ["part", "key"], sort_by=["part"], max_layers=3)
     for step in range(6):
         changes = {(rng.randint(0, 2), rng.randint(0, 5)): rng.choice([step, None]) for _ in range(step * 2)}
         before, expected = expected, expected | changes

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from typing import Any
 
 from seatwise.catalog import JOBS, TOPICS, jobs_in, purpose_of
-from seatwise.model.training import MissingClassError
+from seatwise.errors import JobError
 from seatwise.session import build_session
 from seatwise.settings import Settings
 from seatwise.sources.files import write_csv, write_parquet
 from seatwise.sources.folders import Location
-from seatwise.sources.inputs import InputError
 from seatwise.streaming.job import Pacing
 
 
@@ -42,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = job(spark, arguments.input, **options)
-    except (InputError, MissingClassError) as error:
+    except JobError as error:
         raise SystemExit(f"{arguments.job}: {error}") from error
     if target is None:
         result.show(arguments.show, truncate=60)

@@ -16,6 +16,11 @@ def total(column: str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of rows that each count ``weight`` times; null without any weight."""
+    return F.try_divide(F.sum(value.cast("double") * weight), F.sum(weight))
+
+
 def exact_mean(value: Column, digits: int) -> Column:
     """The unrounded mean of values that are stored with ``digits`` decimals."""
     return F.try_divide(F.sum(exact_units(value, digits)), F.count(value) * 10**digits)

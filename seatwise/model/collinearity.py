@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.model.scaling import deviation
 from seatwise.operators.relational import named
 from seatwise.session import small_table
 
@@ -26,7 +25,7 @@ _TIE_TOLERANCE = 1e-9
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each pair of features and of each with itself; null for a constant."""
-    deviations = {name: deviation(name) for name in features}
+    deviations = {name: _deviation(name) for name in features}
     entries = [
         F.struct(
             *named(
@@ -72,6 +71,11 @@ def prune(rows: DataFrame, features: Sequence[str], max_vif: float) -> DataFrame
     return small_table(rows.sparkSession, results, "feature string, kept boolean, dropped_in_round int, vif double")
 
 
+def _deviation(feature: str) -> Column:
+    """The population standard deviation; exactly 0 for a constant, where rounding could leave a trace."""
+    return F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)).otherwise(0.0)
+
+
 def _matrix(rows: DataFrame, features: Sequence[str]) -> Correlations:
     upper = {(row.feature_a, row.feature_b): row.correlation for row in correlations(rows, features).collect()}
     return upper | {(b, a): value for (a, b), value in upper.items()}

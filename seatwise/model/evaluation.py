@@ -1,4 +1,7 @@
-"""Measuring a churn model on rows with ``is_churned``, ``probability`` and ``prediction``."""
+"""Measuring a churn model on rows with ``is_churned``, ``probability`` and ``prediction``.
+
+A row is one account or, if the table has a column ``n``, that many accounts that are alike.
+"""
 
 from __future__ import annotations
 
@@ -20,9 +23,9 @@ CLASS_RATIOS = ("precision_score", "recall_score", "f1_score")
 
 def confusion(predictions: DataFrame) -> DataFrame:
     """The confusion matrix as one row; an empty cell is 0."""
-    return predictions.agg(
+    return _counted(predictions).agg(
         *[
-            F.count_if((F.col("is_churned") == actual) & (F.col("prediction") == predicted)).alias(name)
+            total("n", (F.col("is_churned") == actual) & (F.col("prediction") == predicted)).alias(name)
             for name, (actual, predicted) in CONFUSION_CELLS.items()
         ]
     )
@@ -32,7 +35,8 @@ def metrics(predictions: DataFrame, target_auc: float) -> DataFrame:
     """One row with the confusion matrix, accuracy and exact AUC, and whether that reaches the target."""
     tn, fp, fn, tp = map(F.col, CONFUSION_CELLS)
     auc = round_even(F.col("roc_auc"), 3)
-    return side_by_side(confusion(predictions), roc_auc(predictions, F.col("probability"), has_churned())).select(
+    ranking = roc_auc(_counted(predictions), F.col("probability"), has_churned(), F.col("n"))
+    return side_by_side(confusion(predictions), ranking).select(
         (tn + fp + fn + tp).alias("n_test"),
         (fn + tp).alias("n_test_churned"),
         *CONFUSION_CELLS,
@@ -81,18 +85,25 @@ def _accuracy() -> Column:
 
 
 def threshold_sweep(predictions: DataFrame, thresholds_pct: Sequence[int] = range(5, 100, 5)) -> DataFrame:
-    """What flagging every account from each probability upwards would catch, and how much it would flag."""
-    flagged = F.col("probability") >= F.col("threshold_pct") / 100
-    caught = F.col("n_caught")
+    """What flagging every account from each probability upwards would catch, and how much it would flag.
+
+    Rows need ``total_mrr``. They are added up between neighbouring thresholds first, so that only those
+    few sums are repeated for every threshold.
+    """
+    reached = [F.when(F.col("probability") >= pct / 100, pct) for pct in sorted(thresholds_pct, reverse=True)]
+    flagged, caught = F.col("reached_pct") >= F.col("threshold_pct"), F.col("n_caught")
     return (
-        predictions.withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
+        _counted(predictions)
+        .groupBy(F.coalesce(*reached).alias("reached_pct"), "is_churned")
+        .agg(total("n").alias("n"), total("total_mrr").alias("total_mrr"))
+        .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
         .groupBy("threshold_pct")
         .agg(
-            F.count("*").alias("n_test"),
-            F.count_if(has_churned()).alias("n_test_churned"),
-            F.count_if(flagged).alias("n_flagged"),
-            F.count_if(flagged & has_churned()).alias("n_caught"),
-            total("mrr", flagged).alias("flagged_mrr"),
+            total("n").alias("n_test"),
+            total("n", has_churned()).alias("n_test_churned"),
+            total("n", flagged).alias("n_flagged"),
+            total("n", flagged & has_churned()).alias("n_caught"),
+            total("total_mrr", flagged).alias("flagged_mrr"),
         )
         .withColumns(
             {
@@ -105,16 +116,23 @@ def threshold_sweep(predictions: DataFrame, thresholds_pct: Sequence[int] = rang
 
 def calibration(predictions: DataFrame, n_bands: int = 10) -> DataFrame:
     """Mean predicted probability against observed churn in equal bands of probability, empty ones included."""
-    probability = F.col("probability")
-    inside = F.least(F.floor(probability * n_bands), F.lit(n_bands - 1)) == F.col("band")
+    probability, inside = F.col("probability"), F.col("own_band") == F.col("band")
+    n_accounts, n_churned = total("n", inside), total("n", inside & has_churned())
     return (
-        predictions.withColumn("band", F.explode(F.lit(list(range(n_bands)))))
+        _counted(predictions)
+        .groupBy(F.least(F.floor(probability * n_bands), F.lit(n_bands - 1)).alias("own_band"), "is_churned")
+        .agg(total("n").alias("n"), F.sum(probability * F.col("n")).alias("probabilities"))
+        .withColumn("band", F.explode(F.lit(list(range(n_bands)))))
         .groupBy("band")
         .agg(
-            F.count("*").alias("n_test"),
-            F.count_if(inside).alias("n_accounts"),
-            F.count_if(inside & has_churned()).alias("n_churned"),
-            F.avg(F.when(inside, probability)).alias("mean_probability"),
-            F.avg(F.when(inside, F.col("is_churned"))).alias("churn_rate"),
+            total("n").alias("n_test"),
+            n_accounts.alias("n_accounts"),
+            n_churned.alias("n_churned"),
+            F.try_divide(total("probabilities", inside), n_accounts).alias("mean_probability"),
+            F.try_divide(n_churned, n_accounts).alias("churn_rate"),
         )
     )
+
+
+def _counted(predictions: DataFrame) -> DataFrame:
+    return predictions if "n" in predictions.columns else predictions.withColumn("n", F.lit(1))

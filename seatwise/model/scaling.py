@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.aggregates import weighted_mean
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -17,10 +19,21 @@ class Scaling:
     deviations: Mapping[str, float]
 
     @classmethod
-    def measure(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
-        means = F.struct(*[F.avg(name).alias(name) for name in features])
-        deviations = F.struct(*[deviation(name).alias(name) for name in features])
-        return cls(*(figures.asDict() for figures in rows.agg(means, deviations).first()))
+    def measure(cls, rows: DataFrame, features: Sequence[str], weight: Column | None = None) -> Scaling:
+        """Measure rows that each stand for ``weight`` accounts, or for one.
+
+        The rows are read twice, since deviations from a known mean lose no precision however large it is.
+        """
+        n = F.lit(1) if weight is None else weight
+
+        def mean(name: str) -> Column:
+            # A constant is its own mean. Summing it could leave a trace that then passes for variation.
+            return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted_mean(F.col(name), n))
+
+        means = rows.agg(*[mean(name).alias(name) for name in features]).first().asDict()
+        variances = {name: weighted_mean((F.col(name) - means[name]) ** 2, n) for name in features}
+        deviations = rows.agg(*[F.sqrt(variance).alias(name) for name, variance in variances.items()])
+        return cls(means, deviations.first().asDict())
 
     @property
     def features(self) -> list[str]:
@@ -31,8 +44,3 @@ class Scaling:
         if not self.deviations[feature]:
             return F.lit(0.0)
         return (F.col(feature) - self.means[feature]) / self.deviations[feature]
-
-
-def deviation(feature: str) -> Column:
-    """The population standard deviation; exactly 0 for a constant, where rounding could leave a trace."""
-    return F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)).otherwise(0.0)

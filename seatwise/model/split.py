@@ -8,22 +8,28 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.errors import InputError
 from seatwise.functions.draws import lottery_ticket
 from seatwise.session import small_table
 from seatwise.settings import ModelRules
 
 TEST_FOLD = 0
 
-# Tickets are counted in 4,096 buckets per class, by their first hex digits.
-_BUCKET_DIGITS = 3
+# Each counting pass narrows the search for a ticket 4,096-fold, by three more of its leading hex digits.
+_DIGITS_PER_PASS = 3
+MAX_TICKETS_SORTED = 1_000_000
+
+# Counts of tickets by their leading digits, in ticket order.
+Histogram = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -52,20 +58,24 @@ def draw_split(accounts: DataFrame, rules: ModelRules, n_folds: int = 1) -> Spli
     The test set is the same for any ``n_folds``.
     """
     tickets = accounts.select("is_churned", _ticket(rules.seed).alias("ticket"))
-    tickets = tickets.withColumn("bucket", F.substring("ticket", 1, _BUCKET_DIGITS))
-    histograms: dict[int, dict[str, int]] = {}
-    for label, bucket, count in sorted(tickets.groupBy("is_churned", "bucket").count().collect()):
-        histograms.setdefault(label, {})[bucket] = count
-
-    sizes = {label: sum(histogram.values()) for label, histogram in histograms.items()}
-    cuts = {}
-    for label, quota in held_out_quotas(sizes, rules.test_share).items():
-        ranks = [quota + (sizes[label] - quota) * fold // n_folds for fold in range(n_folds)]
-        cuts[label] = [(label, *_place_of(rank, histograms[label])) for rank in ranks]
-
-    found = _tickets_at(tickets, {cut for class_cuts in cuts.values() for cut in class_cuts})
-    # A cut at rank 0 has no ticket; the empty text sorts before all of them.
-    return Split(rules.seed, {label: [found.get(cut, "") for cut in class_cuts] for label, class_cuts in cuts.items()})
+    histograms = _histograms(tickets, [""])
+    sizes = {label: sum(histogram.values()) for (label, _), histogram in histograms.items()}
+    cuts = [
+        _Cut(label, "", quota + (sizes[label] - quota) * fold // n_folds, sizes[label]).narrowed(histograms)
+        for label, quota in held_out_quotas(sizes, rules.test_share).items()
+        for fold in range(n_folds)
+    ]
+    while any(cut.n_candidates > MAX_TICKETS_SORTED for cut in cuts):
+        histograms = _histograms(tickets, [cut.prefix for cut in cuts])
+        narrower = [cut.narrowed(histograms) for cut in cuts]
+        if narrower == cuts:
+            raise InputError("The accounts cannot be split, because a company_id repeats")
+        cuts = narrower
+
+    last_tickets: dict[int, list[str]] = {label: [] for label in sizes}
+    for cut, ticket in zip(cuts, _tickets_at(tickets, cuts)):
+        last_tickets[cut.label].append(ticket)
+    return Split(rules.seed, last_tickets)
 
 
 def held_out_quotas(class_sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
@@ -99,20 +109,47 @@ def _ticket(seed: int) -> Column:
     return lottery_ticket(F.col("company_id"), "split", seed)
 
 
-def _place_of(rank: int, histogram: Mapping[str, int]) -> tuple[str, int]:
-    """The bucket that holds a class's ticket of this rank, and the ticket's rank within the bucket."""
-    running = list(accumulate(histogram.values()))
-    index = bisect_left(running, rank)
-    bucket = list(histogram)[index]
-    return bucket, rank - (running[index] - histogram[bucket])
+class _Cut(NamedTuple):
+    """The ticket at ``rank`` among the ``n_candidates`` tickets of a class that start with ``prefix``."""
+
+    label: int
+    prefix: str
+    rank: int
+    n_candidates: int
+
+    def narrowed(self, histograms: Mapping[tuple[int, str], Histogram]) -> _Cut:
+        """The same ticket, among the fewer candidates that share a longer prefix with it."""
+        histogram = histograms[self.label, self.prefix]
+        running = list(accumulate(histogram.values()))
+        index = bisect_left(running, self.rank)
+        prefix = list(histogram)[index]
+        return _Cut(self.label, prefix, self.rank - (running[index] - histogram[prefix]), histogram[prefix])
+
+
+def _starting_with(tickets: DataFrame, prefixes: Iterable[str]) -> DataFrame:
+    """The tickets that start with one of some equally long prefixes, each with its ``prefix``."""
+    prefixes = sorted(set(prefixes))
+    prefix = F.substring("ticket", 1, max(map(len, prefixes), default=0))
+    return tickets.withColumn("prefix", prefix).where(F.col("prefix").isin(prefixes))
+
+
+def _histograms(tickets: DataFrame, prefixes: Iterable[str]) -> dict[tuple[int, str], Histogram]:
+    """For each class and prefix, its tickets counted by their next few digits."""
+    longer = F.substring("ticket", 1, F.length("prefix") + _DIGITS_PER_PASS)
+    counts = _starting_with(tickets, prefixes).groupBy("is_churned", "prefix", longer).count()
+    histograms: dict[tuple[int, str], Histogram] = {}
+    for label, prefix, longer_prefix, count in sorted(counts.collect()):
+        histograms.setdefault((label, prefix), {})[longer_prefix] = count
+    return histograms
 
 
-def _tickets_at(tickets: DataFrame, cuts: set[tuple[int, str, int]]) -> dict[tuple[int, str, int], str]:
-    """Look up tickets by class, bucket and place. Only the few buckets that hold a cut are sorted."""
-    place = F.row_number().over(Window.partitionBy("is_churned", "bucket").orderBy("ticket"))
-    candidates = (
-        tickets.where(F.col("bucket").isin([bucket for _, bucket, _ in cuts]))
-        .select("is_churned", "bucket", place.alias("place"), "ticket")
-        .where(F.col("place").isin([place for _, _, place in cuts]))
+def _tickets_at(tickets: DataFrame, cuts: Sequence[_Cut]) -> list[str]:
+    """The ticket of each cut. One at rank 0 gets the empty text, which sorts before every ticket."""
+    rank = F.row_number().over(Window.partitionBy("is_churned", "prefix").orderBy("ticket"))
+    ranked = (
+        _starting_with(tickets, [cut.prefix for cut in cuts])
+        .select("is_churned", "prefix", rank.alias("rank"), "ticket")
+        .where(F.col("rank").isin([cut.rank for cut in cuts]))
     )
-    return {(label, bucket, place): ticket for label, bucket, place, ticket in candidates.collect()}
+    found = {(label, prefix, place): ticket for label, prefix, place, ticket in ranked.collect()}
+    return [found.get((cut.label, cut.prefix, cut.rank), "") for cut in cuts]

@@ -4,83 +4,107 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Collection, Hashable
-from dataclasses import dataclass
+from collections.abc import Collection, Hashable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from seatwise.errors import MissingClassError
+from seatwise.functions.aggregates import total
 from seatwise.functions.logic import flag
 from seatwise.model.churn_model import ChurnModel
 from seatwise.model.scaling import Scaling
-from seatwise.model.split import Split, balanced_weights, draw_split
+from seatwise.model.split import TEST_FOLD, Split, balanced_weights, draw_split
 from seatwise.session import checkpointed, concurrently, small_table
 from seatwise.settings import ModelRules
 
 CELLS_PER_TASK = 50_000
 
-# MLlib's default tolerance stops early enough to change some probabilities in the third decimal.
+# MLlib's default tolerance stops early enough to change some probabilities in the third decimal. This one
+# runs to the limit of double precision, where the optimiser may log a failed line search as it stops.
 _TOLERANCE = 1e-12
 
 
-class MissingClassError(ValueError):
-    """The training rows do not hold both churned and retained accounts."""
-
-
-class TrainingCells:
-    """Training rows collapsed to one counted row per group, label and combination of feature values.
+@dataclass(frozen=True)
+class Cells:
+    """Accounts collapsed to one row per ``group``, ``label`` and combination of features, counted in ``n``.
 
-    Stored features have two decimals, so the number of cells levels off as accounts are added, and each
-    optimiser step reads the cells instead of the accounts. With counts as weights, the objective is
-    exactly the same. Any selection of groups can be fitted from the one table; ``group`` must have few values.
+    Stored features have two decimals, so the number of cells levels off as accounts are added. Scaling,
+    every optimiser step and the evaluation read the cells instead of the accounts; with the counts as
+    weights, their results are the same.
     """
 
-    def __init__(
-        self, rows: DataFrame, scaling: Scaling, label: str = "is_churned", group: Column | None = None
-    ) -> None:
+    table: DataFrame
+    features: Sequence[str]
+    tallies: Sequence[Row]
+
+    @classmethod
+    def of(
+        cls,
+        accounts: DataFrame,
+        features: Sequence[str],
+        label: str = "is_churned",
+        group: Column | None = None,
+        amounts: Sequence[str] = (),
+    ) -> Cells:
+        """Collapse accounts in one pass, adding up their ``amounts``. ``group`` must have only a few values."""
         group = F.lit(0) if group is None else group
-        cells = rows.groupBy(group.alias("group"), F.col(label).alias("label"), *scaling.features)
-        self.table = checkpointed(cells.agg(F.count("*").alias("n")))
-        tallies = self.table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells"))
-        self._tallies = tallies.collect()
-        self._scaling = scaling
-        self._vector = array_to_vector(F.array(*map(scaling.standardized, scaling.features)))
+        keys = ["group", "label", *features]
+        counted = (
+            accounts.withColumns({"group": group, "label": F.col(label)})
+            .groupBy(keys)
+            .agg(F.count("*").alias("n"), *[total(name).alias(f"total_{name}") for name in amounts])
+        )
+        # Sorted, so that the optimiser adds the cells up in the same order on every run.
+        table = checkpointed(counted.sortWithinPartitions(keys))
+        tallies = table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells"))
+        return cls(table, features, tallies.collect())
 
     @property
-    def groups(self) -> list[Hashable]:
-        return sorted({tally.group for tally in self._tallies})
+    def groups(self) -> set[Hashable]:
+        return {tally.group for tally in self.tallies}
 
-    def class_sizes(self, groups: Collection[Hashable]) -> Counter[int]:
+    @property
+    def class_sizes(self) -> Counter[int]:
+        """The number of accounts with each label."""
         sizes: Counter[int] = Counter()
-        for tally in self._tallies:
-            if tally.group in groups:
-                sizes[tally.label] += tally.n
+        for tally in self.tallies:
+            sizes[tally.label] += tally.n
         return sizes
 
-    def has_both_classes(self, groups: Collection[Hashable]) -> bool:
-        return self.class_sizes(groups).keys() == {0, 1}
+    @property
+    def has_both_classes(self) -> bool:
+        return self.class_sizes.keys() == {0, 1}
+
+    def only(self, *groups: Hashable) -> Cells:
+        """The cells of these groups."""
+        tallies = [tally for tally in self.tallies if tally.group in groups]
+        return replace(self, table=self.table.where(F.col("group").isin(list(groups))), tallies=tallies)
+
+    def without(self, *groups: Hashable) -> Cells:
+        """The cells of all other groups."""
+        return self.only(*self.groups.difference(groups))
 
-    def fit(self, rules: ModelRules, groups: Collection[Hashable] | None = None) -> ChurnModel:
+    def scaling(self) -> Scaling:
+        return Scaling.measure(self.table, self.features, F.col("n"))
+
+    def fit(self, scaling: Scaling, rules: ModelRules) -> ChurnModel:
         """Minimise ``C * sum(weight * log loss) + |coefficients|^2 / 2``, with a free intercept.
 
-        MLlib divides the loss by the total weight, which under balanced weights is the number of rows.
+        MLlib divides the loss by the total weight, which under balanced weights is the number of accounts.
         """
-        groups = self.groups if groups is None else list(groups)
-        sizes = self.class_sizes(groups)
-        if not self.has_both_classes(groups):
+        sizes = self.class_sizes
+        if not self.has_both_classes:
             raise MissingClassError(
                 f"The churn model needs both classes, but has {sizes[0]} retained and {sizes[1]} churned training rows"
             )
         weights = balanced_weights(sizes)
         weight = F.col("n") * F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
-        n_cells = sum(tally.cells for tally in self._tallies if tally.group in groups)
-        examples = (
-            self.table.where(F.col("group").isin(groups))
-            .select("label", weight.alias("weight"), self._vector.alias("features"))
-            .coalesce(math.ceil(n_cells / CELLS_PER_TASK))
-        )
+        vector = array_to_vector(F.array(*map(scaling.standardized, self.features)))
+        n_tasks = math.ceil(sum(tally.cells for tally in self.tallies) / CELLS_PER_TASK)
         fitted = LogisticRegression(
             weightCol="weight",
             family="binomial",
@@ -88,42 +112,47 @@ class TrainingCells:
             standardization=False,
             maxIter=rules.max_iterations,
             tol=_TOLERANCE,
-        ).fit(examples)
-        coefficients = dict(zip(self._scaling.features, fitted.coefficients.toArray().tolist()))
-        return ChurnModel(self._scaling, coefficients, fitted.intercept)
+        ).fit(self.table.select("label", weight.alias("weight"), vector.alias("features")).coalesce(n_tasks))
+        return ChurnModel(scaling, dict(zip(self.features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 
 @dataclass(frozen=True)
 class Trained:
-    """A churn model with the accounts, split and rules that it was trained under."""
+    """A churn model with the accounts, split, cells and rules that it was trained under."""
 
     accounts: DataFrame
     split: Split
+    cells: Cells
     model: ChurnModel
     rules: ModelRules
 
     def predictions(self) -> DataFrame:
         """All accounts with ``is_test``, the unrounded ``probability`` and the 0/1 ``prediction``."""
-        scored = self.accounts.withColumns({"is_test": self.split.is_test(), "probability": self.model.probability()})
-        return scored.withColumn("prediction", flag(F.col("probability") > self.rules.churn_above))
+        return self._predicted(self.accounts.withColumn("is_test", self.split.is_test()))
 
     def held_out(self) -> DataFrame:
-        """The predictions for the accounts that the model has not seen."""
-        return self.predictions().where("is_test")
+        """The predictions for the accounts that the model has not seen, as cells of ``n`` accounts each."""
+        return self._predicted(self.cells.only(TEST_FOLD).table.withColumnRenamed("label", "is_churned"))
 
+    def _predicted(self, rows: DataFrame) -> DataFrame:
+        scored = rows.withColumn("probability", self.model.probability())
+        return scored.withColumn("prediction", flag(F.col("probability") > self.rules.churn_above))
 
-def split_and_scale(health: DataFrame, rules: ModelRules, n_folds: int = 1) -> tuple[Split, Scaling]:
-    """Draw the split, and measure the scaling on all accounts or, if the rules say so, on training rows."""
-    split = draw_split(health, rules, n_folds)
-    measured = health.where(~split.is_test()) if rules.scale_on_training_rows else health
-    return split, Scaling.measure(measured, rules.features)
 
+def scaling_for(cells: Cells, rules: ModelRules) -> Scaling:
+    """The scaling of cells grouped by fold: over all accounts or, if the rules say so, the training ones."""
+    return (cells.without(TEST_FOLD) if rules.scale_on_training_rows else cells).scaling()
 
-def train(health: DataFrame, rules: ModelRules = ModelRules()) -> Trained:
-    """Train the churn model. ``health`` is read several times, so it should be stored or checkpointed."""
-    split, scaling = split_and_scale(health, rules)
-    model = TrainingCells(health.where(~split.is_test()), scaling).fit(rules)
-    return Trained(health, split, model, rules)
+
+def train(health: DataFrame, rules: ModelRules = ModelRules(), split: Split | None = None) -> Trained:
+    """Train the churn model, on a ``split`` of the same accounts if one has been drawn already.
+
+    The features are read once, so ``health`` may be a lazy plan: drawing the split asks it only for ids
+    and labels, which Spark answers from the account table without touching the feeds.
+    """
+    split = split or draw_split(health, rules)
+    cells = Cells.of(health, rules.features, group=split.fold(), amounts=["mrr"])
+    return Trained(health, split, cells, cells.without(TEST_FOLD).fit(scaling_for(cells, rules), rules), rules)
 
 
 def fit_per_group(health: DataFrame, column: str, values: Collection[str], rules: ModelRules) -> DataFrame:
@@ -131,13 +160,13 @@ def fit_per_group(health: DataFrame, column: str, values: Collection[str], rules
 
     Features are scaled over all accounts, so that the groups' coefficients can be compared.
     """
-    spark, scaling = health.sparkSession, Scaling.measure(health, rules.features)
-    cells = TrainingCells(health.where(F.col(column).isin(list(values))), scaling, group=F.col(column))
-    groups = [group for group in cells.groups if cells.has_both_classes([group])]
-    models = concurrently(spark, lambda group: cells.fit(rules, [group]), groups)
+    cells = Cells.of(health, rules.features, group=F.when(F.col(column).isin(list(values)), F.col(column)))
+    spark, scaling = health.sparkSession, cells.scaling()
+    groups = [value for value in values if cells.only(value).has_both_classes]
+    models = concurrently(spark, lambda group: cells.only(group).fit(scaling, rules), groups)
     rows = []
     for group, model in zip(groups, models):
-        sizes = cells.class_sizes([group])
+        sizes = cells.only(group).class_sizes
         rows += [(group, term, sizes.total(), sizes[1], weight) for term, weight in model.terms.items()]
     schema = f"{column} string, term string, n_accounts bigint, n_churned bigint, coefficient double"
     return small_table(spark, rows, schema)

@@ -11,10 +11,11 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.errors import MissingClassError
 from seatwise.functions.logic import flag
 from seatwise.model.churn_model import INTERCEPT, probability_under
-from seatwise.model.scaling import Scaling
-from seatwise.model.training import MissingClassError, TrainingCells, split_and_scale
+from seatwise.model.split import TEST_FOLD, draw_split
+from seatwise.model.training import Cells, scaling_for
 from seatwise.operators.history import health_as_of
 from seatwise.operators.lifecycle import leaves_in, leaves_within
 from seatwise.operators.ranking import roc_auc
@@ -25,20 +26,21 @@ from seatwise.settings import ModelRules, Settings
 def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, rules: ModelRules) -> DataFrame:
     """The held-out AUC of each regularisation strength over folds of the training accounts.
 
-    All fits share one cached table and run side by side, and one query measures them all. A fold that
+    All fits share one table of cells and run side by side, and one query measures them all. A fold that
     lacks a class is skipped. Test accounts take no part.
     """
     spark, c_values = health.sparkSession, sorted({float(c_value) for c_value in c_values})
-    split, scaling = split_and_scale(health, rules, n_folds)
-    cells = TrainingCells(health.where(~split.is_test()), scaling, group=split.fold())
-    others = {fold: set(cells.groups) - {fold} for fold in cells.groups}
-    folds = [fold for fold in others if cells.has_both_classes([fold]) and cells.has_both_classes(others[fold])]
+    everyone = Cells.of(health, rules.features, group=draw_split(health, rules, n_folds).fold())
+    cells, scaling = everyone.without(TEST_FOLD), scaling_for(everyone, rules)
+    folds = [
+        fold for fold in cells.groups if cells.only(fold).has_both_classes and cells.without(fold).has_both_classes
+    ]
     if not folds:
         raise MissingClassError("No fold has churned and retained accounts both inside and outside it")
 
     def fit_without(trial: tuple[float, int]) -> tuple[float, int, dict[str, float]]:
         c_value, fold = trial
-        return c_value, fold, cells.fit(replace(rules, c_value=c_value), others[fold]).terms
+        return c_value, fold, cells.without(fold).fit(scaling, replace(rules, c_value=c_value)).terms
 
     term_names = [*scaling.features, INTERCEPT]
     schema = f"c_value double, group int, terms struct<{', '.join(f'{name} double' for name in term_names)}>"
@@ -49,7 +51,7 @@ def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, r
 
     by_strength = {c_value: [row.roc_auc for row in areas if row.c_value == c_value] for c_value in c_values}
     best = max(c_values, key=lambda c_value: fmean(by_strength[c_value]))
-    n_accounts = cells.class_sizes(cells.groups).total()
+    n_accounts = cells.class_sizes.total()
     rows = [(c, n_accounts, fmean(aucs), min(aucs), max(aucs), c == best) for c, aucs in by_strength.items()]
     schema = "c_value double, n_accounts bigint, mean_auc double, min_auc double, max_auc double, is_best boolean"
     return small_table(spark, rows, schema)
@@ -68,11 +70,8 @@ def snapshot(companies: DataFrame, months: DataFrame, as_of: date, horizon: int,
 
 
 def forecast(earlier: DataFrame, later: DataFrame, rules: ModelRules) -> DataFrame:
-    """Train on one snapshot and add ``probability`` to another; null if the first lacks a class.
-
-    ``earlier`` is read twice, so it should be stored or checkpointed.
-    """
-    cells = TrainingCells(earlier, Scaling.measure(earlier, rules.features), label="churned_later")
-    trainable = cells.has_both_classes(cells.groups)
-    probability = cells.fit(rules).probability() if trainable else F.lit(None).cast("double")
-    return later.withColumn("probability", probability)
+    """Train on one snapshot and add ``probability`` to another; null if the first lacks a class."""
+    cells = Cells.of(earlier, rules.features, label="churned_later")
+    if not cells.has_both_classes:
+        return later.withColumn("probability", F.lit(None).cast("double"))
+    return later.withColumn("probability", cells.fit(cells.scaling(), rules).probability())

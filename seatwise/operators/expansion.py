@@ -11,6 +11,16 @@ from seatwise.settings import ExpansionRules
 
 READY, NOT_READY = "Expansion-Ready", "Not Ready"
 
+# The columns of the health table that the rules here read.
+ACTION_INPUTS = (
+    "seat_utilization",
+    "avg_payment_delay",
+    "payment_failures",
+    "usage_trend_pct",
+    "health_score",
+    "is_churned",
+)
+
 # What to do with an account, by whether its health is high and whether its churn risk is.
 QUADRANTS = {
     "EXPAND": (True, False),

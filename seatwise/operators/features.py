@@ -26,8 +26,11 @@ def recent_months(months: DataFrame, n: int) -> DataFrame:
     Feeds have their own gaps, so a month that is recent for only some of them has the others blanked.
     """
     feeds = feeds_in(months)
-    newer = Window.partitionBy("company_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = months.withColumns({_recency(feed): F.count(feed.version).over(newer) for feed in feeds})
+    # Ids all start alike, which makes them slow to sort. Leading with their hash settles most comparisons.
+    account = Window.partitionBy(F.xxhash64("company_id"), "company_id")
+    newer = account.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
+    recency = {_recency(feed): F.count(feed.version).over(newer) for feed in feeds}
+    numbered = months.repartition("company_id").withColumns(recency)
     is_recent = {feed: F.col(_recency(feed)) <= n for feed in feeds}
     blanked = {
         name: F.when(is_recent[feed], F.col(name))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import action_reports
+from seatwise.operators.health import DIMENSIONS
 from seatwise.plans.stages import final_table, load_final, load_trained
 from seatwise.settings import DEFAULTS, Settings
 
 
 def executive_overview(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give mean health, churn, revenue at risk and upsell revenue in one row."""
-    return action_reports.overview(load_final(spark, input_dir, settings))
+    return action_reports.overview(load_final(spark, input_dir, settings, "health_segment"))
 
 
 def expansion_components(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +32,7 @@ def quadrant_summary(spark: SparkSession, input_dir: str, *, settings: Settings
 
 def probability_by_segment(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that the learned model and the rule-based segments agree on who is risky."""
-    return action_reports.risk_by_segment(load_final(spark, input_dir, settings))
+    return action_reports.risk_by_segment(load_final(spark, input_dir, settings, "health_segment"))
 
 
 def churn_risk_reasons(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,9 +44,11 @@ def churn_risk_reasons(spark: SparkSession, input_dir: str, *, settings: Setting
 
 def expansion_targets(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the best upsell targets in order."""
-    return action_reports.upsell_targets(load_final(spark, input_dir, settings), settings.lists.upsell_targets)
+    final = load_final(spark, input_dir, settings, "company_name", "plan_tier")
+    return action_reports.upsell_targets(final, settings.lists.upsell_targets)
 
 
 def account_action_list(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List whom to contact this week in each quadrant, and about what."""
-    return action_reports.contact_list(load_final(spark, input_dir, settings), settings.lists.contacts_per_quadrant)
+    final = load_final(spark, input_dir, settings, "company_name", *DIMENSIONS.values())
+    return action_reports.contact_list(final, settings.lists.contacts_per_quadrant)

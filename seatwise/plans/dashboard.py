@@ -10,7 +10,7 @@ from seatwise.model.training import Trained
 from seatwise.operators import action_reports, health_reports
 from seatwise.operators.accounts import churn_by_category
 from seatwise.operators.relational import stack
-from seatwise.plans.stages import final_table, load_trained
+from seatwise.plans.stages import final_table, load_health, train_keeping_accounts
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import write_parquet
@@ -29,7 +29,7 @@ def dashboard_dataset_refresh(
     """
     folder = output_folder(spark, input_dir, output_dir) / DASHBOARD
     release = fresh_name("release")
-    trained = load_trained(spark, input_dir, settings)
+    trained = train_keeping_accounts(load_health(spark, input_dir, settings), settings)
     final = write_parquet(final_table(trained, settings), folder / release / "features_final")
 
     def store(entry: tuple[str, str, DataFrame]) -> DataFrame:

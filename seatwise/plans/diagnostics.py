@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from seatwise.model import collinearity, evaluation, validation
 from seatwise.model.clustering import with_clusters
-from seatwise.model.training import fit_per_group, train
+from seatwise.model.training import fit_per_group
 from seatwise.operators.health import DIMENSIONS
 from seatwise.operators.ranking import roc_auc
-from seatwise.plans.stages import load_companies, load_health, load_model_input, load_months
+from seatwise.plans.stages import load_companies, load_health, load_model, load_months
 from seatwise.plans.text_reports import publish_summaries
 from seatwise.session import checkpointed, concurrently
 from seatwise.settings import DEFAULTS, Settings
@@ -51,18 +51,17 @@ def churn_cross_validation(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Compare regularisation strengths, and see how much the AUC varies, by cross-validation."""
-    return validation.cross_validate(load_model_input(spark, input_dir, settings), c_values, n_folds, settings.model)
+    return validation.cross_validate(load_health(spark, input_dir, settings), c_values, n_folds, settings.model)
 
 
 def churn_threshold_sweep(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many test accounts each risk cut-off would flag, and how many leavers it would catch."""
-    trained = train(load_model_input(spark, input_dir, settings, "mrr"), settings.model)
-    return evaluation.threshold_sweep(trained.held_out())
+    return evaluation.threshold_sweep(load_model(spark, input_dir, settings).held_out())
 
 
 def churn_calibration(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Set predicted against observed churn, which shows how far class balancing overstates risk."""
-    return evaluation.calibration(train(load_model_input(spark, input_dir, settings), settings.model).held_out())
+    return evaluation.calibration(load_model(spark, input_dir, settings).held_out())
 
 
 def churn_forecast_backtest(
@@ -89,8 +88,7 @@ def churn_forecast_backtest(
 
 def churn_drivers_by_size(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit one model per company size, to see whether small and large accounts leave for the same reasons."""
-    accounts = load_model_input(spark, input_dir, settings, "company_size")
-    return fit_per_group(accounts, "company_size", COMPANY_SIZES, settings.model)
+    return fit_per_group(load_health(spark, input_dir, settings), "company_size", COMPANY_SIZES, settings.model)
 
 
 def account_clusters(spark: SparkSession, input_dir: str, *, k: int = 3, settings: Settings = DEFAULTS) -> DataFrame:

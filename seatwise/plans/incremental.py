@@ -4,94 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, time
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.logic import any_of
-from seatwise.operators.deliveries import Feeds, delivered, latest_versions, loaded_between, stack_deliveries
-from seatwise.operators.features import recent_months, summarize_activity, with_features
-from seatwise.operators.health import AT_RISK, ZERO_FILLED, as_stored, with_health
+from seatwise.operators.deliveries import Feeds, loaded_between, stack_deliveries
 from seatwise.operators.relational import stack
+from seatwise.plans.account_state import HealthStore
 from seatwise.plans.stages import load_companies
-from seatwise.session import checkpointed
-from seatwise.settings import DEFAULTS, HealthRules, Settings
-from seatwise.sources.folders import Location, output_folder
+from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds
-from seatwise.sources.keyed_table import KeyedTable
-from seatwise.sources.schemas import COMPANIES, FEEDS, SOURCE_TABLES, Feed
+from seatwise.sources.schemas import SOURCE_TABLES, Feed
 
 # The day of the month on which the first run after a month's close takes place.
 FIRST_RUN_DAY = 4
 
 
-class HealthStore:
-    """A stored health table in which every id also keeps the few months that its score rests on.
-
-    A month that has dropped out of a feed's latest can never return, so those months and the new
-    deliveries are all that rescoring needs. Ids that are not accounts keep theirs too, for when they
-    become accounts. Taking in the same deliveries twice changes nothing.
-    """
-
-    def __init__(self, folder: Location, rules: HealthRules) -> None:
-        self.table = KeyedTable(folder, ["company_id"], sort_by=["company_id"])
-        self._rules = rules
-        if self.table.notes.get("rules", repr(rules)) != repr(rules):
-            raise ValueError(f"{folder.path} was scored under other rules; start over in a new folder")
-
-    def rescore(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
-        """Upsert the scores of the ids in ``deliveries``. A row with only an id just asks for a rescore."""
-        months = latest_versions(deliveries)
-        if self.table.version:
-            months = checkpointed(months)
-            stored = self.table.lookup(months.select("company_id"))
-            months = latest_versions(stack([months, stored.select("company_id", F.inline("recent_months"))]))
-        record = F.when(any_of(map(delivered, FEEDS)), F.struct(*months.drop("company_id").columns))
-        summary = summarize_activity(
-            recent_months(months, self._rules.recent_months),
-            F.collect_list(record).alias("recent_months"),
-            F.max("month").alias("latest_month"),
-        )
-        accounts = summary.join(companies.withColumn("is_account", F.lit(True)), "company_id", "left")
-        scored = with_health(with_features(accounts), self._rules)
-        rows = as_stored(scored, "latest_month", "is_account", "recent_months")
-        self.table.upsert(rows, rules=repr(self._rules), **notes)
-
-    def health(self, back: int = 0) -> DataFrame:
-        """The health table with each account's ``latest_month``: now, or ``back`` rescorings ago."""
-        return self.table.read(back).where("is_account").drop("is_account", "recent_months")
-
-    def outdated_accounts(self, companies: DataFrame) -> DataFrame:
-        """The ids that were added to ``companies``, changed or removed since they were scored."""
-        record = F.struct(*COMPANIES.columns[1:])
-        stored = self.health().select("company_id", record.alias("stored"))
-        current = companies.fillna(0, ZERO_FILLED).select("company_id", record.alias("current"))
-        both = stored.join(current, "company_id", "full")
-        return both.where(~F.col("stored").eqNullSafe(F.col("current"))).select("company_id")
-
-    def last_change(self) -> DataFrame:
-        """Every account's score and segment before and after the latest rescoring."""
-        outcome = F.struct("health_score", "health_segment")
-        before = self.health(back=1).select("company_id", outcome.alias("before"))
-        after = self.table.last_written().select("company_id", "is_account", outcome.alias("after"))
-        rescored, was, now = F.col("after").isNotNull(), F.col("before"), F.coalesce("after", "before")
-        newly_at_risk = (now.health_segment == AT_RISK) & ~was.health_segment.eqNullSafe(AT_RISK)
-        return (
-            before.join(after, "company_id", "full")
-            .where(~rescored | F.col("is_account"))
-            .select(
-                "company_id",
-                was.health_score.alias("previous_score"),
-                was.health_segment.alias("previous_segment"),
-                now.health_score.alias("health_score"),
-                now.health_segment.alias("health_segment"),
-                rescored.alias("rescored"),
-                newly_at_risk.alias("newly_at_risk"),
-            )
-        )
-
-
 def incremental_health_refresh(
     spark: SparkSession,
     input_dir: str,

@@ -11,9 +11,9 @@ from seatwise.model.split import class_balance, draw_split
 from seatwise.model.training import Trained, train
 from seatwise.operators import action_reports
 from seatwise.plans.scoring import HEALTH_TABLE
-from seatwise.plans.stages import final_table, load_companies, load_health, load_model_input
+from seatwise.plans.stages import final_table, load_companies, load_health, load_model, load_trained
 from seatwise.plans.text_reports import model_report, publish, publish_summaries
-from seatwise.session import checkpointed, concurrently, small_table
+from seatwise.session import checkpointed, small_table, together
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import read_csv, write_csv
 from seatwise.sources.folders import Location, output_folder
@@ -42,20 +42,21 @@ def model_accounts(folder: Location, settings: Settings = DEFAULTS) -> DataFrame
     """Train on the health table in ``folder``, and store the final table, the model and its reports there."""
     trained = train(checkpointed(read_csv(folder / HEALTH_TABLE, FEATURES_HEALTH.schema)), settings.model)
     final = final_table(trained, settings)
-    steps = [
+    together(
+        folder.spark,
         lambda: write_csv(final, folder / FINAL_TABLE),
         lambda: _publish_model_report(trained, folder),
         lambda: _publish_action_report(final, folder),
         lambda: _store_importance(trained.model, folder),
         lambda: store_model(trained.model, folder),
-    ]
-    concurrently(folder.spark, lambda step: step(), steps)
+    )
     return read_csv(folder / FINAL_TABLE, FEATURES_FINAL.schema)
 
 
 def standardized_features(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List every account's label and its model features in standard deviations from the mean."""
-    accounts = load_model_input(spark, input_dir, settings)
+    health = load_health(spark, input_dir, settings)
+    accounts = checkpointed(health.select("company_id", "is_churned", *settings.model.features))
     scaling = Scaling.measure(accounts, settings.model.features)
     scaled = [scaling.standardized(name).alias(f"z_{name}") for name in scaling.features]
     return accounts.select("company_id", "is_churned", *scaled)
@@ -78,23 +79,23 @@ def churn_model_fit(
 ) -> DataFrame:
     """Train the churn model, and store its coefficients and scaling so that scoring needs no refit."""
     folder = output_folder(spark, input_dir, output_dir)
-    return store_model(_train(spark, input_dir, settings).model, folder)
+    return store_model(load_model(spark, input_dir, settings).model, folder)
 
 
 def churn_predictions(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List every account's unrounded churn probability and predicted label."""
-    predictions = _train(spark, input_dir, settings).predictions()
+    predictions = load_trained(spark, input_dir, settings).predictions()
     return predictions.select("company_id", "is_churned", "is_test", "probability", "prediction")
 
 
 def churn_model_metrics(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the model on the test accounts: confusion matrix, accuracy and AUC."""
-    return evaluation.metrics(_train(spark, input_dir, settings).held_out(), settings.model.target_auc)
+    return evaluation.metrics(load_model(spark, input_dir, settings).held_out(), settings.model.target_auc)
 
 
 def churn_class_report(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the model's precision, recall and F1 on the test accounts, per class and averaged."""
-    return evaluation.class_report(evaluation.confusion(_train(spark, input_dir, settings).held_out()))
+    return evaluation.class_report(evaluation.confusion(load_model(spark, input_dir, settings).held_out()))
 
 
 def churn_drivers(
@@ -102,7 +103,7 @@ def churn_drivers(
 ) -> DataFrame:
     """Rank the model's features by how strongly they move churn, and store the ranking."""
     folder = output_folder(spark, input_dir, output_dir)
-    return _store_importance(_train(spark, input_dir, settings).model, folder)
+    return _store_importance(load_model(spark, input_dir, settings).model, folder)
 
 
 def churn_model_report(
@@ -110,7 +111,7 @@ def churn_model_report(
 ) -> DataFrame:
     """Store the model's text report, and return its numbered lines."""
     folder = output_folder(spark, input_dir, output_dir)
-    report = _publish_model_report(_train(spark, input_dir, settings), folder)
+    report = _publish_model_report(load_model(spark, input_dir, settings), folder)
     return small_table(spark, enumerate(report.splitlines(), start=1), "line_no int, line string")
 
 
@@ -124,10 +125,6 @@ def stored_model(folder: Location) -> ChurnModel:
     return ChurnModel.from_table(read_csv(folder / MODEL_TABLE, CHURN_MODEL.schema))
 
 
-def _train(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
-    return train(load_model_input(spark, input_dir, settings), settings.model)
-
-
 def _store_importance(model: ChurnModel, folder: Location) -> DataFrame:
     importance = model.importance(folder.spark)
     in_order = importance.coalesce(1).sortWithinPartitions("driver_rank")

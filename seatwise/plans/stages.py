@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.errors import InputError
+from seatwise.model.split import draw_split
 from seatwise.model.training import Trained, train
 from seatwise.operators.deliveries import account_months
-from seatwise.operators.expansion import with_actions
+from seatwise.operators.expansion import ACTION_INPUTS, with_actions
 from seatwise.operators.health import health_table
-from seatwise.session import checkpointed
+from seatwise.session import checkpointed, together
 from seatwise.settings import Settings
-from seatwise.sources.inputs import InputError, find, read_feeds, read_table
+from seatwise.sources.inputs import find, read_feeds, read_table
 from seatwise.sources.schemas import COMPANIES, FEATURES_FINAL, FEATURES_HEALTH, FEEDS, Feed, Table
 
 
@@ -34,15 +36,23 @@ def load_health(spark: SparkSession, input_dir: str, settings: Settings) -> Data
     return health_table(load_companies(spark, input_dir), load_months(spark, input_dir), settings.health)
 
 
-def load_model_input(spark: SparkSession, input_dir: str, settings: Settings, *more_columns: str) -> DataFrame:
-    """The id, label and model features of every account, computed once for the passes of training."""
-    columns = ["company_id", "is_churned", *settings.model.features, *more_columns]
-    return checkpointed(load_health(spark, input_dir, settings).select(*dict.fromkeys(columns)))
+def load_model(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
+    """The churn model and its test results, for jobs that score no single account. None is stored."""
+    return train(load_health(spark, input_dir, settings), settings.model)
 
 
-def load_trained(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
-    """The churn model, trained on the whole health table."""
-    return train(checkpointed(load_health(spark, input_dir, settings)), settings.model)
+def load_trained(spark: SparkSession, input_dir: str, settings: Settings, *columns: str) -> Trained:
+    """The churn model with its accounts, which keep what scoring needs and these health ``columns``."""
+    health = load_health(spark, input_dir, settings)
+    wanted = {"company_id", "mrr", *settings.model.features, *ACTION_INPUTS, *columns}
+    return train_keeping_accounts(health.select([name for name in health.columns if name in wanted]), settings)
+
+
+def train_keeping_accounts(health: DataFrame, settings: Settings) -> Trained:
+    """Train on a checkpoint of ``health``, so that scoring the same accounts does not compute it again."""
+    rules = settings.model
+    accounts, split = together(health.sparkSession, lambda: checkpointed(health), lambda: draw_split(health, rules))
+    return train(accounts, rules, split)
 
 
 def final_table(trained: Trained, settings: Settings) -> DataFrame:
@@ -50,10 +60,11 @@ def final_table(trained: Trained, settings: Settings) -> DataFrame:
     return with_actions(trained.accounts, trained.model.probability(), settings.expansion)
 
 
-def load_final(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
+def load_final(spark: SparkSession, input_dir: str, settings: Settings, *columns: str) -> DataFrame:
+    """The final table, with at least the id, revenue, label, scores, actions and these health ``columns``."""
     if _is_stored(spark, input_dir, FEATURES_FINAL):
         return read_table(spark, input_dir, FEATURES_FINAL)
-    return final_table(load_trained(spark, input_dir, settings), settings)
+    return final_table(load_trained(spark, input_dir, settings, *columns), settings)
 
 
 def _is_stored(spark: SparkSession, input_dir: str, table: Table) -> bool:

@@ -71,6 +71,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [run.result() for run in runs]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and say whether it is small enough to send to every executor.
 

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.errors import OutputError
 from seatwise.session import shared_folder
 
 
@@ -103,6 +104,18 @@ class Journal:
         return self._folder / f"{number:08d}.json"
 
 
+def pin_rules(folder: Location, rules: object) -> None:
+    """Record the rules that the state in a folder is built under, and refuse to carry on under others.
+
+    Jobs revisit only the rows that have news, so a change of rules would silently mix old and new results.
+    """
+    record = folder / "_rules.txt"
+    if not record.exists():
+        record.create_text(repr(rules))
+    elif record.read_text() != repr(rules):
+        raise OutputError(f"{folder.path} was built under other rules; start over in a new folder")
+
+
 def fresh_name(prefix: str) -> str:
     """A folder name that no other run uses."""
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -114,7 +127,7 @@ def output_folder(spark: SparkSession, input_dir: str, output_dir: str | None) -
         return Location(spark, shared_folder(spark)) / fresh_name("seatwise")
     folder = Location(spark, output_dir)
     if folder.qualified() == Location(spark, input_dir).qualified():
-        raise ValueError(f"The output folder must not be the input folder: {output_dir}")
+        raise OutputError(f"The output folder must not be the input folder: {output_dir}")
     return folder
 
 

@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from seatwise.errors import InputError
 from seatwise.session import concurrently
 from seatwise.sources.files import CSV_READ_OPTIONS, read_csv, read_parquet
 from seatwise.sources.folders import Location, fingerprint
 from seatwise.sources.schemas import FEEDS, Feed, Table
 
 
-class InputError(ValueError):
-    """An input table is missing or does not have its declared shape."""
-
-
 def find(spark: SparkSession, input_dir: str, table: Table) -> Location | None:
     """Where a table lies in the input folder, if it is there."""
     candidates = (Location(spark, input_dir) / f"{table.name}.{extension}" for extension in ("parquet", "csv"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -55,13 +56,12 @@ class KeyedTable:
         changed = self._newest(changes)
         return base.join(changed, self._keys, "left_anti").unionByName(changed).select(base.columns)
 
-    def lookup(self, wanted: DataFrame, back: int = 0) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some or all of the keys.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``, whose columns are some or all of the keys.
 
         ``wanted`` is read more than once. If it is small, the table is only scanned and not shuffled.
         """
-        candidate = self.prefilter(wanted)
-        return self._newest([layer.where(candidate) for layer in self._layers(back)], broadcast_if_small(wanted))
+        return self._newest(self._layers(), wanted)
 
     def prefilter(self, wanted: DataFrame) -> Column:
         """A condition that every row matching ``wanted`` meets, on the sort columns where it has few values."""
@@ -78,21 +78,31 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write_on_top([], rows, notes)
+        self._commit([self._write(rows)], rows.schema, notes)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, which must hold each key at most once."""
+        with self.upserting(rows, **notes):
+            pass
+
+    @contextmanager
+    def upserting(self, rows: DataFrame, **notes: Any) -> Iterator[DataFrame]:
+        """Write rows and hand them back as stored. They join the table only if the block ends without error."""
         layers = self._journal.latest().get("layers", [])
         if len(layers) >= self._max_layers:
             layers = self._folded(layers)
-        self._write_on_top(layers, rows, notes)
+        written = self._write(rows)
+        yield read_parquet(self._folder / written, rows.schema)
+        self._commit([*layers, written], rows.schema, notes)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Upsert rows that may repeat keys or be outdated. ``resolve`` keeps the right row for each key."""
         rows = resolve(rows)
         if self.version:
             rows = checkpointed(rows)
-            rows = resolve(rows.unionByName(self.lookup(rows.select(self._keys))))
+            # Superseded rows of older layers may come along, since they lost to their successors before.
+            stored = self._matching(reduce(DataFrame.unionByName, self._layers()), rows.select(self._keys))
+            rows = resolve(rows.unionByName(stored))
         self.upsert(rows, **notes)
 
     def superseded(self) -> list[Location]:
@@ -115,9 +125,8 @@ class KeyedTable:
             first -= 1
         return [*layers[:first], self._write(self._newest(self._layers()[first:]))]
 
-    def _write_on_top(self, layers: Sequence[str], rows: DataFrame, notes: dict[str, Any]) -> None:
-        entry = {"layers": [*layers, self._write(rows)], "notes": notes, "schema": rows.schema.jsonValue()}
-        self._journal.append(entry)
+    def _commit(self, layers: Sequence[str], schema: StructType, notes: dict[str, Any]) -> None:
+        self._journal.append({"layers": layers, "notes": notes, "schema": schema.jsonValue()})
 
     def _write(self, rows: DataFrame) -> str:
         name = fresh_name(_LAYER_PREFIX)
@@ -132,11 +141,14 @@ class KeyedTable:
         schema = StructType.fromJson(entry["schema"])
         return [read_parquet(self._folder / name, schema) for name in entry["layers"]]
 
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.where(self.prefilter(wanted)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
     def _newest(self, layers: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         numbered = [layer.withColumn("layer_no", F.lit(number)) for number, layer in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered)
         if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
+            rows = self._matching(rows, wanted)
         if len(layers) > 1:
             newest_layer = F.max("layer_no").over(Window.partitionBy(self._keys))
             rows = rows.withColumn("is_current", F.col("layer_no") == newest_layer).where("is_current")

@@ -13,7 +13,7 @@ from seatwise.operators.deliveries import delivered
 from seatwise.operators.lifecycle import late_payment, slow_support
 from seatwise.operators.relational import as_rows, join_lookup, with_running_sums
 from seatwise.settings import DEFAULTS, LifecycleRules, Settings
-from seatwise.sources.folders import Location, output_folder
+from seatwise.sources.folders import Location, output_folder, pin_rules
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import ACCOUNT_MONTH, BILLING, SUPPORT
 from seatwise.streaming.job import Pacing, StreamJob, stream_deliveries
@@ -99,7 +99,9 @@ def stream_friction_months(
 ) -> DataFrame:
     """Flag the months for which slow support and a late payment were reported close together."""
     folder = output_folder(spark, input_dir, output_dir) / "friction_months"
-    incidents = incidents_in(stream_deliveries(spark, input_dir, [SUPPORT, BILLING], pacing), settings.lifecycle)
+    rules = settings.lifecycle
+    pin_rules(folder, {"hours": rules.slow_support_hours, "days": rules.late_payment_days, "gap": max_gap_hours})
+    incidents = incidents_in(stream_deliveries(spark, input_dir, [SUPPORT, BILLING], pacing), rules)
     return FrictionMonths(folder, timedelta(hours=max_gap_hours)).run(incidents, pacing)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators.health import DIMENSIONS
-from seatwise.plans.incremental import HealthStore
+from seatwise.plans.account_state import HealthStore
 from seatwise.plans.stages import load_companies
 from seatwise.settings import DEFAULTS, HealthRules, Settings
 from seatwise.sources.folders import Location, output_folder

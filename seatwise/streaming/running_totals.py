@@ -15,8 +15,10 @@ from seatwise.operators.deliveries import latest_versions
 from seatwise.operators.lifecycle import late_payment
 from seatwise.operators.relational import stack
 from seatwise.plans.stages import load_companies
+from seatwise.session import checkpointed
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.folders import Location, output_folder
+from seatwise.sources.files import write_parquet
+from seatwise.sources.folders import Location, output_folder, pin_rules
 from seatwise.sources.inputs import stream_table
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import BILLING, COMPANY_UPDATES
@@ -27,8 +29,8 @@ class RunningTotals(StreamJob):
     """Keeps the current record of each key, and per ``group`` the sums of ``amounts`` over those records.
 
     ``latest`` reduces records to the current one per key. The totals move by the difference between the
-    records that a batch wrote and those that they replaced. A replayed batch writes the same records
-    again, and so moves nothing.
+    records that a batch writes and those that they replace, so a replayed batch moves nothing. Totals
+    are stored under the version of the records, and become current in the same step as those.
     """
 
     def __init__(
@@ -42,32 +44,27 @@ class RunningTotals(StreamJob):
         super().__init__(folder)
         self._keys, self._latest, self._group, self._amounts = list(keys), latest, group, amounts
         self._records = KeyedTable(folder / "records", keys, sort_by=keys)
-        self._totals = KeyedTable(folder / "totals", [group])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # A stop may have come between the two writes of the last batch.
-        self._settle()
-        self._records.merge(batch, self._latest)
-        self._settle()
+        records, entries = self._latest(batch), []
+        if self.has_result():
+            records = checkpointed(records)
+            replaced = checkpointed(self._records.lookup(records.select(self._keys)))
+            records = self._latest(records.unionByName(replaced))
+            entries = [self.result(), self._signed(replaced, -1)]
+        with self._records.upserting(records) as written:
+            groups = stack([*entries, self._signed(written, 1)]).groupBy(self._group)
+            totals = groups.agg(*[total(name).alias(name) for name in self._amounts])
+            write_parquet(totals, self._totals_at(self._records.version + 1))
 
     def has_result(self) -> bool:
-        return self._totals.version > 0
+        return self._records.version > 0
 
     def result(self) -> DataFrame:
-        return self._totals.read()
-
-    def _settle(self) -> None:
-        """Carry the latest write of the records over into the totals, unless they include it."""
-        version = self._records.version
-        if self._totals.notes.get("records_version", 0) == version:
-            return
-        written = self._records.last_written()
-        entries = [self._signed(written, 1)]
-        if self.has_result():
-            replaced = self._records.lookup(written.select(self._keys), back=1)
-            entries += [self._signed(replaced, -1), self._totals.read()]
-        totals = stack(entries).groupBy(self._group).agg(*[total(name).alias(name) for name in self._amounts])
-        self._totals.replace(totals, records_version=version)
+        return self.folder.spark.read.parquet(self._totals_at(self._records.version).path)
+
+    def _totals_at(self, version: int) -> Location:
+        return self.folder / "totals" / f"version={version}"
 
     def _signed(self, records: DataFrame, sign: int) -> DataFrame:
         amounts = [(amount * sign).alias(name) for name, amount in self._amounts.items()]
@@ -92,6 +89,7 @@ def stream_billing_totals(
         "failed_amount": F.when(failed, F.col("invoice_amount")),
     }
     folder = output_folder(spark, input_dir, output_dir) / "billing_totals"
+    pin_rules(folder, {"late_payment_days": settings.lifecycle.late_payment_days})
     job = RunningTotals(folder, ["month", "company_id"], latest_versions, "month", amounts)
     return job.run(stream_deliveries(spark, input_dir, [BILLING], pacing), pacing)
 

@@ -6,62 +6,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.numeric import relative_change
-from seatwise.operators.deliveries import latest_versions
+from seatwise.plans.account_state import AccountTable, keep_months
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.folders import Location, output_folder
-from seatwise.sources.keyed_table import KeyedTable
+from seatwise.sources.folders import Location, output_folder, pin_rules
 from seatwise.sources.schemas import ACCOUNT_MONTH, USAGE
 from seatwise.streaming.job import Pacing, StreamJob, stream_deliveries
 
 
-def usage_drops(months: DataFrame, n: int) -> DataFrame:
-    """The months with at most half the users of their baseline, the oldest of the ``n`` latest up to them."""
+def with_alert(months: DataFrame, n: int) -> DataFrame:
+    """Add an ``alert`` to the months with at most half the users of their baseline; null to all others.
+
+    A month's baseline is the oldest of the account's ``n`` latest months up to and including itself.
+    """
     recent = Window.partitionBy("company_id").orderBy("month").rowsBetween(1 - n, 0)
     users, baseline = F.col("active_users"), F.col("baseline_users")
-    return (
-        months.select(
-            *ACCOUNT_MONTH,
-            users,
-            F.first("month").over(recent).alias("baseline_month"),
-            F.first(users).over(recent).alias("baseline_users"),
-        )
-        .where((baseline > 0) & (users.cast("decimal(19,0)") * 2 <= baseline))
-        .withColumn("usage_trend_pct", relative_change(baseline, users))
-    )
+    has_halved = (baseline > 0) & (users.cast("decimal(19,0)") * 2 <= baseline)
+    trend = relative_change(baseline, users).alias("usage_trend_pct")
+    alert = F.struct("month", users, "baseline_month", baseline, trend)
+    baselines = {"baseline_month": F.first("month").over(recent), "baseline_users": F.first(users).over(recent)}
+    return months.withColumns(baselines).withColumn("alert", F.when(has_halved, alert))
 
 
 class UsageAlerts(StreamJob):
-    """Reviews the whole usage history of the accounts in each micro-batch.
+    """Reviews the whole usage history of the accounts in each micro-batch, and replaces their alerts.
 
     A late month shifts the baselines of the months after it, so it can raise, change or disprove alerts
-    other than its own. A withdrawn alert keeps its key in the table, with its details blanked.
+    other than its own.
     """
 
     def __init__(self, folder: Location, recent_months: int) -> None:
         super().__init__(folder)
+        pin_rules(folder, {"recent_months": recent_months})
         self._recent_months = recent_months
-        self._months = KeyedTable(folder / "months", ACCOUNT_MONTH, sort_by=["company_id"])
-        self._alerts = KeyedTable(folder / "alerts", ACCOUNT_MONTH, sort_by=["company_id"])
+        self._accounts = AccountTable(folder / "accounts")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._months.merge(batch, latest_versions)
-        if not self.has_result():
-            self._alerts.replace(self._review(self._months.read()))
-            return
-        accounts = self._months.last_written().select("company_id")
-        stored = self._alerts.lookup(accounts).withColumnRenamed("details", "stored")
-        both = self._review(self._months.lookup(accounts)).join(stored, ACCOUNT_MONTH, "full")
-        self._alerts.upsert(both.where(~F.col("details").eqNullSafe(F.col("stored"))).drop("stored"))
+        months = self._accounts.months_with(batch)
+        accounts = with_alert(months, self._recent_months).groupBy("company_id")
+        self._accounts.upsert(accounts.agg(F.collect_list("alert").alias("alerts"), keep_months(months)))
 
     def has_result(self) -> bool:
-        return self._alerts.version > 0
+        return self._accounts.version > 0
 
     def result(self) -> DataFrame:
-        return self._alerts.read().where(F.col("details").isNotNull()).select(*ACCOUNT_MONTH, "details.*")
-
-    def _review(self, months: DataFrame) -> DataFrame:
-        drops = usage_drops(months, self._recent_months)
-        return drops.select(*ACCOUNT_MONTH, F.struct(*drops.drop(*ACCOUNT_MONTH).columns).alias("details"))
+        return self._accounts.read().select("company_id", F.inline("alerts"))
 
 
 def stream_usage_drop_alerts(

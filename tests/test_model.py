@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seatwise.errors import MissingClassError
 from seatwise.functions.logic import flag
 from seatwise.functions.text import account_id
 from seatwise.model import evaluation
@@ -14,7 +15,7 @@ from seatwise.model.churn_model import ChurnModel
 from seatwise.model.evaluation import CONFUSION_CELLS
 from seatwise.model.scaling import Scaling
 from seatwise.model.split import TEST_FOLD, draw_split, held_out_quotas
-from seatwise.model.training import MissingClassError, fit_per_group, train
+from seatwise.model.training import fit_per_group, train
 from seatwise.model.validation import forecast
 from seatwise.operators.accounts import is_active
 from seatwise.operators.ranking import roc_auc

@@ -5,16 +5,18 @@ from datetime import datetime
 import pytest
 
 from seatwise.catalog import JOBS
+from seatwise.errors import InputError
+from seatwise.plans.account_state import HealthStore
 from seatwise.plans.dashboard import dashboard_dataset_refresh, read_dashboard_table
 from seatwise.plans.history import monthly_health_history
-from seatwise.plans.incremental import HealthStore, incremental_health_refresh
+from seatwise.plans.incremental import incremental_health_refresh
 from seatwise.plans.modelling import FINAL_TABLE, IMPORTANCE_TABLE
 from seatwise.plans.refresh import full_refresh
 from seatwise.plans.scoring import HEALTH_TABLE
 from seatwise.plans.updates import merge_monthly_facts, upsert_companies
 from seatwise.settings import HealthRules
 from seatwise.sources.folders import Location
-from seatwise.sources.inputs import InputError, read_table
+from seatwise.sources.inputs import read_table
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import (
     ACCOUNT_MONTH,

@@ -10,11 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from seatwise.errors import InputError
 from seatwise.plans.stages import load_months
 from seatwise.session import shared_folder, small_table
 from seatwise.sources.files import read_csv, write_csv
 from seatwise.sources.folders import Journal, Location, output_folder
-from seatwise.sources.inputs import InputError, check_schemas, read_table
+from seatwise.sources.inputs import check_schemas, read_table
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import BILLING, COMPANIES, DOUBLE, PLAN_PRICES, SUPPORT, TEXT, USAGE, Table
 from tests.compare import assert_same_rows

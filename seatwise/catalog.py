@@ -13,6 +13,7 @@ from seatwise.plans import (
     csv_exchange,
     dashboard,
     diagnostics,
+    forecasts,
     history,
     incremental,
     lifecycle,
@@ -33,6 +34,7 @@ TOPICS = {
     "Portfolio health": [portfolio],
     "Churn model": [modelling],
     "Model diagnostics": [diagnostics],
+    "Forecasts": [forecasts],
     "Expansion and action": [actions],
     "History": [history],
     "Lifecycle and revenue": [lifecycle],

@@ -39,6 +39,11 @@ class Scaling:
     def features(self) -> list[str]:
         return list(self.means)
 
+    def of(self, features: Sequence[str]) -> Scaling:
+        """The scaling of only these features."""
+        means, deviations = ({name: figures[name] for name in features} for figures in (self.means, self.deviations))
+        return Scaling(means, deviations)
+
     def standardized(self, feature: str) -> Column:
         """The feature in standard deviations from its mean; 0 for a constant feature."""
         if not self.deviations[feature]:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Collection, Hashable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.errors import MissingClassError
@@ -23,9 +22,10 @@ from seatwise.settings import ModelRules
 
 CELLS_PER_TASK = 50_000
 
-# MLlib's default tolerance stops early enough to change some probabilities in the third decimal. This one
-# runs to the limit of double precision, where the optimiser may log a failed line search as it stops.
-_TOLERANCE = 1e-12
+# MLlib's default of 1e-6 stops early enough to change some probabilities in the third decimal. Much below
+# this value, the optimiser only spends passes on differences in the loss that doubles cannot show.
+_TOLERANCE = 1e-7
+_ANCHOR_DISTANCE = 1e12
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ class Cells:
         )
         # Sorted, so that the optimiser adds the cells up in the same order on every run.
         table = checkpointed(counted.sortWithinPartitions(keys))
-        tallies = table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells"))
-        return cls(table, features, tallies.collect())
+        tallies = table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells")).collect()
+        return cls(table.coalesce(_n_tasks(tallies)), features, tallies)
 
     @property
     def groups(self) -> set[Hashable]:
@@ -91,20 +91,26 @@ class Cells:
     def scaling(self) -> Scaling:
         return Scaling.measure(self.table, self.features, F.col("n"))
 
-    def fit(self, scaling: Scaling, rules: ModelRules) -> ChurnModel:
-        """Minimise ``C * sum(weight * log loss) + |coefficients|^2 / 2``, with a free intercept.
+    def fit(self, scaling: Scaling, rules: ModelRules, balanced: bool = True) -> ChurnModel:
+        """Minimise ``C * sum(weight * log loss) + |coefficients|^2 / 2`` on the scaled features and an intercept.
 
-        MLlib divides the loss by the total weight, which under balanced weights is the number of accounts.
+        The weights give both classes an equal say or, unless ``balanced``, every account. Either way they
+        add up to the number of accounts, by which MLlib divides the loss.
         """
         sizes = self.class_sizes
         if not self.has_both_classes:
             raise MissingClassError(
                 f"The churn model needs both classes, but has {sizes[0]} retained and {sizes[1]} churned training rows"
             )
-        weights = balanced_weights(sizes)
+        weights = balanced_weights(sizes) if balanced else dict.fromkeys(sizes, 1.0)
         weight = F.col("n") * F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
-        vector = array_to_vector(F.array(*map(scaling.standardized, self.features)))
-        n_tasks = math.ceil(sum(tally.cells for tally in self.tallies) / CELLS_PER_TASK)
+        values = F.array(*map(scaling.standardized, scaling.features))
+        examples = (
+            self.table.select("label", weight.alias("weight"), values.alias("features"))
+            .unionByName(_anchor(self.table.sparkSession, scaling, rules.c_value))
+            .coalesce(_n_tasks(self.tallies))
+            .withColumn("features", array_to_vector(F.col("features")))
+        )
         fitted = LogisticRegression(
             weightCol="weight",
             family="binomial",
@@ -112,8 +118,27 @@ class Cells:
             standardization=False,
             maxIter=rules.max_iterations,
             tol=_TOLERANCE,
-        ).fit(self.table.select("label", weight.alias("weight"), vector.alias("features")).coalesce(n_tasks))
-        return ChurnModel(scaling, dict(zip(self.features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+        ).fit(examples)
+        coefficients = dict(zip(scaling.features, fitted.coefficients.toArray().tolist()))
+        return ChurnModel(scaling, coefficients, fitted.intercept)
+
+
+def _n_tasks(tallies: Sequence[Row]) -> int:
+    """Every optimiser step is a job of its own, so tasks must be large enough to be worth starting."""
+    return sum(tally.cells for tally in tallies) // CELLS_PER_TASK + 1
+
+
+def _anchor(spark: SparkSession, scaling: Scaling, c_value: float) -> DataFrame:
+    """One distant, nearly weightless example that keeps the fit sound when a feature hardly varies.
+
+    That happens whenever one absurd value outside the fitted rows dominates the scaling. MLlib divides
+    each feature by its spread in the examples, which would blow the penalty up until the optimiser
+    stalls or stops at wrong coefficients. This example adds about the penalty's strength to each
+    variance, while its loss is too small to move the minimum.
+    """
+    place = [_ANCHOR_DISTANCE if scaling.deviations[name] else 0.0 for name in scaling.features]
+    example = (0, 4 / (c_value * _ANCHOR_DISTANCE**2), place)
+    return small_table(spark, [example], "label int, weight double, features array<double>")
 
 
 @dataclass(frozen=True)

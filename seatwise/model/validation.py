@@ -1,26 +1,31 @@
-"""Harder tests of the churn model: cross-validation, and forecasting across time."""
+"""Harder tests of the churn model: cross-validation, and a contest with other kinds of model."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.errors import MissingClassError
-from seatwise.functions.logic import flag
 from seatwise.model.churn_model import INTERCEPT, probability_under
 from seatwise.model.split import TEST_FOLD, draw_split
 from seatwise.model.training import Cells, scaling_for
-from seatwise.operators.history import health_as_of
-from seatwise.operators.lifecycle import leaves_in, leaves_within
 from seatwise.operators.ranking import roc_auc
-from seatwise.session import concurrently, small_table
-from seatwise.settings import ModelRules, Settings
+from seatwise.operators.relational import as_rows, top_rows
+from seatwise.session import concurrently, small_table, together
+from seatwise.settings import ModelRules
+
+IN_USE = "logistic_in_use"
+
+_FOREST_TREES, _FOREST_DEPTH = 40, 6
 
 
 def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, rules: ModelRules) -> DataFrame:
@@ -57,21 +62,35 @@ def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, r
     return small_table(spark, rows, schema)
 
 
-def snapshot(companies: DataFrame, months: DataFrame, as_of: date, horizon: int, settings: Settings) -> DataFrame:
-    """The accounts still in service after a month: their model features then, and ``churned_later``.
+def compare_models(health: DataFrame, candidates: Sequence[str], rules: ModelRules) -> DataFrame:
+    """The held-out AUC of the churn model beside that of simpler and richer rivals, on one and the same split.
 
-    The everyday model sees a leaver's final months, and so explains churn in hindsight. A snapshot knows
-    nothing after its own month, so a model trained on it is a forecast.
+    The rivals are the health score alone, and a logistic regression and a random forest on all
+    ``candidates``. ``auc_gain`` is what each would add to the model in use.
     """
-    month = F.lit(as_of)
-    health = health_as_of(companies.where(~leaves_in(month)), months, as_of, settings.health, settings.calendar)
-    outcome = flag(leaves_within(month, horizon)).alias("churned_later")
-    return health.select("company_id", outcome, *settings.model.features)
-
-
-def forecast(earlier: DataFrame, later: DataFrame, rules: ModelRules) -> DataFrame:
-    """Train on one snapshot and add ``probability`` to another; null if the first lacks a class."""
-    cells = Cells.of(earlier, rules.features, label="churned_later")
-    if not cells.has_both_classes:
-        return later.withColumn("probability", F.lit(None).cast("double"))
-    return later.withColumn("probability", cells.fit(cells.scaling(), rules).probability())
+    spark, features = health.sparkSession, list(dict.fromkeys([*rules.features, *candidates, "health_score"]))
+    cells = Cells.of(health, features, group=draw_split(health, rules).fold())
+    training, scaling = cells.without(TEST_FOLD), scaling_for(cells, rules)
+    in_use, with_all, forest = together(
+        spark,
+        lambda: training.fit(scaling.of(rules.features), rules),
+        lambda: training.fit(scaling.of(candidates), rules),
+        lambda: _forest(candidates, rules.seed).fit(training.table),
+    )
+    rivals = {
+        "health_score": (["health_score"], 1 - F.col("health_score") / 100),
+        IN_USE: (rules.features, in_use.probability()),
+        "logistic_all_features": (candidates, with_all.probability()),
+        "random_forest": (candidates, vector_to_array(F.col("probability"))[1]),
+    }
+    risks = {name: {"n_features": F.lit(len(used)), "risk": risk} for name, (used, risk) in rivals.items()}
+    held_out = forest.transform(cells.only(TEST_FOLD).table).select("label", "n", as_rows("model", risks))
+    areas = roc_auc(held_out, F.col("risk"), F.col("label") == 1, F.col("n"), by=["model", "n_features"])
+    ranked = top_rows(areas, [F.desc("roc_auc"), F.asc("n_features"), F.asc("model")], len(rivals), "model_rank")
+    auc_in_use = F.max(F.when(F.col("model") == IN_USE, F.col("roc_auc"))).over(Window.partitionBy())
+    return ranked.withColumn("auc_gain", F.col("roc_auc") - auc_in_use)
+
+
+def _forest(features: Sequence[str], seed: int) -> Pipeline:
+    trees = RandomForestClassifier(weightCol="n", numTrees=_FOREST_TREES, maxDepth=_FOREST_DEPTH, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), trees])

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about folders or file formats."""
+"""Transformations from DataFrames to DataFrames. They know nothing about folders or file formats.
+
+Every step of a column expression costs a few calls into the JVM. The long ones that nearly every job and
+micro-batch needs are therefore built once per set of rules, which is what ``@cache`` is for here.
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.aggregates import exact_mean, rounded_mean, score_spread, total
 from seatwise.functions.logic import name_of_greatest
 from seatwise.functions.numeric import annual, round_even
-from seatwise.operators.accounts import is_active
+from seatwise.operators.accounts import EDIT_ORDER, has_churned, is_active, latest_edits, update_by_key
 from seatwise.operators.expansion import QUADRANTS, components, is_ready
 from seatwise.operators.health import SEGMENTS, is_at_risk, weakest_dimension
 from seatwise.operators.relational import stack, top_rows
@@ -116,3 +116,31 @@ def contact_list(final: DataFrame, limit: int) -> DataFrame:
         "churn_probability",
         weakest_dimension().alias("reason"),
     )
+
+
+def outcomes(final: DataFrame, edits: DataFrame) -> DataFrame:
+    """What became of the active accounts under each kind of advice, going by their ``edits`` since.
+
+    Revenue of an account that has left counts as 0, like revenue that is missing.
+    """
+    advised = final.where(is_active()).withColumn("starting_mrr", F.col("mrr"))
+    changes = latest_edits(edits.select("company_id", "is_churned", "mrr", *EDIT_ORDER))
+    growth = F.when(is_active(), F.zeroifnull("mrr") - F.col("starting_mrr"))
+    rates = {
+        "churn_rate": F.col("n_left") / F.col("n_accounts"),
+        "upsell_rate": F.col("n_grown") / F.col("n_accounts"),
+        "net_retention": F.try_divide("current_mrr", "starting_mrr"),
+    }
+    return (
+        update_by_key(advised, changes, ["is_churned", "mrr"])
+        .groupBy("action_quadrant", "expansion_flag")
+        .agg(
+            F.count("*").alias("n_accounts"),
+            F.count_if(has_churned()).alias("n_left"),
+            F.count_if(growth > 0).alias("n_grown"),
+            F.count_if(growth < 0).alias("n_shrunk"),
+            total("starting_mrr").alias("starting_mrr"),
+            total("mrr", is_active()).alias("current_mrr"),
+        )
+        .withColumns(rates)
+    )

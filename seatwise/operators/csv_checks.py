@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from seatwise.functions.csv_fields import fits_type, is_plain_record, spelled_as, split_fields, typed
 from seatwise.functions.logic import any_of, literal_map
-from seatwise.operators.deliveries import account_months
-from seatwise.operators.relational import join_lookup, last_row_per_key
+from seatwise.operators.relational import join_lookup, last_row_per_key, stack
 from seatwise.session import checkpointed
 from seatwise.sources.schemas import ACCOUNT_MONTH, BIGINT, COMPANIES, CSV_LINES, DOUBLE, FEEDS, SOURCE_TABLES, Table
 
@@ -108,8 +107,16 @@ def rejected(checked: DataFrame) -> DataFrame:
 def pooled_inputs(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accounts and account-months in the good lines. For each key, the last line of the last file wins."""
     companies = last_row_per_key(accepted(checked, COMPANIES), ["company_id"], LINE_KEY)
-    feeds = {feed: accepted(checked, feed).withColumn("loaded_at", F.struct(*LINE_KEY)) for feed in FEEDS}
-    return companies.select(COMPANIES.columns).fillna({"is_churned": 0}), account_months(feeds)
+    # Records compare by their first fields, so the greatest is the one from the last line.
+    records = stack(
+        accepted(checked, feed).select(*ACCOUNT_MONTH, F.struct(*LINE_KEY, *feed.measures).alias(feed.name))
+        for feed in FEEDS
+    )
+    winners = records.groupBy(*ACCOUNT_MONTH).agg(*[F.max(feed.name).alias(feed.name) for feed in FEEDS])
+    measures = [f"{feed.name}.{name}" for feed in FEEDS for name in feed.measures]
+    versions = [F.col(feed.name).line_no.alias(feed.version) for feed in FEEDS]
+    months = winners.select(*ACCOUNT_MONTH, *measures, *versions)
+    return companies.select(COMPANIES.columns).fillna({"is_churned": 0}), months
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +47,9 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     batching, order and repeats make no difference. One ``max_by`` per measure, unlike one on a struct,
     keeps this a hash aggregate that collapses a busy account before the shuffle.
     """
-    latest = []
-    for feed in feeds_in(deliveries):
-        latest += [F.max_by(name, feed.version).alias(name) for name in measures_in(deliveries, feed)]
-        latest.append(F.max(feed.version).alias(feed.version))
+    latest = [
+        _latest(name, feed) for feed in feeds_in(deliveries) for name in (*measures_in(deliveries, feed), feed.version)
+    ]
     return deliveries.groupBy(*ACCOUNT_MONTH).agg(*latest)
 
 
@@ -67,5 +67,10 @@ def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None
     return rows
 
 
+@cache
+def _latest(name: str, feed: Feed) -> Column:
+    return (F.max(name) if name == feed.version else F.max_by(name, feed.version)).alias(name)
+
+
 def _clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

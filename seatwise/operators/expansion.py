@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,18 +56,22 @@ def components(rules: ExpansionRules) -> dict[str, Column]:
     }
 
 
+@cache
 def expansion_score(rules: ExpansionRules) -> Column:
     """The weighted components on a scale from 0 to 100, at one decimal."""
     terms = [(getattr(rules.weights, name), component) for name, component in components(rules).items()]
     return round_even(weighted_sum(terms) * 100.0, 1)
 
 
+@cache
 def expansion_flag(rules: ExpansionRules) -> Column:
     """Ready with a high enough score, unless the account has left."""
     return F.when(is_active() & (F.col("expansion_score") >= rules.ready_from), READY).otherwise(NOT_READY)
 
 
+@cache
 def action_quadrant(rules: ExpansionRules) -> Column:
+    """The name of the quadrant that an account's health and churn probability put it in."""
     healthy = F.col("health_score") >= rules.high_health_from
     risky = F.col("churn_probability") >= rules.high_risk_from
     return F.coalesce(

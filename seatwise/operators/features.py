@@ -6,7 +6,9 @@ long ago is judged on its own final months.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,16 +33,12 @@ def recent_months(months: DataFrame, n: int) -> DataFrame:
     newer = account.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
     recency = {_recency(feed): F.count(feed.version).over(newer) for feed in feeds}
     numbered = months.repartition("company_id").withColumns(recency)
-    is_recent = {feed: F.col(_recency(feed)) <= n for feed in feeds}
-    blanked = {
-        name: F.when(is_recent[feed], F.col(name))
-        for feed in feeds
-        for name in (*measures_in(months, feed), feed.version)
-    }
-    return numbered.where(any_of(is_recent.values())).withColumns(blanked)
+    blanked = {name: _if_recent(name, feed, n) for feed in feeds for name in (*measures_in(months, feed), feed.version)}
+    return numbered.where(any_of(F.col(name) <= n for name in recency)).withColumns(blanked)
 
 
-def activity(feed: Feed) -> dict[str, Column]:
+@cache
+def activity(feed: Feed) -> Mapping[str, Column]:
     """The aggregates that sum up one feed's recent months. They also work over a window frame."""
     if feed is USAGE:
         month = F.when(delivered(USAGE), F.col("month"))
@@ -86,15 +84,7 @@ def rolling_activity(months: DataFrame, n: int) -> DataFrame:
 
 def with_features(accounts: DataFrame) -> DataFrame:
     """Turn ``activity`` columns and ``seats_licensed`` into the seven features; 0 where there is no value."""
-    as_summarized = ("avg_features_used", "avg_resolution_hours", "avg_payment_delay", "payment_failures")
-    return accounts.withColumns(
-        {
-            "seat_utilization": safe_ratio(F.col("avg_active_users"), F.col("seats_licensed")),
-            "sla_breach_rate": _breach_rate(),
-            "usage_trend_pct": _usage_trend(),
-            **{name: F.zeroifnull(name) for name in as_summarized},
-        }
-    )
+    return accounts.withColumns(dict(_features()))
 
 
 def account_features(companies: DataFrame, months: DataFrame, n: int) -> DataFrame:
@@ -145,6 +135,22 @@ def coverage(companies: DataFrame, months: DataFrame, n: int, as_of: date) -> Da
     return accounts.withColumn("verdict", verdict.otherwise("full"))
 
 
+@cache
+def _features() -> Mapping[str, Column]:
+    as_summarized = ("avg_features_used", "avg_resolution_hours", "avg_payment_delay", "payment_failures")
+    return {
+        "seat_utilization": safe_ratio(F.col("avg_active_users"), F.col("seats_licensed")),
+        "sla_breach_rate": _breach_rate(),
+        "usage_trend_pct": _usage_trend(),
+        **{name: F.zeroifnull(name) for name in as_summarized},
+    }
+
+
+@cache
+def _if_recent(name: str, feed: Feed, n: int) -> Column:
+    return F.when(F.col(_recency(feed)) <= n, F.col(name))
+
+
 def _recent_of(months: DataFrame, feed: Feed, n: int) -> DataFrame:
     own = months.where(delivered(feed)).select(*ACCOUNT_MONTH, *feed.measures, feed.version)
     return recent_months(own, n)

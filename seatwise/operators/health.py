@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,10 @@ def with_health(features: DataFrame, rules: HealthRules = HealthRules()) -> Data
 
 def as_stored(scored: DataFrame, *extra: str) -> DataFrame:
     """The health table's columns in order, at two decimals. The model learns from these rounded values."""
-
-    def stored(name: str) -> Column | str:
-        if FEATURES_HEALTH.types[name] == DOUBLE:
-            return round_even(F.col(name), 2).alias(name)
-        return F.zeroifnull(name).alias(name) if name in ZERO_FILLED else name
-
-    return scored.select(*map(stored, FEATURES_HEALTH.columns), *extra)
+    return scored.select(*map(_stored, FEATURES_HEALTH.columns), *extra)
 
 
+@cache
 def product_health(rules: HealthRules) -> Column:
     """How much of what the account pays for is in use."""
     seats = _points("seat_utilization", 0, 1)
@@ -64,6 +61,7 @@ def product_health(rules: HealthRules) -> Column:
     return weighted_sum([(rules.utilization_weight, seats), (rules.adoption_weight, adoption)])
 
 
+@cache
 def support_health(rules: HealthRules) -> Column:
     """How quickly and reliably the account's tickets are resolved."""
     speed = _points("avg_resolution_hours", rules.worst_resolution_hours, rules.best_resolution_hours)
@@ -71,6 +69,7 @@ def support_health(rules: HealthRules) -> Column:
     return weighted_sum([(rules.resolution_weight, speed), (rules.service_level_weight, reliability)])
 
 
+@cache
 def billing_health(rules: HealthRules) -> Column:
     """How promptly and dependably the account pays."""
     promptness = _points("avg_payment_delay", rules.worst_delay_days, 0)
@@ -78,11 +77,13 @@ def billing_health(rules: HealthRules) -> Column:
     return weighted_sum([(rules.delay_weight, promptness), (rules.failure_weight, record)])
 
 
+@cache
 def trend_health(rules: HealthRules) -> Column:
     """Whether active users are growing or shrinking; 50 if they are flat."""
     return _points("usage_trend_pct", -rules.trend_swing, rules.trend_swing)
 
 
+@cache
 def health_score(weights: HealthWeights) -> Column:
     """The weighted sum of the dimensions, at one decimal."""
     terms = [(getattr(weights, dimension), F.col(column)) for dimension, column in DIMENSIONS.items()]
@@ -104,3 +105,10 @@ def is_at_risk() -> Column:
 
 def _points(feature: str, zero_at: float, full_at: float) -> Column:
     return ramp(F.col(feature), zero_at, full_at) * 100.0
+
+
+@cache
+def _stored(name: str) -> Column:
+    if FEATURES_HEALTH.types[name] == DOUBLE:
+        return round_even(F.col(name), 2).alias(name)
+    return F.zeroifnull(name).alias(name) if name in ZERO_FILLED else F.col(name)

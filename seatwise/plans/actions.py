@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import action_reports
+from seatwise.operators.accounts import is_active
+from seatwise.operators.features import recent_usage
 from seatwise.operators.health import DIMENSIONS
-from seatwise.plans.stages import final_table, load_final, load_trained
+from seatwise.operators.seats import seat_gaps
+from seatwise.plans.stages import final_table, load_companies, load_final, load_months, load_trained
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.inputs import read_table
+from seatwise.sources.schemas import COMPANY_UPDATES, USAGE
 
 
 def executive_overview(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,3 +57,17 @@ def account_action_list(spark: SparkSession, input_dir: str, *, settings: Settin
     """List whom to contact this week in each quadrant, and about what."""
     final = load_final(spark, input_dir, settings, "company_name", *DIMENSIONS.values())
     return action_reports.contact_list(final, settings.lists.contacts_per_quadrant)
+
+
+def action_outcomes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check the quadrants and upsell flags against what came next: who left, grew or shrank in later edits."""
+    edits = read_table(spark, input_dir, COMPANY_UPDATES)
+    return action_reports.outcomes(load_final(spark, input_dir, settings), edits)
+
+
+def seat_adjustments(
+    spark: SparkSession, input_dir: str, *, idle_below: float = 0.5, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the active accounts that keep using more seats than they pay for, or far fewer, and what is at stake."""
+    active, n = load_companies(spark, input_dir).where(is_active()), settings.health.recent_months
+    return seat_gaps(active, recent_usage(load_months(spark, input_dir, USAGE), n), n, idle_below)

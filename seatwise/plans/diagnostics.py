@@ -11,15 +11,11 @@ from seatwise.model import collinearity, evaluation, validation
 from seatwise.model.clustering import with_clusters
 from seatwise.model.training import fit_per_group
 from seatwise.operators.health import DIMENSIONS
-from seatwise.operators.ranking import roc_auc
-from seatwise.plans.stages import load_companies, load_health, load_model, load_months
-from seatwise.plans.text_reports import publish_summaries
-from seatwise.session import checkpointed, concurrently
+from seatwise.plans.stages import load_health, load_model
+from seatwise.session import checkpointed
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.folders import output_folder
 from seatwise.sources.schemas import FEATURES
 
-BACKTEST_REPORT = "backtest_report.txt"
 COMPANY_SIZES = ("SMB", "Mid", "Enterprise")
 
 
@@ -64,26 +60,9 @@ def churn_calibration(spark: SparkSession, input_dir: str, *, settings: Settings
     return evaluation.calibration(load_model(spark, input_dir, settings).held_out())
 
 
-def churn_forecast_backtest(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    horizon: int = 6,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Forecast the calendar's last ``horizon`` months of churn with a model of the period before.
-
-    Returns each account's outcome and probability, and reports the AUC of that forecast.
-    """
-    folder = output_folder(spark, input_dir, output_dir)
-    companies, months = load_companies(spark, input_dir), load_months(spark, input_dir)
-    trained_on, tested_on = settings.calendar.month(-2 * horizon), settings.calendar.month(-horizon)
-    snapshots = [validation.snapshot(companies, months, month, horizon, settings) for month in (trained_on, tested_on)]
-    forecast = validation.forecast(*concurrently(spark, checkpointed, snapshots), settings.model)
-    auc = roc_auc(forecast.dropna(subset="probability"), F.col("probability"), F.col("churned_later") == 1)
-    publish_summaries({f"Trained on {trained_on:%Y-%m}, tested on {tested_on:%Y-%m}": auc}, folder / BACKTEST_REPORT)
-    return forecast.select("company_id", "churned_later", "probability")
+def churn_model_comparison(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much ranking power the small, explainable model gives up against more features or a forest."""
+    return validation.compare_models(load_health(spark, input_dir, settings), list(FEATURES), settings.model)
 
 
 def churn_drivers_by_size(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from seatwise.operators import history
+from seatwise.operators import history, trends
 from seatwise.operators.accounts import has_churned, is_active
 from seatwise.operators.deliveries import stack_deliveries
 from seatwise.plans.stages import load_companies, load_months
@@ -68,6 +68,18 @@ def warning_lead_time(spark: SparkSession, input_dir: str, *, settings: Settings
     return history.warning_times(_load_history(spark, input_dir, settings, only=has_churned()))
 
 
+def churn_lead_up(
+    spark: SparkSession, input_dir: str, *, months_back: int = 6, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show which health dimensions set leavers apart from stayers, and how long before they go."""
+    return trends.lead_up_to_churn(_load_history(spark, input_dir, settings), months_back)
+
+
+def health_drift(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Flag the months in which a health dimension's spread has moved enough to review the rules and the model."""
+    return trends.drift(_load_history(spark, input_dir, settings))
+
+
 def segment_forecast(
     spark: SparkSession, input_dir: str, *, months_ahead: int = 12, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,10 +12,11 @@ from seatwise.operators.deliveries import Feeds, loaded_between, stack_deliverie
 from seatwise.operators.relational import stack
 from seatwise.plans.account_state import HealthStore
 from seatwise.plans.stages import load_companies
+from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds
-from seatwise.sources.schemas import SOURCE_TABLES, Feed
+from seatwise.sources.schemas import COMPANIES, SOURCE_TABLES, Feed
 
 # The day of the month on which the first run after a month's close takes place.
 FIRST_RUN_DAY = 4
@@ -36,21 +37,25 @@ def incremental_health_refresh(
     move in the same write as the scores, so a stop loses nothing; on unchanged inputs nothing is written.
     """
     store = HealthStore(output_folder(spark, input_dir, output_dir) / "current_health", settings.health)
-    inputs = input_fingerprint(spark, input_dir, SOURCE_TABLES)
+    inputs, accounts = together(
+        spark,
+        lambda: input_fingerprint(spark, input_dir, SOURCE_TABLES),
+        lambda: input_fingerprint(spark, input_dir, [COMPANIES]),
+    )
     companies, feeds = load_companies(spark, input_dir), read_feeds(spark, input_dir)
 
-    is_new = not store.table.version
-    if is_new:
+    if not store.table.version:
         cutoff = first_cutoff or datetime.combine(settings.calendar.month(1).replace(day=FIRST_RUN_DAY), time.min)
         earlier = stack_deliveries({feed: loaded_between(rows, None, cutoff) for feed, rows in feeds.items()})
         cutoffs = {feed.name: cutoff.isoformat() for feed in feeds}
-        store.rescore(stack([earlier, companies.select("company_id")]), companies, cutoffs=cutoffs)
+        store.rescore(stack([earlier, companies.select("company_id")]), companies, cutoffs=cutoffs, accounts=accounts)
 
-    if store.table.notes.get("inputs") != inputs:
-        news, cutoffs = _loaded_since(feeds, store.table.notes["cutoffs"])
-        if not is_new:
+    last_run = store.table.notes
+    if last_run.get("inputs") != inputs:
+        news, cutoffs = _loaded_since(feeds, last_run["cutoffs"])
+        if last_run["accounts"] != accounts:
             news = stack([news, store.outdated_accounts(companies)])
-        store.rescore(news, companies, cutoffs=cutoffs, inputs=inputs)
+        store.rescore(news, companies, cutoffs=cutoffs, accounts=accounts, inputs=inputs)
     return store.last_change()
 
 

@@ -70,6 +70,6 @@ def load_final(spark: SparkSession, input_dir: str, settings: Settings, *columns
 def _is_stored(spark: SparkSession, input_dir: str, table: Table) -> bool:
     """Whether the folder has no source tables, but a completely written ``table``."""
     location = None if find(spark, input_dir, COMPANIES) else find(spark, input_dir, table)
-    if location and not (location / "_SUCCESS").exists():
+    if location and location.is_folder() and not (location / "_SUCCESS").exists():
         raise InputError(f"{location.path} was not written completely")
     return location is not None

@@ -33,6 +33,7 @@ def merge_monthly_facts(
 
     Rows are merged in batches by load time, split at ``cutoffs``: by default at the start and the end of
     the calendar's last month. A restart on the same inputs resumes after the last finished batch.
+    Later runs need only the new deliveries in their input folder, though old ones do no harm.
     """
     folder = output_folder(spark, input_dir, output_dir)
     table = KeyedTable(folder / "account_months", ACCOUNT_MONTH, sort_by=["month"])

@@ -30,6 +30,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isDirectory()
+
     def qualified(self) -> str:
         """The path with its scheme and host, which is the same for every way of spelling it."""
         file_system, path = self._resolve()

@@ -4,64 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.functions.aggregates import total
-from seatwise.functions.logic import flag
-from seatwise.operators.deliveries import delivered
-from seatwise.operators.lifecycle import late_payment, slow_support
-from seatwise.operators.relational import as_rows, join_lookup, with_running_sums
-from seatwise.settings import DEFAULTS, LifecycleRules, Settings
+from seatwise.operators.friction import coincidences, incidents_in, incidents_of
+from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import Location, output_folder, pin_rules
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import ACCOUNT_MONTH, BILLING, SUPPORT
 from seatwise.streaming.job import Pacing, StreamJob, stream_deliveries
 
 
-def incidents_in(deliveries: DataFrame, rules: LifecycleRules) -> DataFrame:
-    """The deliveries that report slow support or a late payment."""
-    return deliveries.where(slow_support(rules) | late_payment(rules)).select(
-        *ACCOUNT_MONTH,
-        delivered(SUPPORT).alias("is_support"),
-        F.coalesce(SUPPORT.version, BILLING.version).alias("loaded_at"),
-        "avg_resolution_hours",
-        "payment_delay_days",
-    )
-
-
-def coincidences(incidents: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Per account and month, the pairs of a support and a billing incident loaded within ``max_gap``.
-
-    A join would produce every such pair, quadratically many for a busy account. Instead each incident
-    opens a span ``max_gap`` before its load time and closes it as long after. A running count of the
-    other side's open spans then tells each incident how many partners it has.
-    """
-    loaded_at, is_support = F.col("loaded_at"), F.col("is_support")
-    # At equal times spans open first and close last, which makes both ends inclusive.
-    phases = {
-        1: {"at": loaded_at - F.lit(max_gap), "change": F.lit(1)},
-        2: {"at": loaded_at, "change": F.lit(0)},
-        3: {"at": loaded_at + F.lit(max_gap), "change": F.lit(-1)},
-    }
-    change = F.col("change")
-    events = incidents.select("*", as_rows("phase", phases)).withColumns(
-        {"support_change": change * flag(is_support), "billing_change": change * flag(~is_support)}
-    )
-    open_spans = {"open_support": "support_change", "open_billing": "billing_change"}
-    counted = with_running_sums(events, ACCOUNT_MONTH, ["at", "phase"], _minute_of(F.col("at")), open_spans)
-    return (
-        counted.withColumn("partners", F.when(is_support, F.col("open_billing")).otherwise(F.col("open_support")))
-        .where((change == 0) & (F.col("partners") > 0))
-        .groupBy(*ACCOUNT_MONTH)
-        .agg(
-            total("partners", is_support).alias("n_matches"),
-            F.max("avg_resolution_hours").alias("worst_resolution_hours"),
-            F.max("payment_delay_days").alias("worst_delay_days"),
-        )
-    )
-
-
 class FrictionMonths(StreamJob):
     """Keeps every distinct incident, and recounts the account-months that a micro-batch adds to."""
 
@@ -77,8 +29,7 @@ class FrictionMonths(StreamJob):
         incidents = self._incidents.read()
         if self.has_result():
             touched = self._incidents.last_written().select(ACCOUNT_MONTH).distinct()
-            candidates = incidents.where(self._incidents.prefilter(touched))
-            incidents = join_lookup(candidates, touched, ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
+            incidents = incidents_of(incidents.where(self._incidents.prefilter(touched)), touched)
         self._matches.upsert(coincidences(incidents, self._max_gap))
 
     def has_result(self) -> bool:
@@ -103,7 +54,3 @@ def stream_friction_months(
     pin_rules(folder, {"hours": rules.slow_support_hours, "days": rules.late_payment_days, "gap": max_gap_hours})
     incidents = incidents_in(stream_deliveries(spark, input_dir, [SUPPORT, BILLING], pacing), rules)
     return FrictionMonths(folder, timedelta(hours=max_gap_hours)).run(incidents, pacing)
-
-
-def _minute_of(moment: Column) -> Column:
-    return (F.unix_date(F.to_date(moment)).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)

@@ -17,10 +17,12 @@ def with_intercept(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features, np.ones(len(features))])
 
 
-def logistic_minimum(features: np.ndarray, labels: np.ndarray, c_value: float = 0.5) -> np.ndarray:
-    """The coefficients and then the intercept of the balanced, penalised fit, by Newton's method."""
+def logistic_minimum(
+    features: np.ndarray, labels: np.ndarray, c_value: float = 0.5, balanced: bool = True
+) -> np.ndarray:
+    """The coefficients and then the intercept of the penalised fit, by Newton's method."""
     design = with_intercept(features)
-    weights = c_value * len(labels) / (2 * np.bincount(labels)[labels])
+    weights = c_value * len(labels) / (2 * np.bincount(labels)[labels]) if balanced else c_value
     penalty = np.diag([1.0] * features.shape[1] + [0.0])
     terms = np.zeros(design.shape[1])
     for _ in range(50):

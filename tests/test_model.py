@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.errors import MissingClassError
+from seatwise.errors import InputError, MissingClassError
 from seatwise.functions.logic import flag
 from seatwise.functions.text import account_id
 from seatwise.model import evaluation
@@ -16,24 +16,22 @@ from seatwise.model.evaluation import CONFUSION_CELLS
 from seatwise.model.scaling import Scaling
 from seatwise.model.split import TEST_FOLD, draw_split, held_out_quotas
 from seatwise.model.training import fit_per_group, train
-from seatwise.model.validation import forecast
+from seatwise.model.validation import IN_USE, compare_models
 from seatwise.operators.accounts import is_active
 from seatwise.operators.ranking import roc_auc
 from seatwise.plans.diagnostics import (
-    BACKTEST_REPORT,
     COMPANY_SIZES,
     churn_cross_validation,
     churn_drivers_by_size,
-    churn_forecast_backtest,
+    churn_model_comparison,
 )
 from seatwise.plans.modelling import MODEL_REPORT, churn_model_report, store_model, stored_model
 from seatwise.session import small_table
 from seatwise.settings import ModelRules
 from seatwise.sources.folders import Location
-from seatwise.sources.schemas import FEEDS
+from seatwise.sources.schemas import FEATURES
 from tests.brute_force import logistic_minimum, pairwise_auc, sigmoid, standardize, with_intercept
-from tests.compare import Expected, assert_same_rows, by_key
-from tests.tables import month
+from tests.compare import assert_same_rows, by_key
 
 RULES = ModelRules()
 MODEL_FEATURES = list(RULES.features)
@@ -82,6 +80,34 @@ def test_split_depends_on_the_seed_but_not_on_layout_or_folds(spark):
     assert held_out(draw_split(accounts, replace(RULES, seed=1))) != usual
 
 
+def test_a_narrowed_search_finds_the_same_split(spark, monkeypatch):
+    accounts = labelled(spark, 30_001, 7)
+    in_one_pass = draw_split(accounts, RULES, 5)
+    monkeypatch.setattr("seatwise.model.split.MAX_TICKETS_SORTED", 1)
+    assert draw_split(accounts, RULES, 5) == in_one_pass
+    with pytest.raises(InputError, match="repeats"):
+        draw_split(labelled(spark, 8, 2).withColumn("company_id", F.lit("A")), RULES)
+
+
+def test_counted_rows_scale_like_the_accounts_that_they_stand_for(spark):
+    values, counts = 1e9 + np.array([0.01, 0.02, 0.5]), [1000, 1, 7]
+    rows = small_table(spark, zip(values.tolist(), counts), "x double, n bigint")
+    scaling, accounts = Scaling.measure(rows, ["x"], F.col("n")), np.repeat(values, counts)
+    assert scaling.means["x"] == pytest.approx(accounts.mean(), rel=1e-14)
+    assert scaling.deviations["x"] == pytest.approx(accounts.std(), rel=1e-9)
+
+
+@pytest.mark.parametrize("outlier", [1e3, 1e6, 1e15])
+def test_an_outlier_among_the_test_accounts_does_not_derail_training(awkward_health, outlier):
+    culprit = awkward_health.where(draw_split(awkward_health, RULES).is_test()).first().company_id
+    distorted = F.when(F.col("company_id") == culprit, outlier).otherwise(F.col("seat_utilization"))
+    trained = train(awkward_health.withColumn("seat_utilization", distorted), replace(RULES, max_iterations=25))
+    rows = trained.predictions().toPandas()
+    features, training = rows[MODEL_FEATURES].to_numpy(), ~rows.is_test.to_numpy()
+    terms = logistic_minimum(standardize(features, features)[training], rows.is_churned.to_numpy()[training])
+    assert list(trained.model.terms.values()) == pytest.approx(terms, abs=1e-6)
+
+
 @pytest.mark.parametrize("rules", [RULES, replace(RULES, c_value=10, scale_on_training_rows=True)])
 def test_training_finds_the_minimum(awkward_health, rules):
     trained = train(awkward_health, rules)
@@ -199,24 +225,36 @@ def test_a_group_with_one_class_gets_no_model(awkward_health):
     assert {row.company_size for row in fitted.collect()} == {"Mid"}
 
 
-def test_backtest(spark, awkward_dir, tmp_path):
-    def snapshot_of(as_of):
-        known = Expected(awkward_dir, {feed.name: f"month <= '{as_of}'" for feed in FEEDS})
-        in_service = known["account_month_spine"].filter(f"month = '{as_of}' AND NOT is_churn_month")
-        outcome = f"if(is_churned = 1 AND date_diff('month', DATE '{as_of}', churn_month) BETWEEN 1 AND 6, 1, 0)"
-        rows = known["features_health"].join(in_service, "company_id").select(f"*, {outcome} AS outcome").df()
-        return rows.company_id, rows[MODEL_FEATURES].to_numpy(), rows.outcome.to_numpy()
-
-    (_, earlier, earlier_labels), (ids, later, labels) = snapshot_of(month(-12)), snapshot_of(month(-6))
-    terms = logistic_minimum(standardize(earlier, earlier), earlier_labels)
-    chances = sigmoid((with_intercept(standardize(later, earlier)) * terms).sum(axis=1))
-
-    result = churn_forecast_backtest(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(result.collect(), zip(ids, labels.tolist(), chances.tolist()), 1e-6)
-    (report,) = (tmp_path / BACKTEST_REPORT).glob("part-*")
-    assert f"{pairwise_auc(chances, labels):.3f}" in report.read_text()
-
-
-def test_a_forecast_without_leavers_to_learn_from_is_null(awkward_health):
-    nobody_left = awkward_health.withColumn("churned_later", F.lit(0))
-    assert forecast(nobody_left, nobody_left, RULES).dropna(subset="probability").isEmpty()
+def test_rival_models_are_measured_on_the_same_accounts(spark, awkward_dir, awkward):
+    rows = awkward["features_health"].join(awkward["stratified_split"], "company_id, is_churned").df()
+    labels, is_test = rows.is_churned.to_numpy(), rows.is_test.to_numpy()
+
+    def logistic_auc(features):
+        scaled = standardize(rows[features].to_numpy(float), rows[features].to_numpy(float))
+        terms = logistic_minimum(scaled[~is_test], labels[~is_test])
+        return pairwise_auc((with_intercept(scaled[is_test]) * terms).sum(axis=1), labels[is_test])
+
+    expected = {
+        "health_score": pairwise_auc(-rows.health_score.to_numpy()[is_test], labels[is_test]),
+        IN_USE: logistic_auc(MODEL_FEATURES),
+        "logistic_all_features": logistic_auc(list(FEATURES)),
+    }
+    result = by_key(churn_model_comparison(spark, awkward_dir), "model")
+    assert sorted(row.model_rank for row in result.values()) == [1, 2, 3, 4]
+    for name, auc in expected.items():
+        assert (result[name].roc_auc, result[name].auc_gain) == pytest.approx((auc, auc - expected[IN_USE]))
+
+
+def test_the_forest_wins_where_risk_is_not_linear(spark):
+    utilization = F.col("id") % 100 / 100
+    accounts = spark.range(2000).select(
+        account_id(F.col("id")).alias("company_id"),
+        flag(~utilization.between(0.2, 0.8)).alias("is_churned"),
+        utilization.alias("seat_utilization"),
+        F.lit(50.0).alias("health_score"),
+    )
+    only = ("seat_utilization",)
+    result = by_key(compare_models(accounts, only, replace(RULES, features=only)), "model")
+    assert result["random_forest"].roc_auc > 0.99
+    assert result[IN_USE].roc_auc < 0.6
+    assert result["random_forest"].model_rank == 1

@@ -9,8 +9,9 @@ from seatwise.catalog import JOBS
 from seatwise.operators.action_reports import contact_list
 from seatwise.operators.deliveries import loaded_between
 from seatwise.operators.relational import join_lookup
-from seatwise.plans.stages import load_months
+from seatwise.plans.stages import load_health, load_months
 from seatwise.session import small_table
+from seatwise.settings import DEFAULTS
 from seatwise.sources.inputs import read_table
 from seatwise.sources.schemas import FEATURES_FINAL, USAGE
 from tests.tables import account, delivery, frame
@@ -26,6 +27,8 @@ SHUFFLES = {
     "churn_pressure": 3,
     "segment_transitions": 4,
     "warning_lead_time": 3,
+    "health_drift": 5,
+    "seat_adjustments": 3,
     "mrr_movements": 4,
     "history_gaps": 3,
     "account_month_spine": 0,
@@ -69,6 +72,11 @@ def test_scoring_reads_only_the_measures_that_it_needs(static, sample_dir, capsy
     assert not re.search("logins|key_action_count|invoice_amount|company_name", scanned)
 
 
+def test_ids_and_labels_of_the_health_table_need_no_feed(static, sample_dir, capsys):
+    plan = plan_of(load_health(static, sample_dir, DEFAULTS).select("company_id", "is_churned"), capsys)
+    assert not re.search("_monthly|Exchange", plan)
+
+
 def test_load_time_cutoffs_reach_the_scan(static, sample_dir, capsys):
     newer = loaded_between(read_table(static, sample_dir, USAGE), delivery("A", 0)["loaded_at"], None)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at", plan_of(newer, capsys))

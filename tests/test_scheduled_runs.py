@@ -74,6 +74,11 @@ def test_reports_refuse_a_half_written_table(spark, tmp_path):
         JOBS["segment_summary"](spark, str(tmp_path))
 
 
+def test_reports_read_a_table_that_is_a_single_file(spark, sample, tmp_path):
+    sample["features_health"].write_parquet(str(tmp_path / "features_health.parquet"))
+    assert_matches(JOBS["segment_summary"](spark, str(tmp_path)), sample["segment_summary"])
+
+
 def test_a_refresh_resumes_and_then_replaces_its_outputs(spark, sample_dir, sample, awkward_dir, awkward, tmp_path):
     def final():
         return read_table(spark, str(tmp_path), FEATURES_FINAL)

@@ -10,12 +10,14 @@ from seatwise.operators.action_reports import by_quadrant
 from seatwise.operators.deliveries import account_months
 from seatwise.operators.expansion import with_actions
 from seatwise.operators.health import DIMENSIONS, health_segment, health_table
+from seatwise.operators.seats import seat_gaps
+from seatwise.operators.trends import drift
 from seatwise.plans.scoring import HEALTH_REPORT, HEALTH_TABLE, features_health
 from seatwise.session import checkpointed, small_table
 from seatwise.settings import HealthRules, HealthWeights
-from seatwise.sources.schemas import COMPANIES, FEATURES_FINAL, FEATURES_HEALTH, FEEDS
+from seatwise.sources.schemas import COMPANIES, FEATURES_FINAL, FEATURES_HEALTH, FEEDS, USAGE
 from tests.compare import assert_matches, assert_same_rows, by_key
-from tests.tables import account, delivery, frame
+from tests.tables import account, delivery, frame, month
 
 MEASURES = [
     "active_users",
@@ -123,6 +125,39 @@ def test_empty_quadrants_are_listed(spark):
     assert_same_rows(by_quadrant(final).collect(), expected)
 
 
+def test_only_a_lasting_misfit_of_seats_is_listed(spark):
+    head_counts = {
+        "over": [12, 9_000_000, 13],
+        "once within": [12, 10, 13],
+        "idle": [4, 0, 3],
+        "once half used": [4, 5, 3],
+        "too new": [20, 20],
+        "faulty": [20, None, -1],
+    }
+    rows = [
+        delivery(name, -age, active_users=users)
+        for name, counts in head_counts.items()
+        for age, users in enumerate(counts)
+    ]
+    companies = frame(spark, COMPANIES, [account(name, mrr=3000) for name in head_counts])
+    expected = [("over", "true_up", 10, 12, 2, 600.0), ("idle", "downsize_risk", 10, 4, -6, -1800.0)]
+    assert_same_rows(seat_gaps(companies, frame(spark, USAGE, rows), 3, 0.5).collect(), expected)
+
+
+def test_drift_flags_only_the_dimension_that_moved(spark):
+    points, is_latest = F.col("id") % 100 + 0.5, F.col("id") >= 200
+    history = spark.range(300).withColumns(
+        {
+            "month": F.add_months(F.lit(month(-2)), (F.col("id") / 100).cast("int")),
+            **dict.fromkeys(DIMENSIONS.values(), points),
+            "billing_health": F.when(is_latest, points / 2).otherwise(points),
+        }
+    )
+    verdicts = {(row.month, row.dimension): row.verdict for row in drift(history).collect()}
+    assert verdicts.pop((month(0), "billing")) == "shifted"
+    assert list(verdicts.values()) == ["stable"] * 7
+
+
 def test_the_scoring_job_stores_its_table_and_report(spark, sample_dir, sample, tmp_path):
     assert_matches(features_health(spark, sample_dir, str(tmp_path)), sample["features_health"])
     for part in (tmp_path / HEALTH_TABLE).glob("part-*"):

@@ -133,6 +133,16 @@ def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     assert (reopened.read().count(), reopened.notes) == (3, {"step": 1})
 
 
+def test_rows_join_a_keyed_table_only_once_the_work_on_them_is_done(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), ["id"])
+    table.replace(spark.range(3))
+    with pytest.raises(InterruptedError), table.upserting(spark.range(9)):
+        raise InterruptedError
+    with table.upserting(spark.range(2, 4)) as written:
+        assert (written.count(), table.read().count()) == (2, 3)
+    assert table.read().count() == 4
+
+
 def test_small_upserts_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
     table = KeyedTable(Location(spark, str(tmp_path)), ["id"], max_layers=3)
     table.replace(spark.range(100_000).withColumn("step", F.lit(0)))

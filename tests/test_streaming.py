@@ -3,6 +3,8 @@
 import pytest
 
 from seatwise.catalog import JOBS
+from seatwise.errors import OutputError
+from seatwise.settings import HealthRules, LifecycleRules, Settings
 from seatwise.sources.folders import Location
 from seatwise.sources.schemas import BILLING, COMPANIES, COMPANY_UPDATES, CSV_LINES, FEEDS, SUPPORT, USAGE
 from seatwise.sources.text_lines import DROPS, stream_csv_lines
@@ -78,6 +80,14 @@ def test_friction_spans_include_both_ends(cluster_like, tmp_path):
     assert flagged_after({SUPPORT: slow, BILLING: late}) == [(2, 49.0, 17)]
 
 
+def test_a_single_pair_of_incidents_matches_up_to_the_gap(spark, tmp_path):
+    days = {"at the gap": 8, "past the gap": 8.000001}
+    slow = [delivery(name, 0, 1, avg_resolution_hours=49.0) for name in days]
+    late = [delivery(name, 0, days_after, payment_delay_days=16) for name, days_after in days.items()]
+    flagged = stream_friction_months(spark, write_tables(tmp_path, {SUPPORT: slow, BILLING: late}))
+    assert [tuple(row) for row in flagged.collect()] == [("at the gap", month(0), 1, 49.0, 16)]
+
+
 def test_a_tier_that_loses_its_last_account_disappears(spark, tmp_path):
     edit = {**account("A", plan_tier="Pro", mrr=7), "update_id": 1, "changed_at": delivery("A", 0)["loaded_at"]}
     inputs = write_tables(tmp_path, {COMPANIES: [account("A", plan_tier="Basic", mrr=5)], COMPANY_UPDATES: [edit]})
@@ -116,3 +126,12 @@ def test_a_running_ingest_picks_up_raw_files(spark, tmp_path):
         query.stop()
     expected = [("monday/billing_monthly.csv", 1, 1, 1), ("tuesday/billing_monthly.csv", 0, 0, 0)]
     assert_same_rows(job.result().drop("feed").collect(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAMED_TABLES) - {"stream_churn_by_tier"}))
+def test_a_stream_refuses_to_carry_on_under_other_rules(spark, tmp_path, name):
+    inputs = write_tables(tmp_path / "in", {table: [] for table in (COMPANIES, *FEEDS)})
+    JOBS[name](spark, inputs, str(tmp_path / "out"))
+    changed = Settings(health=HealthRules(recent_months=6), lifecycle=LifecycleRules(late_payment_days=30))
+    with pytest.raises(OutputError, match="other rules"):
+        JOBS[name](spark, inputs, str(tmp_path / "out"), settings=changed)

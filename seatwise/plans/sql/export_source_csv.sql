@@ -15,10 +15,11 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name,
-    count(*) AS n_rows,
-    count(*) - count(cell) AS n_null,
+    count(cells.table_name) AS n_rows,
+    n_rows - count(cell) AS n_null,
     count(DISTINCT cell) AS n_distinct,
     CASE WHEN column_name IN ('company_id', 'company_name', 'industry', 'company_size', 'region', 'plan_tier')
         THEN coalesce(sum(length(cell)), 0)::BIGINT END AS n_chars
-FROM cells
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('companies', 'usage_monthly', 'support_monthly', 'billing_monthly') AND column_name <> 'loaded_at'
 GROUP BY table_name, column_name

@@ -10,16 +10,18 @@ WITH accounts AS (
     UNION ALL SELECT 'billing_monthly', company_id, month, NULL, NULL,
         [invoice_amount, payment_delay_days, payment_failed] FROM billing_monthly
 ), counts AS (
-    SELECT table_name, count(*) AS n_rows,
+    SELECT table_name, count(month) AS n_rows,
         count(*) - count(DISTINCT (company_id, month)) AS extra_rows,
-        count(*) FILTER (known IS NULL) AS unknown_account,
+        count(month) FILTER (known IS NULL) AS unknown_account,
         count(*) FILTER (list_count(measures) < len(measures)) AS null_measure,
         count(*) FILTER (list_min(measures) < 0) AS negative_measure,
         count(*) FILTER (month < signup_date OR month > left_in) AS outside_lifetime,
         if(table_name = 'usage_monthly', count(*) FILTER (active_users > seats_licensed), NULL)
             AS users_above_seats,
         if(table_name = 'support_monthly', count(*) FILTER (too_many_breaches), NULL) AS breaches_above_tickets
-    FROM feed_rows LEFT JOIN accounts USING (company_id)
+    FROM (VALUES ('usage_monthly'), ('support_monthly'), ('billing_monthly')) feeds (table_name)
+    LEFT JOIN feed_rows USING (table_name)
+    LEFT JOIN accounts USING (company_id)
     GROUP BY table_name
     UNION ALL BY NAME
     SELECT 'companies' AS table_name, count(*) AS n_rows,

@@ -59,7 +59,8 @@ def stream_table(
 
 
 def stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    """A reader that takes every new file. By default, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 

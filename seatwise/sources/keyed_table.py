@@ -67,7 +67,9 @@ class KeyedTable:
         """A condition that every row matching ``wanted`` meets, on the sort columns where it has few values."""
         condition = F.lit(True)
         for name in [name for name in self._sort_by if name in wanted.columns]:
-            values = [row[name] for row in wanted.select(name).distinct().take(_MAX_FILTER_VALUES + 1)]
+            # As text, since PySpark cannot hand a date such as the placeholder 0001-01-01 back to the JVM.
+            distinct = wanted.select(name).distinct().select(F.col(name).cast("string"))
+            values = [row[name] for row in distinct.take(_MAX_FILTER_VALUES + 1)]
             if len(values) <= _MAX_FILTER_VALUES:
                 condition &= F.col(name).isin(values)
         return condition

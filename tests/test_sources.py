@@ -143,6 +143,16 @@ def test_rows_join_a_keyed_table_only_once_the_work_on_them_is_done(spark, tmp_p
     assert table.read().count() == 4
 
 
+def test_a_lookup_of_few_months_reaches_the_scan_whatever_their_year(spark, tmp_path, capsys):
+    months = small_table(spark, [(date(1, 1, 1),), (date(2024, 1, 1),), (date(9999, 12, 1),)], "month date")
+    table = KeyedTable(Location(spark, str(tmp_path)), ["month"], sort_by=["month"])
+    table.replace(months)
+    found = table.lookup(months.where(F.year("month") != 2024))
+    found.explain("formatted")
+    assert "In(month, [0001-01-01,9999-12-01])" in capsys.readouterr().out
+    assert found.count() == 2
+
+
 def test_small_upserts_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
     table = KeyedTable(Location(spark, str(tmp_path)), ["id"], max_layers=3)
     table.replace(spark.range(100_000).withColumn("step", F.lit(0)))

@@ -3,8 +3,11 @@
 import pytest
 
 from seatwise.catalog import JOBS
+from seatwise.sources.schemas import COMPANIES, FEEDS
 from seatwise.specifications import sql_for, statements, steps_of
+from tests.awkward import awkward_tables
 from tests.compare import Expected, assert_matches, assert_same_rows
+from tests.tables import write_tables
 
 SPECIFIED = [name for name in JOBS if name in statements()]
 
@@ -25,6 +28,12 @@ def test_job_on_sample_tables(spark, sample_dir, sample, name):
     assert_matches(JOBS[name](spark, sample_dir), sample[name])
 
 
+@pytest.mark.parametrize("name", ["features_final", "input_quality_audit", "export_source_csv", "mrr_movements"])
+def test_job_before_any_feed_has_delivered(spark, tmp_path, name):
+    inputs = write_tables(tmp_path, {COMPANIES: awkward_tables()[COMPANIES], **{feed: [] for feed in FEEDS}})
+    assert_matches(JOBS[name](spark, inputs), Expected(inputs)[name])
+
+
 def test_every_statement_serves_a_job():
     assert {step for name in SPECIFIED for step in steps_of(name)} == set(statements())
 

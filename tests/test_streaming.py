@@ -1,5 +1,7 @@
 """Streaming jobs end in the same state however rows are batched, ordered, repeated or interrupted."""
 
+import os
+
 import pytest
 
 from seatwise.catalog import JOBS
@@ -11,7 +13,7 @@ from seatwise.sources.text_lines import DROPS, stream_csv_lines
 from seatwise.streaming.csv_ingest import QUARANTINE, CsvIngest, stream_csv_ingest
 from seatwise.streaming.friction import stream_friction_months
 from seatwise.streaming.job import Pacing
-from seatwise.streaming.running_totals import stream_churn_by_tier
+from seatwise.streaming.running_totals import stream_billing_totals, stream_churn_by_tier
 from seatwise.streaming.usage_alerts import stream_usage_drop_alerts
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches, assert_same_rows
@@ -58,6 +60,16 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path, name):
     assert JOBS[name](spark, inputs, str(tmp_path / "out")).collect() == []
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    inputs, out = write_tables(tmp_path / "in", {BILLING: [delivery("A", 0)]}), str(tmp_path / "out")
+    stream_billing_totals(spark, inputs, out)
+    known = set((tmp_path / "in").glob("*/*"))
+    write_tables(tmp_path / "in", {BILLING: [delivery("B", 0)]})
+    (restored,) = set((tmp_path / "in").glob("*/*")) - known
+    os.utime(restored, (1_000_000, 1_000_000))
+    assert stream_billing_totals(spark, inputs, out).first().n_invoices == 2
+
+
 def test_alerts_are_raised_changed_and_withdrawn(spark, tmp_path):
     def alerts_after(*rows):
         result = stream_usage_drop_alerts(spark, write_tables(tmp_path / "in", {USAGE: rows}), str(tmp_path / "out"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, time
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +63,14 @@ def _loaded_since(feeds: Feeds, cutoffs: Mapping[str, str]) -> tuple[DataFrame,
     """The deliveries from each feed's cutoff on, and the cutoffs for the next run.
 
     Each feed has its own cutoff, since one may lag behind. It is the latest load time seen, not just
-    after it, in case that load was still being written.
+    after it, in case that load was still being written. Times in the future do not count, or one faulty
+    clock would hide every delivery until then.
     """
 
-    def newer(feed: Feed) -> DataFrame:
-        return loaded_between(feeds[feed], datetime.fromisoformat(cutoffs[feed.name]), None)
+    def loaded_before(end: datetime | None) -> DataFrame:
+        starts = {feed: datetime.fromisoformat(cutoffs[feed.name]) for feed in feeds}
+        return stack_deliveries({feed: loaded_between(rows, starts[feed], end) for feed, rows in feeds.items()})
 
-    news = stack_deliveries({feed: newer(feed) for feed in feeds})
-    latest = news.agg(*[F.max(feed.version).alias(feed.name) for feed in feeds]).first().asDict()
+    news, so_far = loaded_before(None), loaded_before(datetime.now(UTC).replace(tzinfo=None))
+    latest = so_far.agg(*[F.max(feed.version).alias(feed.name) for feed in feeds]).first().asDict()
     return news, {name: moment.isoformat() if moment else cutoffs[name] for name, moment in latest.items()}

@@ -1,12 +1,15 @@
 """Finding and reading the input tables, in batch or as streams.
 
 An input folder holds each table as ``<name>.parquet`` or ``<name>.csv``: one file, or a folder of them.
+A Parquet folder may be partitioned, for example by month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +20,9 @@ from seatwise.sources.files import CSV_READ_OPTIONS, read_csv, read_parquet
 from seatwise.sources.folders import Location, fingerprint
 from seatwise.sources.schemas import FEEDS, Feed, Table
 
+# Stored types that Spark reads as another type without loss.
+_ALSO_READS_AS = {"int": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+
 
 def find(spark: SparkSession, input_dir: str, table: Table) -> Location | None:
     """Where a table lies in the input folder, if it is there."""
@@ -37,6 +43,7 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     location = locate(spark, input_dir, table)
     if _is_csv(location):
         return _with_load_time(read_csv(location, table.csv_schema), table)
+    _require_columns(location, table)
     return read_parquet(location, table.schema)
 
 
@@ -50,12 +57,13 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as they arrive, under its declared schema."""
     location = locate(spark, input_dir, table)
-    # The file source wants a folder or a pattern. A pattern with one match serves for a single file too.
-    pattern = f"{location.path[:-1]}[{location.path[-1]}]"
+    # The file source wants a folder or a pattern, so a single file is given as a pattern with one match.
+    source = location.path if location.is_folder() else f"{location.path[:-1]}[{location.path[-1]}]"
     reader = stream_reader(spark, max_files_per_batch)
     if _is_csv(location):
-        return _with_load_time(reader.schema(table.csv_schema).options(**CSV_READ_OPTIONS).csv(pattern), table)
-    return reader.schema(table.schema).parquet(pattern)
+        return _with_load_time(reader.schema(table.csv_schema).options(**CSV_READ_OPTIONS).csv(source), table)
+    _require_columns(location, table)
+    return reader.schema(table.schema).parquet(source)
 
 
 def stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
@@ -82,14 +90,33 @@ def _schema_faults(location: Location, table: Table) -> list[str]:
         header = location.spark.read.options(**CSV_READ_OPTIONS).csv(location.path).columns
         expected = table.csv_schema.names
         return [] if header == expected else [f"{table.name} has the header {header}, expected {expected}"]
-    stored = dict(location.spark.read.parquet(location.path).dtypes)
+    stored = _parquet_types(location)
     return [
         f"{table.name}.{name} is {stored.get(name, 'missing')}, expected {data_type.simpleString()}"
         for name, data_type in table.types.items()
-        if stored.get(name) != data_type.simpleString()
+        if data_type.simpleString() not in (stored.get(name), _ALSO_READS_AS.get(stored.get(name)))
     ]
 
 
+@lru_cache
+def _require_columns(location: Location, table: Table) -> None:
+    """Check, once per session, that no column is missing. Spark would read it as nulls without a word."""
+    stored = _parquet_types(location)
+    missing = [name for name in table.columns if name not in stored]
+    if stored and missing:
+        raise InputError(f"{location.path} lacks {', '.join(missing)}")
+
+
+def _parquet_types(location: Location) -> dict[str, str]:
+    """The column types in the footer of one of a table's files; none if it has no files yet."""
+    try:
+        return dict(location.spark.read.parquet(location.path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+
+
 def _is_csv(location: Location) -> bool:
     return location.path.endswith(".csv")
 

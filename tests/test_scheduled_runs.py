@@ -160,6 +160,15 @@ def test_incremental_refresh_follows_accounts_and_lagging_feeds(spark, tmp_path)
     assert result["added"].previous_score is None
 
 
+def test_a_load_time_in_the_future_hides_no_later_delivery(spark, tmp_path):
+    faulty = {**delivery("A", 0), "loaded_at": datetime(9000, 1, 1)}
+    tables = {COMPANIES: [account("A"), account("B")], USAGE: [faulty], SUPPORT: [], BILLING: []}
+    inputs, out = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    incremental_health_refresh(spark, inputs, out)
+    write_tables(tmp_path / "in", {USAGE: [delivery("B", 0, 20, active_users=10)]})
+    assert by_key(incremental_health_refresh(spark, inputs, out))["B"].rescored
+
+
 def test_monthly_facts_merge_in_any_order_and_after_a_stop(spark, awkward, tmp_path):
     inputs, out, cutoffs = tmp_path / "in", str(tmp_path / "out"), [datetime(2024, 6, 1)]
     write_tables(inputs, {feed: awkward_tables()[feed][::2] for feed in FEEDS})

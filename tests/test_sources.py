@@ -15,11 +15,12 @@ from seatwise.plans.stages import load_months
 from seatwise.session import shared_folder, small_table
 from seatwise.sources.files import read_csv, write_csv
 from seatwise.sources.folders import Journal, Location, output_folder
-from seatwise.sources.inputs import check_schemas, read_table
+from seatwise.sources.inputs import check_schemas, read_table, stream_table
 from seatwise.sources.keyed_table import KeyedTable
 from seatwise.sources.schemas import BILLING, COMPANIES, DOUBLE, PLAN_PRICES, SUPPORT, TEXT, USAGE, Table
+from seatwise.streaming.running_totals import stream_billing_totals
 from tests.compare import assert_same_rows
-from tests.tables import header_of, write_tables
+from tests.tables import delivery, frame, header_of, write_tables
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -75,6 +76,29 @@ def test_schema_check_names_every_fault(spark, tmp_path):
         check_schemas(spark, str(tmp_path), [SUPPORT])
 
 
+def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path):
+    write_tables(tmp_path, {Table(USAGE.name, {field.name: field.dataType for field in USAGE.csv_schema}): []})
+    for read in (read_table, stream_table):
+        with pytest.raises(InputError, match="lacks loaded_at"):
+            read(spark, str(tmp_path), USAGE)
+
+
+def test_narrower_numbers_and_zoned_times_are_accepted(spark, tmp_path):
+    rows = frame(spark, BILLING, [delivery("A", 0, invoice_amount=7)])
+    recast = {"invoice_amount": rows.invoice_amount.cast("int"), "loaded_at": rows.loaded_at.cast("timestamp")}
+    rows.withColumns(recast).write.parquet(str(tmp_path / "billing_monthly.parquet"))
+    check_schemas(spark, str(tmp_path), [BILLING])
+    assert read_table(spark, str(tmp_path), BILLING).collect() == rows.collect()
+
+
+def test_a_feed_may_be_partitioned_by_month(spark, tmp_path):
+    rows = frame(spark, BILLING, [delivery("A", 0, invoice_amount=7), delivery("A", -1, invoice_amount=5)])
+    rows.write.partitionBy("month").parquet(str(tmp_path / "billing_monthly.parquet"))
+    assert_same_rows(read_table(spark, str(tmp_path), BILLING).select(BILLING.columns).collect(), rows.collect())
+    totals = stream_billing_totals(spark, str(tmp_path)).select("month", "invoiced_amount")
+    assert_same_rows(totals.collect(), rows.select("month", "invoice_amount").collect())
+
+
 def test_outputs_never_go_into_the_input_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="must not be the input folder"):
         output_folder(spark, str(tmp_path), f"file:{tmp_path}/sub/../")

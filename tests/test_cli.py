@@ -1,10 +1,11 @@
 """The command line and the settings file."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from seatwise.catalog import JOBS
+from seatwise.catalog import JOBS, purpose_of
 from seatwise.cli import main
 from seatwise.settings import Calendar, HealthRules, HealthWeights, ModelRules, Settings
 from seatwise.sources.files import read_csv
@@ -17,6 +18,17 @@ def test_list_names_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_gives_the_purpose_of_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    for name, job in JOBS.items():
+        assert f"| `{name}` | {purpose_of(job).replace('``', '`')} |" in readme
+
+
+def test_run_names_a_missing_input_without_a_stack_trace(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds neither companies.parquet"):
+        main(["run", "cohort_priors", "--input", str(tmp_path)])
+
+
 def test_run_prints_a_result(spark, sample_dir, capsys):
     main(["run", "churn_by_tier_and_size", "--input", sample_dir])
     assert "Enterprise" in capsys.readouterr().out

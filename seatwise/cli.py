@@ -1,4 +1,4 @@
-"""The command line: ``python -m seatwise list`` and ``python -m seatwise run JOB --input DIR``."""
+"""The command line: ``python -m seatwise`` with ``list``, ``describe JOB`` or ``run JOB --input DIR``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import tomllib
 from collections.abc import Sequence
 from typing import Any
 
-from seatwise.catalog import JOBS, TOPICS, jobs_in, purpose_of
+from seatwise.catalog import JOBS, TOPICS, Job, jobs_in, purpose_of
 from seatwise.errors import JobError
 from seatwise.session import build_session
 from seatwise.settings import Settings
@@ -17,14 +17,27 @@ from seatwise.sources.files import write_csv, write_parquet
 from seatwise.sources.folders import Location
 from seatwise.streaming.job import Pacing
 
+# The job parameters that have a flag of their own. All others are given with --set.
+_FLAGS = {
+    "input_dir": "--input DIR",
+    "output_dir": "--output DIR",
+    "settings": "--settings FILE",
+    "pacing": "--every INTERVAL, --max-files-per-batch N",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         _print_jobs()
-        return
+    elif arguments.command == "describe":
+        _describe(JOBS[arguments.job])
+    else:
+        _run(arguments, parser)
+
 
+def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     job = JOBS[arguments.job]
     try:
         options = _job_options(arguments)
@@ -55,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatwise", description="Account health, churn and expansion analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and its purpose")
+    describe = commands.add_parser("describe", help="explain one job and its options")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of source tables, or the output folder of an earlier run")
@@ -87,3 +102,10 @@ def _print_jobs() -> None:
         for module in modules:
             for job in jobs_in(module):
                 print(f"  {job.__name__:<{width}}  {purpose_of(job)}")
+
+
+def _describe(job: Job) -> None:
+    print(f"{inspect.getdoc(job)}\n\nOptions:")
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        print(" ", _FLAGS.get(parameter.name, f"--set {parameter.name}=... (default: {parameter.default})"))

@@ -16,7 +16,7 @@ from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds
-from seatwise.sources.schemas import COMPANIES, SOURCE_TABLES, Feed
+from seatwise.sources.schemas import COMPANIES, SOURCE_TABLES
 
 # The day of the month on which the first run after a month's close takes place.
 FIRST_RUN_DAY = 4

@@ -13,11 +13,11 @@ from seatwise.operators.health import with_health
 from seatwise.plans.stages import load_companies, load_health, load_months
 from seatwise.settings import DEFAULTS, HealthWeights, Settings
 
-# Other ways to weigh product, support, billing and trend health, for comparison with the weights in use.
+# Other ways to weigh the health dimensions, for comparison with the weights in use.
 ALTERNATIVE_WEIGHTS = {
-    "equal": HealthWeights(0.25, 0.25, 0.25, 0.25),
-    "product_led": HealthWeights(0.55, 0.15, 0.15, 0.15),
-    "no_trend": HealthWeights(0.45, 0.30, 0.25, 0.0),
+    "equal": {"product": 0.25, "support": 0.25, "billing": 0.25, "trend": 0.25},
+    "product_led": {"product": 0.55, "support": 0.15, "billing": 0.15, "trend": 0.15},
+    "no_trend": {"product": 0.45, "support": 0.30, "billing": 0.25, "trend": 0.0},
 }
 
 
@@ -60,13 +60,13 @@ def health_weight_sensitivity(
     spark: SparkSession,
     input_dir: str,
     *,
-    alternatives: Mapping[str, HealthWeights] = ALTERNATIVE_WEIGHTS,
+    alternatives: Mapping[str, Mapping[str, float]] = ALTERNATIVE_WEIGHTS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show how the segments would shift under other dimension weights. ``base`` is the weights in use."""
     rules = settings.health
     features = account_features(load_companies(spark, input_dir), load_months(spark, input_dir), rules.recent_months)
-    scenarios = {"base": rules.weights, **alternatives}
+    scenarios = {"base": rules.weights, **{name: HealthWeights(**shares) for name, shares in alternatives.items()}}
     return health_reports.weight_sensitivity(with_health(features, rules), scenarios, rules)
 
 

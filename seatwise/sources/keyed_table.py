@@ -53,8 +53,8 @@ class KeyedTable:
         base, *changes = self._layers(back)
         if not changes:
             return base
-        changed = self._newest(changes)
-        return base.join(changed, self._keys, "left_anti").unionByName(changed).select(base.columns)
+        untouched = base.join(reduce(DataFrame.unionByName, changes), self._keys, "left_anti")
+        return untouched.unionByName(self._newest(changes)).select(base.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some or all of the keys.

@@ -18,6 +18,13 @@ def test_list_names_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_describe_names_the_options_of_a_job(capsys):
+    main(["describe", "expected_churn_loss"])
+    described = capsys.readouterr().out
+    assert "--set horizon=... (default: 6)" in described
+    assert "--output" not in described
+
+
 def test_the_readme_gives_the_purpose_of_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     for name, job in JOBS.items():
@@ -42,6 +49,12 @@ def test_run_takes_settings_and_options_and_saves(spark, sample_dir, tmp_path):
     assert sorted(row.month for row in read_csv(Location(spark, saved)).collect()) == [month(-1), month(0)]
 
 
+def test_run_takes_other_weights_to_compare(spark, sample_dir, capsys):
+    scenario = "alternatives={usage_only={product=1, support=0, billing=0, trend=0}}"
+    main(["run", "health_weight_sensitivity", "--input", sample_dir, "--set", scenario])
+    assert "usage_only" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("options", [["--set", "colour=3"], ["--output", "anywhere"]])
 def test_run_refuses_options_that_the_job_lacks(sample_dir, options):
     with pytest.raises(SystemExit):

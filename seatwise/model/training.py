@@ -58,10 +58,10 @@ class Cells:
             .groupBy(keys)
             .agg(F.count("*").alias("n"), *[total(name).alias(f"total_{name}") for name in amounts])
         )
-        # Sorted, so that the optimiser adds the cells up in the same order on every run.
-        table = checkpointed(counted.sortWithinPartitions(keys))
+        table = checkpointed(counted)
         tallies = table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells")).collect()
-        return cls(table.coalesce(_n_tasks(tallies)), features, tallies)
+        # Sorted, so that a task adds its cells up in the same order however the accounts were laid out.
+        return cls(table.coalesce(_n_tasks(tallies)).sortWithinPartitions(keys), features, tallies)
 
     @property
     def groups(self) -> set[Hashable]:

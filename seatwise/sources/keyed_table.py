@@ -28,7 +28,7 @@ class KeyedTable:
     leaves the table as it was. Once ``max_layers`` are in use, the newest are folded into one.
 
     Files are sorted by the key columns in ``sort_by``, so that a lookup of a few accounts or months can
-    skip most of the table by Parquet's statistics.
+    skip the pages that Parquet's statistics rule out.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], sort_by: Sequence[str] = (), max_layers: int = 8) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -15,6 +17,8 @@ from seatwise.sources.folders import Location
 from seatwise.sources.inputs import stream_table
 from seatwise.sources.schemas import Feed
 
+log = logging.getLogger(__name__)
+
 BEFORE_FIRST_BATCH = -1
 
 
@@ -51,7 +55,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, pacing: Pacing = Pacing()) -> StreamingQuery:
         """Start in the background, from where the last run in this folder ended."""
         trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.absorb).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._absorb_and_log).trigger(**trigger)
         return writer.option("checkpointLocation", (self.folder / "_checkpoint").path).start()
 
     def run(self, stream: DataFrame, pacing: Pacing = Pacing()) -> DataFrame:
@@ -61,6 +65,11 @@ class StreamJob(ABC):
             self.absorb(small_table(self.folder.spark, [], stream.schema), BEFORE_FIRST_BATCH)
         return self.result()
 
+    def _absorb_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.absorb(batch, batch_id)
+        log.info("Took batch %d into %s in %.1f s", batch_id, self.folder.path, time.monotonic() - started)
+
 
 def stream_deliveries(spark: SparkSession, input_dir: str, feeds: Iterable[Feed], pacing: Pacing) -> DataFrame:
     """The deliveries of these feeds as one stream."""

@@ -26,8 +26,9 @@ from seatwise.plans.diagnostics import (
     churn_model_comparison,
 )
 from seatwise.plans.modelling import MODEL_REPORT, churn_model_report, store_model, stored_model
+from seatwise.plans.stages import load_health
 from seatwise.session import small_table
-from seatwise.settings import ModelRules
+from seatwise.settings import DEFAULTS, ModelRules
 from seatwise.sources.folders import Location
 from seatwise.sources.schemas import FEATURES
 from tests.brute_force import logistic_minimum, pairwise_auc, sigmoid, standardize, with_intercept
@@ -119,6 +120,11 @@ def test_training_finds_the_minimum(awkward_health, rules):
     assert rows.probability.to_numpy() == pytest.approx(sigmoid(with_intercept(scaled) @ terms), abs=1e-6)
 
 
+def test_the_model_is_the_same_to_the_last_bit_for_any_layout(cluster_like, awkward_dir, awkward_health):
+    elsewhere = load_health(cluster_like, awkward_dir, DEFAULTS)
+    assert train(elsewhere, RULES).model == train(awkward_health, RULES).model
+
+
 def test_a_constant_feature_gets_no_weight(awkward_health):
     model = train(awkward_health.withColumn("avg_payment_delay", F.lit(0.1)).repartition(7), RULES).model
     assert model.scaling.deviations["avg_payment_delay"] == 0

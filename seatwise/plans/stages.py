@@ -37,7 +37,7 @@ def load_health(spark: SparkSession, input_dir: str, settings: Settings) -> Data
 
 
 def load_model(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
-    """The churn model and its test results, for jobs that score no single account. None is stored."""
+    """The churn model and its test results, without keeping the accounts: for jobs that list none."""
     return train(load_health(spark, input_dir, settings), settings.model)
 
 

@@ -12,8 +12,11 @@ from seatwise.llm.decontamination import find_contamination
 from seatwise.llm.language import fit_languages, identify_languages
 from seatwise.llm.learning import in_fold
 from seatwise.llm.mixing import Mixture, fit_domains, fit_mixture
+from seatwise.llm.near_duplicates import Similarity, group_near_duplicates
 from seatwise.llm.quality import KEEP_FROM, QualityModel, fit_quality, score_quality
+from seatwise.llm.repeats import remove_repeats
 from seatwise.llm.runtime import scratch_folder
+from seatwise.llm.search import build_index, search
 from seatwise.llm.secret_scan import SHAPES, find_secrets
 from seatwise.llm.token_files import read_tokens, write_tokens
 from seatwise.llm.tokenizing import Vocabulary
@@ -21,6 +24,8 @@ from seatwise.llm.tokenizing import Vocabulary
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 DOMAIN_COLUMN = "lang"
+CLOSE_COPIES = Similarity(shingle_words=3, min_percent=85)
+QUERY_EVERY = 20
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -85,6 +90,11 @@ def mixing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its group of close copies, and say whether it is the one to keep."""
+    return group_near_duplicates(read_corpus_table(spark, input_dir), CLOSE_COPIES).drop("text_hash")
+
+
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how much of every document is benchmark text, and from which items."""
     found = find_contamination(read_corpus_table(spark, input_dir), read_corpus_table(spark, input_dir, "benchmark"))
@@ -99,6 +109,26 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def related_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index all documents, and rank them by BM25 for the whole text of each one whose id is divisible by 20."""
+    documents, index_dir = read_corpus_table(spark, input_dir), output_dir or scratch_folder(spark, "index").path
+    build_index(documents, index_dir)
+    queries = documents.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(queries, index_dir)
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure what every document loses when the passages of earlier documents are cut out of it."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_corpus_table(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def export_tokens(documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, read them back, and give each document's place, length and checksum in them.
 

@@ -101,9 +101,10 @@ class Mixture:
 
     def resample(self, documents: DataFrame) -> DataFrame:
         """Every row ``n_copies`` times, with all its columns as they are, and without a shuffle."""
-        rate = self.rate(self.model.membership("text")["posterior"])
-        counted = documents.select(F.struct("*").alias("row"), self._copies(rate, _row_hash()).alias("n_copies"))
-        return counted.select("row", F.explode(F.array_repeat(F.lit(0), "n_copies"))).select("row.*")
+        member = self.model.membership("text").alias("member")
+        rows = documents.select(F.struct("*").alias("row"), _row_hash().alias("row_hash"), member)
+        copies = self._copies(self.rate(F.col("member.posterior")), F.col("row_hash"))
+        return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
     def _copies(self, rate: Column, row_hash: Column) -> Column:
         """The rate, rounded up or down by a draw that depends only on the row and the seed."""

@@ -15,6 +15,7 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from seatwise.sources.folders import Location, fresh_name
 
 CHUNK_BYTES = 2**19
 _ROW_OVERHEAD = 256
+_MAX_TASKS = 100_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -53,13 +55,24 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
     _ship_library(frame.sparkSession.sparkContext)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
+    return frame.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), struct)
 
-    def over_partition(batches: Batches) -> Batches:
-        for columns in function(batches):
-            if len(columns[0]):
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    return frame.mapInArrow(over_partition, struct)
+def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterable[list]], schema: str) -> DataFrame:
+    """Like ``map_batches``, but once for each group of rows with equal ``keys``. Groups must be bounded."""
+    _ship_library(frame.sparkSession.sparkContext)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def over_group(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_as_batches(function(rows), arrow_schema), arrow_schema)
+
+    return frame.groupBy(*keys).applyInArrow(over_group, struct)
+
+
+def spread(work: DataFrame) -> DataFrame:
+    """Deal out a small table in which every row stands for much work, such as a list of files."""
+    return work.repartition(min(max(work.count(), 1), _MAX_TASKS))
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -138,6 +151,16 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def read_parquet_folder(address: str) -> pa.Table:
+    """Read a bounded table of a shared folder from inside a task."""
+    file_system, path = _resolve(address)
+    return pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+
+
+def _as_batches(results: Iterable[list], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_arrays(columns, schema=schema) for columns in results if len(columns[0]))
+
+
 def _resolve(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith("file:"):
         return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")

@@ -36,6 +36,7 @@ from seatwise.llm.runtime import (
     ids_and_texts,
     map_batches,
     open_file,
+    spread,
     stored_at,
     text_chunks,
     unused_folder,
@@ -123,8 +124,7 @@ def read_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
                     yield [doc_ids, entry["start"] + starts[:-1], np.diff(starts), ids]
 
     manifest = spark.read.schema("file string, start long").parquet(posixpath.join(address, MANIFEST))
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(manifest.repartition(tasks), read_files, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(spread(manifest), read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenFile:

@@ -16,7 +16,7 @@ from seatwise.llm.arrays import as_blobs, bounds_of, from_blobs
 from seatwise.llm.runtime import utf8
 from seatwise.llm.words import Words
 
-MAX_REMEMBERED_WORDS = 600_000
+MEMORY_BYTES = 80 * 2**20
 _WORDS_PER_CALL = 2000
 _PROBE = "It's  a\tTest,\n of 12 words . "
 
@@ -72,9 +72,12 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps its older half, where the frequent words are."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: MAX_REMEMBERED_WORDS // 2], self._ids[: MAX_REMEMBERED_WORDS // 2]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        # Hashing the chunk's few words and probing with the many remembered ones is faster than the reverse.
+        among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered, places = np.flatnonzero(among_words >= 0), np.full(len(words), -1)
+        places[among_words[remembered]] = remembered
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)

@@ -46,6 +46,11 @@ def as_edits(companies: DataFrame) -> DataFrame:
     return companies.withColumns({name: F.lit(None).cast(COMPANY_UPDATES.types[name]) for name in EDIT_ORDER})
 
 
+def is_edit() -> Column:
+    """Whether a record came from a real edit, and not from ``as_edits``."""
+    return F.col("update_id").isNotNull()
+
+
 def latest_edits(edits: DataFrame) -> DataFrame:
     """Each account's deciding edit: the latest by time of change, then by edit id."""
     return last_row_per_key(edits, ["company_id"], EDIT_ORDER)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators.relational import stack
-from seatwise.sources.schemas import ACCOUNT_MONTH, FEEDS, Feed
+from seatwise.sources.schemas import ACCOUNT_MONTH, FEEDS, PLAN_HISTORY, Feed
 
 Feeds = Mapping[Feed, DataFrame]
 
@@ -27,7 +27,7 @@ def stack_deliveries(feeds: Feeds) -> DataFrame:
 def feeds_in(rows: DataFrame) -> list[Feed]:
     """The feeds whose columns a table of deliveries or account-months has."""
     columns = set(rows.columns)
-    return [feed for feed in FEEDS if feed.version in columns]
+    return [feed for feed in (*FEEDS, PLAN_HISTORY) if feed.version in columns]
 
 
 def measures_in(rows: DataFrame, feed: Feed) -> list[str]:
@@ -61,16 +61,16 @@ def account_months(feeds: Feeds) -> DataFrame:
 def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """A feed's rows loaded from ``start`` up to but not including ``end``. Either end may be open."""
     if start is not None:
-        rows = rows.where(F.col("loaded_at") >= _clock_time(start))
+        rows = rows.where(loaded_from(start))
     if end is not None:
-        rows = rows.where(F.col("loaded_at") < _clock_time(end))
+        rows = rows.where(~loaded_from(end))
     return rows
 
 
+def loaded_from(moment: datetime) -> Column:
+    return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 @cache
 def _latest(name: str, feed: Feed) -> Column:
     return (F.max(name) if name == feed.version else F.max_by(name, feed.version)).alias(name)
-
-
-def _clock_time(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

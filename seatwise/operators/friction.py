@@ -28,11 +28,6 @@ def incidents_in(deliveries: DataFrame, rules: LifecycleRules) -> DataFrame:
     )
 
 
-def incidents_of(incidents: DataFrame, months: DataFrame) -> DataFrame:
-    """The incidents of some distinct account-months, one of which may hold a large share of them."""
-    return join_lookup(incidents, months.select(ACCOUNT_MONTH), ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
-
-
 def coincidences(incidents: DataFrame, max_gap: timedelta) -> DataFrame:
     """Per account and month, the pairs of a support and a billing incident loaded within ``max_gap``.
 
@@ -47,10 +42,15 @@ def coincidences(incidents: DataFrame, max_gap: timedelta) -> DataFrame:
         (F.max("loaded_at") <= F.min("loaded_at") + F.lit(max_gap)).alias("all_close"),
     )
     with_both = checkpointed(months.where(F.col("n_matches") > 0))
-    spread_out = incidents_of(incidents, with_both.where(~all_close))
+    spread_out = _incidents_of(incidents, with_both.where(~all_close))
     return with_both.where(all_close).drop("all_close").unionByName(_count_along_time(spread_out, max_gap))
 
 
+def _incidents_of(incidents: DataFrame, months: DataFrame) -> DataFrame:
+    """The incidents of some distinct account-months, one of which may hold a large share of them."""
+    return join_lookup(incidents, months.select(ACCOUNT_MONTH), ACCOUNT_MONTH, _minute_of(F.col("loaded_at")))
+
+
 def _count_along_time(incidents: DataFrame, max_gap: timedelta) -> DataFrame:
     """Let each incident open a span ``max_gap`` before its load time, and close it as long after.
 

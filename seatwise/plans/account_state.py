@@ -37,14 +37,15 @@ class AccountTable(KeyedTable):
         if not self.version:
             return months
         months = checkpointed(months)
-        kept = self.lookup(months.select("company_id")).select("company_id", F.inline(KEPT_MONTHS))
+        kept = self.lookup(months.select("company_id").distinct()).select("company_id", F.inline(KEPT_MONTHS))
         return latest_versions(stack([months, kept]))
 
 
 def keep_months(months: DataFrame) -> Column:
     """The aggregate that packs an id's account-months into its row of an ``AccountTable``."""
     has_figures = any_of(map(delivered, feeds_in(months)))
-    return F.collect_list(F.when(has_figures, F.struct(*months.drop("company_id").columns))).alias(KEPT_MONTHS)
+    kept = F.collect_list(F.when(has_figures, F.struct(*months.drop("company_id").columns)))
+    return F.sort_array(kept).alias(KEPT_MONTHS)
 
 
 class HealthStore:
@@ -61,12 +62,13 @@ class HealthStore:
 
     def rescore(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
         """Upsert the scores of the ids in ``deliveries``. A row with only an id just asks for a rescore."""
-        months = self.table.months_with(deliveries)
-        recent = recent_months(months, self._rules.recent_months)
-        summary = summarize_activity(recent, keep_months(months), F.max("month").alias("latest_month"))
-        accounts = summary.join(companies.withColumn("is_account", F.lit(True)), "company_id", "left")
-        scored = with_health(with_features(accounts), self._rules)
-        self.table.upsert(as_stored(scored, "latest_month", "is_account", KEPT_MONTHS), **notes)
+        self.table.upsert(self._scored(self.table.months_with(deliveries), companies), **notes)
+
+    def rebuild(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
+        """Score every id from ``deliveries`` alone, and upsert those that differ from what is stored."""
+        stored = self.table.read()
+        months = latest_versions(stack([deliveries, companies.select("company_id"), stored.select("company_id")]))
+        self.table.upsert(self._scored(months, companies).subtract(stored), **notes)
 
     def health(self, back: int = 0) -> DataFrame:
         """The health table with each account's ``latest_month``: now, or ``back`` rescorings ago."""
@@ -100,3 +102,9 @@ class HealthStore:
                 newly_at_risk.alias("newly_at_risk"),
             )
         )
+
+    def _scored(self, months: DataFrame, companies: DataFrame) -> DataFrame:
+        recent = recent_months(months, self._rules.recent_months)
+        summary = summarize_activity(recent, keep_months(months), F.max("month").alias("latest_month"))
+        accounts = summary.join(companies.withColumn("is_account", F.lit(True)), "company_id", "left")
+        return as_stored(with_health(with_features(accounts), self._rules), "latest_month", "is_account", KEPT_MONTHS)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import UTC, datetime, time
+import logging
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seatwise.operators.deliveries import Feeds, loaded_between, stack_deliveries
+from seatwise.operators.deliveries import loaded_between, loaded_from, stack_deliveries
 from seatwise.operators.relational import stack
 from seatwise.plans.account_state import HealthStore
 from seatwise.plans.stages import load_companies
-from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.arrivals import Arrivals
 from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds
-from seatwise.sources.schemas import COMPANIES, SOURCE_TABLES
+from seatwise.sources.schemas import COMPANIES, FEEDS
+
+log = logging.getLogger(__name__)
 
 # The day of the month on which the first run after a month's close takes place.
 FIRST_RUN_DAY = 4
@@ -32,45 +33,34 @@ def incremental_health_refresh(
 ) -> DataFrame:
     """Rescore only the accounts with news since the last run, and show who has newly become At-Risk.
 
-    News is a monthly row loaded at or after the stored cutoff, or a change to the account itself. If
-    there is no stored table yet, it is first built from the rows loaded before ``first_cutoff``. Cutoffs
-    move in the same write as the scores, so a stop loses nothing; on unchanged inputs nothing is written.
+    News is any row of a file that no run has taken in, whatever its load time, or a change to the account
+    itself. If there is no stored table yet, it is first built from the rows loaded before ``first_cutoff``,
+    and the other rows are news. If a file was rewritten or removed, all rows are read again, and the accounts
+    that come out differently count as rescored. The list of files is recorded in the same write as the
+    scores, so a stop loses nothing; on unchanged inputs nothing is written.
     """
-    store = HealthStore(output_folder(spark, input_dir, output_dir) / "current_health", settings.health)
-    inputs, accounts = together(
-        spark,
-        lambda: input_fingerprint(spark, input_dir, SOURCE_TABLES),
-        lambda: input_fingerprint(spark, input_dir, [COMPANIES]),
-    )
+    folder = output_folder(spark, input_dir, output_dir) / "current_health"
+    store = HealthStore(folder, settings.health)
+    arrivals = Arrivals.since(store.table.notes.get("files"), folder, input_dir, FEEDS)
+    seen = {"files": arrivals.listing, "accounts": input_fingerprint(spark, input_dir, [COMPANIES])}
     companies, feeds = load_companies(spark, input_dir), read_feeds(spark, input_dir)
 
     if not store.table.version:
         cutoff = first_cutoff or datetime.combine(settings.calendar.month(1).replace(day=FIRST_RUN_DAY), time.min)
         earlier = stack_deliveries({feed: loaded_between(rows, None, cutoff) for feed, rows in feeds.items()})
-        cutoffs = {feed.name: cutoff.isoformat() for feed in feeds}
-        store.rescore(stack([earlier, companies.select("company_id")]), companies, cutoffs=cutoffs, accounts=accounts)
+        store.rescore(stack([earlier, companies.select("company_id")]), companies, cutoff=cutoff.isoformat(), **seen)
 
     last_run = store.table.notes
-    if last_run.get("inputs") != inputs:
-        news, cutoffs = _loaded_since(feeds, last_run["cutoffs"])
-        if last_run["accounts"] != accounts:
+    if arrivals.any_withdrawn:
+        log.warning("Files that %s rests on were rewritten or removed; reading all rows again", folder.path)
+        store.rebuild(stack_deliveries(feeds), companies, **seen)
+    elif last_run != seen:
+        is_news = arrivals.is_new()
+        if "cutoff" in last_run:
+            past_cutoff = loaded_from(datetime.fromisoformat(last_run["cutoff"]))
+            is_news = past_cutoff if last_run["files"] == arrivals.listing else past_cutoff | is_news
+        news = stack_deliveries(read_feeds(spark, input_dir, only=is_news))
+        if last_run["accounts"] != seen["accounts"]:
             news = stack([news, store.outdated_accounts(companies)])
-        store.rescore(news, companies, cutoffs=cutoffs, accounts=accounts, inputs=inputs)
+        store.rescore(news, companies, **seen)
     return store.last_change()
-
-
-def _loaded_since(feeds: Feeds, cutoffs: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
-    """The deliveries from each feed's cutoff on, and the cutoffs for the next run.
-
-    Each feed has its own cutoff, since one may lag behind. It is the latest load time seen, not just
-    after it, in case that load was still being written. Times in the future do not count, or one faulty
-    clock would hide every delivery until then.
-    """
-
-    def loaded_before(end: datetime | None) -> DataFrame:
-        starts = {feed: datetime.fromisoformat(cutoffs[feed.name]) for feed in feeds}
-        return stack_deliveries({feed: loaded_between(rows, starts[feed], end) for feed, rows in feeds.items()})
-
-    news, so_far = loaded_before(None), loaded_before(datetime.now(UTC).replace(tzinfo=None))
-    latest = so_far.agg(*[F.max(feed.version).alias(feed.name) for feed in feeds]).first().asDict()
-    return news, {name: moment.isoformat() if moment else cutoffs[name] for name, moment in latest.items()}

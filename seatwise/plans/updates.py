@@ -8,15 +8,18 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.operators.accounts import EDIT_ORDER, as_edits, latest_edits, update_by_key, with_merge_action
+from seatwise.operators.accounts import EDIT_ORDER, as_edits, is_edit, latest_edits, update_by_key, with_merge_action
 from seatwise.operators.deliveries import delivered, latest_versions, loaded_between, stack_deliveries
+from seatwise.operators.relational import stack
+from seatwise.operators.versions import MOMENT, number_versions, valid_versions
 from seatwise.plans.stages import load_companies
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.arrivals import Arrivals
 from seatwise.sources.files import write_parquet
 from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import input_fingerprint, read_feeds, read_table
 from seatwise.sources.keyed_table import KeyedTable
-from seatwise.sources.schemas import ACCOUNT_MONTH, CHURN_LABEL, COMPANY_UPDATES, FEEDS
+from seatwise.sources.schemas import ACCOUNT_MONTH, CHURN_LABEL, COMPANIES, COMPANY_UPDATES, FEEDS
 
 UPDATED_COMPANIES = "updated_companies.parquet"
 
@@ -32,21 +35,24 @@ def merge_monthly_facts(
     """Keep one stored table with the latest usage, support and billing of every account and month.
 
     Rows are merged in batches by load time, split at ``cutoffs``: by default at the start and the end of
-    the calendar's last month. A restart on the same inputs resumes after the last finished batch.
-    Later runs need only the new deliveries in their input folder, though old ones do no harm.
+    the calendar's last month. A restart on the same inputs resumes after the last finished batch. A later
+    run reads only the files that are new or rewritten, so the others may be expired from the input folder.
     """
-    folder = output_folder(spark, input_dir, output_dir)
-    table = KeyedTable(folder / "account_months", ACCOUNT_MONTH, sort_by=["month"])
+    folder = output_folder(spark, input_dir, output_dir) / "account_months"
+    table = KeyedTable(folder, ACCOUNT_MONTH, sort_by=["company_id"])
     if cutoffs is None:
         cutoffs = [datetime.combine(settings.calendar.month(offset), time.min) for offset in (0, 1)]
-    batches = list(pairwise([None, *sorted(cutoffs), None]))
-    run = f"{input_fingerprint(spark, input_dir, FEEDS)} in {batches}"
-    feeds = read_feeds(spark, input_dir)
+    merged_files = table.notes.get("files")
+    arrivals = Arrivals.since(merged_files, folder, input_dir, FEEDS)
+    batches = list(pairwise([None, *sorted(cutoffs), None])) if arrivals.any_new else []
+    run = f"{input_fingerprint(spark, input_dir, FEEDS)} after {merged_files} in {batches}"
+    feeds = read_feeds(spark, input_dir, only=arrivals.is_new())
 
     finished = table.notes["batches"] if table.notes.get("run") == run else 0
     for number, (start, end) in enumerate(batches[finished:], start=finished + 1):
         batch = stack_deliveries({feed: loaded_between(rows, start, end) for feed, rows in feeds.items()})
-        table.merge(batch, latest_versions, run=run, batches=number)
+        files = arrivals.listing if number == len(batches) else merged_files
+        table.merge(batch, latest_versions, run=run, batches=number, files=files)
 
     measures = [name for feed in FEEDS for name in feed.measures]
     sources = [delivered(feed).alias(f"has_{feed.topic}") for feed in FEEDS]
@@ -64,11 +70,41 @@ def apply_churn_updates(spark: SparkSession, input_dir: str, output_dir: str | N
 def upsert_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge account edits into a stored account table, and say which accounts are new or changed.
 
-    Each stored account remembers the edit that it came from, so a late edit cannot undo a newer one.
+    Each stored account remembers the edit that it came from, so a late edit cannot undo a newer one. When
+    ``companies`` itself has changed, it replaces the stored accounts that came from no edit.
     """
-    table = KeyedTable(output_folder(spark, input_dir, output_dir) / "accounts", ["company_id"])
+    folder = output_folder(spark, input_dir, output_dir) / "accounts"
+    table = KeyedTable(folder, ["company_id"], sort_by=["company_id"])
+    accounts, merged_files = input_fingerprint(spark, input_dir, [COMPANIES]), table.notes.get("files")
+    arrivals = Arrivals.since(merged_files, folder, input_dir, [COMPANY_UPDATES])
     companies = load_companies(spark, input_dir)
-    if not table.version:
-        table.replace(as_edits(companies))
-    table.merge(read_table(spark, input_dir, COMPANY_UPDATES), latest_edits)
+    if table.notes.get("accounts") != accounts:
+        records = as_edits(companies)
+        if table.version:
+            records = latest_edits(stack([records, table.read().where(is_edit())]))
+        table.replace(records, accounts=accounts, files=merged_files)
+    if arrivals.any_new:
+        edits = read_table(spark, input_dir, COMPANY_UPDATES, arrivals.is_new())
+        table.merge(edits, latest_edits, accounts=accounts, files=arrivals.listing)
     return with_merge_action(table.read(), companies)
+
+
+def account_version_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of every account's record, with the period in which it held, as edits arrive.
+
+    Edits that changed nothing are stored too, because a late edit before one of them makes it a version
+    after all. A run renumbers only the accounts in new files, or all of them if ``companies`` has changed,
+    and does so in one write, so that a stop neither loses nor doubles a version.
+    """
+    folder = output_folder(spark, input_dir, output_dir) / "account_versions"
+    table = KeyedTable(folder, ["company_id", MOMENT], sort_by=["company_id"])
+    arrivals = Arrivals.since(table.notes.get("files"), folder, input_dir, [COMPANY_UPDATES])
+    seen = {"files": arrivals.listing, "accounts": input_fingerprint(spark, input_dir, [COMPANIES])}
+    edits = read_table(spark, input_dir, COMPANY_UPDATES, arrivals.is_new())
+    if table.notes.get("accounts") != seen["accounts"]:
+        earlier_edits = [table.read().where(is_edit())] if table.version else []
+        records = stack([as_edits(load_companies(spark, input_dir)), edits, *earlier_edits])
+        table.replace(number_versions(records), **seen)
+    elif arrivals.any_new:
+        table.upsert(number_versions(stack([edits, table.lookup(edits.select("company_id").distinct())])), **seen)
+    return valid_versions(table.read())

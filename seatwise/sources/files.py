@@ -41,6 +41,11 @@ def read_csv(location: Location, schema: StructType | None = None) -> DataFrame:
     return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(location.path)
 
 
+def csv_header(location: Location) -> list[str]:
+    """The column names that the stored files really have."""
+    return location.spark.read.options(**CSV_READ_OPTIONS).csv(location.path).columns
+
+
 def write_csv(frame: DataFrame, location: Location) -> DataFrame:
     """Replace a folder of headed CSV files, and return its rows as they read back."""
     options = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _ROWS_PER_CSV_FILE}

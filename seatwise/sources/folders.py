@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.errors import OutputError
 from seatwise.session import shared_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -128,19 +131,32 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new folder inside the one that all executors share."""
+    return Location(spark, shared_folder(spark)) / fresh_name(purpose)
+
+
 def output_folder(spark: SparkSession, input_dir: str, output_dir: str | None) -> Location:
     """Where a job stores its results: ``output_dir``, or else a new folder inside the shared one."""
     if output_dir is None:
-        return Location(spark, shared_folder(spark)) / fresh_name("seatwise")
+        folder = scratch_folder(spark, "seatwise")
+        log.info("No output folder was named; writing to %s", folder.path)
+        return folder
     folder = Location(spark, output_dir)
     if folder.qualified() == Location(spark, input_dir).qualified():
         raise OutputError(f"The output folder must not be the input folder: {output_dir}")
     return folder
 
 
-def fingerprint(locations: Sequence[Location]) -> str:
-    """A digest of the names, sizes and times of all files at these locations. No content is read."""
+def files_at(locations: Sequence[Location]) -> DataFrame:
+    """The path, size and time of all files at these locations. No content is read."""
     reader = locations[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([location.path for location in locations])
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def fingerprint(locations: Sequence[Location]) -> str:
+    """A digest of ``files_at`` these locations."""
+    files = files_at(locations)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{count}:{digest}"

@@ -10,13 +10,13 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from seatwise.errors import InputError
 from seatwise.session import concurrently
-from seatwise.sources.files import CSV_READ_OPTIONS, read_csv, read_parquet
+from seatwise.sources.files import CSV_READ_OPTIONS, csv_header, read_csv, read_parquet
 from seatwise.sources.folders import Location, fingerprint
 from seatwise.sources.schemas import FEEDS, Feed, Table
 
@@ -38,18 +38,22 @@ def locate(spark: SparkSession, input_dir: str, table: Table) -> Location:
     return location
 
 
-def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """Read a table under its declared schema."""
+def read_table(spark: SparkSession, input_dir: str, table: Table, only: Column | None = None) -> DataFrame:
+    """Read a table under its declared schema. The condition ``only`` may use the files' ``_metadata``."""
     location = locate(spark, input_dir, table)
     if _is_csv(location):
-        return _with_load_time(read_csv(location, table.csv_schema), table)
-    _require_columns(location, table)
-    return read_parquet(location, table.schema)
+        rows = _with_load_time(read_csv(location, table.csv_schema), table)
+    else:
+        _require_columns(location, table)
+        rows = read_parquet(location, table.schema)
+    return rows if only is None else rows.where(only)
 
 
-def read_feeds(spark: SparkSession, input_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-    """Read monthly tables: all three, unless some are named."""
-    return {feed: read_table(spark, input_dir, feed) for feed in feeds}
+def read_feeds(
+    spark: SparkSession, input_dir: str, feeds: Iterable[Feed] = FEEDS, only: Column | None = None
+) -> dict[Feed, DataFrame]:
+    """Read monthly tables: usage, support and billing, unless others are named."""
+    return {feed: read_table(spark, input_dir, feed, only) for feed in feeds}
 
 
 def stream_table(
@@ -87,8 +91,7 @@ def check_schemas(spark: SparkSession, input_dir: str, tables: Iterable[Table])
 
 def _schema_faults(location: Location, table: Table) -> list[str]:
     if _is_csv(location):
-        header = location.spark.read.options(**CSV_READ_OPTIONS).csv(location.path).columns
-        expected = table.csv_schema.names
+        header, expected = csv_header(location), table.csv_schema.names
         return [] if header == expected else [f"{table.name} has the header {header}, expected {expected}"]
     stored = _parquet_types(location)
     return [

@@ -9,13 +9,21 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from seatwise.functions.months import month_number
 from seatwise.session import broadcast_if_small, checkpointed
 from seatwise.sources.files import read_parquet
 from seatwise.sources.folders import Journal, Location, fresh_name
 
+# The hash partitions of a table that has no month among its keys. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.seatwise.stateBuckets"
+DEFAULT_BUCKETS = 16
+
+_PART = "key_part"
 _LAYER_PREFIX = "rows"
+# Months this far apart share a partition, so that faulty dates cannot make partitions without end.
+_MONTH_CYCLE = 120
 _FOLD_SIZE_RATIO = 3
 _MAX_FILTER_VALUES = 200
 
@@ -27,8 +35,9 @@ class KeyedTable:
     the journal; a row hides the row with the same key in older layers. A run that stops half-way therefore
     leaves the table as it was. Once ``max_layers`` are in use, the newest are folded into one.
 
-    Files are sorted by the key columns in ``sort_by``, so that a lookup of a few accounts or months can
-    skip the pages that Parquet's statistics rule out.
+    Every layer is partitioned: by month if that is one of the keys, and otherwise by a hash of the first key.
+    A lookup opens only the partitions that it touches. Within them, files are sorted by the key columns in
+    ``sort_by``, so that a lookup of a few accounts also skips the pages that Parquet's statistics rule out.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], sort_by: Sequence[str] = (), max_layers: int = 8) -> None:
@@ -37,6 +46,8 @@ class KeyedTable:
         self._sort_by = list(sort_by)
         self._max_layers = max_layers
         self._journal = Journal(folder)
+        configured = int(folder.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._buckets = self._journal.latest().get("buckets", configured)
 
     @property
     def version(self) -> int:
@@ -57,22 +68,11 @@ class KeyedTable:
         return untouched.unionByName(self._newest(changes)).select(base.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys.
+        """The current rows that match ``wanted``, whose columns are keys and include the partitioning one.
 
-        ``wanted`` is read more than once. If it is small, the table is only scanned and not shuffled.
+        ``wanted`` is read more than once. If it is small, the stored rows are not shuffled.
         """
-        return self._newest(self._layers(), wanted)
-
-    def prefilter(self, wanted: DataFrame) -> Column:
-        """A condition that every row matching ``wanted`` meets, on the sort columns where it has few values."""
-        condition = F.lit(True)
-        for name in [name for name in self._sort_by if name in wanted.columns]:
-            # As text, since PySpark cannot hand a date such as the placeholder 0001-01-01 back to the JVM.
-            distinct = wanted.select(name).distinct().select(F.col(name).cast("string"))
-            values = [row[name] for row in distinct.take(_MAX_FILTER_VALUES + 1)]
-            if len(values) <= _MAX_FILTER_VALUES:
-                condition &= F.col(name).isin(values)
-        return condition
+        return self._newest(self._layers(wanted=wanted), wanted)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -94,7 +94,7 @@ class KeyedTable:
         if len(layers) >= self._max_layers:
             layers = self._folded(layers)
         written = self._write(rows)
-        yield read_parquet(self._folder / written, rows.schema)
+        yield self._layer(written, rows.schema)
         self._commit([*layers, written], rows.schema, notes)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
@@ -102,8 +102,9 @@ class KeyedTable:
         rows = resolve(rows)
         if self.version:
             rows = checkpointed(rows)
+            wanted = rows.select(self._keys)
             # Superseded rows of older layers may come along, since they lost to their successors before.
-            stored = self._matching(reduce(DataFrame.unionByName, self._layers()), rows.select(self._keys))
+            stored = _matching(reduce(DataFrame.unionByName, self._layers(wanted=wanted)), wanted)
             rows = resolve(rows.unionByName(stored))
         self.upsert(rows, **notes)
 
@@ -128,30 +129,54 @@ class KeyedTable:
         return [*layers[:first], self._write(self._newest(self._layers()[first:]))]
 
     def _commit(self, layers: Sequence[str], schema: StructType, notes: dict[str, Any]) -> None:
-        self._journal.append({"layers": layers, "notes": notes, "schema": schema.jsonValue()})
+        self._journal.append({"layers": layers, "notes": notes, "buckets": self._buckets, "schema": schema.jsonValue()})
+
+    def _partition(self) -> Column:
+        if "month" in self._keys:
+            return F.pmod(month_number(F.col("month")), _MONTH_CYCLE)
+        return F.pmod(F.xxhash64(self._keys[0]), self._buckets).cast("int")
 
     def _write(self, rows: DataFrame) -> str:
+        """Rebalancing gives each partition a few well-sized files, and splits one that is too large for a task."""
         name = fresh_name(_LAYER_PREFIX)
-        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
-        ordered.write.parquet((self._folder / name).path)
+        placed = rows.withColumn(_PART, self._partition()).hint("rebalance", _PART)
+        placed.sortWithinPartitions(_PART, *self._sort_by).write.partitionBy(_PART).parquet((self._folder / name).path)
         return name
 
-    def _layers(self, back: int = 0) -> list[DataFrame]:
+    def _layers(self, back: int = 0, wanted: DataFrame | None = None) -> list[DataFrame]:
+        """The layers from old to new: whole, or cut down to the partitions and pages that ``wanted`` touches."""
         entry = self._journal.latest(back)
         if not entry:
             raise FileNotFoundError(f"No finished write in {self._folder.path}")
-        schema = StructType.fromJson(entry["schema"])
-        return [read_parquet(self._folder / name, schema) for name in entry["layers"]]
+        schema, touched = StructType.fromJson(entry["schema"]), None if wanted is None else self._touched_by(wanted)
+        return [self._layer(name, schema, touched) for name in entry["layers"]]
 
-    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        return rows.where(self.prefilter(wanted)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    def _layer(self, name: str, schema: StructType, only: Column | None = None) -> DataFrame:
+        rows = read_parquet(self._folder / name, StructType([*schema, StructField(_PART, IntegerType())]))
+        return (rows if only is None else rows.where(only)).drop(_PART)
+
+    def _touched_by(self, wanted: DataFrame) -> Column:
+        """A condition that every row matching ``wanted`` meets. A layer written without partitions passes whole."""
+        parts = wanted.agg(F.collect_set(self._partition())).first()[0]
+        condition = F.col(_PART).isin(parts) | F.col(_PART).isNull()
+        for name in [name for name in self._sort_by if name in wanted.columns]:
+            # As text, since PySpark cannot hand a date such as the placeholder 0001-01-01 back to the JVM.
+            distinct = wanted.select(name).distinct().select(F.col(name).cast("string"))
+            values = [row[name] for row in distinct.take(_MAX_FILTER_VALUES + 1)]
+            if len(values) <= _MAX_FILTER_VALUES:
+                condition &= F.col(name).isin(values)
+        return condition
 
     def _newest(self, layers: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         numbered = [layer.withColumn("layer_no", F.lit(number)) for number, layer in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered)
         if wanted is not None:
-            rows = self._matching(rows, wanted)
+            rows = _matching(rows, wanted)
         if len(layers) > 1:
             newest_layer = F.max("layer_no").over(Window.partitionBy(self._keys))
             rows = rows.withColumn("is_current", F.col("layer_no") == newest_layer).where("is_current")
         return rows.select(layers[0].columns)
+
+
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")

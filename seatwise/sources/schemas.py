@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -86,7 +87,9 @@ COMPANIES = Table(
 USAGE = _feed("usage_monthly", active_users=BIGINT, logins=BIGINT, features_used=BIGINT, key_action_count=BIGINT)
 SUPPORT = _feed("support_monthly", tickets_raised=BIGINT, avg_resolution_hours=DOUBLE, tickets_breached_sla=BIGINT)
 BILLING = _feed("billing_monthly", invoice_amount=BIGINT, payment_delay_days=BIGINT, payment_failed=INT)
+PLAN_HISTORY = _feed("plan_history", plan_tier=TEXT, seats_licensed=BIGINT, mrr=BIGINT)
 
+# The feeds that the health score rests on.
 FEEDS = (USAGE, SUPPORT, BILLING)
 SOURCE_TABLES = (COMPANIES, *FEEDS)
 
@@ -147,6 +150,13 @@ FEATURES_FINAL = Table(
 HEALTH_HISTORY = Table(
     "health_history", {"company_id": TEXT, "month": DATE, "health_score": DOUBLE, "health_segment": TEXT}
 )
+DETAILED_HISTORY = Table(
+    HEALTH_HISTORY.name,
+    {**HEALTH_HISTORY.types, **{name: DOUBLE for name in FEATURES_HEALTH.columns if name.endswith("_health")}},
+)
+HISTORY_ACCOUNTS = Table(
+    "history_accounts", {name: COMPANIES.types[name] for name in ("company_id", "mrr", "signup_date", *CHURN_LABEL)}
+)
 FEATURE_IMPORTANCE = Table(
     "churn_feature_importance",
     {"feature": TEXT, "coefficient": DOUBLE, "abs_importance": DOUBLE, "direction": TEXT},
@@ -154,3 +164,6 @@ FEATURE_IMPORTANCE = Table(
 CHURN_MODEL = Table(
     "churn_model", {"term": TEXT, "coefficient": DOUBLE, "feature_mean": DOUBLE, "feature_std": DOUBLE}
 )
+ACCEPTANCE_CHECKS = Table(
+    "acceptance_checks", {"check_name": TEXT, "n_accounts": BIGINT, "observed": DOUBLE, "passed": BooleanType()}
+)

@@ -1,7 +1,8 @@
 """The resellers' CSV files as a table of numbered lines.
 
 An input folder holds them either as the ready table ``csv_lines``, or as they were sent: anywhere below a
-folder ``drops``, each named after its feed, like ``drops/2025-02-03/usage_monthly.csv``.
+folder ``drops``, each named after its feed, like ``drops/2025-02-03/usage_monthly.csv``. Every file with ``.csv``
+in its name is read. One that is named after no feed is quarantined whole, as ``unknown_feed``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from seatwise.session import broadcast_if_small, checkpointed
 from seatwise.sources.folders import Location
 from seatwise.sources.inputs import read_table, stream_reader, stream_table
-from seatwise.sources.schemas import CSV_LINES, SOURCE_TABLES
+from seatwise.sources.schemas import CSV_LINES
 
 DROPS = "drops"
 
@@ -53,13 +54,12 @@ def numbered(lines: DataFrame) -> DataFrame:
 
 
 def _raw_lines(reader: DataFrameReader | DataStreamReader, drops: Location) -> DataFrame:
-    feeds = ",".join(table.name for table in SOURCE_TABLES)
-    text = reader.option("recursiveFileLookup", True).option("pathGlobFilter", f"{{{feeds}}}.csv").text(drops.path)
+    text = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]*").text(drops.path)
     uri_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     return text.select(
         F.substr(path, F.lit(len(drops.absolute_path()) + 2)).alias("file_name"),
-        F.substring_index("_metadata.file_name", ".", 1).alias("feed"),
+        F.regexp_replace("_metadata.file_name", r"\.csv(\.gz)?$", "").alias("feed"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )

@@ -6,7 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.operators.friction import coincidences, incidents_in, incidents_of
+from seatwise.operators.friction import coincidences, incidents_in
+from seatwise.session import checkpointed
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import Location, output_folder, pin_rules
 from seatwise.sources.keyed_table import KeyedTable
@@ -21,15 +22,14 @@ class FrictionMonths(StreamJob):
         super().__init__(folder)
         self._max_gap = max_gap
         keys = [*ACCOUNT_MONTH, "is_support", "loaded_at"]
-        self._incidents = KeyedTable(folder / "incidents", keys, sort_by=["month", "company_id"])
+        self._incidents = KeyedTable(folder / "incidents", keys, sort_by=["company_id"])
         self._matches = KeyedTable(folder / "matches", ACCOUNT_MONTH)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._incidents.upsert(batch.distinct())
-        incidents = self._incidents.read()
-        if self.has_result():
-            touched = self._incidents.last_written().select(ACCOUNT_MONTH).distinct()
-            incidents = incidents_of(incidents.where(self._incidents.prefilter(touched)), touched)
+        incidents = self._incidents.last_written()
+        if self._incidents.version > 1:
+            incidents = checkpointed(self._incidents.lookup(incidents.select(ACCOUNT_MONTH).distinct()))
         self._matches.upsert(coincidences(incidents, self._max_gap))
 
     def has_result(self) -> bool:

@@ -43,7 +43,7 @@ class RunningTotals(StreamJob):
     ) -> None:
         super().__init__(folder)
         self._keys, self._latest, self._group, self._amounts = list(keys), latest, group, amounts
-        self._records = KeyedTable(folder / "records", keys, sort_by=keys)
+        self._records = KeyedTable(folder / "records", keys, sort_by=["company_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         records, entries = self._latest(batch), []

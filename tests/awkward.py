@@ -16,6 +16,7 @@ from seatwise.sources.schemas import (
     COMPANY_UPDATES,
     CSV_LINES,
     FEEDS,
+    PLAN_HISTORY,
     PLAN_PRICES,
     SUPPORT,
     USAGE,
@@ -60,7 +61,7 @@ def awkward_tables() -> dict[Table, list[Record]]:
     }
     for records in tables.values():
         rng.shuffle(records)
-    return tables
+    return tables | {PLAN_HISTORY: _deliveries(rng, PLAN_HISTORY, companies, vigour)}
 
 
 def _company(rng: random.Random, company_id: str, vigour: float) -> Record:
@@ -90,6 +91,7 @@ def _measures(rng: random.Random, feed: Feed, vigour: float, seats: int) -> Reco
         USAGE: [round(seats * level), rng.choice([0, 50, 3_000_000_000]), round(12 * level), rng.randint(-1, 99)],
         SUPPORT: [rng.randint(-1, 9), round(95 - 85 * level, 1), round(8 * (1.1 - level))],
         BILLING: [rng.choice([6000] * 5 + [9000, 4500, 0, -700]), delay, int(delay > 20 and rng.random() < 0.5)],
+        PLAN_HISTORY: ["Pro", seats * (1 + (level > 0.7)), 6000 if level < 0.8 else 9000],
     }[feed]
     return {name: None if rng.random() < 0.08 else value for name, value in zip(feed.measures, figures)}
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from seatwise.specifications import statements, steps_of
 
-_SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Expected:

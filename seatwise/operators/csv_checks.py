@@ -6,6 +6,7 @@ many small ones.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from typing import Any
 
@@ -21,6 +22,9 @@ from seatwise.sources.schemas import ACCOUNT_MONTH, BIGINT, COMPANIES, CSV_LINES
 
 LINE_KEY = ["file_name", "line_no"]
 
+# Where lines go that are not good rows of a feed: bad records, and headers and empty lines.
+QUARANTINE, SKIPPED = "quarantine", "skipped"
+
 _LINES_PER_SALT = 100_000
 
 
@@ -37,10 +41,17 @@ def is_empty_line() -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every record with its ``fields`` in the declared order of its feed, and a ``reason`` to reject it.
+    """The records among ``judge_lines``."""
+    return judge_lines(lines).where(is_record())
+
 
-    ``reason`` is null for a good line, and otherwise the first of:
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``fields`` in the declared order of its feed, and a ``reason`` to reject it.
 
+    A line's ``destination`` is its feed, ``QUARANTINE`` or ``SKIPPED``. ``reason`` is null for a good record,
+    and otherwise the first of:
+
+    - ``unknown_feed``: the file is not named after any feed;
     - ``bad_header``: line 1 is missing, or is not the feed's column names in some order;
     - ``bad_shape``: broken quoting, or another number of fields than the header has;
     - ``missing_key``: an empty ``company_id`` or ``month``, the columns that every feed declares first;
@@ -53,7 +64,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     is_plain = any_of(
         (feed == table.name) & is_plain_record(line, table.csv_schema, ACCOUNT_MONTH) for table in SOURCE_TABLES
     )
-    records = lines.where(is_record()).withColumns({"sent": split_fields(line), "is_plain": is_plain})
+    records = lines.withColumns({"sent": split_fields(line), "is_plain": is_plain})
     salt = F.floor(F.col("line_no") / _LINES_PER_SALT)
     joined = join_lookup(records, checkpointed(_unusual_files(lines)), ["file_name"], salt, "left")
 
@@ -61,13 +72,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     types = _by_feed(lambda schema: [field.dataType.simpleString() for field in schema])
     n_keys = _by_feed(lambda schema: sum(name in ACCOUNT_MONTH for name in schema.names))
     reason = (
-        F.when(F.col("has_bad_header"), "bad_header")
+        F.when(F.col("has_bad_header"), F.when(types.isNull(), "unknown_feed").otherwise("bad_header"))
         .when(F.col("is_plain") & F.isnull("places"), None)
         .when(~F.array_size("sent").eqNullSafe(F.array_size(types)), "bad_shape")
         .when(F.array_contains(F.slice(fields, 1, n_keys), ""), "missing_key")
         .when(F.array_contains(F.zip_with(fields, types, fits_type), False), "bad_value")
     )
-    return joined.select(*CSV_LINES.columns, fields.alias("fields"), reason.alias("reason"))
+    judged = joined.select(*CSV_LINES.columns, fields.alias("fields"), reason.alias("reason"))
+    destination = F.when(~is_record(), SKIPPED).when(F.isnull("reason"), feed).otherwise(QUARANTINE)
+    return judged.withColumn("destination", destination)
 
 
 def _unusual_files(lines: DataFrame) -> DataFrame:
@@ -75,15 +88,18 @@ def _unusual_files(lines: DataFrame) -> DataFrame:
 
     Leaving out all ordinary files keeps this table small enough to broadcast, so lines need no shuffle.
     """
-    names, declared = F.split("line", ","), _by_feed(lambda schema: schema.names)
-    sound_headers = lines.where(is_header() & (F.sort_array(names) == F.sort_array(declared))).select(
-        "file_name",
-        (names == declared).alias("is_ordinary"),
-        F.transform(declared, lambda name: F.array_position(names, name).cast("int")).alias("places"),
+    names, declared = F.split("header", ","), _by_feed(lambda schema: schema.names)
+    is_sound = F.sort_array(names).eqNullSafe(F.sort_array(declared)) & declared.isNotNull()
+    places = F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
+    # Unlike the maximum of a text, distinct is a hash aggregate, so the lines are reduced without being sorted.
+    return (
+        lines.select("file_name", "feed", F.when(is_header(), F.col("line")).alias("header"))
+        .distinct()
+        .groupBy("file_name", "feed")
+        .agg(F.get(F.collect_list("header"), 0).alias("header"))
+        .where(~(names == declared).eqNullSafe(True))
+        .select("file_name", (~is_sound).alias("has_bad_header"), F.when(is_sound, places).alias("places"))
     )
-    files = lines.select("file_name").distinct().join(sound_headers, "file_name", "left")
-    unusual = files.where(~F.col("is_ordinary").eqNullSafe(True))
-    return unusual.select("file_name", F.isnull("places").alias("has_bad_header"), "places")
 
 
 def _by_feed(value: Callable[[StructType], Any]) -> Column:
@@ -91,25 +107,33 @@ def _by_feed(value: Callable[[StructType], Any]) -> Column:
     return literal_map({table.name: value(table.csv_schema) for table in SOURCE_TABLES})[F.col("feed")]
 
 
-def accepted(checked: DataFrame, table: Table) -> DataFrame:
-    """One feed's good lines as typed rows, after the file and line that they came from."""
-    values = [
-        typed(F.get("fields", place), field.dataType).alias(field.name) for place, field in enumerate(table.csv_schema)
-    ]
-    return checked.where((F.col("feed") == table.name) & F.isnull("reason")).select(*LINE_KEY, *values)
+def typed_lines(judged: DataFrame) -> DataFrame:
+    """Judged lines as they are stored: a good one as the typed columns of its feed, any other as it was sent."""
+    destination, values = F.col("destination"), defaultdict(list)
+    for table in SOURCE_TABLES:
+        for place, field in enumerate(table.csv_schema):
+            values[field].append(F.when(destination == table.name, F.get("fields", place)))
+    columns = [typed(F.coalesce(*texts), field.dataType).alias(field.name) for field, texts in values.items()]
+    as_sent = F.when(destination.isin(QUARANTINE, SKIPPED), F.col("line")).alias("line")
+    return judged.select(*LINE_KEY, "feed", as_sent, "reason", *columns, destination)
+
+
+def accepted(lines: DataFrame, table: Table) -> DataFrame:
+    """One feed's good rows among ``typed_lines``, after the file and line that they came from."""
+    return lines.where(F.col("destination") == table.name).select(*LINE_KEY, *table.csv_schema.names)
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The bad lines as they were sent, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*CSV_LINES.columns, "reason")
+def rejected(lines: DataFrame) -> DataFrame:
+    """The bad records among judged or typed lines, as they were sent and with the reason."""
+    return lines.where(F.col("destination") == QUARANTINE).select(*CSV_LINES.columns, "reason")
 
 
-def pooled_inputs(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pooled_inputs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accounts and account-months in the good lines. For each key, the last line of the last file wins."""
-    companies = last_row_per_key(accepted(checked, COMPANIES), ["company_id"], LINE_KEY)
+    companies = last_row_per_key(accepted(lines, COMPANIES), ["company_id"], LINE_KEY)
     # Records compare by their first fields, so the greatest is the one from the last line.
     records = stack(
-        accepted(checked, feed).select(*ACCOUNT_MONTH, F.struct(*LINE_KEY, *feed.measures).alias(feed.name))
+        accepted(lines, feed).select(*ACCOUNT_MONTH, F.struct(*LINE_KEY, *feed.measures).alias(feed.name))
         for feed in FEEDS
     )
     winners = records.groupBy(*ACCOUNT_MONTH).agg(*[F.max(feed.name).alias(feed.name) for feed in FEEDS])

@@ -10,12 +10,13 @@ from seatwise.operators.expansion import with_actions
 from seatwise.operators.health import health_table
 from seatwise.operators.quality import profile_columns
 from seatwise.operators.relational import stack, stack_labelled
-from seatwise.plans.modelling import churn_model_fit, stored_model
+from seatwise.plans.modelling import churn_model_fit
 from seatwise.plans.stages import load_companies, load_months
+from seatwise.plans.stored_model import stored_model
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.files import write_csv, write_parquet
-from seatwise.sources.folders import Location, output_folder
+from seatwise.sources.files import read_parquet, write_csv, write_parquet
+from seatwise.sources.folders import Location, output_folder, scratch_folder
 from seatwise.sources.schemas import COMPANIES, FEEDS, SOURCE_TABLES, Table
 from seatwise.sources.text_lines import read_csv_lines
 
@@ -45,7 +46,8 @@ def load_monthly_csv(spark: SparkSession, input_dir: str, output_dir: str | None
 def csv_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every line that does not fit its feed, with the reason, so that the sender can fix it."""
     folder = output_folder(spark, input_dir, output_dir)
-    return _store_rejected(_load_checked(spark, input_dir), folder)
+    checked = csv_checks.check_lines(read_csv_lines(spark, input_dir))
+    return write_parquet(csv_checks.rejected(checked), folder / QUARANTINE_TABLE)
 
 
 def infer_csv_types(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,9 +60,9 @@ def health_from_csv(
 ) -> DataFrame:
     """Score the resellers' accounts straight from their files, and store the health table and the bad lines."""
     folder = output_folder(spark, input_dir, output_dir)
-    checked = _load_checked(spark, input_dir)
-    _store_rejected(checked, folder)
-    health = health_table(*csv_checks.pooled_inputs(checked), settings.health)
+    lines = sort_out(read_csv_lines(spark, input_dir))
+    write_parquet(csv_checks.rejected(lines), folder / QUARANTINE_TABLE)
+    health = health_table(*csv_checks.pooled_inputs(lines), settings.health)
     return write_csv(health, folder / RESELLER_HEALTH_TABLE)
 
 
@@ -81,7 +83,7 @@ def score_new_accounts(
         model_dir = output_folder(spark, input_dir, output_dir).path
         churn_model_fit(spark, input_dir, model_dir, settings=settings)
     model = stored_model(Location(spark, model_dir))
-    health = health_table(*csv_checks.pooled_inputs(_load_checked(spark, input_dir)), settings.health)
+    health = health_table(*csv_checks.pooled_inputs(sort_out(read_csv_lines(spark, input_dir))), settings.health)
     return with_actions(health, model.probability(), settings.expansion).select(
         "company_id",
         *model.scaling.features,
@@ -107,18 +109,20 @@ def export_source_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     return stack_labelled("table_name", dict(concurrently(spark, export, SOURCE_TABLES)))
 
 
-def _load_checked(spark: SparkSession, input_dir: str) -> DataFrame:
-    return csv_checks.check_lines(read_csv_lines(spark, input_dir))
+def sort_out(lines: DataFrame) -> DataFrame:
+    """Judge and type every line once, into a scratch table with one partition per destination.
+
+    With the pass that finds the headers, the source is read twice, however many tables are made from it.
+    """
+    scratch, typed = scratch_folder(lines.sparkSession, "lines"), csv_checks.typed_lines(csv_checks.judge_lines(lines))
+    typed.write.partitionBy("destination").parquet(scratch.path)
+    return read_parquet(scratch, typed.schema)
 
 
 def _store_typed(lines: DataFrame, tables: tuple[Table, ...], folder: Location) -> dict[Table, DataFrame]:
     """Store these feeds' good and bad lines, and return the typed tables as they read back."""
-    checked = csv_checks.check_lines(lines.where(F.col("feed").isin([table.name for table in tables])))
-    outputs = {f"{table.name}.parquet": csv_checks.accepted(checked, table) for table in tables}
-    outputs[QUARANTINE_TABLE] = csv_checks.rejected(checked)
+    lines = sort_out(lines.where(~F.col("feed").isin([table.name for table in SOURCE_TABLES if table not in tables])))
+    outputs = {f"{table.name}.parquet": csv_checks.accepted(lines, table) for table in tables}
+    outputs[QUARANTINE_TABLE] = csv_checks.rejected(lines)
     stored = concurrently(folder.spark, lambda name: write_parquet(outputs[name], folder / name), outputs)
     return dict(zip(tables, stored))
-
-
-def _store_rejected(checked: DataFrame, folder: Location) -> DataFrame:
-    return write_parquet(csv_checks.rejected(checked), folder / QUARANTINE_TABLE)

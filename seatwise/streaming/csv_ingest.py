@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwise.functions.aggregates import total
-from seatwise.operators.csv_checks import accepted, check_lines, is_empty_line, rejected
-from seatwise.operators.relational import stack
-from seatwise.session import concurrently
-from seatwise.sources.files import read_parquet, write_parquet
+from seatwise.operators.csv_checks import (
+    QUARANTINE,
+    SKIPPED,
+    accepted,
+    is_empty_line,
+    judge_lines,
+    rejected,
+    typed_lines,
+)
+from seatwise.sources.files import read_parquet
 from seatwise.sources.folders import Journal, Location, output_folder
 from seatwise.sources.schemas import SOURCE_TABLES
 from seatwise.sources.text_lines import numbered, stream_csv_lines
 from seatwise.streaming.job import Pacing, StreamJob
 
-QUARANTINE, FILES = "quarantine", "files"
-
 
 class CsvIngest(StreamJob):
-    """Appends each micro-batch to a typed table per feed, the quarantine, and a list of the files seen.
+    """Appends each micro-batch to a typed table per feed and to the quarantine, in a single write.
 
-    A batch is one partition in every table, which a replay overwrites. The journal names the last batch
-    that is complete in all of them, and ``table`` reads no further.
+    The tables are the partitions ``destination=...`` within the batch's own partition, which a replay
+    overwrites. The journal names the last batch that is complete, and readers go no further.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -33,34 +36,32 @@ class CsvIngest(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.has_result() and batch_id <= self._journal.latest()["batch"]:
             return
-        lines = numbered(batch)
-
-        def append(name: str, rows: DataFrame) -> None:
-            write_parquet(rows, self.folder / name / f"batch={batch_id}")
-
-        checked = check_lines(lines)
-        outputs = {table.name: accepted(checked, table) for table in SOURCE_TABLES}
-        outputs[QUARANTINE] = rejected(checked)
-        outputs[FILES] = lines.groupBy("file_name", "feed").agg(F.count_if(is_empty_line()).alias("n_empty"))
-        concurrently(self.folder.spark, lambda output: append(*output), outputs.items())
-        schemas = {name: rows.schema.jsonValue() for name, rows in outputs.items()}
-        self._journal.append({"batch": batch_id, "schemas": schemas})
+        lines = typed_lines(judge_lines(numbered(batch)))
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("destination")
+        writer.parquet((self.folder / "lines" / f"batch={batch_id}").path)
+        self._journal.append({"batch": batch_id, "schema": lines.schema.jsonValue()})
 
     def has_result(self) -> bool:
         return len(self._journal) > 0
 
     def table(self, name: str) -> DataFrame:
-        """A feed's typed rows, the ``quarantine`` or the ``files``, from all complete batches."""
-        last = self._journal.latest()
-        rows = read_parquet(self.folder / name, StructType.fromJson(last["schemas"][name]).add("batch", "long"))
-        return rows.where(F.col("batch") <= last["batch"]).drop("batch")
+        """A feed's typed rows or the ``quarantine``, from all complete batches."""
+        feeds = {table.name: table for table in SOURCE_TABLES}
+        return rejected(self._lines()) if name == QUARANTINE else accepted(self._lines(), feeds[name])
 
     def result(self) -> DataFrame:
         """What became of each file's lines, counted in the stored tables."""
-        good = [self.table(table.name).select("file_name", F.lit(1).alias("n_accepted")) for table in SOURCE_TABLES]
-        bad = self.table(QUARANTINE).select("file_name", F.lit(1).alias("n_rejected"))
-        counts = [total(name).alias(name) for name in ("n_accepted", "n_rejected", "n_empty")]
-        return stack([*good, bad, self.table(FILES)]).groupBy("file_name").agg(F.max("feed").alias("feed"), *counts)
+        destination = F.col("destination")
+        return self._lines().groupBy("file_name", "feed").agg(
+            F.count_if(~destination.isin(QUARANTINE, SKIPPED)).alias("n_accepted"),
+            F.count_if(destination == QUARANTINE).alias("n_rejected"),
+            F.count_if(is_empty_line()).alias("n_empty"),
+        )
+
+    def _lines(self) -> DataFrame:
+        last = self._journal.latest()
+        rows = read_parquet(self.folder / "lines", StructType.fromJson(last["schema"]).add("batch", "long"))
+        return rows.where(F.col("batch") <= last["batch"])
 
 
 def stream_csv_ingest(

@@ -127,6 +127,16 @@ def test_an_export_scores_like_its_source(spark, awkward_dir, awkward, tmp_path)
     assert_matches(load_health(spark, str(tmp_path), DEFAULTS), awkward["features_health"])
 
 
+def test_a_misnamed_file_is_quarantined_and_counted(spark, tmp_path):
+    (tmp_path / DROPS).mkdir()
+    for name in ("usage_monthly.csv", "usage_monthly_2.csv", "usage_monthly.CSV.bak"):
+        (tmp_path / DROPS / name).write_text(f"{header_of(USAGE)}\nA,2025-01-01,1,1,1,1\n")
+    reasons = {row.file_name: row.reason for row in JOBS["csv_quarantine"](spark, str(tmp_path)).collect()}
+    assert reasons == {"usage_monthly_2.csv": "unknown_feed", "usage_monthly.CSV.bak": "unknown_feed"}
+    files = by_key(JOBS["stream_csv_ingest"](spark, str(tmp_path)), "file_name")
+    assert {name for name, row in files.items() if row.n_rejected} == set(reasons) and len(files) == 3
+
+
 def test_raw_files_are_numbered_across_blocks(spark, tmp_path):
     files = {
         "one/usage_monthly.csv": (USAGE, [f"line {number}" * (number % 4) for number in range(1, 3000)]),

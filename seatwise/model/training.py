@@ -60,8 +60,7 @@ class Cells:
         )
         table = checkpointed(counted)
         tallies = table.groupBy("group", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cells")).collect()
-        # Sorted, so that a task adds its cells up in the same order however the accounts were laid out.
-        return cls(table.coalesce(_n_tasks(tallies)).sortWithinPartitions(keys), features, tallies)
+        return cls(laid_out(table, keys, sum(tally.cells for tally in tallies)), features, tallies)
 
     @property
     def groups(self) -> set[Hashable]:
@@ -108,7 +107,7 @@ class Cells:
         examples = (
             self.table.select("label", weight.alias("weight"), values.alias("features"))
             .unionByName(_anchor(self.table.sparkSession, scaling, rules.c_value))
-            .coalesce(_n_tasks(self.tallies))
+            .coalesce(_n_tasks(sum(tally.cells for tally in self.tallies)))
             .withColumn("features", array_to_vector(F.col("features")))
         )
         fitted = LogisticRegression(
@@ -123,9 +122,19 @@ class Cells:
         return ChurnModel(scaling, coefficients, fitted.intercept)
 
 
-def _n_tasks(tallies: Sequence[Row]) -> int:
+def laid_out(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Give stored rows a task and an order that depend only on their unique keys, and not on the cluster.
+
+    MLlib adds up and draws at random by position, so a fit repeats only if the positions do.
+    """
+    if _n_tasks(n_rows) == 1:
+        return rows.coalesce(1).sortWithinPartitions(*keys)
+    return checkpointed(rows.repartition(_n_tasks(n_rows), *keys).sortWithinPartitions(*keys))
+
+
+def _n_tasks(n_rows: int) -> int:
     """Every optimiser step is a job of its own, so tasks must be large enough to be worth starting."""
-    return sum(tally.cells for tally in tallies) // CELLS_PER_TASK + 1
+    return n_rows // CELLS_PER_TASK + 1
 
 
 def _anchor(spark: SparkSession, scaling: Scaling, c_value: float) -> DataFrame:
@@ -169,15 +178,19 @@ def scaling_for(cells: Cells, rules: ModelRules) -> Scaling:
     return (cells.without(TEST_FOLD) if rules.scale_on_training_rows else cells).scaling()
 
 
-def train(health: DataFrame, rules: ModelRules = ModelRules(), split: Split | None = None) -> Trained:
+def train(
+    health: DataFrame, rules: ModelRules = ModelRules(), split: Split | None = None, fitted: ChurnModel | None = None
+) -> Trained:
     """Train the churn model, on a ``split`` of the same accounts if one has been drawn already.
 
     The features are read once, so ``health`` may be a lazy plan: drawing the split asks it only for ids
-    and labels, which Spark answers from the account table without touching the feeds.
+    and labels, which Spark answers from the account table without touching the feeds. A model that was
+    ``fitted`` on these accounts under these rules before is taken as it is.
     """
     split = split or draw_split(health, rules)
     cells = Cells.of(health, rules.features, group=split.fold(), amounts=["mrr"])
-    return Trained(health, split, cells, cells.without(TEST_FOLD).fit(scaling_for(cells, rules), rules), rules)
+    model = fitted or cells.without(TEST_FOLD).fit(scaling_for(cells, rules), rules)
+    return Trained(health, split, cells, model, rules)
 
 
 def fit_per_group(health: DataFrame, column: str, values: Collection[str], rules: ModelRules) -> DataFrame:

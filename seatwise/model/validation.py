@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,17 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.errors import MissingClassError
+from seatwise.functions.logic import literal_map
 from seatwise.model.churn_model import INTERCEPT, probability_under
-from seatwise.model.split import TEST_FOLD, draw_split
-from seatwise.model.training import Cells, scaling_for
+from seatwise.model.split import TEST_FOLD, balanced_weights, draw_split
+from seatwise.model.training import Cells, laid_out, scaling_for
 from seatwise.operators.ranking import roc_auc
 from seatwise.operators.relational import as_rows, top_rows
-from seatwise.session import concurrently, small_table, together
+from seatwise.session import checkpointed, concurrently, small_table, together
 from seatwise.settings import ModelRules
 
 IN_USE = "logistic_in_use"
 
 _FOREST_TREES, _FOREST_DEPTH = 40, 6
+# The forest's weights are multiples of this, so that their sums are exact in any order and tied splits stay tied.
+_WEIGHT_UNIT = 2.0**-12
 
 
 def cross_validate(health: DataFrame, c_values: Sequence[float], n_folds: int, rules: ModelRules) -> DataFrame:
@@ -66,16 +70,18 @@ def compare_models(health: DataFrame, candidates: Sequence[str], rules: ModelRul
     """The held-out AUC of the churn model beside that of simpler and richer rivals, on one and the same split.
 
     The rivals are the health score alone, and a logistic regression and a random forest on all
-    ``candidates``. ``auc_gain`` is what each would add to the model in use.
+    ``candidates``. All are trained with balanced classes. ``auc_gain`` is what each would add to the model in use.
     """
     spark, features = health.sparkSession, list(dict.fromkeys([*rules.features, *candidates, "health_score"]))
-    cells = Cells.of(health, features, group=draw_split(health, rules).fold())
+    accounts = checkpointed(health.select("company_id", "is_churned", *features))
+    split = draw_split(accounts, rules)
+    cells = Cells.of(accounts, features, group=split.fold())
     training, scaling = cells.without(TEST_FOLD), scaling_for(cells, rules)
     in_use, with_all, forest = together(
         spark,
         lambda: training.fit(scaling.of(rules.features), rules),
         lambda: training.fit(scaling.of(candidates), rules),
-        lambda: _forest(candidates, rules.seed).fit(training.table),
+        lambda: _fit_forest(accounts.where(~split.is_test()), training.class_sizes, candidates, rules.seed),
     )
     rivals = {
         "health_score": (["health_score"], 1 - F.col("health_score") / 100),
@@ -91,6 +97,12 @@ def compare_models(health: DataFrame, candidates: Sequence[str], rules: ModelRul
     return ranked.withColumn("auc_gain", F.col("roc_auc") - auc_in_use)
 
 
-def _forest(features: Sequence[str], seed: int) -> Pipeline:
-    trees = RandomForestClassifier(weightCol="n", numTrees=_FOREST_TREES, maxDepth=_FOREST_DEPTH, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), trees])
+def _fit_forest(accounts: DataFrame, sizes: Counter[int], features: Sequence[str], seed: int) -> PipelineModel:
+    """Trees draw accounts rather than cells, or all accounts of a cell would be in or out of a tree together."""
+    weights = {label: round(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT for label, weight in balanced_weights(sizes).items()}
+    weight = literal_map(weights)[F.col("is_churned")].cast("double")
+    trees = RandomForestClassifier(
+        labelCol="is_churned", weightCol="weight", numTrees=_FOREST_TREES, maxDepth=_FOREST_DEPTH, seed=seed
+    )
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), trees])
+    return pipeline.fit(laid_out(accounts, ["company_id"], sizes.total()).withColumn("weight", weight))

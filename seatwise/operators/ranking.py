@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RISK_BANDS = 65_536
+RISKS_PER_BAND = 1024
 
 
 def roc_auc(
@@ -15,9 +15,9 @@ def roc_auc(
 ) -> DataFrame:
     """The exact area under the ROC curve as ``roc_auc``, per group; null if an outcome is absent.
 
-    That is the share of positive-negative pairs in which the positive has the higher ``risk``, a value
-    from 0 to 1, with ties counting half. No pairs are formed and nothing is sorted globally: equal risks
-    are counted together, wins are counted within narrow bands of risk, and then between the bands.
+    That is the share of positive-negative pairs in which the positive has the higher ``risk``, with ties
+    counting half. No pairs are formed and no task sorts all risks: equal risks are counted together, wins
+    are counted within bands of neighbouring risks, and then between the bands.
     """
     n = (F.lit(1) if weight is None else weight).cast("double")
     positives, negatives = F.col("positives"), F.col("negatives")
@@ -25,11 +25,20 @@ def roc_auc(
         F.sum(F.when(outcome, n).otherwise(0.0)).alias("positives"),
         F.sum(F.when(outcome, 0.0).otherwise(n)).alias("negatives"),
     )
-    tied = tied.withColumns({"wins": positives * negatives / 2, "band": F.floor(F.col("risk") * _RISK_BANDS)})
+    tied = with_bands(tied.withColumn("wins", positives * negatives / 2), [*by, "risk"])
     overall = _pool(_pool(tied, [*by, "band"], "risk"), by, "band")
     return overall.select(*by, F.try_divide("wins", positives * negatives).alias("roc_auc"))
 
 
+def with_bands(distinct: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``band`` that rises with ``order`` and holds at most ``RISKS_PER_BAND`` rows, however they crowd.
+
+    Range partitioning takes its edges from a sample of the values, and row ids rise across its partitions.
+    """
+    ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("band", F.call_function("div", F.monotonically_increasing_id(), F.lit(RISKS_PER_BAND)))
+
+
 def _pool(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ordered parts: each keeps its own wins, and its positives beat all earlier negatives."""
     beaten = F.sum("negatives").over(Window.partitionBy(*keys).orderBy(order)) - F.col("negatives")

@@ -18,15 +18,16 @@ from seatwise.model.split import TEST_FOLD, draw_split, held_out_quotas
 from seatwise.model.training import fit_per_group, train
 from seatwise.model.validation import IN_USE, compare_models
 from seatwise.operators.accounts import is_active
-from seatwise.operators.ranking import roc_auc
+from seatwise.operators.ranking import roc_auc, with_bands
 from seatwise.plans.diagnostics import (
     COMPANY_SIZES,
     churn_cross_validation,
     churn_drivers_by_size,
     churn_model_comparison,
 )
-from seatwise.plans.modelling import MODEL_REPORT, churn_model_report, store_model, stored_model
+from seatwise.plans.modelling import MODEL_REPORT, churn_model_report
 from seatwise.plans.stages import load_health
+from seatwise.plans.stored_model import store_model, stored_model
 from seatwise.session import small_table
 from seatwise.settings import DEFAULTS, ModelRules
 from seatwise.sources.folders import Location
@@ -264,3 +265,20 @@ def test_the_forest_wins_where_risk_is_not_linear(spark):
     assert result["random_forest"].roc_auc > 0.99
     assert result[IN_USE].roc_auc < 0.6
     assert result["random_forest"].model_rank == 1
+
+
+def test_the_comparison_is_the_same_for_any_layout_with_several_tasks(spark, cluster_like, awkward_dir, monkeypatch):
+    monkeypatch.setattr("seatwise.model.training.CELLS_PER_TASK", 40)
+    one, other = (churn_model_comparison(session, awkward_dir).collect() for session in (spark, cluster_like))
+    assert one == other
+
+
+def test_crowded_risks_spread_over_many_bands_and_the_auc_stays_exact(cluster_like, monkeypatch):
+    monkeypatch.setattr("seatwise.operators.ranking.RISKS_PER_BAND", 16)
+    risk, leaves = 0.5 + F.col("id") % 900 * 1e-9, F.pmod(F.xxhash64("id"), 2000) < F.col("id") % 900
+    rows = cluster_like.range(2000).select(risk.alias("risk"), flag(leaves).alias("label"))
+    bands = with_bands(rows.select("risk").distinct(), ["risk"]).groupBy("band").count()
+    assert max(size for _, size in bands.collect()) <= 16
+    local = rows.toPandas()
+    area = roc_auc(rows, F.col("risk"), F.col("label") == 1).first().roc_auc
+    assert area == pytest.approx(pairwise_auc(local.risk.to_numpy(), local.label.to_numpy()), abs=1e-12)

@@ -59,3 +59,12 @@ def purpose_of(job: Job) -> str:
 
 
 JOBS = {job.__name__: job for modules in TOPICS.values() for module in modules for job in jobs_in(module)}
+
+# The jobs that carry on from what an earlier run left in their output folder.
+KEEPING_STATE = {
+    incremental.incremental_health_refresh,
+    updates.merge_monthly_facts,
+    updates.upsert_companies,
+    updates.account_version_history,
+    *(job for module in TOPICS["Streaming"] for job in jobs_in(module)),
+}

@@ -9,7 +9,7 @@ import tomllib
 from collections.abc import Sequence
 from typing import Any
 
-from seatwise.catalog import JOBS, TOPICS, Job, jobs_in, purpose_of
+from seatwise.catalog import JOBS, KEEPING_STATE, TOPICS, Job, jobs_in, purpose_of
 from seatwise.errors import JobError
 from seatwise.session import build_session
 from seatwise.settings import Settings
@@ -44,6 +44,8 @@ def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None
         inspect.signature(job).bind(None, arguments.input, **options)
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"{arguments.job}: {error}")
+    if job in KEEPING_STATE and not arguments.output:
+        parser.error(f"{arguments.job} keeps state between runs; name its folder with --output")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("seatwise").setLevel(logging.INFO)

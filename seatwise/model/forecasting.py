@@ -15,9 +15,10 @@ from seatwise.functions.aggregates import total
 from seatwise.functions.logic import flag
 from seatwise.functions.numeric import annual
 from seatwise.model.training import Cells
+from seatwise.operators.expansion import NOT_READY, with_actions
 from seatwise.operators.history import health_as_of
 from seatwise.operators.lifecycle import leaves_in, leaves_within
-from seatwise.settings import ModelRules, Settings
+from seatwise.settings import ExpansionRules, ModelRules, Settings
 
 
 def snapshot(companies: DataFrame, months: DataFrame, as_of: date, horizon: int, settings: Settings) -> DataFrame:
@@ -41,6 +42,22 @@ def forecast(earlier: DataFrame, later: DataFrame, rules: ModelRules, balanced:
     return later.withColumn("probability", cells.fit(cells.scaling(), rules, balanced).probability())
 
 
+def upsell_outlook(accounts: DataFrame, rules: ExpansionRules) -> DataFrame:
+    """The expansion score and flag that a forecast snapshot gives; no score without a ``probability``.
+
+    Nobody in a snapshot has left yet, whatever today's label says.
+    """
+    probability = F.col("probability")
+    return with_actions(accounts.withColumn("is_churned", F.lit(0)), probability, rules).select(
+        "company_id",
+        "seats_licensed",
+        "health_score",
+        probability,
+        F.when(probability.isNotNull(), F.col("expansion_score")).alias("expansion_score"),
+        F.when(probability.isNotNull(), F.col("expansion_flag")).otherwise(NOT_READY).alias("expansion_flag"),
+    )
+
+
 def expected_losses(accounts: DataFrame) -> DataFrame:
     """Per health segment, the leavers and lost revenue that the accounts' ``probability`` implies.
 

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import exact_mean, rounded_mean, score_spread, total
-from seatwise.functions.logic import name_of_greatest
+from seatwise.functions.logic import literal_map, name_of_greatest
 from seatwise.functions.numeric import annual, round_even
 from seatwise.operators.accounts import EDIT_ORDER, has_churned, is_active, latest_edits, update_by_key
 from seatwise.operators.expansion import QUADRANTS, components, is_ready
 from seatwise.operators.health import SEGMENTS, is_at_risk, weakest_dimension
-from seatwise.operators.relational import stack, top_rows
+from seatwise.operators.relational import named, stack, top_rows
 from seatwise.session import small_table
 from seatwise.settings import ExpansionRules
 
+# What the contributions of the usual features are called. Any other feature keeps its own name.
+_SHORT_NAMES = {"seat_utilization": "utilization", "avg_resolution_hours": "resolution", "avg_payment_delay": "delay"}
+
 
 def overview(final: DataFrame) -> DataFrame:
     """The headline figures in one row."""
@@ -82,6 +85,32 @@ def riskiest_accounts(final: DataFrame, contributions: Mapping[str, Column], lim
     )
 
 
+def explanations(final: DataFrame, baseline: float, contributions: Mapping[str, Column]) -> DataFrame:
+    """Every active account's log-odds of churning, as the ``baseline`` plus what each feature adds.
+
+    Each row also gives the active accounts and revenue of its quadrant. Those four totals are computed first
+    and looked up, so the accounts are never shuffled by quadrant.
+    """
+    active, quadrant = final.where(is_active()), F.col("action_quadrant")
+    quadrants = by_quadrant(active).collect()
+    totals = {
+        name: literal_map({row.action_quadrant: row[figure] for row in quadrants})[quadrant].cast("long")
+        for name, figure in {"quadrant_accounts": "n_companies", "quadrant_mrr": "total_mrr"}.items()
+    }
+    return active.select(
+        "company_id",
+        "mrr",
+        "health_score",
+        *contributions,
+        "churn_probability",
+        F.lit(baseline).alias("baseline"),
+        *[part.alias(f"{_SHORT_NAMES.get(name, name)}_contribution") for name, part in contributions.items()],
+        name_of_greatest(contributions).alias("reason"),
+        quadrant,
+        *named(totals),
+    )
+
+
 def upsell_targets(final: DataFrame, limit: int) -> DataFrame:
     """The ready accounts with the best expansion scores, larger ones first among equals."""
     order = [F.desc("expansion_score"), F.desc("mrr"), F.asc("company_id")]
@@ -118,29 +147,33 @@ def contact_list(final: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def outcomes(final: DataFrame, edits: DataFrame) -> DataFrame:
+def outcomes(final: DataFrame, companies: DataFrame, edits: DataFrame) -> DataFrame:
     """What became of the active accounts under each kind of advice, going by their ``edits`` since.
 
-    Revenue of an account that has left counts as 0, like revenue that is missing.
+    An account that has left pays 0. Revenue is compared only where it is known both before and after, which
+    takes ``companies``, since the final table shows unknown revenue as 0. The rest is ``n_unknown_revenue``.
     """
-    advised = final.where(is_active()).withColumn("starting_mrr", F.col("mrr"))
+    advice = final.where(is_active()).select("company_id", "action_quadrant", "expansion_flag")
+    advised = advice.join(companies, "company_id").withColumn("before", F.col("mrr"))
     changes = latest_edits(edits.select("company_id", "is_churned", "mrr", *EDIT_ORDER))
-    growth = F.when(is_active(), F.zeroifnull("mrr") - F.col("starting_mrr"))
+    growth = F.col("after") - F.col("before")
     rates = {
         "churn_rate": F.col("n_left") / F.col("n_accounts"),
-        "upsell_rate": F.col("n_grown") / F.col("n_accounts"),
+        "upsell_rate": F.try_divide("n_grown", F.col("n_accounts") - F.col("n_unknown_revenue")),
         "net_retention": F.try_divide("current_mrr", "starting_mrr"),
     }
     return (
         update_by_key(advised, changes, ["is_churned", "mrr"])
+        .withColumn("after", F.when(is_active(), F.col("mrr")).otherwise(0))
         .groupBy("action_quadrant", "expansion_flag")
         .agg(
             F.count("*").alias("n_accounts"),
             F.count_if(has_churned()).alias("n_left"),
-            F.count_if(growth > 0).alias("n_grown"),
-            F.count_if(growth < 0).alias("n_shrunk"),
-            total("starting_mrr").alias("starting_mrr"),
-            total("mrr", is_active()).alias("current_mrr"),
+            F.count_if(is_active() & (growth > 0)).alias("n_grown"),
+            F.count_if(is_active() & (growth < 0)).alias("n_shrunk"),
+            F.count_if(growth.isNull()).alias("n_unknown_revenue"),
+            total("before", growth.isNotNull()).alias("starting_mrr"),
+            total("after", growth.isNotNull()).alias("current_mrr"),
         )
         .withColumns(rates)
     )

@@ -6,7 +6,7 @@ long ago is judged on its own final months.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cache
 
@@ -27,12 +27,17 @@ def recent_months(months: DataFrame, n: int) -> DataFrame:
 
     Feeds have their own gaps, so a month that is recent for only some of them has the others blanked.
     """
+    return recent_within(months.repartition("company_id"), n, [])
+
+
+def recent_within(months: DataFrame, n: int, within: Sequence[str]) -> DataFrame:
+    """``recent_months`` of each view of an account that the columns ``within`` tell apart."""
     feeds = feeds_in(months)
     # Ids all start alike, which makes them slow to sort. Leading with their hash settles most comparisons.
-    account = Window.partitionBy(F.xxhash64("company_id"), "company_id")
+    account = Window.partitionBy(F.xxhash64("company_id"), "company_id", *within)
     newer = account.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
     recency = {_recency(feed): F.count(feed.version).over(newer) for feed in feeds}
-    numbered = months.repartition("company_id").withColumns(recency)
+    numbered = months.withColumns(recency)
     blanked = {name: _if_recent(name, feed, n) for feed in feeds for name in (*measures_in(months, feed), feed.version)}
     return numbered.where(any_of(F.col(name) <= n for name in recency)).withColumns(blanked)
 
@@ -60,10 +65,10 @@ def activity(feed: Feed) -> Mapping[str, Column]:
     return {"avg_payment_delay": F.avg("payment_delay_days"), "payment_failures": F.sum("payment_failed")}
 
 
-def summarize_activity(recent: DataFrame, *more: Column) -> DataFrame:
+def summarize_activity(recent: DataFrame, *more: Column, within: Sequence[str] = ()) -> DataFrame:
     """One row per id with the ``activity`` of every feed. It reuses the shuffle of ``recent_months``."""
     aggregates = [column for feed in feeds_in(recent) for column in named(activity(feed))]
-    return recent.groupBy("company_id").agg(*aggregates, *more)
+    return recent.groupBy("company_id", *within).agg(*aggregates, *more)
 
 
 def rolling_activity(months: DataFrame, n: int) -> DataFrame:
@@ -120,21 +125,35 @@ def billing_summary(months: DataFrame, n: int) -> DataFrame:
 
 
 def coverage(companies: DataFrame, months: DataFrame, n: int, as_of: date) -> DataFrame:
-    """How much data each account's features rest on: the months taken from each feed, and a ``verdict``.
+    """How much evidence each account's features rest on, feed by feed, and a ``verdict``.
 
-    The verdict is the first that applies of ``blind`` (some feed has nothing), ``stale`` (some feed has
-    nothing for the ``n`` months up to ``as_of``), ``thin`` (some feed has under ``n`` months) and ``full``.
+    Of the ``n`` latest months that the score takes from a feed, only those with all scored measures count.
+    ``<topic>_months_behind`` is the age of the newest of them; null if there is none. The verdict is the first
+    that applies of ``blind`` (some feed has none), ``stale`` (some feed is ``n`` months behind ``as_of``),
+    ``thin`` (some feed has under ``n``) and ``full``.
     """
-    taken = {f"{feed.topic}_months": F.count(feed.version).cast("int") for feed in FEEDS}
-    oldest_feed = F.least(*[F.max(F.when(delivered(feed), F.col("month"))) for feed in FEEDS])
-    behind = F.greatest(months_apart(oldest_feed, F.lit(as_of)), F.lit(0)).alias("months_behind")
-    basis = recent_months(months, n).groupBy("company_id").agg(*named(taken), behind)
+    taken = {f"{feed.topic}_months": F.count_if(_is_usable(feed)).cast("int") for feed in FEEDS}
+    age = F.greatest(months_apart(F.col("month"), F.lit(as_of)), F.lit(0))
+    behind = {f"{feed.topic}_months_behind": F.min(F.when(_is_usable(feed), age)) for feed in FEEDS}
+    basis = recent_months(months, n).groupBy("company_id").agg(*named(taken), *named(behind))
     fewest = F.least(*taken)
-    verdict = F.when(fewest == 0, "blind").when(F.col("months_behind") >= n, "stale").when(fewest < n, "thin")
+    verdict = F.when(fewest == 0, "blind").when(F.greatest(*behind) >= n, "stale").when(fewest < n, "thin")
     accounts = companies.select("company_id").join(basis, "company_id", "left").fillna(0, list(taken))
     return accounts.withColumn("verdict", verdict.otherwise("full"))
 
 
+def _is_usable(feed: Feed) -> Column:
+    """Whether a month has every measure of the feed that the score reads. Without tickets, none is resolved."""
+
+    def known(first: str, second: str) -> Column:
+        return F.isnotnull(first) & F.isnotnull(second)
+
+    if feed is SUPPORT:
+        tickets = F.col("tickets_raised")
+        return (tickets == 0) | ((tickets > 0) & known("avg_resolution_hours", "tickets_breached_sla"))
+    return known("active_users", "features_used") if feed is USAGE else known("payment_delay_days", "payment_failed")
+
+
 @cache
 def _features() -> Mapping[str, Column]:
     as_summarized = ("avg_features_used", "avg_resolution_hours", "avg_payment_delay", "payment_failures")

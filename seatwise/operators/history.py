@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -14,7 +15,7 @@ from seatwise.functions.months import months_apart, steps_through
 from seatwise.functions.numeric import round_even
 from seatwise.operators.accounts import is_active
 from seatwise.operators.deliveries import latest_versions
-from seatwise.operators.features import rolling_activity, with_features
+from seatwise.operators.features import recent_within, rolling_activity, summarize_activity, with_features
 from seatwise.operators.health import DIMENSIONS, SEGMENTS, health_table, is_at_risk, with_health
 from seatwise.operators.lifecycle import final_month, leaves_in, leaves_within, with_lifetime
 from seatwise.operators.relational import stack
@@ -56,6 +57,20 @@ def health_history(companies: DataFrame, deliveries: DataFrame, rules: HealthRul
     )
 
 
+def health_in_months(
+    companies: DataFrame, months: DataFrame, as_of: Sequence[date], rules: HealthRules, calendar: Calendar
+) -> DataFrame:
+    """The rows of ``health_history`` for a few months, without scoring any other."""
+    accounts, view = with_lifetime(companies, calendar), F.col("as_of")
+    # A row with only an id gives an account without deliveries something to be scored on.
+    by_account = stack([months, accounts.select("company_id")]).repartition("company_id")
+    views = by_account.withColumn("as_of", F.explode(F.lit(list(as_of))))
+    known = views.where(F.isnull("month") | (F.col("month") <= view))
+    summary = summarize_activity(recent_within(known, rules.recent_months, ["as_of"]), within=["as_of"])
+    alive = summary.join(accounts, "company_id").where(view.between(F.col("signup_date"), F.col("final_month")))
+    return with_health(with_features(alive), rules).withColumnRenamed("as_of", "month")
+
+
 def score_changes(history: DataFrame, month: date, weights: HealthWeights) -> DataFrame:
     """How each account's score moved into ``month``, and the points that each dimension contributed.
 

@@ -92,19 +92,31 @@ def survival(companies: DataFrame, category: str, calendar: Calendar) -> DataFra
     """The Kaplan-Meier share of accounts that outlast each age, for every value of ``category``.
 
     Accounts that are still active count only up to their present age, so a group with many young accounts
-    does not look more loyal than it is.
+    does not look more loyal than it is. A leaver without a ``churn_month`` left at an unknown age, and would
+    pass for a survivor. It is kept out of the curve, and counted in its category's ``n_undated_leavers``.
     """
     signup, age, last_age = F.col("signup_date"), F.col("months_since_signup"), F.col("last_age")
+    undated = has_churned() & F.isnull("churn_month")
     lives = (
         with_lifetime(companies.dropna(subset=category), calendar)
         .groupBy(category, months_apart(signup, F.col("final_month")).alias("last_age"))
-        .agg(F.count("*").alias("n"), F.count_if(leaves_in(F.col("final_month"))).alias("leavers"))
+        .agg(
+            F.count_if(~undated).alias("n"),
+            F.count_if(leaves_in(F.col("final_month"))).alias("leavers"),
+            F.count_if(undated).alias("undated"),
+        )
     )
     so_far = Window.partitionBy(category).orderBy(age)
     return (
         lives.withColumn("months_since_signup", F.explode(F.sequence(F.lit(0), last_age)))
         .groupBy(category, age)
-        .agg(total("n").alias("n_observed"), total("leavers", age == last_age).alias("n_leaving"))
+        .agg(
+            total("n").alias("n_observed"),
+            total("leavers", age == last_age).alias("n_leaving"),
+            total("undated").alias("n_undated_leavers"),
+        )
+        .withColumn("n_undated_leavers", F.max("n_undated_leavers").over(so_far))
+        .where(F.col("n_observed") > 0)
         .withColumn("hazard", F.col("n_leaving") / F.col("n_observed"))
         .withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
     )

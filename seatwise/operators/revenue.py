@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,27 @@ def retention(revenue: DataFrame, calendar: Calendar, span: int) -> DataFrame:
     )
 
 
+def before_and_after(revenue: DataFrame, earlier: date, later: date) -> DataFrame:
+    """``revenue_before`` and ``revenue_after`` of the accounts that have revenue in either month."""
+    month = F.col("month")
+    both = revenue.where(month.isin(earlier, later)).groupBy("company_id")
+    return both.agg(
+        total("closing", month == earlier).alias("revenue_before"),
+        total("closing", month == later).alias("revenue_after"),
+    )
+
+
+def growth_by(accounts: DataFrame, group: str) -> DataFrame:
+    """Per group of the accounts that paid before: how their revenue grew in sum, and the share that pay more."""
+    before, after = F.col("revenue_before"), F.col("revenue_after")
+    paying = accounts.where(before > 0).groupBy(group)
+    return paying.agg(
+        F.count("*").alias("n_accounts"),
+        (F.sum(after) / F.sum(before) - 1).alias("group_growth"),
+        (F.count_if(after > before) / F.count("*")).alias("group_grown_share"),
+    )
+
+
 def _over_calendar(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows within the calendar, plus a blank row for each month so that no month goes missing."""
     within = rows.where(F.col("month").between(calendar.first_month, calendar.last_month))

@@ -9,11 +9,17 @@ from seatwise.operators.accounts import is_active
 from seatwise.operators.features import recent_usage
 from seatwise.operators.health import DIMENSIONS
 from seatwise.operators.seats import seat_gaps
-from seatwise.plans.stages import final_table, load_companies, load_final, load_months, load_trained
+from seatwise.plans.stages import load_companies, load_explained, load_final, load_months
+from seatwise.plans.text_reports import publish_summaries
 from seatwise.settings import DEFAULTS, Settings
+from seatwise.sources.files import write_parquet
+from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import read_table
 from seatwise.sources.schemas import COMPANY_UPDATES, USAGE
 
+EXPLANATIONS_TABLE = "account_explanations.parquet"
+QUADRANT_REPORT = "active_quadrants_report.txt"
+
 
 def executive_overview(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give mean health, churn, revenue at risk and upsell revenue in one row."""
@@ -30,9 +36,15 @@ def expansion_summary(spark: SparkSession, input_dir: str, *, settings: Settings
     return action_reports.upsell_summary(load_final(spark, input_dir, settings))
 
 
-def quadrant_summary(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the accounts, revenue and churn in each action quadrant."""
-    return action_reports.by_quadrant(load_final(spark, input_dir, settings))
+def quadrant_summary(
+    spark: SparkSession, input_dir: str, *, active_only: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show the accounts, revenue and churn in each action quadrant.
+
+    With ``active_only``, accounts that have left are not counted, so the revenue is what can still be kept.
+    """
+    final = load_final(spark, input_dir, settings)
+    return action_reports.by_quadrant(final.where(is_active()) if active_only else final)
 
 
 def probability_by_segment(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,9 +54,21 @@ def probability_by_segment(spark: SparkSession, input_dir: str, *, settings: Set
 
 def churn_risk_reasons(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the active accounts most likely to churn, each with its main reason."""
-    trained = load_trained(spark, input_dir, settings)
-    final, limit = final_table(trained, settings), settings.lists.riskiest_accounts
-    return action_reports.riskiest_accounts(final, trained.model.contributions(), limit)
+    final, model = load_explained(spark, input_dir, settings)
+    return action_reports.riskiest_accounts(final, model.contributions(), settings.lists.riskiest_accounts)
+
+
+def active_account_explanations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store what each feature adds to every active account's churn risk, and report the quadrants without leavers."""
+    folder = output_folder(spark, input_dir, output_dir)
+    final, model = load_explained(spark, input_dir, settings)
+    explained = action_reports.explanations(final, model.intercept, model.contributions())
+    stored = write_parquet(explained, folder / EXPLANATIONS_TABLE)
+    quadrants = stored.select("action_quadrant", "quadrant_accounts", "quadrant_mrr").distinct()
+    publish_summaries({"Active accounts by quadrant": quadrants.orderBy("action_quadrant")}, folder / QUADRANT_REPORT)
+    return stored
 
 
 def expansion_targets(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +86,7 @@ def account_action_list(spark: SparkSession, input_dir: str, *, settings: Settin
 def action_outcomes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the quadrants and upsell flags against what came next: who left, grew or shrank in later edits."""
     edits = read_table(spark, input_dir, COMPANY_UPDATES)
-    return action_reports.outcomes(load_final(spark, input_dir, settings), edits)
+    return action_reports.outcomes(load_final(spark, input_dir, settings), load_companies(spark, input_dir), edits)
 
 
 def seat_adjustments(

@@ -10,11 +10,12 @@ from seatwise.model.training import Trained
 from seatwise.operators import action_reports, health_reports
 from seatwise.operators.accounts import churn_by_category
 from seatwise.operators.relational import stack
-from seatwise.plans.stages import final_table, load_health, train_keeping_accounts
+from seatwise.plans.stages import final_table, is_stored, load_final, load_trained
 from seatwise.session import concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import write_parquet
 from seatwise.sources.folders import Journal, Location, fresh_name, output_folder
+from seatwise.sources.schemas import FEATURES_FINAL, FEATURES_HEALTH
 
 DASHBOARD = "dashboard"
 
@@ -29,8 +30,10 @@ def dashboard_dataset_refresh(
     """
     folder = output_folder(spark, input_dir, output_dir) / DASHBOARD
     release = fresh_name("release")
-    trained = train_keeping_accounts(load_health(spark, input_dir, settings), settings)
-    final = write_parquet(final_table(trained, settings), folder / release / "features_final")
+    trained = load_trained(spark, input_dir, settings, *FEATURES_HEALTH.columns)
+    from_run = is_stored(spark, input_dir, FEATURES_FINAL)
+    accounts = load_final(spark, input_dir, settings) if from_run else final_table(trained, settings)
+    final = write_parquet(accounts, folder / release / "features_final")
 
     def store(entry: tuple[str, str, DataFrame]) -> DataFrame:
         page, name, table = entry
@@ -67,6 +70,7 @@ def _pages(final: DataFrame, trained: Trained, settings: Settings) -> dict[str,
         },
         "churn_risk": {
             "churn_risk_reasons": riskiest,
+            "active_account_explanations": action_reports.explanations(final, model.intercept, model.contributions()),
             "churn_drivers": model.importance(final.sparkSession),
             "churn_model_metrics": evaluation.metrics(trained.held_out(), settings.model.target_auc),
             "churn_by_tier_and_size": churn_by_category(final, ["plan_tier", "company_size"]),

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.model.forecasting import expected_losses, forecast, snapshot
+from seatwise.model.forecasting import expected_losses, forecast, snapshot, upsell_outlook
+from seatwise.operators import revenue
 from seatwise.operators.accounts import is_active
+from seatwise.operators.agreements import with_seats_as_of
+from seatwise.operators.expansion import ACTION_INPUTS
+from seatwise.operators.health import health_table
 from seatwise.operators.ranking import roc_auc
 from seatwise.plans.stages import load_companies, load_months
 from seatwise.plans.text_reports import publish_summaries
 from seatwise.session import checkpointed, concurrently
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.folders import output_folder
+from seatwise.sources.schemas import BILLING, PLAN_HISTORY
 
 BACKTEST_REPORT = "backtest_report.txt"
+EXPANSION_REPORT = "expansion_backtest_report.txt"
 
 
 def churn_forecast_backtest(
@@ -50,9 +56,45 @@ def expected_churn_loss(
     """Estimate the accounts and revenue that each health segment will lose in the next ``horizon`` months.
 
     The everyday probabilities are inflated by class balancing and by hindsight, so they cannot be budgeted
-    with. This model learns without either, from the last period whose outcome is known.
+    with. This model learns without either, from the last period whose outcome is known. It is applied to
+    every active account of the health table, so the segments add up to the active portfolio.
     """
-    companies, months, calendar = load_companies(spark, input_dir), load_months(spark, input_dir), settings.calendar
-    earlier = snapshot(companies, months, calendar.month(-horizon), horizon, settings)
-    today = snapshot(companies.where(is_active()), months, calendar.last_month, horizon, settings)
+    companies, months = load_companies(spark, input_dir), load_months(spark, input_dir)
+    earlier = snapshot(companies, months, settings.calendar.month(-horizon), horizon, settings)
+    today = health_table(companies.where(is_active()), months, settings.health)
     return expected_losses(forecast(earlier, today, settings.model, balanced=False))
+
+
+def expansion_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: int = 6,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Flag the upsell targets of ``horizon`` months ago, and see whether their invoices then outgrew the others'.
+
+    Scores, seats and the churn model are as they stood in that month. Returns each account of that time with
+    its revenue then and now, and reports the growth of the ready accounts beside that of the rest.
+    """
+    folder, calendar = output_folder(spark, input_dir, output_dir), settings.calendar
+    companies, months = load_companies(spark, input_dir), load_months(spark, input_dir)
+    plans, flagged_in = load_months(spark, input_dir, PLAN_HISTORY), calendar.month(-horizon)
+    columns = sorted({"company_id", "seats_licensed", "churned_later", *settings.model.features, *ACTION_INPUTS})
+    snapshots = [
+        snapshot(with_seats_as_of(companies, plans, month), months, month, horizon, settings).select(columns)
+        for month in (calendar.month(-2 * horizon), flagged_in)
+    ]
+    outlook = forecast(*concurrently(spark, checkpointed, snapshots), settings.model)
+    flagged = upsell_outlook(outlook, settings.expansion)
+    invoiced = revenue.monthly_revenue(companies, load_months(spark, input_dir, BILLING), calendar)
+    change = revenue.before_and_after(invoiced, flagged_in, calendar.last_month)
+    accounts = checkpointed(flagged.join(change, "company_id", "left").fillna(0, ["revenue_before", "revenue_after"]))
+
+    groups = revenue.growth_by(accounts, "expansion_flag")
+    title = f"Invoices from {flagged_in:%Y-%m} to {calendar.last_month:%Y-%m}"
+    publish_summaries({title: groups.orderBy("expansion_flag")}, folder / EXPANSION_REPORT)
+    one_row_per_flag = F.broadcast(groups.drop("n_accounts"))
+    joined = accounts.join(one_row_per_flag, "expansion_flag", "left")
+    return joined.select(*accounts.columns, "group_growth", "group_grown_share")

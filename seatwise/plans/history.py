@@ -5,18 +5,23 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatwise.operators import history, trends
+from seatwise.operators import history, replay, trends
 from seatwise.operators.accounts import has_churned, is_active
 from seatwise.operators.deliveries import stack_deliveries
-from seatwise.plans.stages import load_companies, load_months
+from seatwise.operators.health import as_stored
+from seatwise.operators.lifecycle import with_lifetime
+from seatwise.plans.stages import is_stored, load_companies, load_months
+from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import read_parquet, write_parquet
 from seatwise.sources.folders import output_folder
-from seatwise.sources.inputs import read_feeds
-from seatwise.sources.schemas import HEALTH_HISTORY
+from seatwise.sources.inputs import read_feeds, read_table
+from seatwise.sources.schemas import DETAILED_HISTORY, FEEDS, HEALTH_HISTORY, HISTORY_ACCOUNTS, PLAN_HISTORY
 
 HISTORY_TABLE = "health_history.parquet"
+HISTORY_ACCOUNTS_TABLE = "history_accounts.parquet"
 
 
 def monthly_health_history(
@@ -29,26 +34,45 @@ def monthly_health_history(
 ) -> DataFrame:
     """Store every account's score for each month of its life, in one partition per month.
 
-    With ``month``, only that month is scored and replaced. Returns the whole stored history.
+    With ``month``, only that month is scored and replaced. Returns the whole stored history. The dimensions
+    and the accounts' lifetimes are stored too, so the output folder can be the input of the history reports.
     """
-    table = output_folder(spark, input_dir, output_dir) / HISTORY_TABLE
-    if month is None:
-        scores = _load_history(spark, input_dir, settings).select(HEALTH_HISTORY.columns)
-        # Rebalancing gives each month a few well-sized files, and splits a month that is too large for one.
-        writer = scores.hint("rebalance", "month").write.partitionBy("month")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table.path)
-    else:
-        month = month.replace(day=1)
-        companies, months = load_companies(spark, input_dir), load_months(spark, input_dir)
-        scores = history.health_as_of(companies, months, month, settings.health, settings.calendar)
-        write_parquet(scores.select("company_id", "health_score", "health_segment"), table / f"month={month}")
+    folder, companies = output_folder(spark, input_dir, output_dir), load_companies(spark, input_dir)
+    table = folder / HISTORY_TABLE
+
+    def store_scores() -> None:
+        if month is None:
+            scores = as_stored(_load_history(spark, input_dir, settings), "month").select(DETAILED_HISTORY.columns)
+            # Rebalancing gives each month a few well-sized files, and splits a month that is too large for one.
+            writer = scores.hint("rebalance", "month").write.partitionBy("month")
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table.path)
+        else:
+            first_day, months = month.replace(day=1), load_months(spark, input_dir)
+            scores = history.health_as_of(companies, months, first_day, settings.health, settings.calendar)
+            columns = [name for name in DETAILED_HISTORY.columns if name != "month"]
+            write_parquet(scores.select(columns), table / f"month={first_day}")
+
+    accounts = companies.select(HISTORY_ACCOUNTS.columns)
+    together(spark, store_scores, lambda: write_parquet(accounts, folder / HISTORY_ACCOUNTS_TABLE))
     return read_parquet(table, HEALTH_HISTORY.schema).select(HEALTH_HISTORY.columns)
 
 
 def health_score_changes(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain how each active account's score moved in the last month, dimension by dimension."""
-    active = _load_history(spark, input_dir, settings, only=is_active())
-    return history.score_changes(active, settings.calendar.last_month, settings.health.weights)
+    active, calendar = load_companies(spark, input_dir).where(is_active()), settings.calendar
+    last_two = [calendar.month(-1), calendar.last_month]
+    scores = history.health_in_months(active, load_months(spark, input_dir), last_two, settings.health, calendar)
+    return history.score_changes(scores, calendar.last_month, settings.health.weights)
+
+
+def weekly_alert_replay(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay every Monday's run from what had been loaded by then, to show when At-Risk alerts came and went.
+
+    Unlike the monthly history, this has no hindsight: a correction counts only from the run after it was
+    loaded, and seats are those of the plan history as it then stood.
+    """
+    feeds = read_feeds(spark, input_dir, [*FEEDS, PLAN_HISTORY])
+    return replay.alert_stretches(replay.weekly_scores(load_companies(spark, input_dir), feeds, settings.health))
 
 
 def segment_transitions(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +112,13 @@ def segment_forecast(
 
 
 def _load_history(spark: SparkSession, input_dir: str, settings: Settings, only: Column | None = None) -> DataFrame:
-    """The history of all accounts, or of those that meet a condition."""
-    companies, deliveries = load_companies(spark, input_dir), stack_deliveries(read_feeds(spark, input_dir))
+    """The history of all accounts, or of those that meet a condition: as stored, or else from the feeds."""
+    from_run = is_stored(spark, input_dir, DETAILED_HISTORY)
+    companies = read_table(spark, input_dir, HISTORY_ACCOUNTS) if from_run else load_companies(spark, input_dir)
     accounts = companies if only is None else companies.where(only)
+    if from_run:
+        lives = with_lifetime(accounts, settings.calendar)
+        months = read_table(spark, input_dir, DETAILED_HISTORY).join(lives, "company_id")
+        return months.where(F.col("month").between(F.col("signup_date"), F.col("final_month")))
+    deliveries = stack_deliveries(read_feeds(spark, input_dir))
     return history.health_history(accounts, deliveries, settings.health, settings.calendar)

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import cohorts, lifecycle, revenue
 from seatwise.operators.accounts import compare_with_list_price
+from seatwise.operators.agreements import billing_differences
+from seatwise.operators.deliveries import stack_deliveries
 from seatwise.plans.stages import load_companies, load_months
 from seatwise.settings import DEFAULTS, Settings
 from seatwise.sources.files import write_parquet
 from seatwise.sources.folders import output_folder
-from seatwise.sources.inputs import read_table
-from seatwise.sources.schemas import ACCOUNT_MONTH, BILLING, CANCELLATIONS, CHURN_LABEL, PLAN_PRICES, USAGE
+from seatwise.sources.inputs import read_feeds, read_table
+from seatwise.sources.schemas import (
+    ACCOUNT_MONTH,
+    BILLING,
+    CANCELLATIONS,
+    CHURN_LABEL,
+    PLAN_HISTORY,
+    PLAN_PRICES,
+    USAGE,
+)
 
 RELABELLED_COMPANIES = "relabelled_companies.parquet"
 
@@ -86,6 +96,12 @@ def revenue_retention(
     return revenue.retention(_load_revenue(spark, input_dir, settings), settings.calendar, span_months)
 
 
+def billing_reconciliation(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold every invoice against the agreed revenue, to find what was never billed and what was not due."""
+    deliveries = stack_deliveries(read_feeds(spark, input_dir, [BILLING, PLAN_HISTORY]))
+    return billing_differences(load_companies(spark, input_dir), deliveries, settings.calendar)
+
+
 def _load_revenue(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
     companies, months = load_companies(spark, input_dir), load_months(spark, input_dir, BILLING)
     return revenue.monthly_revenue(companies, months, settings.calendar)

@@ -10,18 +10,19 @@ from seatwise.model.scaling import Scaling
 from seatwise.model.split import class_balance, draw_split
 from seatwise.model.training import Trained, train
 from seatwise.operators import action_reports
-from seatwise.plans.scoring import HEALTH_TABLE
+from seatwise.plans.scoring import HEALTH_COPY, HEALTH_TABLE
 from seatwise.plans.stages import final_table, load_companies, load_health, load_model, load_trained
+from seatwise.plans.stored_model import store_model
 from seatwise.plans.text_reports import model_report, publish, publish_summaries
 from seatwise.session import checkpointed, small_table, together
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.files import read_csv, write_csv
+from seatwise.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from seatwise.sources.folders import Location, output_folder
-from seatwise.sources.schemas import CHURN_MODEL, FEATURE_IMPORTANCE, FEATURES_FINAL, FEATURES_HEALTH
+from seatwise.sources.schemas import FEATURE_IMPORTANCE, FEATURES_FINAL, FEATURES_HEALTH
 
 FINAL_TABLE = "features_final.csv"
+FINAL_COPY = "features_final.parquet"
 IMPORTANCE_TABLE = "churn_feature_importance.csv"
-MODEL_TABLE = "churn_model.csv"
 MODEL_REPORT = "churn_model_report.txt"
 ACTION_REPORT = "action_report.txt"
 
@@ -34,21 +35,23 @@ def features_final(
     Stores a fresh health table and runs ``model_accounts`` on it.
     """
     folder = output_folder(spark, input_dir, output_dir)
-    write_csv(load_health(spark, input_dir, settings), folder / HEALTH_TABLE)
-    return model_accounts(folder, settings)
+    health = write_parquet(load_health(spark, input_dir, settings), folder / HEALTH_COPY)
+    steps = [lambda: model_accounts(folder, settings), lambda: write_csv(health, folder / HEALTH_TABLE)]
+    return together(spark, *steps)[0]
 
 
 def model_accounts(folder: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on the health table in ``folder``, and store the final table, the model and its reports there."""
-    trained = train(checkpointed(read_csv(folder / HEALTH_TABLE, FEATURES_HEALTH.schema)), settings.model)
+    trained = train(read_parquet(folder / HEALTH_COPY, FEATURES_HEALTH.schema), settings.model)
     final = final_table(trained, settings)
     together(
         folder.spark,
         lambda: write_csv(final, folder / FINAL_TABLE),
+        lambda: write_parquet(final, folder / FINAL_COPY),
         lambda: _publish_model_report(trained, folder),
         lambda: _publish_action_report(final, folder),
         lambda: _store_importance(trained.model, folder),
-        lambda: store_model(trained.model, folder),
+        lambda: store_model(trained.model, folder, trained.rules),
     )
     return read_csv(folder / FINAL_TABLE, FEATURES_FINAL.schema)
 
@@ -79,7 +82,8 @@ def churn_model_fit(
 ) -> DataFrame:
     """Train the churn model, and store its coefficients and scaling so that scoring needs no refit."""
     folder = output_folder(spark, input_dir, output_dir)
-    return store_model(load_model(spark, input_dir, settings).model, folder)
+    trained = load_model(spark, input_dir, settings)
+    return store_model(trained.model, folder, trained.rules)
 
 
 def churn_predictions(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -115,16 +119,6 @@ def churn_model_report(
     return small_table(spark, enumerate(report.splitlines(), start=1), "line_no int, line string")
 
 
-def store_model(model: ChurnModel, folder: Location) -> DataFrame:
-    """Store a model in ``folder``, and return its terms as they read back."""
-    return write_csv(model.to_table(folder.spark), folder / MODEL_TABLE)
-
-
-def stored_model(folder: Location) -> ChurnModel:
-    """Load the model that a modelling run left in ``folder``."""
-    return ChurnModel.from_table(read_csv(folder / MODEL_TABLE, CHURN_MODEL.schema))
-
-
 def _store_importance(model: ChurnModel, folder: Location) -> DataFrame:
     importance = model.importance(folder.spark)
     in_order = importance.coalesce(1).sortWithinPartitions("driver_rank")

@@ -1,4 +1,4 @@
-"""The weekly run: scoring and then modelling, resumable after a stop."""
+"""The weekly run: scoring, modelling and a check of the results, resumable after a stop."""
 
 from __future__ import annotations
 
@@ -9,25 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.aggregates import total
+from seatwise.model.acceptance import acceptance_checks
 from seatwise.operators.health import is_at_risk
 from seatwise.operators.relational import stack
 from seatwise.plans.modelling import (
     ACTION_REPORT,
+    FINAL_COPY,
     FINAL_TABLE,
     IMPORTANCE_TABLE,
     MODEL_REPORT,
-    MODEL_TABLE,
     model_accounts,
 )
-from seatwise.plans.scoring import HEALTH_REPORT, HEALTH_TABLE, features_health
+from seatwise.plans.scoring import HEALTH_COPY, HEALTH_REPORT, HEALTH_TABLE, features_health
+from seatwise.plans.stages import trained_as_stored
+from seatwise.plans.stored_model import MODEL_RULES, MODEL_TABLE
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.files import read_csv
+from seatwise.sources.files import csv_header, read_csv, read_parquet, write_csv
 from seatwise.sources.folders import Journal, Location, fingerprint, output_folder
 from seatwise.sources.inputs import check_schemas, input_fingerprint
-from seatwise.sources.schemas import FEATURE_IMPORTANCE, FEATURES_FINAL, FEATURES_HEALTH, SOURCE_TABLES, Table
+from seatwise.sources.schemas import (
+    ACCEPTANCE_CHECKS,
+    FEATURE_IMPORTANCE,
+    FEATURES_FINAL,
+    FEATURES_HEALTH,
+    SOURCE_TABLES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
+CHECKS_TABLE = "acceptance_checks.csv"
+
 
 def full_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
@@ -35,7 +47,8 @@ def full_refresh(
     """Check the inputs, score all accounts, train the model and store every table and report.
 
     Run it again after a stop, or on new inputs: a stage is skipped only if its inputs, rules and outputs
-    are all as they were when it last finished. Returns the size of each table as it reads back.
+    are all as they were when it last finished. Every failed acceptance check, such as a driver with a flipped
+    sign, is logged as a warning. Returns the size of each table as it reads back.
     """
     folder = output_folder(spark, input_dir, output_dir)
     check_schemas(spark, input_dir, SOURCE_TABLES)
@@ -43,20 +56,45 @@ def full_refresh(
         folder,
         "scoring",
         basis=f"{input_fingerprint(spark, input_dir, SOURCE_TABLES)} under {settings.health}",
-        outputs=[HEALTH_TABLE, HEALTH_REPORT],
+        outputs=[HEALTH_TABLE, HEALTH_COPY, HEALTH_REPORT],
         work=lambda: features_health(spark, input_dir, folder.path, settings=settings),
     )
-    _run_stage(
+    model = _run_stage(
         folder,
         "modelling",
         basis=f"{health} under {settings.model} and {settings.expansion}",
-        outputs=[FINAL_TABLE, IMPORTANCE_TABLE, MODEL_TABLE, MODEL_REPORT, ACTION_REPORT],
+        outputs=[FINAL_TABLE, FINAL_COPY, IMPORTANCE_TABLE, MODEL_TABLE, MODEL_RULES, MODEL_REPORT, ACTION_REPORT],
         work=lambda: model_accounts(folder, settings),
     )
+    _run_stage(folder, "acceptance", basis=model, outputs=[CHECKS_TABLE], work=lambda: _store_checks(folder))
+    for check in _stored_checks(folder).where(~F.col("passed")).collect():
+        log.warning("The refresh in %s fails the check %s with %s", folder.path, check.check_name, check.observed)
     stored = {HEALTH_TABLE: FEATURES_HEALTH, FINAL_TABLE: FEATURES_FINAL, IMPORTANCE_TABLE: FEATURE_IMPORTANCE}
     return stack(_measure(folder / name, table) for name, table in stored.items())
 
 
+def refresh_acceptance_checks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge the weekly run by the signs of its churn drivers, its AUC and the validity of its health scores.
+
+    This is the last stage of ``full_refresh``, and runs whatever stages are not yet done in ``output_dir``. It
+    reads the stored model and tables. A failed check is a warning, and changes none of them.
+    """
+    folder = output_folder(spark, input_dir, output_dir)
+    full_refresh(spark, input_dir, folder.path, settings=settings)
+    return _stored_checks(folder)
+
+
+def _store_checks(folder: Location) -> None:
+    final = read_parquet(folder / FINAL_COPY, FEATURES_FINAL.schema)
+    write_csv(acceptance_checks(trained_as_stored(final, folder), final), folder / CHECKS_TABLE)
+
+
+def _stored_checks(folder: Location) -> DataFrame:
+    return read_csv(folder / CHECKS_TABLE, ACCEPTANCE_CHECKS.schema)
+
+
 def _run_stage(folder: Location, name: str, basis: str, outputs: Sequence[str], work: Callable[[], object]) -> str:
     """Do a stage's work unless it is done, and return the fingerprint of its outputs.
 
@@ -78,7 +116,7 @@ def _measure(location: Location, table: Table) -> DataFrame:
     figures = [
         F.lit(table.name).alias("output_name"),
         F.count("*").alias("n_rows"),
-        F.lit(len(table.columns)).alias("n_columns"),
+        F.lit(len(csv_header(location))).alias("n_columns"),
     ]
     if "health_segment" in table.columns:
         figures += [F.count_if(is_at_risk()).alias("n_at_risk"), total("mrr").alias("total_mrr")]

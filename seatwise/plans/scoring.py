@@ -8,13 +8,15 @@ from seatwise.operators import features, health_reports
 from seatwise.operators.accounts import is_active
 from seatwise.plans.stages import load_companies, load_health, load_months
 from seatwise.plans.text_reports import publish_summaries
-from seatwise.session import checkpointed
+from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.files import write_csv
+from seatwise.sources.files import write_csv, write_parquet
 from seatwise.sources.folders import output_folder
 from seatwise.sources.schemas import BILLING, FEATURES, SUPPORT, USAGE
 
 HEALTH_TABLE = "features_health.csv"
+# CSV with line breaks in its fields can be neither split nor pruned, so later stages and reports read a copy.
+HEALTH_COPY = "features_health.parquet"
 HEALTH_REPORT = "health_report.txt"
 
 
@@ -27,16 +29,19 @@ def features_health(
     risk. Returns the table as it was stored.
     """
     folder = output_folder(spark, input_dir, output_dir)
-    health = write_csv(load_health(spark, input_dir, settings), folder / HEALTH_TABLE)
-    outcomes = checkpointed(health.select("health_score", "health_segment", "is_churned", "mrr"))
+    health = write_parquet(load_health(spark, input_dir, settings), folder / HEALTH_COPY)
     summaries = {
-        "Score distribution": health_reports.score_distribution(outcomes),
-        "Segments": health_reports.segment_summary(outcomes),
-        "Score against churn": health_reports.churn_validation(outcomes),
-        "Revenue at risk": health_reports.revenue_at_risk(outcomes),
+        "Score distribution": health_reports.score_distribution(health),
+        "Segments": health_reports.segment_summary(health),
+        "Score against churn": health_reports.churn_validation(health),
+        "Revenue at risk": health_reports.revenue_at_risk(health),
     }
-    publish_summaries(summaries, folder / HEALTH_REPORT)
-    return health
+    stored, _ = together(
+        spark,
+        lambda: write_csv(health, folder / HEALTH_TABLE),
+        lambda: publish_summaries(summaries, folder / HEALTH_REPORT),
+    )
+    return stored
 
 
 def account_features(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,8 @@
 """The intermediate tables that many jobs start from.
 
 Given a folder of source tables, they are computed from it. Given the output folder of an earlier run,
-the stored health and final tables are read instead, so any number of reports cost one pass over the feeds.
+its health table, final table and model are read instead. Any number of reports then cost one pass over the
+feeds and one fit, and they agree with the stored tables whatever model settings they are given.
 """
 
 from __future__ import annotations
@@ -9,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.errors import InputError
+from seatwise.model.churn_model import ChurnModel
 from seatwise.model.split import draw_split
 from seatwise.model.training import Trained, train
 from seatwise.operators.deliveries import account_months
 from seatwise.operators.expansion import ACTION_INPUTS, with_actions
 from seatwise.operators.health import health_table
+from seatwise.plans.stored_model import stored_model, stored_rules
 from seatwise.session import checkpointed, together
 from seatwise.settings import Settings
+from seatwise.sources.folders import Location
 from seatwise.sources.inputs import find, read_feeds, read_table
 from seatwise.sources.schemas import COMPANIES, FEATURES_FINAL, FEATURES_HEALTH, FEEDS, Feed, Table
 
@@ -31,24 +35,34 @@ def load_months(spark: SparkSession, input_dir: str, *feeds: Feed) -> DataFrame:
 
 def load_health(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
     """The health table as a lazy plan, so that a report reads only the measures that it needs."""
-    if _is_stored(spark, input_dir, FEATURES_HEALTH):
+    if is_stored(spark, input_dir, FEATURES_HEALTH):
         return read_table(spark, input_dir, FEATURES_HEALTH)
     return health_table(load_companies(spark, input_dir), load_months(spark, input_dir), settings.health)
 
 
 def load_model(spark: SparkSession, input_dir: str, settings: Settings) -> Trained:
     """The churn model and its test results, without keeping the accounts: for jobs that list none."""
-    return train(load_health(spark, input_dir, settings), settings.model)
+    health = load_health(spark, input_dir, settings)
+    if is_stored(spark, input_dir, FEATURES_FINAL):
+        return trained_as_stored(health, Location(spark, input_dir))
+    return train(health, settings.model)
+
+
+def trained_as_stored(health: DataFrame, folder: Location) -> Trained:
+    """The model stored in ``folder``, with the health table that it was trained on. Nothing is fitted."""
+    return train(health, stored_rules(folder), fitted=stored_model(folder))
 
 
 def load_trained(spark: SparkSession, input_dir: str, settings: Settings, *columns: str) -> Trained:
     """The churn model with its accounts, which keep what scoring needs and these health ``columns``."""
+    if is_stored(spark, input_dir, FEATURES_FINAL):
+        return load_model(spark, input_dir, settings)
     health = load_health(spark, input_dir, settings)
     wanted = {"company_id", "mrr", *settings.model.features, *ACTION_INPUTS, *columns}
-    return train_keeping_accounts(health.select([name for name in health.columns if name in wanted]), settings)
+    return _train_keeping_accounts(health.select([name for name in health.columns if name in wanted]), settings)
 
 
-def train_keeping_accounts(health: DataFrame, settings: Settings) -> Trained:
+def _train_keeping_accounts(health: DataFrame, settings: Settings) -> Trained:
     """Train on a checkpoint of ``health``, so that scoring the same accounts does not compute it again."""
     rules = settings.model
     accounts, split = together(health.sparkSession, lambda: checkpointed(health), lambda: draw_split(health, rules))
@@ -62,12 +76,20 @@ def final_table(trained: Trained, settings: Settings) -> DataFrame:
 
 def load_final(spark: SparkSession, input_dir: str, settings: Settings, *columns: str) -> DataFrame:
     """The final table, with at least the id, revenue, label, scores, actions and these health ``columns``."""
-    if _is_stored(spark, input_dir, FEATURES_FINAL):
+    if is_stored(spark, input_dir, FEATURES_FINAL):
         return read_table(spark, input_dir, FEATURES_FINAL)
     return final_table(load_trained(spark, input_dir, settings, *columns), settings)
 
 
-def _is_stored(spark: SparkSession, input_dir: str, table: Table) -> bool:
+def load_explained(spark: SparkSession, input_dir: str, settings: Settings) -> tuple[DataFrame, ChurnModel]:
+    """``load_final``, with the model that gave its probabilities."""
+    if is_stored(spark, input_dir, FEATURES_FINAL):
+        return read_table(spark, input_dir, FEATURES_FINAL), stored_model(Location(spark, input_dir))
+    trained = load_trained(spark, input_dir, settings)
+    return final_table(trained, settings), trained.model
+
+
+def is_stored(spark: SparkSession, input_dir: str, table: Table) -> bool:
     """Whether the folder has no source tables, but a completely written ``table``."""
     location = None if find(spark, input_dir, COMPANIES) else find(spark, input_dir, table)
     if location and location.is_folder() and not (location / "_SUCCESS").exists():

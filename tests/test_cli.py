@@ -61,6 +61,13 @@ def test_run_refuses_options_that_the_job_lacks(sample_dir, options):
         main(["run", "cohort_priors", "--input", sample_dir, *options])
 
 
+@pytest.mark.parametrize("name", ["incremental_health_refresh", "upsert_companies", "stream_billing_totals"])
+def test_a_job_that_keeps_state_needs_an_output_folder(sample_dir, capsys, name):
+    with pytest.raises(SystemExit):
+        main(["run", name, "--input", sample_dir])
+    assert "keeps state" in capsys.readouterr().err
+
+
 def test_run_never_saves_over_an_existing_path(spark, sample_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "cohort_priors", "--input", sample_dir, "--save", str(tmp_path)])

@@ -4,10 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.model.forecasting import forecast
-from seatwise.plans.forecasts import BACKTEST_REPORT, churn_forecast_backtest, expected_churn_loss
-from seatwise.settings import ModelRules
-from seatwise.sources.schemas import FEEDS
+from seatwise.model.forecasting import forecast, upsell_outlook
+from seatwise.plans.forecasts import (
+    BACKTEST_REPORT,
+    EXPANSION_REPORT,
+    churn_forecast_backtest,
+    expansion_backtest,
+    expected_churn_loss,
+)
+from seatwise.settings import ExpansionRules, ModelRules
+from seatwise.sources.schemas import FEEDS, PLAN_HISTORY
 from tests.brute_force import logistic_minimum, pairwise_auc, sigmoid, standardize, with_intercept
 from tests.compare import Expected, assert_same_rows
 from tests.tables import month
@@ -15,8 +21,11 @@ from tests.tables import month
 RULES = ModelRules()
 
 
-def snapshot_of(input_dir, as_of):
-    known = Expected(input_dir, {feed.name: f"month <= '{as_of}'" for feed in FEEDS})
+def snapshot_of(input_dir, as_of, seats_of_the_time=False):
+    known = Expected(input_dir, {feed.name: f"month <= '{as_of}'" for feed in (*FEEDS, PLAN_HISTORY)})
+    if seats_of_the_time:
+        known["latest_plans"].aggregate("company_id AS id, arg_max(seats_licensed, month) AS seats").create("agreed")
+        known.db.execute("UPDATE companies SET seats_licensed = (SELECT seats FROM agreed WHERE id = company_id)")
     in_service = known["account_month_spine"].filter(f"month = '{as_of}' AND NOT is_churn_month")
     outcome = f"if(is_churned = 1 AND date_diff('month', DATE '{as_of}', churn_month) BETWEEN 1 AND 6, 1, 0)"
     return known["features_health"].join(in_service, "company_id").select(f"*, {outcome} AS outcome").df()
@@ -38,8 +47,8 @@ def test_backtest(spark, awkward_dir, tmp_path):
     assert f"{pairwise_auc(chances, later.outcome.to_numpy()):.3f}" in report.read_text()
 
 
-def test_expected_losses(spark, awkward_dir):
-    today = snapshot_of(awkward_dir, month(0)).query("is_churned == 0")
+def test_expected_losses(spark, awkward_dir, awkward):
+    today = awkward["features_health"].df().query("is_churned == 0")
     today = today.assign(chance=chances_for(today, snapshot_of(awkward_dir, month(-6)), balanced=False))
     expected = []
     for segment, rows in today.groupby("health_segment"):
@@ -49,6 +58,45 @@ def test_expected_losses(spark, awkward_dir):
     assert_same_rows(expected_churn_loss(spark, awkward_dir).collect(), expected, 1e-6)
 
 
+def test_expected_losses_cover_the_whole_active_portfolio(spark, awkward_dir, awkward):
+    active = [row for row in awkward.records("companies") if not row["is_churned"]]
+    assert None in {row["signup_date"] for row in active}
+    covered = expected_churn_loss(spark, awkward_dir).agg(F.sum("n_accounts"), F.sum("total_mrr")).first()
+    assert tuple(covered) == (len(active), sum(row["mrr"] or 0 for row in active))
+
+
+def test_expansion_backtest(cluster_like, awkward_dir, awkward, tmp_path):
+    earlier, rows = (snapshot_of(awkward_dir, month(offset), seats_of_the_time=True) for offset in (-12, -6))
+    rows["probability"] = chances_for(rows, earlier, balanced=True)
+    score = (
+        0.30 * np.clip((rows.seat_utilization - 0.5) / 0.5, 0, 1)
+        + 0.25 * (rows.health_score / 100)
+        + 0.20 * np.clip((rows.usage_trend_pct + 0.2) / 0.4, 0, 1)
+        + 0.10 * np.where(rows.payment_failures == 0, np.clip((30 - rows.avg_payment_delay) / 30, 0, 1), 0.3)
+        + 0.15 * (1 - rows.probability.round(3))
+    )
+    rows["expansion_score"] = (score * 100).round(1)
+    rows["expansion_flag"] = np.where(rows.expansion_score >= 65, "Expansion-Ready", "Not Ready")
+    revenue = {(row["company_id"], row["month"]): row["revenue"] for row in awkward.records("account_revenue")}
+    for name, offset in (("revenue_before", -6), ("revenue_after", 0)):
+        rows[name] = [revenue.get((company_id, month(offset)), 0) for company_id in rows.company_id]
+    for name, paying in rows.query("revenue_before > 0").groupby("expansion_flag"):
+        before, after = paying.revenue_before, paying.revenue_after
+        figures = after.sum() / before.sum() - 1, (after > before).mean()
+        rows.loc[rows.expansion_flag == name, ["group_growth", "group_grown_share"]] = figures
+
+    result = expansion_backtest(cluster_like, awkward_dir, str(tmp_path))
+    assert_same_rows(result.collect(), rows[result.columns].itertuples(index=False), 1e-6)
+    (report,) = (tmp_path / EXPANSION_REPORT).glob("part-*")
+    assert rows.group_growth.nunique() == 2
+    assert all(f"{growth:.3f}" in report.read_text() for growth in rows.group_growth)
+
+
+def test_without_a_probability_nobody_is_ready(awkward_health):
+    outlook = upsell_outlook(awkward_health.withColumn("probability", F.lit(None).cast("double")), ExpansionRules())
+    assert {(row.expansion_score, row.expansion_flag) for row in outlook.collect()} == {(None, "Not Ready")}
+
+
 def test_unbalanced_probabilities_add_up_to_the_leavers(awkward_health):
     accounts = awkward_health.withColumn("churned_later", F.col("is_churned"))
     totals = forecast(accounts, accounts, RULES, balanced=False).agg(F.sum("probability"), F.sum("is_churned")).first()

@@ -30,6 +30,9 @@ SHUFFLES = {
     "health_drift": 5,
     "seat_adjustments": 3,
     "mrr_movements": 4,
+    "billing_reconciliation": 3,
+    "weekly_alert_replay": 3,
+    "health_score_changes": 3,
     "history_gaps": 3,
     "account_month_spine": 0,
     "assign_cohort": 0,
@@ -60,7 +63,7 @@ def test_jobs_stay_in_the_jvm_and_shuffle_sparingly(static, sample_dir, capsys,
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= SHUFFLES[name]
 
 
-@pytest.mark.parametrize("name", [*SHUFFLES, "input_quality_audit", "feature_correlations", "health_score_changes"])
+@pytest.mark.parametrize("name", [*SHUFFLES, "input_quality_audit", "feature_correlations"])
 def test_generated_code_is_small_enough_to_be_compiled(static, sample_dir, capsys, name):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(JOBS[name](static, sample_dir), capsys, "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -1,20 +1,23 @@
 """Jobs that store their results: reruns, restarts and changing inputs."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from seatwise.catalog import JOBS
 from seatwise.errors import InputError
+from seatwise.model.training import Cells
 from seatwise.plans.account_state import HealthStore
 from seatwise.plans.dashboard import dashboard_dataset_refresh, read_dashboard_table
 from seatwise.plans.history import monthly_health_history
 from seatwise.plans.incremental import incremental_health_refresh
 from seatwise.plans.modelling import FINAL_TABLE, IMPORTANCE_TABLE
-from seatwise.plans.refresh import full_refresh
+from seatwise.plans.refresh import full_refresh, refresh_acceptance_checks
 from seatwise.plans.scoring import HEALTH_TABLE
-from seatwise.plans.updates import merge_monthly_facts, upsert_companies
-from seatwise.settings import HealthRules
+from seatwise.plans.updates import account_version_history, merge_monthly_facts, upsert_companies
+from seatwise.settings import HealthRules, ModelRules, Settings
+from seatwise.sources.files import read_csv
 from seatwise.sources.folders import Location
 from seatwise.sources.inputs import read_table
 from seatwise.sources.keyed_table import KeyedTable
@@ -67,6 +70,43 @@ def test_reports_run_on_the_output_of_a_refresh(spark, sample, refreshed, name):
     assert_matches(JOBS[name](spark, str(refreshed)), sample[name])
 
 
+def test_reports_use_the_stored_model_under_any_settings(spark, sample_dir, tmp_path, monkeypatch):
+    settings, out = Settings(model=ModelRules(c_value=0.001, seed=7)), str(tmp_path / "run")
+    full_refresh(spark, sample_dir, out, settings=settings)
+    names = ["churn_risk_reasons", "active_account_explanations", "churn_model_metrics", "churn_predictions"]
+    expected = {name: JOBS[name](spark, sample_dir, settings=settings).collect() for name in names}
+
+    monkeypatch.delattr(Cells, "fit")
+    for name in names:
+        assert_same_rows(JOBS[name](spark, out).collect(), expected[name])
+    assert refresh_acceptance_checks(spark, sample_dir, out, settings=settings).count() == 7
+
+
+def test_a_refresh_warns_of_a_flipped_sign_and_still_publishes(spark, tmp_path, caplog):
+    # Here it is the busiest accounts that leave.
+    tables = {
+        COMPANIES: [account(f"A{n}", is_churned=int(n % 10 > 6)) for n in range(40)],
+        USAGE: [delivery(f"A{n}", 0, active_users=n % 10) for n in range(40)],
+        SUPPORT: [delivery(f"A{n}", 0, avg_resolution_hours=n % 10 * 1.0) for n in range(40)],
+        BILLING: [],
+    }
+    inputs, out = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    assert by_key(full_refresh(spark, inputs, out), "output_name")["features_final"].n_rows == 40
+    assert "sign_seat_utilization" in caplog.text and "sign_avg_resolution_hours" not in caplog.text
+    checks = by_key(refresh_acceptance_checks(spark, inputs, out), "check_name")
+    assert {name for name, check in checks.items() if check.passed} == {"sign_avg_resolution_hours", "test_auc"}
+    assert tuple(checks["sign_avg_payment_delay"])[1:] == (30, 0.0, False)
+    assert tuple(checks["churn_gradient"])[1:] == (40, None, False)
+
+
+def test_history_reports_run_on_a_stored_history(spark, awkward_dir, awkward, tmp_path):
+    monthly_health_history(spark, awkward_dir, str(tmp_path))
+    monthly_health_history(spark, awkward_dir, str(tmp_path), month=month(-2))
+    reports = ["segment_transitions", "forward_churn_by_segment", "warning_lead_time", "churn_lead_up", "health_drift"]
+    for name in [*reports, "segment_forecast"]:
+        assert_matches(JOBS[name](spark, str(tmp_path)), awkward[name])
+
+
 def test_reports_refuse_a_half_written_table(spark, tmp_path):
     (tmp_path / HEALTH_TABLE).mkdir()
     (tmp_path / HEALTH_TABLE / "part-0.csv").write_text(header_of(FEATURES_HEALTH))
@@ -80,8 +120,9 @@ def test_reports_read_a_table_that_is_a_single_file(spark, sample, tmp_path):
 
 
 def test_a_refresh_resumes_and_then_replaces_its_outputs(spark, sample_dir, sample, awkward_dir, awkward, tmp_path):
-    def final():
-        return read_table(spark, str(tmp_path), FEATURES_FINAL)
+    def assert_final_is(expected):
+        assert_matches(read_table(spark, str(tmp_path), FEATURES_FINAL), expected)
+        assert_matches(read_csv(Location(spark, str(tmp_path / FINAL_TABLE)), FEATURES_FINAL.schema), expected)
 
     with stopped_at_record(2):
         full_refresh(spark, sample_dir, str(tmp_path))
@@ -90,10 +131,10 @@ def test_a_refresh_resumes_and_then_replaces_its_outputs(spark, sample_dir, samp
 
     full_refresh(spark, sample_dir, str(tmp_path))
     assert files_in(tmp_path / HEALTH_TABLE) == scored
-    assert_matches(final(), sample["features_final"])
+    assert_final_is(sample["features_final"])
 
     full_refresh(spark, awkward_dir, str(tmp_path))
-    assert_matches(final(), awkward["features_final"])
+    assert_final_is(awkward["features_final"])
 
 
 def test_a_refresh_writes_nothing_for_misshapen_inputs(spark, tmp_path):
@@ -169,6 +210,78 @@ def test_a_load_time_in_the_future_hides_no_later_delivery(spark, tmp_path):
     assert by_key(incremental_health_refresh(spark, inputs, out))["B"].rescored
 
 
+def test_a_late_file_counts_and_so_does_one_rewritten_in_place(spark, awkward, tmp_path):
+    inputs, out, tables = tmp_path / "in put+", tmp_path / "out", awkward_tables()
+
+    def refreshed_health():
+        incremental_health_refresh(spark, str(inputs), str(out))
+        return HealthStore(Location(spark, str(out / "current_health")), HealthRules()).health().drop("latest_month")
+
+    def deliver(part):
+        write_tables(inputs, {feed: tables[feed][part::3] for feed in FEEDS})
+
+    write_tables(inputs, {COMPANIES: tables[COMPANIES]})
+    deliver(0)
+    with stopped_at_record(2):
+        refreshed_health()
+    deliver(1)
+    refreshed_health()
+    deliver(2)
+    with stopped_at_record(1):
+        refreshed_health()
+    assert_matches(refreshed_health(), awkward["features_health"])
+
+    write_tables(tmp_path / "other", {USAGE: [delivery("CUST_0002", 5, active_users=1)]})
+    next(inputs.glob("usage*/*")).write_bytes(next((tmp_path / "other").glob("*/*")).read_bytes())
+    assert_matches(refreshed_health(), Expected(str(inputs))["features_health"])
+
+
+def test_a_late_csv_file_counts(spark, tmp_path):
+    tables = {COMPANIES: [account("A")], USAGE: [], SUPPORT: []}
+    inputs, out = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    (tmp_path / "in" / "billing_monthly.csv").mkdir()
+    for name, line, score in (("a.csv", "A,2025-01-01,1,0,0", 52.5), ("b.csv", "A,2024-12-01,1,30,0", 46.5)):
+        (tmp_path / "in" / "billing_monthly.csv" / name).write_text(f"{header_of(BILLING)}\n{line}\n")
+        assert incremental_health_refresh(spark, inputs, out).first().health_score == score
+
+
+@pytest.mark.parametrize("name", ["upsert_companies", "account_version_history"])
+def test_a_rerun_on_changed_accounts_equals_a_fresh_run(spark, awkward_dir, awkward, tmp_path, name):
+    earlier = [{**company, "mrr": 1} for company in awkward_tables()[COMPANIES][:100]] + [account("gone since")]
+    edits = awkward_tables()[COMPANY_UPDATES]
+    inputs = write_tables(tmp_path / "in", {COMPANIES: earlier, COMPANY_UPDATES: edits[:80]})
+    JOBS[name](spark, inputs, str(tmp_path / "out"))
+    later = {COMPANIES: awkward_tables()[COMPANIES], COMPANY_UPDATES: edits[80:]}
+    assert_matches(JOBS[name](spark, write_tables(tmp_path / "later", later), str(tmp_path / "out")), awkward[name])
+
+
+def test_a_late_edit_revives_a_version_and_can_take_it_back(spark, tmp_path):
+    def versions_after(update_id, day, mrr):
+        edit = {**account("A", mrr=mrr), "update_id": update_id, "changed_at": datetime(2025, 2, day)}
+        inputs = write_tables(tmp_path / "in", {COMPANY_UPDATES: [edit]})
+        rows = sorted(account_version_history(spark, inputs, str(tmp_path / "out")).collect())
+        return [(row.version_no, row.mrr, row.valid_to and row.valid_to.day, row.is_current) for row in rows]
+
+    write_tables(tmp_path / "in", {COMPANIES: [account("A", mrr=5)]})
+    assert versions_after(1, day=20, mrr=5) == [(1, 5, None, True)]
+    assert versions_after(2, day=10, mrr=None) == [(1, 5, 10, False), (2, None, 20, False), (3, 5, None, True)]
+    assert versions_after(3, day=10, mrr=5) == [(1, 5, None, True)]
+
+
+def test_a_busy_accounts_versions_run_across_hours_batches_and_stops(cluster_like, tmp_path):
+    rng, start = random.Random(3), datetime(2025, 3, 9)
+    edits = [
+        account("A", mrr=rng.choice([1, 1, 1, None]), update_id=n, changed_at=start + timedelta(minutes=minute))
+        for n, minute in enumerate(rng.choices(range(3000), k=300))
+    ]
+    inputs, out = write_tables(tmp_path / "in", {COMPANIES: [account("A", mrr=1)]}), str(tmp_path / "out")
+    for batch in (edits[150:], edits[:200]):
+        write_tables(tmp_path / "in", {COMPANY_UPDATES: batch})
+        with stopped_at_record(1):
+            account_version_history(cluster_like, inputs, out)
+        assert_matches(account_version_history(cluster_like, inputs, out), Expected(inputs)["account_version_history"])
+
+
 def test_monthly_facts_merge_in_any_order_and_after_a_stop(spark, awkward, tmp_path):
     inputs, out, cutoffs = tmp_path / "in", str(tmp_path / "out"), [datetime(2024, 6, 1)]
     write_tables(inputs, {feed: awkward_tables()[feed][::2] for feed in FEEDS})

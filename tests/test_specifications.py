@@ -12,7 +12,13 @@ from tests.tables import write_tables
 SPECIFIED = [name for name in JOBS if name in statements()]
 
 # These return an optimiser's result unrounded.
-FITTED = {"churn_model_fit", "churn_predictions", "churn_calibration", "churn_risk_reasons"}
+FITTED = {
+    "active_account_explanations",
+    "churn_calibration",
+    "churn_model_fit",
+    "churn_predictions",
+    "churn_risk_reasons",
+}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

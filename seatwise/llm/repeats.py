@@ -5,14 +5,16 @@ document with a smaller id. Equal windows are neighbours in a suffix array, and
 content so that no task needs the whole corpus:
 
 1. A window's anchor is its substring of about half its length with the smallest hash, so equal windows have
-   equal anchors. Neighbouring windows mostly share theirs, and form one excerpt.
-2. Anchors are counted over the corpus. Only the excerpts whose anchor occurs in two documents are cut out.
-3. The excerpts of one anchor meet and get a suffix array, built by Lyndon grouping. In each run of suffixes
-   that start with the same window, those outside the earliest document are repeats.
+   equal anchors. Neighbouring windows mostly share theirs.
+2. Anchors are counted over the corpus. Only windows whose anchor occurs in two documents go on. Their home is
+   the stretch of the corpus in which that anchor occurs first.
+3. Consecutive windows with one home are cut out as an excerpt, so the copies of a passage meet almost whole.
+   Every home gets a suffix array, built by Lyndon grouping. In each run of suffixes that start with the same
+   window, those outside the earliest document are repeats.
 4. The repeats go back to their documents.
 
-An anchor with more than ``max_excerpts`` would hold up all the arrays built in step with it. Its copies are
-collapsed and the rest compared window by window, which is as exact. If it is hot, that starts before the
+A home with more than ``max_array_bytes`` would hold up all the arrays built in step with it. Its copies are
+collapsed and the rest compared window by window, which is as exact. For a hot anchor that starts before the
 shuffle and is keyed by content, so no task gets all of it. Hashes only route; bytes decide.
 """
 
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +47,12 @@ from seatwise.llm.packets import PACKETS, Topic
 from seatwise.llm.runtime import Batches, ids_and_texts, map_batches, text_chunks, utf8
 from seatwise.llm.suffix_sort import sort_by_grouping
 
-# An excerpt within its document: its first window, how many it has, and where in it the anchor starts.
-_PLACE = np.dtype([("start", "<u4"), ("windows", "<u2"), ("anchor", "<u2"), ("hot", "?")])
+# A run of windows within its document, and where it is compared.
+_PLACE = np.dtype([("start", "<u4"), ("windows", "<u2"), ("home", "<u8"), ("hot", "?")])
 _SPANS = "array<struct<start: long, end: long>>"
 _PIECE_BYTES = 2**16
 _ARRAY_BYTES = 2**18
+_EXCERPTS_AT_ONCE = 2**16
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -59,12 +61,13 @@ class RepeatRules:
     """Only ``window`` affects the result. The rest sizes the work.
 
     There is one bucket for every ``bucket_bytes`` of text. An anchor is hot if it occurs more often than
-    ``hot_in_chunk`` within that much text, or than ``hot_in_corpus`` in all.
+    ``hot_in_chunk`` within that much text, or than ``hot_in_corpus`` in all. A home spans ``home_bytes``.
     """
 
     window: int = 50
-    bucket_bytes: int = 4 * 2**20
-    max_excerpts: int = 16
+    bucket_bytes: int = 8 * 2**20
+    home_bytes: int = 192
+    max_array_bytes: int = 4096
     hot_in_chunk: int = 256
     hot_in_corpus: int = 4096
     fan_out: int = 2048
@@ -96,9 +99,11 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     packets = steps.windows.by_bucket(packets, steps.compare_windows)
     spans = steps.places.by_bucket(packets, steps.spans_by_document, f"doc_id long, spans {_SPANS}")
 
-    marked = texts.join(spans, "doc_id", "left").unionByName(rows.where(F.col("doc_id").isNull()), True)
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    return map_batches(marked, _cut_out, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
+    # ``texts`` is used thrice but shuffled once, as long as all uses plan alike. One right below a union does not.
+    no_spans, schema = F.array().cast(_SPANS), f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+    marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans))
+    without_id = rows.where(F.col("doc_id").isNull()).withColumn("spans", no_spans)
+    return map_batches(marked, _cut_out, schema).union(map_batches(without_id, _cut_out, schema))
 
 
 class _Steps:
@@ -107,7 +112,7 @@ class _Steps:
     def __init__(self, rules: RepeatRules, buckets: int) -> None:
         self.rules, self.buckets = rules, buckets
         self.anchor_bytes = max(8, rules.window // 16 * 8)
-        self.excerpt_bytes = 2 * rules.window - self.anchor_bytes
+        self.excerpt_bytes = rules.home_bytes + 2 * rules.window - self.anchor_bytes
         self.anchors, self.places = self._topic("anchors", 0), self._topic("places", 0)
         self.excerpts, self.windows = self._topic("excerpts", self.excerpt_bytes), self._topic("windows", rules.window)
 
@@ -133,48 +138,62 @@ class _Steps:
     def count_anchors(self, records: np.ndarray) -> Iterator[list]:
         order = np.argsort(records["mark"])
         runs, docs = run_bounds(records["mark"][order]), records["doc_id"][order]
-        firsts, sizes = runs[:-1], np.diff(runs)
+        firsts, sizes, first_doc = runs[:-1], np.diff(runs), np.minimum.reduceat(docs, runs[:-1])
         hot = np.logical_or.reduceat(records["hot"][order], firsts) | (sizes > self.rules.hot_in_corpus)
-        shared = hot | (np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts))
-        records["hot"][order[np.repeat(hot, sizes)]] = True
-        yield self._to_documents(records.take(np.sort(order[np.repeat(shared, sizes)])))
+        shared = hot | (first_doc < np.maximum.reduceat(docs, firsts))
+        order, sizes, first_doc = order[np.repeat(shared, sizes)], sizes[shared], first_doc[shared]
+
+        starts = np.where(records["doc_id"][order] == np.repeat(first_doc, sizes), records["start"][order], 2**32 - 1)
+        stretch = np.minimum.reduceat(starts, bounds_of(sizes)[:-1]) // self.rules.home_bytes
+        records["home"][order] = np.repeat(scramble(first_doc.view(np.uint64)) + stretch, sizes)
+        records["hot"][order] = np.repeat(hot[shared], sizes)
+        yield self._to_documents(records.take(np.sort(order)))
 
     def places_by_document(self, records: np.ndarray) -> Iterator[list]:
+        """Join neighbouring runs with one home into excerpts. Hot ones stay as cut, which is alike in all copies."""
         records = records.take(np.lexsort((records["start"], records["doc_id"])))
-        runs = run_bounds(records["doc_id"])
-        yield [records["doc_id"][runs[:-1]], as_blobs(runs, _recast(records, _PLACE))]
+        before = bounds_of(records["windows"])
+        apart = np.where(records["hot"], before[1:], 0)
+        runs = run_bounds(records["doc_id"], records["home"], records["start"] - before[:-1], apart)
+        run_of = owners(runs)
+        runs = run_bounds(run_of, (before[:-1] - before[runs[run_of]]) // self.rules.home_bytes)
+        excerpts = records.take(runs[:-1])
+        excerpts["windows"] = np.diff(before[runs])
+        by_document = run_bounds(excerpts["doc_id"])
+        yield [excerpts["doc_id"][by_document[:-1]], as_blobs(by_document, _recast(excerpts, _PLACE))]
 
     def cut_excerpts(self, batches: Batches) -> Iterator[list]:
         for rows in text_chunks(batches, self.rules.bucket_bytes):
-            (text_bounds, data), (bounds, places) = from_blobs(rows["text"], np.uint8), from_blobs(rows["places"], _PLACE)
-            records, row = _recast(places, self.excerpts.dtype), owners(bounds)
-            starts, padded = text_bounds[row] + places["start"], np.pad(data, (0, self.excerpt_bytes))
-            records["doc_id"] = rows["doc_id"].to_numpy()[row]
-            records["content"] = sliding_window_view(padded, self.excerpt_bytes)[starts] * self._filled(records)
-
-            view, hot = eight_bytes_at(data.tobytes()), np.flatnonzero(places["hot"])
-            keys = _hash_at(view, starts + places["anchor"], self.anchor_bytes)
-            first_window = _hash_at(view, starts[hot], self.rules.window)
-            keys[hot] = scramble(first_window) + _hash_at(view, starts[hot] + places["windows"][hot] - 1, self.rules.window)
-            self._address(records, keys)
-            copied = np.zeros(len(records), bool)
-            copied[hot] = _is_later_copy(records.take(hot))
-            yield self.excerpts.packets(records.compress(~copied))
-            yield self._to_documents(records.compress(copied))
+            text_bounds, data = from_blobs(rows["text"], np.uint8)
+            bounds, places = from_blobs(rows["places"], _PLACE)
+            row = owners(bounds)
+            doc_ids, starts = rows["doc_id"].to_numpy()[row], text_bounds[row] + places["start"]
+            stretches = sliding_window_view(np.pad(data, (0, self.excerpt_bytes)), self.excerpt_bytes)
+            for some in slices_within(np.ones(len(places), np.int64), _EXCERPTS_AT_ONCE):
+                records = _recast(places[some], self.excerpts.dtype)
+                records["doc_id"], records["content"] = doc_ids[some], stretches[starts[some]] * self._filled(records)
+                hot, copied = np.flatnonzero(records["hot"]), np.zeros(len(records), bool)
+                records["home"][hot] = _hash_rows(records["content"][hot])
+                copied[hot] = _is_later_copy(records.take(hot))
+                self._address(records, records["home"])
+                yield self.excerpts.packets(records.compress(~copied))
+                yield self._to_documents(records.compress(copied))
 
     def compare_excerpts(self, records: np.ndarray) -> Iterator[list]:
-        """Groups are taken in order of size, so that the arrays built in step are about equally long."""
-        _, group, sizes = np.unique(records["mark"], return_inverse=True, return_counts=True)
-        order = np.argsort(sizes[group] << 32 | group)
-        crowded = (records["hot"] | (sizes[group] > self.rules.max_excerpts))[order]
+        """Homes are taken in order of size, so that the arrays built in step are about equally long."""
+        home = np.unique(records["mark"], return_inverse=True)[1]
+        sizes = np.bincount(home, self._lengths(records)).astype(np.int64)[home]
+        order = np.argsort(sizes << 32 | home)
+        crowded = (records["hot"] | (sizes > self.rules.max_array_bytes))[order]
         repeats, unsettled = [], [np.empty(0, self.windows.dtype)]
-        for some in self._whole_groups(records.take(order[~crowded])):
+        for some in self._whole_homes(records.take(order[~crowded])):
             repeats.append(self._repeats_by_suffix_array(some))
-        for some in self._whole_groups(records.take(order[crowded])):
+        for some in self._whole_homes(records.take(order[crowded])):
             copied = _is_later_copy(some)
             windows = self._single_windows(some.compress(~copied))
             repeated = _is_later_copy(windows)
-            repeats += [some.compress(copied), windows.compress(repeated)]
+            repeats.append(_recast(some, self.places.dtype).compress(copied))
+            repeats.append(_recast(windows, self.places.dtype).compress(repeated))
             unsettled.append(windows.compress(~repeated & windows["hot"]))
         yield self._to_documents(*repeats)
         yield self.windows.packets(np.concatenate(unsettled))
@@ -207,14 +226,14 @@ class _Steps:
 
         records = np.zeros(len(starts), self.anchors.dtype)
         records["doc_id"], records["start"] = np.array(doc_ids)[piece], starts + (offsets - bounds[:-1])[piece]
-        records["windows"], records["anchor"] = np.diff(cuts)[within], anchors - starts
+        records["windows"] = np.diff(cuts)[within]
         self._address(records, hashes[anchors])
         return records
 
     def _repeats_by_suffix_array(self, records: np.ndarray) -> np.ndarray:
-        """The runs of repeated windows, from one suffix array over the excerpts of each anchor."""
+        """The runs of repeated windows, from one suffix array over the excerpts of each home."""
         counts = records["windows"].astype(np.int64)
-        data, bounds = records["content"][self._filled(records)], bounds_of(counts + self.rules.window - 1)
+        data, bounds = records["content"][self._filled(records)], bounds_of(self._lengths(records))
         suffixes = sort_by_grouping(data, bounds[run_bounds(records["mark"])])
         excerpt_at = np.full(len(data), -1)
         excerpt_at[ranges(bounds[:-1], counts)] = owners(bounds_of(counts))
@@ -236,18 +255,20 @@ class _Steps:
         windows = _recast(records, self.windows.dtype).take(excerpt)
         content = sliding_window_view(records["content"], self.rules.window, axis=1)[excerpt, offset]
         windows["start"], windows["windows"], windows["content"] = windows["start"] + offset, 1, content
-        starts = np.arange(len(windows)) * self.rules.window
-        self._address(windows, _hash_at(eight_bytes_at(content.tobytes()), starts, self.rules.window))
+        self._address(windows, _hash_rows(content))
         return windows
 
-    def _whole_groups(self, records: np.ndarray) -> Iterator[np.ndarray]:
+    def _whole_homes(self, records: np.ndarray) -> Iterator[np.ndarray]:
         runs = run_bounds(records["mark"])
-        for part in slices_within(np.diff(runs) * self.excerpt_bytes, _ARRAY_BYTES):
+        for part in slices_within(np.add.reduceat(self._lengths(records), runs[:-1]), _ARRAY_BYTES):
             yield records[runs[part.start] : runs[part.stop]]
 
+    def _lengths(self, records: np.ndarray) -> np.ndarray:
+        return records["windows"].astype(np.int64) + self.rules.window - 1
+
     def _filled(self, records: np.ndarray) -> np.ndarray:
         """Which bytes of each record's content belong to its excerpt."""
-        return np.arange(self.excerpt_bytes, dtype=np.uint16) < records["windows"][:, None] + (self.rules.window - 1)
+        return np.arange(self.excerpt_bytes, dtype=np.uint16) < self._lengths(records).astype(np.uint16)[:, None]
 
     def _to_documents(self, *parts: np.ndarray) -> list:
         places = np.concatenate([_recast(records, self.places.dtype) for records in parts])
@@ -258,9 +279,11 @@ class _Steps:
         """Split a key into a bucket, and a mark that tells keys apart within the bucket."""
         keys = scramble(keys)
         records["bucket"], records["mark"] = (keys >> np.uint64(32)) % self.buckets, keys & _LOW_HALF
+        records["home"] = 0
 
     def _topic(self, name: str, content_bytes: int) -> Topic:
-        fields = [("bucket", "<u4"), ("mark", "<u4"), ("doc_id", "<i8"), *_PLACE.descr, ("content", "u1", (content_bytes,))]
+        fields = [("bucket", "<u4"), ("mark", "<u4"), ("doc_id", "<i8"), *_PLACE.descr]
+        fields.append(("content", "u1", (content_bytes,)))
         return Topic(name, np.dtype(fields), self.buckets, self.rules.fan_out)
 
 
@@ -291,7 +314,11 @@ def _recast(records: np.ndarray, dtype: np.dtype) -> np.ndarray:
     return result
 
 
-def _hash_at(view: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+def _hash_rows(content: np.ndarray) -> np.ndarray:
+    return _hash_at(eight_bytes_at(content.tobytes()), slice(0, content.size, content.shape[1]), content.shape[1])
+
+
+def _hash_at(view: np.ndarray, starts: slice, size: int) -> np.ndarray:
     hashes = view[starts] * GOLDEN_GAMMA
     for offset in _offsets_covering(size)[1:]:
         hashes ^= hashes >> np.uint64(29)

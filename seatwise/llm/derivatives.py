@@ -89,7 +89,8 @@ def _envelope(fields: Fields, response: Response, page: Page | None) -> dict:
     }
     if page:
         http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
-    return {"Envelope": {"WARC-Header-Metadata": _by_name(fields), "Payload-Metadata": {"HTTP-Response-Metadata": http}}}
+    payload = {"HTTP-Response-Metadata": http}
+    return {"Envelope": {"WARC-Header-Metadata": _by_name(fields), "Payload-Metadata": payload}}
 
 
 def _by_name(fields: Fields) -> dict[str, str | list[str]]:

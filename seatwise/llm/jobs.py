@@ -15,11 +15,11 @@ from seatwise.llm.mixing import Mixture, fit_domains, fit_mixture
 from seatwise.llm.near_duplicates import Similarity, group_near_duplicates
 from seatwise.llm.quality import KEEP_FROM, QualityModel, fit_quality, score_quality
 from seatwise.llm.repeats import remove_repeats
-from seatwise.llm.runtime import scratch_folder
 from seatwise.llm.search import build_index, search
 from seatwise.llm.secret_scan import SHAPES, find_secrets
 from seatwise.llm.token_files import read_tokens, write_tokens
 from seatwise.llm.tokenizing import Vocabulary
+from seatwise.sources.folders import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2

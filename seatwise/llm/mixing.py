@@ -94,7 +94,7 @@ class Mixture:
     def rates(self) -> DataFrame:
         """For every fitted row: ``doc_id, n_tokens``, likeliest ``domain``, ``posterior, rate, n_copies``."""
         posterior = F.col("posterior")
-        domain = F.element_at(F.lit(self.model.domains), F.array_position(posterior, F.array_max(posterior)).cast("int"))
+        domain = F.get(F.lit(self.model.domains), F.array_position(posterior, F.array_max(posterior)).cast("int") - 1)
         rated = self.memberships.withColumns({"domain": domain, "rate": self.rate(posterior)})
         copies = self._copies(F.col("rate"), F.col("row_hash"))
         return rated.select("doc_id", "n_tokens", "domain", "posterior", "rate", copies.alias("n_copies"))

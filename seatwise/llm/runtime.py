@@ -25,8 +25,7 @@ from pyspark.sql.types import DataType, StructType
 
 from seatwise.errors import OutputError
 from seatwise.llm.arrays import run_bounds, slices_within
-from seatwise.session import shared_folder
-from seatwise.sources.folders import Location, fresh_name
+from seatwise.sources.folders import Location, scratch_folder
 
 CHUNK_BYTES = 2**19
 _ROW_OVERHEAD = 256
@@ -58,7 +57,9 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
     return frame.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), struct)
 
 
-def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterable[list]], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterable[list]], schema: str
+) -> DataFrame:
     """Like ``map_batches``, but once for each group of rows with equal ``keys``. Groups must be bounded."""
     _ship_library(frame.sparkSession.sparkContext)
     struct = StructType.fromDDL(schema)
@@ -110,11 +111,6 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder that all executors share."""
-    return Location(spark, shared_folder(spark)) / fresh_name(purpose)
-
-
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a shared table, which outlives any executor and tells the planner its size."""
     return stored_at(frame, scratch_folder(frame.sparkSession, purpose))
@@ -177,8 +173,7 @@ def _ship_library(context: SparkContext) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, files("seatwise"), "seatwise")
-    spark = SparkSession.active()
-    target = Location(spark, shared_folder(spark)) / f"{fresh_name('seatwise')}.zip"
+    target = scratch_folder(SparkSession.active(), "library") / "seatwise-sources.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(target.qualified())
 

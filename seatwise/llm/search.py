@@ -37,7 +37,6 @@ from seatwise.llm.runtime import (
     map_batches,
     open_file,
     read_parquet_folder,
-    scratch_folder,
     spread,
     stored,
     stored_at,
@@ -48,7 +47,7 @@ from seatwise.llm.runtime import (
 )
 from seatwise.llm.words import NOT_ALPHANUMERIC, Words
 from seatwise.session import small_table
-from seatwise.sources.folders import Location
+from seatwise.sources.folders import Location, scratch_folder
 
 _SHARDS = "file string, n_documents long, n_words long, terms array<struct<term: long, df: long>>"
 _HITS = "query_id long, doc_id long, score double"

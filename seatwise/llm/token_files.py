@@ -51,6 +51,7 @@ MANIFEST = "manifest.parquet"
 _CHUNK = np.dtype([("offset", "<u8"), ("ids", "<u4"), ("planes", "<u4"), ("sizes", "<u4", 32)])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("ids", "<i8"), ("has_id", "?")])
 _TRAILER = struct.Struct("<QQII8s")
+_FILES = "part int, file string, n_documents long, n_tokens long, n_bytes long"
 _ENCODE_BYTES = 4 * 2**20
 _READ_IDS = 2**21
 
@@ -100,7 +101,7 @@ def write_tokens(documents: DataFrame, output_dir: str, vocabulary: Vocabulary,
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
     )
-    files = map_batches(ordered, write_partition, "part int, file string, n_documents long, n_tokens long, n_bytes long")
+    files = map_batches(ordered, write_partition, _FILES)
     earlier_files = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return stored_at(files.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier_files))), folder / MANIFEST)
 

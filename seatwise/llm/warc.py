@@ -73,7 +73,8 @@ def parse_fields(head: str) -> Fields:
 def new_record(fields: Fields, block: bytes) -> Record:
     """A record with these fields, followed by the digest and length of its block."""
     lines = [f"{name}: {value}" for name, value in fields]
-    return "\r\n".join(["WARC/1.1", *lines, f"WARC-Block-Digest: {digest(block)}", f"Content-Length: {len(block)}"]), block
+    lines += [f"WARC-Block-Digest: {digest(block)}", f"Content-Length: {len(block)}"]
+    return "\r\n".join(["WARC/1.1", *lines]), block
 
 
 def digest(content: bytes) -> str:

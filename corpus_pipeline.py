@@ -13,7 +13,8 @@ from seatwise.llm.decontamination import drop_contaminated
 from seatwise.llm.jobs import export_tokens, quality_model, read_corpus_table, smoothed_mixture
 from seatwise.llm.near_duplicates import drop_near_duplicates
 from seatwise.llm.quality import drop_low_quality
-from seatwise.llm.runtime import scratch_folder, stored_at
+from seatwise.llm.runtime import stored_at
+from seatwise.sources.folders import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

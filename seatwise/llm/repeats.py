@@ -112,7 +112,8 @@ class _Steps:
     def __init__(self, rules: RepeatRules, buckets: int) -> None:
         self.rules, self.buckets = rules, buckets
         self.anchor_bytes = max(8, rules.window // 16 * 8)
-        self.excerpt_bytes = rules.home_bytes + 2 * rules.window - self.anchor_bytes
+        self.anchors_per_window = rules.window - self.anchor_bytes + 1
+        self.excerpt_bytes = rules.home_bytes + 2 * self.anchors_per_window + rules.window
         self.anchors, self.places = self._topic("anchors", 0), self._topic("places", 0)
         self.excerpts, self.windows = self._topic("excerpts", self.excerpt_bytes), self._topic("windows", rules.window)
 
@@ -163,6 +164,10 @@ class _Steps:
         yield [excerpts["doc_id"][by_document[:-1]], as_blobs(by_document, _recast(excerpts, _PLACE))]
 
     def cut_excerpts(self, batches: Batches) -> Iterator[list]:
+        """Of equal hot excerpts only the first goes on. Copies in later documents are repeats already.
+
+        A copy in the same document takes the verdict of the first, which lies ``echo`` bytes before it.
+        """
         for rows in text_chunks(batches, self.rules.bucket_bytes):
             text_bounds, data = from_blobs(rows["text"], np.uint8)
             bounds, places = from_blobs(rows["places"], _PLACE)
@@ -172,12 +177,15 @@ class _Steps:
             for some in slices_within(np.ones(len(places), np.int64), _EXCERPTS_AT_ONCE):
                 records = _recast(places[some], self.excerpts.dtype)
                 records["doc_id"], records["content"] = doc_ids[some], stretches[starts[some]] * self._filled(records)
-                hot, copied = np.flatnonzero(records["hot"]), np.zeros(len(records), bool)
-                records["home"][hot] = _hash_rows(records["content"][hot])
-                copied[hot] = _is_later_copy(records.take(hot))
-                self._address(records, records["home"])
-                yield self.excerpts.packets(records.compress(~copied))
-                yield self._to_documents(records.compress(copied))
+                hot = records.compress(records["hot"])
+                _, firsts, content = np.unique(_content_numbers(hot), return_index=True, return_inverse=True)
+                first = _recast(hot, self.places.dtype).take(firsts[content])
+                hot["echo"] = np.where(hot["doc_id"] == first["doc_id"], hot["start"] - first["start"], 0)
+                hot["home"][firsts] = _hash_rows(hot["content"][firsts])
+                sent = np.concatenate([records.compress(~records["hot"]), hot.take(firsts)])
+                self._address(sent, sent["home"])
+                yield self.excerpts.packets(sent)
+                yield self._to_documents(np.delete(hot, firsts))
 
     def compare_excerpts(self, records: np.ndarray) -> Iterator[list]:
         """Homes are taken in order of size, so that the arrays built in step are about equally long."""
@@ -203,11 +211,19 @@ class _Steps:
 
     def spans_by_document(self, records: np.ndarray) -> Iterator[list]:
         doc_ids, document = np.unique(records["doc_id"], return_inverse=True)
-        starts = document << 32 | records["start"]
-        starts, ends = np.sort(starts), np.sort(starts + records["windows"] + self.rules.window - 1)
-        gaps = np.flatnonzero(starts[1:] > ends[:-1])
-        starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
-        yield [doc_ids, as_lists(run_bounds(starts >> 32), as_structs(start=starts % 2**32, end=ends % 2**32))]
+        starts, counts, own = document << 32 | records["start"], records["windows"], records["echo"] == 0
+        opened, closed = np.sort(starts[own]), np.sort((starts + counts)[own])
+        echoes = ranges(starts[~own], counts[~own])
+        origins = echoes - np.repeat(records["echo"][~own], counts[~own])
+        echoes = echoes[np.searchsorted(opened, origins, "right") > np.searchsorted(closed, origins, "right")]
+
+        starts = np.sort(np.concatenate([opened, echoes]))
+        ends = np.sort(np.concatenate([closed - 1, echoes])) + self.rules.window
+        runs = run_bounds(np.cumsum(starts > np.roll(ends, 1)))
+        starts, ends = starts[runs[:-1]], ends[runs[1:] - 1]
+        by_document = run_bounds(starts >> 32)
+        spans = as_structs(start=starts % 2**32, end=ends % 2**32)
+        yield [doc_ids[starts[by_document[:-1]] >> 32], as_lists(by_document, spans)]
 
     def _anchored(self, pieces: list[tuple[int, int, bytes]]) -> np.ndarray:
         """One record for each run of windows with the same anchor. Of equal hashes, the leftmost is the anchor."""
@@ -215,19 +231,21 @@ class _Steps:
         view, bounds = eight_bytes_at(b"".join(texts)), bounds_of([len(text) for text in texts])
         hashes = _hash_at(view, slice(bounds[-1] - self.anchor_bytes + 1), self.anchor_bytes)
         ranked = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-        least = _sliding_minimum(ranked, self.rules.window - self.anchor_bytes + 1)
+        least = _sliding_minimum(ranked, self.anchors_per_window)
         cuts, last_ends = np.concatenate([[True], least[1:] != least[:-1], [True]]), bounds[1:] - self.rules.window + 1
         cuts[bounds[:-1]] = cuts[last_ends] = True
         cuts = np.flatnonzero(cuts)
         piece = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        within = cuts[:-1] < last_ends[piece]
-        starts, piece = cuts[:-1][within], piece[within]
-        anchors = (least[starts] & _LOW_HALF).view(np.int64)
-
-        records = np.zeros(len(starts), self.anchors.dtype)
-        records["doc_id"], records["start"] = np.array(doc_ids)[piece], starts + (offsets - bounds[:-1])[piece]
-        records["windows"] = np.diff(cuts)[within]
-        self._address(records, hashes[anchors])
+        keys, within = hashes[(least[cuts[:-1]] & _LOW_HALF).view(np.int64)], cuts[:-1] < last_ends[piece]
+        # In periodic text, the anchor moves with every period but stays the same bytes.
+        runs = run_bounds(keys, piece, within, cuts[:-1] // self.anchors_per_window)
+        kept = within[runs[:-1]]
+        firsts = runs[:-1][kept]
+
+        records = np.zeros(len(firsts), self.anchors.dtype)
+        records["doc_id"], records["windows"] = np.array(doc_ids)[piece[firsts]], np.diff(cuts[runs])[kept]
+        records["start"] = cuts[firsts] + (offsets - bounds[:-1])[piece[firsts]]
+        self._address(records, keys[firsts])
         return records
 
     def _repeats_by_suffix_array(self, records: np.ndarray) -> np.ndarray:
@@ -282,7 +300,7 @@ class _Steps:
         records["home"] = 0
 
     def _topic(self, name: str, content_bytes: int) -> Topic:
-        fields = [("bucket", "<u4"), ("mark", "<u4"), ("doc_id", "<i8"), *_PLACE.descr]
+        fields = [("bucket", "<u4"), ("mark", "<u4"), ("doc_id", "<i8"), ("echo", "<u4"), *_PLACE.descr]
         fields.append(("content", "u1", (content_bytes,)))
         return Topic(name, np.dtype(fields), self.buckets, self.rules.fan_out)
 
@@ -296,14 +314,18 @@ def _cut_out(batches: Batches) -> Iterator[list]:
         yield [rows["doc_id"], [len(text) for text in texts], rows["spans"], kept]
 
 
+def _content_numbers(records: np.ndarray) -> np.ndarray:
+    """Numbers that are equal exactly where the records' bytes and lengths are."""
+    content = np.hstack([records["content"], records["windows"].copy().view(np.uint8).reshape(-1, 2)])
+    blobs = as_blobs(np.arange(len(records) + 1) * content.shape[1], content.ravel())
+    return blobs.dictionary_encode().indices.to_numpy()
+
+
 def _is_later_copy(records: np.ndarray) -> np.ndarray:
     """Whether a record of a smaller document has the very same content."""
-    content, docs = np.ascontiguousarray(records["content"]), records["doc_id"].copy()
-    content = np.hstack([content, records["windows"].copy().view(np.uint8).reshape(-1, 2)])
-    text = as_blobs(np.arange(len(docs) + 1) * content.shape[1], content.ravel()).dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(docs), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, text, docs)
-    return docs > earliest[text]
+    content, earliest = _content_numbers(records), np.full(len(records), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, content, records["doc_id"].copy())
+    return records["doc_id"] > earliest[content]
 
 
 def _recast(records: np.ndarray, dtype: np.dtype) -> np.ndarray:

@@ -55,6 +55,12 @@ def test_repeats_equal_brute_force(cluster_like, rules):
     assert {row.doc_id: row.n_bytes for row in result} == {key: len((text or "").encode()) for key, text in rows}
 
 
+def test_very_long_periodic_texts(spark):
+    rows = [(1, "a" * 60), (2, "a" * 2_000_000 + "!"), (3, "word " * 400_000), (4, "? " + "word " * 400_000)]
+    result = {row.doc_id: list(map(tuple, row.spans)) for row in remove_repeats(documents(spark, rows)).collect()}
+    assert result == {1: [], 2: [(0, 2_000_000)], 3: [], 4: [(1, 2_000_002)]}
+
+
 def test_matches_never_cross_documents(spark):
     text = prose(random.Random(2), 40, "north").encode().decode("ascii", "ignore")[:80]
     result = remove_repeats(documents(spark, [(1, text[:40]), (2, text[40:]), (3, text)], partitions=1))

@@ -76,24 +76,27 @@ class Page:
     def from_html(cls, source: str) -> Page:
         """The text is the title, then a line for each block, without markup, scripts and surplus white space."""
         page, parts = cls(), _MARKUP.split(source)
-        lines, link = [[parts[0]]], None
+        lines, captions, caption = [[parts[0]]], [], None
         for hidden, content, tag, attributes, text in zip(*(parts[n::5] for n in range(1, 6)), strict=True):
             tag = (tag or hidden or "").lower()
             if tag.lstrip("/") in _BLOCKS:
                 lines.append([])
-            elif tag == "/a" and link is not None:
-                link["text"], link = _tidy(link["text"]), None
+            elif tag == "/a":
+                caption = None
             elif tag in _LINK_ATTRIBUTES and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[tag])):
-                page.links.append({"path": f"{tag.upper()}@/{_LINK_ATTRIBUTES[tag]}", "url": url, "text": ""})
-                link = page.links[-1] if tag == "a" else link
+                page.links.append({"path": f"{tag.upper()}@/{_LINK_ATTRIBUTES[tag]}", "url": url})
+                captions.append([])
+                caption = captions[-1] if tag == "a" else caption
             elif tag == "meta":
                 page.metas.append(_attributes(attributes))
             elif hidden and tag == "title" and page.title is None:
                 page.title = _tidy(content)
             if text:
                 lines[-1].append(text)
-                if link is not None:
-                    link["text"] += text
+                if caption is not None:
+                    caption.append(text)
+        for link, pieces in zip(page.links, captions, strict=True):
+            link["text"] = _tidy("".join(pieces))
         page.text = "\n".join(filter(None, [page.title, *(_tidy("".join(line)) for line in lines if line)]))
         return page
 

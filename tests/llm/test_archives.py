@@ -45,9 +45,9 @@ def test_text_title_and_links():
     assert links == [("A@/href", "/next?a=1&b=2", "go on"), ("IMG@/src", "pic.png", "")]
 
 
-@pytest.mark.parametrize("unit", ["<!--", "<script>", "<a href='", "<", '<p "', "&"])
+@pytest.mark.parametrize("unit", ["<!--", "<script>", "<a href='", "<", '<p "', "&", "<b>some words of a link"])
 def test_unclosed_markup_takes_linear_time(unit):
-    assert Page.from_html("start " + unit * 100_000).text.startswith("start")
+    assert Page.from_html("<a href=x>start " + unit * 100_000).text.startswith("start")
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from seatwise.plans import (
 from seatwise.streaming import csv_ingest, friction, health_scores, running_totals, usage_alerts
 
 Job = Callable[..., DataFrame]
+Topics = Mapping[str, Sequence[ModuleType]]
 
 TOPICS = {
     "Scheduled runs": [refresh, incremental, dashboard],
@@ -58,7 +59,11 @@ def purpose_of(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-JOBS = {job.__name__: job for modules in TOPICS.values() for module in modules for job in jobs_in(module)}
+def jobs_by_name(topics: Topics) -> dict[str, Job]:
+    return {job.__name__: job for modules in topics.values() for module in modules for job in jobs_in(module)}
+
+
+JOBS = jobs_by_name(TOPICS)
 
 # The jobs that carry on from what an earlier run left in their output folder.
 KEEPING_STATE = {

@@ -6,10 +6,10 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
-from seatwise.catalog import JOBS, KEEPING_STATE, TOPICS, Job, jobs_in, purpose_of
+from seatwise.catalog import KEEPING_STATE, TOPICS, Job, Topics, jobs_by_name, jobs_in, purpose_of
 from seatwise.errors import JobError
 from seatwise.session import build_session
 from seatwise.settings import Settings
@@ -26,19 +26,19 @@ _FLAGS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
+    jobs = jobs_by_name(topics)
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _print_jobs()
+        _print_jobs(topics)
     elif arguments.command == "describe":
-        _describe(JOBS[arguments.job])
+        _describe(jobs[arguments.job])
     else:
-        _run(arguments, parser)
+        _run(jobs[arguments.job], arguments, parser)
 
 
-def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
-    job = JOBS[arguments.job]
+def _run(job: Job, arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     try:
         options = _job_options(arguments)
         inspect.signature(job).bind(None, arguments.input, **options)
@@ -66,14 +66,14 @@ def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None
         write_parquet(result, target)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Collection[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatwise", description="Account health, churn and expansion analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and its purpose")
     describe = commands.add_parser("describe", help="explain one job and its options")
-    describe.add_argument("job", choices=JOBS, metavar="JOB")
+    describe.add_argument("job", choices=jobs, metavar="JOB")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of source tables, or the output folder of an earlier run")
     run.add_argument("--output", help="folder for the tables, reports and state of a job that stores them")
     run.add_argument("--settings", help="TOML file with rules that differ from the defaults")
@@ -97,9 +97,9 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     return options
 
 
-def _print_jobs() -> None:
-    width = max(map(len, JOBS))
-    for topic, modules in TOPICS.items():
+def _print_jobs(topics: Topics) -> None:
+    width = max(map(len, jobs_by_name(topics)))
+    for topic, modules in topics.items():
         print(topic)
         for module in modules:
             for job in jobs_in(module):

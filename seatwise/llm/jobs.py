@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.errors import InputError
 from seatwise.llm.decontamination import find_contamination
+from seatwise.llm.derivatives import write_derivatives
 from seatwise.llm.language import fit_languages, identify_languages
 from seatwise.llm.learning import in_fold
-from seatwise.llm.mixing import Mixture, fit_domains, fit_mixture
+from seatwise.llm.mixing import Mix, Mixture, fit_domains, fit_mixture
 from seatwise.llm.near_duplicates import Similarity, group_near_duplicates
 from seatwise.llm.quality import KEEP_FROM, QualityModel, fit_quality, score_quality
 from seatwise.llm.repeats import remove_repeats
@@ -19,7 +21,8 @@ from seatwise.llm.search import build_index, search
 from seatwise.llm.secret_scan import SHAPES, find_secrets
 from seatwise.llm.token_files import read_tokens, write_tokens
 from seatwise.llm.tokenizing import Vocabulary
-from seatwise.sources.folders import scratch_folder
+from seatwise.llm.warc import read_archives
+from seatwise.sources.folders import Location, output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -28,14 +31,17 @@ CLOSE_COPIES = Similarity(shingle_words=3, min_percent=85)
 QUERY_EVERY = 20
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(posixpath.join(input_dir, f"{name}.parquet"))
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    table = Location(spark, folder) / f"{name}.parquet"
+    if not table.exists():
+        raise InputError(f"{folder} holds no {name}.parquet")
+    return spark.read.parquet(table.path)
 
 
-def quality_model(spark: SparkSession, input_dir: str) -> QualityModel:
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier learned from a folder's labels, of which a fifth is held out for evaluation."""
-    labels = read_corpus_table(spark, input_dir, "labels").where(~in_fold(0, 5))
-    return fit_quality(read_corpus_table(spark, input_dir), labels)
+    labels = read_corpus_table(spark, folder, "labels").where(~in_fold(0, 5))
+    return fit_quality(read_corpus_table(spark, folder), labels)
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,14 +70,19 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def smoothed_mixture(documents: DataFrame) -> Mixture:
-    """Rates that bring the domains towards equal shares while the corpus keeps its size."""
-    return fit_mixture(documents, fit_domains(documents, DOMAIN_COLUMN))
+def corpus_mixture(documents: DataFrame, domain_column: str = DOMAIN_COLUMN, mix: Mix = Mix()) -> Mixture:
+    """Rates for a corpus whose own ``domain_column`` teaches the classifier."""
+    return fit_mixture(documents, fit_domains(documents, domain_column), mix)
 
 
-def mixing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every document its sampling rate and copies, beside its likeliest domain's target and expected tokens."""
-    mixture = smoothed_mixture(read_corpus_table(spark, input_dir))
+def mixing_rates(
+    spark: SparkSession, input_dir: str, *, domain_column: str = DOMAIN_COLUMN, weights: Mapping | None = None
+) -> DataFrame:
+    """Give every document its sampling rate and copies, beside its likeliest domain's target and expected tokens.
+
+    Without ``weights`` by domain, the domains move towards equal shares. The corpus keeps its size.
+    """
+    mixture = corpus_mixture(read_corpus_table(spark, input_dir), domain_column, Mix(weights))
     domains = F.lit(mixture.model.domains)
 
     def of_domain(totals: list[float]) -> Column:
@@ -109,9 +120,14 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def archive_derivatives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write metadata and plain-text archives for the WARC files in the input folder, and list them."""
+    return write_derivatives(read_archives(spark, input_dir), output_folder(spark, input_dir, output_dir).path)
+
+
 def related_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index all documents, and rank them by BM25 for the whole text of each one whose id is divisible by 20."""
-    documents, index_dir = read_corpus_table(spark, input_dir), output_dir or scratch_folder(spark, "index").path
+    documents, index_dir = read_corpus_table(spark, input_dir), output_folder(spark, input_dir, output_dir).path
     build_index(documents, index_dir)
     queries = documents.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search(queries, index_dir)
@@ -129,22 +145,23 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def export_tokens(documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def export_tokens(documents: DataFrame, output_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, read them back, and give each document's place, length and checksum in them.
 
-    The files go to ``output_dir`` or a new shared folder. The tokenizer lies in ``tokenizer_dir``, or else in
-    the folder that the environment variable TOKENIZER_DIR names.
+    The tokenizer lies in ``tokenizer_dir``, or else in the folder that the variable TOKENIZER_DIR names.
     """
     spark = documents.sparkSession
-    output_dir = output_dir or scratch_folder(spark, "tokens").path
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(documents, output_dir, Vocabulary.from_file(path, END_ID, by_word=True))
     return read_tokens(spark, output_dir).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def token_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode all documents into token files, and describe each from what is read back."""
-    return export_tokens(read_corpus_table(spark, input_dir), output_dir)
+    folder = output_folder(spark, input_dir, output_dir)
+    return export_tokens(read_corpus_table(spark, input_dir), folder.path, tokenizer_dir)
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from seatwise.llm.derivatives import derive_records, write_derivatives
+from seatwise.llm.jobs import archive_derivatives
 from seatwise.llm.warc import RECORDS, new_record, parse_fields, read_archives, write_archives
 from seatwise.llm.web_pages import Page, Response
 from seatwise.session import small_table
@@ -74,7 +75,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark, tmp_path):
     block = http(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b")
     source = response(1, block, ("WARC-IP-Address", "192.0.2.1"), ("WARC-Payload-Digest", "sha1:GIVEN"))
     rows = [source, response(2, http(b"", "Content-Type: image/png")), new_record([("WARC-Type", "request")], b"GET /")]
-    manifest = write_derivatives(small_table(spark, rows, RECORDS).coalesce(1), str(tmp_path / "a b+c")).collect()
+    write_archives(small_table(spark, rows, RECORDS).coalesce(1), str(tmp_path / "crawl"))
+    manifest = archive_derivatives(spark, str(tmp_path / "crawl"), str(tmp_path / "a b+c")).collect()
     assert {row.file.split(".", 1)[1]: row.n_records for row in manifest} == {"warc.wat.gz": 2, "warc.wet.gz": 1}
 
     derived = by_source_and_type(read_archives(spark, str(tmp_path / "a b+c")))

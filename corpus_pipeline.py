@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.llm.decontamination import drop_contaminated
-from seatwise.llm.jobs import export_tokens, quality_model, read_corpus_table, smoothed_mixture
+from seatwise.llm.jobs import corpus_mixture, export_tokens, quality_model, read_corpus_table
 from seatwise.llm.near_duplicates import drop_near_duplicates
 from seatwise.llm.quality import drop_low_quality
 from seatwise.llm.runtime import stored_at
-from seatwise.sources.folders import scratch_folder
+from seatwise.sources.folders import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large domains and repeat documents of the small ones, keeping the number of tokens."""
-    return smoothed_mixture(docs).resample(docs)
+    return corpus_mixture(docs).resample(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files into a new shared folder, and return each document's place in them."""
-    return export_tokens(docs)
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the token files into ``output_dir`` or a new shared folder, and return each document's place in them."""
+    return export_tokens(docs, output_folder(spark, sf_dir, output_dir).path)
 
 
 STAGES = [
@@ -51,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read again by the next stage."""
-    folder, docs = scratch_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read again by the next stage.
+
+    ``output_dir`` must be new. It gets a table for every stage, and the token files in ``token_files``.
+    """
+    folder, docs = output_folder(spark, sf_dir, output_dir), read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored_at(stage(spark, docs, sf_dir), folder / name)
+        options = {"output_dir": (folder / "token_files").path} if stage is write_token_files else {}
+        docs = stored_at(stage(spark, docs, sf_dir, **options), folder / name)
     return docs

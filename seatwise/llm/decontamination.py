@@ -27,6 +27,8 @@ from seatwise.llm.suffix_sort import sort_by_doubling
 from seatwise.llm.words import NOT_ALPHANUMERIC, Words
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
+# A longer match is put together from its windows. Following it from each of its words would take quadratic time.
+_SEARCH_DEPTH = 64
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,10 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document: ``doc_id, text_hash, n_words, matches, n_hit, item_ids, contaminated``.
 
-    ``matches`` are the maximal verbatim matches that hold a window, with their places in words. Rows equal
-    in id and text are one document; a null id is an id like any other. A null text has no words, and long
-    texts are searched whole. An item without an id hits words but is not listed in ``item_ids``.
+    ``matches`` are the maximal verbatim matches that hold a window, with their places in words. A window that
+    an item repeats counts at its first place there. Rows equal in id and text are one document; a null id is an
+    id like any other. A null text has no words, and long texts are searched whole. An item without an id hits
+    words but is not listed in ``item_ids``. An empty benchmark hits nothing, and an empty corpus has no rows.
     """
     schema = f"doc_id long, text_hash long, n_words long, matches {_MATCHES}"
     found = (
@@ -117,9 +120,9 @@ class _Shard:
         known = pc.index_in(items.words.dictionary, coded.dictionary).fill_null(-1).to_numpy()
         self.patterns = known[items.words.indices.to_numpy()]
 
-    def longest(self) -> tuple[np.ndarray, np.ndarray]:
+    def longest(self, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """For each item suffix, the length and position of its longest match, which is next to where it sorts."""
-        starts, lengths = np.arange(len(self.patterns)), self.items.remaining
+        starts, lengths = np.arange(len(self.patterns)), self.items.remaining.clip(0, depth)
         slot = self.bisect(starts, lengths)
         below, above = self.suffixes[np.maximum(slot - 1, 0)], self.suffixes[slot]
         (under, _), (over, _) = self._compare(below, starts, lengths), self._compare(above, starts, lengths)
@@ -154,8 +157,10 @@ class _Shard:
 
 def _window_matches(shard: _Shard) -> list:
     items = shard.items
-    found = np.flatnonzero(shard.longest()[0] >= items.window)
+    found = np.flatnonzero(shard.longest(items.window.max(initial=_SEARCH_DEPTH))[0] >= items.window)
     first = shard.bisect(found, items.window[found])
+    distinct = np.unique(items.item[found] << 32 | first, return_index=True)[1]
+    found, first = found[distinct], first[distinct]
     counts = shard.bisect(found, items.window[found], after=True) - first
     suffix, position = np.repeat(found, counts), shard.suffixes[ranges(first, counts)]
 

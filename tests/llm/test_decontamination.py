@@ -80,6 +80,13 @@ def test_a_twentieth_is_enough_to_be_dropped(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([(2, below), (2, below), (None, None), (3, None)])
 
 
+def test_long_and_periodic_items(spark):
+    long, periodic = numbered("w", 0, 20_000), "echo " * 20_000
+    corpus, items = documents(spark, [(1, long), (2, periodic)]), benchmark(spark, [(7, long), (8, periodic)])
+    one, other = sorted(find_contamination(corpus, items).collect())
+    assert list(map(tuple, one.matches)) == [(0, 20_000, "7", 0)] and (other.n_hit, other.item_ids) == (20_000, ["8"])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "word")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "word")]), benchmark(spark, [])).count() == 1

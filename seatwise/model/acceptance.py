@@ -30,7 +30,7 @@ EXPECTED_SIGNS = {
 def acceptance_checks(trained: Trained, final: DataFrame) -> DataFrame:
     """One row per check, with the figure, the accounts behind it and the verdict. A missing figure fails.
 
-    Each driver must push the expected way, the held-out AUC must reach its target, and health must correlate
+    Each feature must push the expected way, the held-out AUC must reach its target, and health must correlate
     with churn as expected. Churn and its predicted probability must both fall from each segment to the next.
     """
     spark = final.sparkSession

@@ -12,7 +12,7 @@ from seatwise.operators.deliveries import delivered, feeds_in, latest_versions
 from seatwise.operators.features import recent_months, summarize_activity, with_features
 from seatwise.operators.health import AT_RISK, ZERO_FILLED, as_stored, with_health
 from seatwise.operators.relational import stack
-from seatwise.session import checkpointed
+from seatwise.session import broadcast_if_small, checkpointed
 from seatwise.settings import HealthRules
 from seatwise.sources.folders import Location, pin_rules
 from seatwise.sources.keyed_table import KeyedTable
@@ -62,7 +62,13 @@ class HealthStore:
 
     def rescore(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
         """Upsert the scores of the ids in ``deliveries``. A row with only an id just asks for a rescore."""
-        self.table.upsert(self._scored(self.table.months_with(deliveries), companies), **notes)
+        months = self.table.months_with(deliveries)
+        if self.table.version:
+            # For a small batch, this saves shuffling all accounts.
+            months = checkpointed(months)
+            touched = broadcast_if_small(months.select("company_id").distinct())
+            companies = companies.join(touched, "company_id", "left_semi")
+        self.table.upsert(self._scored(months, companies), **notes)
 
     def rebuild(self, deliveries: DataFrame, companies: DataFrame, **notes: Any) -> None:
         """Score every id from ``deliveries`` alone, and upsert those that differ from what is stored."""

@@ -47,7 +47,7 @@ def full_refresh(
     """Check the inputs, score all accounts, train the model and store every table and report.
 
     Run it again after a stop, or on new inputs: a stage is skipped only if its inputs, rules and outputs
-    are all as they were when it last finished. Every failed acceptance check, such as a driver with a flipped
+    are all as they were when it last finished. Every failed acceptance check, such as a feature with a flipped
     sign, is logged as a warning. Returns the size of each table as it reads back.
     """
     folder = output_folder(spark, input_dir, output_dir)

@@ -1 +1,5 @@
-"""Preparation of text corpora for training language models. Nothing else in the library depends on it."""
+"""Preparation of text corpora for training language models. Nothing else in the library depends on it.
+
+Operators read the columns ``doc_id`` and ``text``. Any other column, whatever its name, is ignored, or passed
+through unchanged by the operators that return rows of their input.
+"""

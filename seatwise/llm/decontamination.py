@@ -53,6 +53,7 @@ def find_contamination(
     an item repeats counts at its first place there. Rows equal in id and text are one document; a null id is an
     id like any other. A null text has no words, and long texts are searched whole. An item without an id hits
     words but is not listed in ``item_ids``. An empty benchmark hits nothing, and an empty corpus has no rows.
+    Other columns are ignored.
     """
     schema = f"doc_id long, text_hash long, n_words long, matches {_MATCHES}"
     found = (

@@ -40,7 +40,8 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     New ids follow from the response, so a rerun or a repeated row gives the same records. A missing id or
     digest is computed from the content. A null block is an empty page, and long pages are converted whole.
-    Other records, and rows without a header, give nothing. Only ``header`` and ``block`` are read.
+    Other records, and rows without a header, give nothing. Only ``header`` and ``block`` are read. An empty
+    table gives no records.
     """
 
     def derive(batches: Batches) -> Iterator[Record]:

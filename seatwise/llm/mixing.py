@@ -145,10 +145,11 @@ def fit_mixture(documents: DataFrame, model: DomainModel, mix: Mix = Mix()) -> M
     """Fit a rate for every row, be it repeated or without an id; repeated rows get the same number of copies.
 
     Null and empty texts have no tokens, so they get a rate but count towards no total. Targets that the
-    posteriors cannot reach are approached as far as possible, with a warning.
+    posteriors cannot reach are approached as far as possible, with a warning. Long texts count whole, an empty
+    table gives no rates, and other columns are ignored.
 
-    The squared error is weighted by the inverse of the posteriors' Gram matrix. That leaves exact solutions
-    as they are and makes 1 the right step size, however much the domains overlap.
+    The squared error is weighted by the inverse of the posteriors' Gram matrix. That leaves exact solutions as
+    they are and makes 1 the right step size, however much the domains overlap.
     """
     described = documents.select("doc_id", _row_hash().alias("row_hash"), model.membership("text").alias("member"))
     memberships = stored(described.select("doc_id", "row_hash", "member.*"), "memberships")

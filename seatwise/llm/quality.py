@@ -115,7 +115,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettin
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and the fields of ``assess`` for every row, be it repeated or without an id.
 
-    A null or empty text is a bag of one empty passage. A text of any length is scored whole.
+    A null or empty text is a bag of one empty passage. A text of any length is scored whole. Of passages with
+    equal attention, the first is the top one. An empty table gives no rows, and other columns are ignored.
     """
     return documents.select("doc_id", model.assess("text").alias("quality")).select("doc_id", "quality.*")
 

@@ -81,8 +81,9 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     """One row per document: ``doc_id, n_bytes``, the maximal removed ``spans`` in bytes, and the ``kept`` bytes.
 
     ``kept`` is binary, since a span may end inside a character. A null text is empty, and long texts count
-    whole. Rows that share an id are one document, with the greatest of their texts. A row without an id has
-    no place in the order, so it neither loses nor removes anything.
+    whole. Rows that share an id are one document, with the greatest of their texts. A row without an id has no
+    place in the order, so it neither loses nor removes anything. An empty table gives no rows, and other
+    columns are ignored.
     """
     rows = ids_and_texts(documents).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -81,7 +81,8 @@ def find_secrets(documents: DataFrame, rules: SecretRules = SecretRules()) -> Da
     """``doc_id`` and ``findings`` for every row, be it repeated or without an id.
 
     A finding has ``kind``, ``start`` and ``end`` in code points, the end exclusive. They are ordered by start,
-    then by kind in the order of the rules. A null or empty text has none; a long one is scanned whole.
+    then by kind in the order of the rules. A null or empty text has none; a long one is scanned whole. An empty
+    table gives no rows, and other columns are ignored.
     """
     column_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     scan = text_function(

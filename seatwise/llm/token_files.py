@@ -74,7 +74,7 @@ def write_tokens(documents: DataFrame, output_dir: str, vocabulary: Vocabulary,
 
     A null or empty text is the end id alone, and long texts are written whole. A repeated row is written as
     often as it comes. Rows without an id come last; rows of one id are ordered by a hash of their text. An
-    empty table gives an empty manifest.
+    empty table gives an empty manifest. Other columns are ignored.
     """
     spark = documents.sparkSession
     folder = unused_folder(spark, output_dir)

@@ -3,11 +3,12 @@
 Shards hold raw counts and are scored with the statistics of the whole corpus, so their best hits merge into
 the exact global ones. A task searches one shard for one block of queries, both read from shared files.
 
-Pruning follows Ding and Suel (2011): a document is scored only if an upper bound from the lists that may hold
-it reaches the score of the k-th best hit so far. Here that test is made for a whole shard at once instead of
-by moving cursors. Short lists are read and say exactly what they add. Long lists, which hold most postings,
-add only the maximum of the document's block, and are looked into just for the documents that pass. The
-threshold rises within a shard, and also between waves of shards, so later shards return almost nothing.
+Pruning follows Ding and Suel (2011). A document is scored only if two upper bounds reach the score of the k-th
+best hit so far: the sum of the lists' maxima in its block, and WAND's sum of the overall maxima of the lists
+that hold it. Here both tests are made for a whole shard at once instead of by moving cursors. Short lists are
+read and add their exact impact. Long lists, which hold most postings, add only their bounds, and are looked
+into just for the documents that pass. The threshold rises within a shard, and also between waves of shards,
+so later shards return almost nothing.
 
 Terms are the runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, kept as 64-bit
 hashes. A query counts each of its terms once, and idf is ``ln(1 + (N - df + 0.5) / (df + 0.5))``.
@@ -15,6 +16,7 @@ hashes. A query counts each of its terms once, and idf is ``ln(1 + (N - df + 0.5
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,10 +53,12 @@ from seatwise.sources.folders import Location, scratch_folder
 
 _SHARDS = "file string, n_documents long, n_words long, terms array<struct<term: long, df: long>>"
 _HITS = "query_id long, doc_id long, score double"
-_FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_FIRST_WAVE, _WAVE_GROWTH = 4, 4
 _QUERIES_AT_ONCE = 128
-# Impacts are multiples of this, so that their sums are exact and equal documents tie in any shard and order.
+# Impacts are single-precision multiples of this, added up in double precision. Their sums are then exact, so
+# equal documents tie in any shard and order. Bounds are added up in single precision, and padded for that.
 _UNIT = 2.0**-32
+_PADDING = 1.001
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class Ranking:
     k: int = 10
     k1: float = 1.2
     b: float = 0.75
-    block_documents: int = 8
+    block_documents: int = 4
     long_list: float = 0.1
     query_block_bytes: int = 48 * 2**20
 
@@ -111,62 +115,74 @@ def search(queries: DataFrame, index_dir: str, ranking: Ranking = Ranking()) ->
 
 
 class Shard:
-    """A shard's lists for some terms, with their BM25 impacts. ``scored`` counts the documents not pruned."""
+    """A shard's lists for some terms, with their BM25 impacts. ``scored`` counts the documents not pruned.
+
+    Documents have places in a grid with one column per block, so that a block's bound applies by broadcasting.
+    """
 
     def __init__(self, lists: dict[str, np.ndarray], idf: pd.Series, mean_length: float, ranking: Ranking) -> None:
         weights = idf.reindex(lists["terms"]).to_numpy()
         wanted = np.flatnonzero(~np.isnan(weights))
         sizes = lists["sizes"][wanted]
-        postings, bounds = ranges(bounds_of(lists["sizes"])[wanted], sizes), bounds_of(sizes)
-        rows, counts = lists["rows"][postings].astype(np.intp), lists["counts"][postings]
+        chosen, bounds = ranges(bounds_of(lists["sizes"])[wanted], sizes), bounds_of(sizes)
+        rows, counts = lists["rows"][chosen], lists["counts"][chosen]
         damping = ranking.k1 * (1 - ranking.b + ranking.b * lists["lengths"] / mean_length)
         impacts = np.repeat(weights[wanted] * (ranking.k1 + 1), sizes) * counts / (counts + damping[rows])
-        impacts = np.ceil(impacts / _UNIT) * _UNIT
 
-        self.ranking, self.doc_ids, self.scored = ranking, lists["doc_ids"], 0
-        self._terms = pd.Index(lists["terms"][wanted])
-        self._rows, self._impacts = as_blobs(bounds, rows), as_blobs(bounds, impacts)
-        long = np.flatnonzero(sizes > ranking.long_list * len(self.doc_ids))
+        block, level = np.divmod(np.arange(len(damping)), ranking.block_documents)
+        self._grid = (ranking.block_documents, block[-1] + 1)
+        place = level * self._grid[1] + block
+        self._k, self._doc_ids, self.scored = ranking.k, np.zeros(math.prod(self._grid), np.int64), 0
+        self._doc_ids[place] = lists["doc_ids"]
+        places = place.astype(np.min_scalar_type(len(self._doc_ids)))[rows]
+        impacts = (np.ceil(impacts / _UNIT) * _UNIT).astype(np.float32)
+        self._terms, self._place_type = pd.Index(lists["terms"][wanted]), places.dtype
+        # Joining bytes objects is several times faster than gathering the same ranges from an array.
+        self._places, self._impacts = (as_blobs(bounds, values).to_numpy(False) for values in (places, impacts))
+
+        long = np.flatnonzero(sizes > ranking.long_list * len(place))
+        long = long[np.argsort(sizes[long])]
         self._column = np.full(len(wanted), -1)
         self._column[long] = np.arange(len(long))
-        blocks = -(-len(self.doc_ids) // ranking.block_documents)
-        postings = ranges(bounds[long], sizes[long])
-        self._long_impacts = np.zeros((blocks * ranking.block_documents, len(long)))
-        self._long_impacts[rows[postings], owners(bounds_of(sizes[long]))] = impacts[postings]
-        self._block_maxima = self._long_impacts.reshape(blocks, ranking.block_documents, len(long)).max(axis=1).T.copy()
+        chosen = ranges(bounds[long], sizes[long])
+        self._long_impacts = np.zeros((len(self._doc_ids), len(long)), np.float32)
+        self._long_impacts[places[chosen], owners(bounds_of(sizes[long]))] = impacts[chosen]
+        self._block_maxima = self._long_impacts.reshape(*self._grid, len(long)).max(axis=0).T * _PADDING
+        # One bit says whether a long list holds a document. The eight lists of a byte are alike, and share a maximum.
+        self._holders = np.packbits(self._long_impacts > 0, axis=1)
+        self._list_maxima = np.maximum.reduceat(self._block_maxima.max(axis=1), np.arange(0, len(long), 8))
 
     def search(self, terms: pa.ListArray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and scores of its best documents that reach its floor."""
         lists = self._terms.get_indexer(terms.flatten().to_numpy())
         query, lists = owners(terms.offsets.to_numpy())[lists >= 0], lists[lists >= 0]
         column = self._column[lists]
-        asked = np.zeros((len(terms), len(self._block_maxima)))
+        asked = np.zeros((len(terms), len(self._block_maxima)), np.float32)
         asked[query[column >= 0], column[column >= 0]] = 1
-        short, bounds = pa.array(lists[column < 0]), np.searchsorted(query[column < 0], np.arange(len(terms) + 1))
-        by_query = zip(pairwise(bounds.tolist()), asked, asked @ self._block_maxima, floors, strict=True)
+        short, bounds = lists[column < 0], np.searchsorted(query[column < 0], np.arange(len(terms) + 1))
+        by_query = zip(pairwise(bounds.tolist()), asked.astype(float), asked @ self._block_maxima, floors, strict=True)
         for (start, stop), long, block_bounds, floor in by_query:
-            yield self._best(short[start:stop], long, block_bounds, max(floor, _UNIT))
-
-    def _best(self, short: pa.Array, long: np.ndarray, block_bounds: np.ndarray, floor: float) -> tuple:
-        k = self.ranking.k
-        rows = np.frombuffer(self._rows.take(short).buffers()[2], np.intp)
-        known = np.zeros(len(self._long_impacts))
-        np.add.at(known, rows, np.frombuffer(self._impacts.take(short).buffers()[2]))
-        bounds = known + block_bounds.repeat(self.ranking.block_documents)
-        pivots = (bounds >= floor).nonzero()[0]
-        if len(pivots) > 8 * k:
-            likeliest = pivots[bounds[pivots].argpartition(-3 * k)[-3 * k :]]
-            floor = max(floor, np.sort(self._score(likeliest, known, long))[-k])
-            pivots = pivots[bounds[pivots] >= floor]
+            yield self._best(short[start:stop], long, block_bounds.astype(float), max(floor, _UNIT))
+
+    def _best(self, short: np.ndarray, long: np.ndarray, block_bounds: np.ndarray, floor: float) -> tuple:
+        places, k = np.frombuffer(b"".join(self._places[short]), self._place_type), self._k
+        known = np.bincount(places, np.frombuffer(b"".join(self._impacts[short]), np.float32), len(self._doc_ids))
+        pivots = np.flatnonzero(known.reshape(self._grid) >= floor - block_bounds)
+        if len(pivots) > 4 * k:
+            holders = np.bitwise_count(self._holders.take(pivots, axis=0) & np.packbits(long > 0))
+            bounds = known[pivots] + np.minimum(holders @ self._list_maxima, block_bounds[pivots % self._grid[1]])
+            if np.count_nonzero(bounds >= floor) > 12 * k:
+                likeliest = pivots[bounds.argpartition(-3 * k)[-3 * k :]]
+                floor = max(floor, np.sort(self._score(likeliest, known, long))[-k])
+            pivots = pivots[bounds >= floor]
         scores = self._score(pivots, known, long)
-        good = (scores >= floor).nonzero()[0]
-        doc_ids, scores = self.doc_ids[pivots[good]], scores[good]
+        doc_ids, scores = self._doc_ids[pivots[scores >= floor]], scores[scores >= floor]
         best = np.lexsort((doc_ids, -scores))[:k]
         return doc_ids[best], scores[best]
 
-    def _score(self, rows: np.ndarray, known: np.ndarray, long: np.ndarray) -> np.ndarray:
-        self.scored += len(rows)
-        return known[rows] + self._long_impacts.take(rows, axis=0) @ long
+    def _score(self, places: np.ndarray, known: np.ndarray, long: np.ndarray) -> np.ndarray:
+        self.scored += len(places)
+        return known[places] + self._long_impacts.take(places, axis=0).dot(long)
 
 
 def invert(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -179,7 +195,7 @@ def invert(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         lengths.append(words.counts)
     lengths, (row, terms, counts) = np.concatenate(lengths), map(np.concatenate, zip(*counted, strict=True))
     by_length = np.argsort(lengths, kind="stable")
-    row = np.argsort(by_length).astype(np.uint32)[row]
+    row = np.argsort(by_length).astype(np.min_scalar_type(len(rows)))[row]
     number, terms = pd.factorize(terms)
     order = np.argsort(number << 32 | row)
     documents = {"doc_ids": rows["doc_id"].to_numpy()[by_length], "lengths": lengths[by_length]}
@@ -246,7 +262,8 @@ def _write_floors(hits: DataFrame, folder: Location, wave: int, k: int) -> Locat
     target = folder / f"floors-{wave}"
     floors = hits.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     queries = hits.sparkSession.read.parquet((folder / "queries").path).select("query_id", "block")
-    queries.join(floors, "query_id", "left").fillna(0.0).repartition("block").write.parquet(target.path, partitionBy="block")
+    by_block = queries.join(floors, "query_id", "left").fillna(0.0).repartition("block")
+    by_block.write.parquet(target.path, partitionBy="block")
     return target
 
 

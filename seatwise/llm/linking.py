@@ -1,8 +1,8 @@
 """Connected components of a similarity that is only worth testing inside given groups.
 
 Pairs never become rows. A task compares the members of a bounded tile and emits a spanning forest of what it
-linked. A group too large for one tile is cut into blocks and takes up to three passes, each only over what
-the earlier ones left open:
+linked. A group too large for one tile is cut into blocks. If those are few, every two of them make a tile. A
+larger group takes up to three passes, each only over what the earlier ones left open:
 
 1. every block by itself;
 2. the members outside the group's largest component against one block of that component;
@@ -15,6 +15,7 @@ exact, at a cost of the members left over times the size of their group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.arrays import run_bounds
-from seatwise.llm.runtime import Batches, map_batches, stored, whole_groups
+from seatwise.llm.runtime import Batches, map_batches, recut, stored, whole_groups
+
+# Up to this many blocks, sending every member once per block costs less than further passes do.
+FEW_BLOCKS = 4
+LINKS_PER_TASK = 1_000_000
+
+_LINKS = "node long, root long"
 
 
 class Forest:
@@ -67,17 +74,21 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compari
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(payloads, "node").drop("node").repartition("tile").sortWithinPartitions("tile", "root")
-        return stored(map_batches(filled, compare_tiles, "node long, root long"), "links")
-
-    members = stored(members.join(_distinct_groups(members), "group"), "members")
-    own_block = F.xxhash64("group", _block("blocks")).alias("tile")
-    components = connected_components(links_in(members.select(own_block, "node", F.col("node").alias("root"))))
-    unsettled = members.where(F.col("blocks") > 1)
+        return stored(map_batches(filled, compare_tiles, _LINKS), "links")
+
+    groups = stored(_distinct_groups(members), "groups")
+    is_large, block = F.col("blocks") > FEW_BLOCKS, _block("blocks")
+    partners = F.when(is_large, F.array(block)).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    singles = members.join(groups, "group").withColumn("root", F.col("node"))
+    components = connected_components(links_in(_tiles(singles, block, partners)))
+    if groups.where(is_large).isEmpty():
+        return components
+    unsettled = members.join(groups.where(is_large), "group")
     for against_all in (False, True):
+        unsettled = _still_divided(unsettled.select("group", "node", "load"), components)
         if unsettled.isEmpty():
             break
-        unsettled = _still_divided(unsettled.select("group", "node", "load"), components)
-        if not unsettled.isEmpty() and not (links := links_in(_crossing_tiles(unsettled, against_all))).isEmpty():
+        if not (links := links_in(_crossing_tiles(unsettled, against_all))).isEmpty():
             components = connected_components(components.union(links))
     return components
 
@@ -85,24 +96,36 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compari
 def connected_components(links: DataFrame) -> DataFrame:
     """From links with ``node > root``, each node's smallest reachable node as ``root``; that one has no row.
 
-    In a round, every node takes its smallest neighbour as its parent. The link to the parent moves to the
-    grandparent, and every other link moves to the parents of its ends (Liu and Tarjan, 2019). Only minima are
-    aggregated, so no task holds a node's neighbours, and long chains halve in each round.
+    Each task first contracts its own links, ``LINKS_PER_TASK`` at a time. Then, step by step, every node takes
+    its smallest neighbour as its parent. The link to the parent moves to the grandparent, and every other link
+    moves to the parents of its ends (Liu and Tarjan, 2019). Only minima are aggregated, so no task holds a
+    node's neighbours, and long chains halve in each step.
     """
-    while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        ends = links.join(parents, "node").join(parents.toDF("root", "above_root"), "root", "left")
+    contract, tasks = partial(_contract, LINKS_PER_TASK), links.count() // LINKS_PER_TASK + 1
+    links = stored(map_batches(links.coalesce(tasks), contract, _LINKS), "components")
+    while not _are_stars(links):
+        # With the key taken from an aggregate, Spark shuffles both sides of the joins, and so may split a hot key.
+        parents = links.groupBy("node").agg(F.max("node").alias("key"), F.min("root")).drop("node")
+        ends = links.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
         one = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        other = F.coalesce("above_root", "root")
-        moved = stored(
-            ends.where(one != other)
-            .groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-            .agg(F.bool_or((one != F.col("node")) | (other != F.col("root"))).alias("moved")),
-            "components",
-        )
-        links = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return links
+        other = F.coalesce("above", "root")
+        moved = ends.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+        links = stored(moved.distinct(), "components")
+    return links
+
+
+def _contract(limit: int, batches: Batches) -> Iterator[list]:
+    for links in recut(batches, lambda rows: np.ones(len(rows), np.int8), limit):
+        forest, rows = Forest(np.concatenate([links["node"], links["root"]])), np.arange(len(links))
+        forest.join(rows, rows + len(links))
+        yield forest.links()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a root that has none."""
+    ends = links.select("node", F.lit(True).alias("is_linked")).union(links.select("root", F.lit(False)))
+    roles = F.count_if("is_linked") + F.bool_or(~F.col("is_linked")).cast("int")
+    return ends.groupBy("node").agg(roles.alias("roles")).where("roles > 1").isEmpty()
 
 
 def _distinct_groups(members: DataFrame) -> DataFrame:
@@ -138,6 +161,11 @@ def _crossing_tiles(members: DataFrame, against_all: bool) -> DataFrame:
         partners = F.sequence(F.when(inner, 0).otherwise(-F.col("inner_blocks")), last_outer)
     else:
         partners = F.when(~inner, F.array(F.lit(-1))).when(block == -1, F.sequence(F.lit(0), last_outer))
+    return _tiles(members, block, partners)
+
+
+def _tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Every member once for each block that its own is to meet."""
     paired = members.select("group", "node", "root", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     return paired.select(tile.alias("tile"), "node", "root")

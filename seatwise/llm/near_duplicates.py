@@ -49,12 +49,14 @@ _MATRIX_CELLS = 2**22
 class Similarity:
     """Documents are linked if their sets of ``shingle_words`` words share ``min_percent`` of their union.
 
-    A task compares two blocks at a time, each of about ``block_documents`` or ``block_bytes`` at most.
+    A task compares two blocks at a time, each of about ``block_sketches`` sketches at most, or of about
+    ``block_documents`` or ``block_bytes`` of texts.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     miss_rate: float = 1e-5
+    block_sketches: int = 4000
     block_documents: int = 1000
     block_bytes: int = 4 * 2**20
 
@@ -115,7 +117,7 @@ def _families(sets: DataFrame, rules: Similarity) -> DataFrame:
     """``node`` and ``group`` of the sets whose sketch makes a link with some other set plausible."""
     bands, width = banding(rules.min_percent / 100, rules.miss_rate)
     buckets = [F.xxhash64(F.lit(n), F.substring("registers", 1 + 2 * width * n, 2 * width)) for n in range(bands)]
-    load = F.lit(1 / rules.block_documents).alias("load")
+    load = F.lit(1 / rules.block_sketches).alias("load")
     members = sets.select(F.explode(F.array(*buckets)).alias("group"), "node", load)
     links = link_within_groups(members, sets.select("node", "n_shingles", "registers"), partial(_join_plausible, rules))
     return links.union(links.select("root", "root").distinct()).toDF("node", "group")

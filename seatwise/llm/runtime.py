@@ -83,10 +83,15 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Recut rows into batches with about ``chunk_bytes`` in their ``text`` column. Texts stay whole."""
+    return recut(batches, lambda rows: _weights(rows["text"]), chunk_bytes)
+
+
+def recut(batches: Batches, sizes_of: Callable[[pa.Table], np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
+    """Batches whose rows' sizes add up to ``limit`` at most, whatever batches the rows arrive in."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
-        pieces = [rows[part].to_batches() for part in slices_within(_weights(rows["text"]), chunk_bytes)]
+        pieces = [rows[part].to_batches() for part in slices_within(sizes_of(rows), limit)]
         waiting = pieces.pop() if pieces else []
         yield from map(pa.concat_batches, pieces)
     if waiting:

@@ -48,9 +48,16 @@ def sketches_of(*sets):
 
 
 @pytest.mark.parametrize(
-    "rules", [Similarity(), Similarity(3, 85, block_documents=8)], ids=["default", "groups cut into many blocks"]
+    "rules",
+    [
+        Similarity(),
+        Similarity(3, 85, block_sketches=20, block_documents=20),
+        Similarity(3, 85, block_sketches=4, block_documents=8),
+    ],
+    ids=["default", "groups cut into few blocks", "groups cut into many blocks"],
 )
-def test_groups_equal_brute_force(cluster_like, rules):
+def test_groups_equal_brute_force(cluster_like, monkeypatch, rules):
+    monkeypatch.setattr("seatwise.llm.linking.LINKS_PER_TASK", 50)
     rows = crowded_corpus()
     result = group_near_duplicates(documents(cluster_like, rows), rules).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in result} == brute_force(rows, rules)
@@ -73,7 +80,9 @@ def test_an_empty_table_has_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [1, 7, 1000])
+def test_components_of_a_shuffled_chain_and_a_star(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("seatwise.llm.linking.LINKS_PER_TASK", links_per_task)
     chain = random.Random(6).sample(range(40), 40)
     links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(99, leaf) for leaf in range(50, 60)]
     found = dict(connected_components(small_table(spark, links, "node long, root long")).collect())

@@ -55,6 +55,15 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of values below 2**31. Sorting them with their positions attached is much faster."""
+    keys = np.left_shift(values, 32, dtype=np.int64)
+    keys |= np.arange(len(values), dtype=np.uint32)
+    keys.sort()
+    keys &= 0xFFFFFFFF
+    return keys
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to ``limit`` at most. A larger row stands alone."""
     bounds, start = bounds_of(sizes), 0

@@ -21,7 +21,7 @@ import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrays import as_blobs, as_lists, as_structs, bounds_of, owners, ranges, run_bounds
+from seatwise.llm.arrays import as_blobs, as_lists, as_structs, bounds_of, owners, ranges, run_bounds, stable_order
 from seatwise.llm.runtime import (
+    CHUNK_BYTES,
     Batches,
     create_file,
     ids_and_texts,
@@ -76,7 +77,7 @@ class Ranking:
     query_block_bytes: int = 48 * 2**20
 
 
-def build_index(documents: DataFrame, index_dir: str, shard_bytes: int = 32 * 2**20) -> None:
+def build_index(documents: DataFrame, index_dir: str, shard_bytes: int = 48 * 2**20) -> None:
     """Write one inverted file for each ``shard_bytes`` of text, the list of them, and the terms' global counts.
 
     Rows without an id are left out. Every other row is a document, also a repeated one, and is indexed
@@ -124,10 +125,12 @@ class Shard:
         weights = idf.reindex(lists["terms"]).to_numpy()
         wanted = np.flatnonzero(~np.isnan(weights))
         sizes = lists["sizes"][wanted]
-        chosen, bounds = ranges(bounds_of(lists["sizes"])[wanted], sizes), bounds_of(sizes)
+        chosen, bounds = np.repeat(~np.isnan(weights), lists["sizes"]), bounds_of(sizes)
         rows, counts = lists["rows"][chosen], lists["counts"][chosen]
         damping = ranking.k1 * (1 - ranking.b + ranking.b * lists["lengths"] / mean_length)
-        impacts = np.repeat(weights[wanted] * (ranking.k1 + 1), sizes) * counts / (counts + damping[rows])
+        impacts = counts / (counts + damping[rows])
+        impacts *= np.repeat(weights[wanted] * (ranking.k1 + 1) / _UNIT, sizes)
+        impacts = np.ceil(impacts, out=impacts).astype(np.float32) * _UNIT
 
         block, level = np.divmod(np.arange(len(damping)), ranking.block_documents)
         self._grid = (ranking.block_documents, block[-1] + 1)
@@ -135,7 +138,6 @@ class Shard:
         self._k, self._doc_ids, self.scored = ranking.k, np.zeros(math.prod(self._grid), np.int64), 0
         self._doc_ids[place] = lists["doc_ids"]
         places = place.astype(np.min_scalar_type(len(self._doc_ids)))[rows]
-        impacts = (np.ceil(impacts / _UNIT) * _UNIT).astype(np.float32)
         self._terms, self._place_type = pd.Index(lists["terms"][wanted]), places.dtype
         # Joining bytes objects is several times faster than gathering the same ranges from an array.
         self._places, self._impacts = (as_blobs(bounds, values).to_numpy(False) for values in (places, impacts))
@@ -168,7 +170,7 @@ class Shard:
         places, k = np.frombuffer(b"".join(self._places[short]), self._place_type), self._k
         known = np.bincount(places, np.frombuffer(b"".join(self._impacts[short]), np.float32), len(self._doc_ids))
         pivots = np.flatnonzero(known.reshape(self._grid) >= floor - block_bounds)
-        if len(pivots) > 4 * k:
+        if len(pivots) > 8 * k:
             holders = np.bitwise_count(self._holders.take(pivots, axis=0) & np.packbits(long > 0))
             bounds = known[pivots] + np.minimum(holders @ self._list_maxima, block_bounds[pivots % self._grid[1]])
             if np.count_nonzero(bounds >= floor) > 12 * k:
@@ -185,21 +187,28 @@ class Shard:
         return known[places] + self._long_impacts.take(places, axis=0).dot(long)
 
 
-def invert(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+def invert(chunks: Batches) -> dict[str, np.ndarray]:
     """The inverted lists of some documents, numbered by length so that a block's impacts are alike."""
-    lengths, counted = [], []
-    for chunk in text_chunks([rows]):
+    doc_ids, lengths, rows, terms, counts = [], [], [], [], []
+    for chunk in chunks:
         words = Words.of(utf8(chunk["text"]), NOT_ALPHANUMERIC)
-        row, terms, counts = _term_counts(words)
-        counted.append(((row + sum(map(len, lengths))).astype(np.uint32), terms, counts.astype(np.uint32)))
+        row, term, count = _term_counts(words)
+        rows.append((row + sum(map(len, lengths))).astype(np.uint32))
+        terms.append(term)
+        counts.append(count.astype(np.min_scalar_type(count.max(initial=0))))
+        doc_ids.append(chunk["doc_id"].to_numpy().copy())
         lengths.append(words.counts)
-    lengths, (row, terms, counts) = np.concatenate(lengths), map(np.concatenate, zip(*counted, strict=True))
-    by_length = np.argsort(lengths, kind="stable")
-    row = np.argsort(by_length).astype(np.min_scalar_type(len(rows)))[row]
-    number, terms = pd.factorize(terms)
-    order = np.argsort(number << 32 | row)
-    documents = {"doc_ids": rows["doc_id"].to_numpy()[by_length], "lengths": lengths[by_length]}
-    return {**documents, "terms": terms, "sizes": np.bincount(number), "rows": row[order], "counts": counts[order]}
+    terms, lengths = pa.chunked_array(terms).dictionary_encode().combine_chunks(), np.concatenate(lengths)
+    by_length, by_term = np.argsort(lengths, kind="stable"), stable_order(terms.indices.to_numpy())
+    renumbered = np.argsort(by_length).astype(np.min_scalar_type(len(lengths)))
+    return {
+        "doc_ids": np.concatenate(doc_ids)[by_length],
+        "lengths": lengths[by_length],
+        "terms": terms.dictionary.to_numpy(),
+        "sizes": np.bincount(terms.indices),
+        "rows": np.concatenate([renumbered[row] for row in rows])[by_term],
+        "counts": np.concatenate(counts)[by_term],
+    }
 
 
 @dataclass(frozen=True)
@@ -230,14 +239,17 @@ class _Task:
 
 
 def _write_shards(index_dir: str, shard_bytes: int, batches: Batches) -> Iterator[list]:
-    attempt = TaskContext.get().taskAttemptId()
-    for number, rows in enumerate(text_chunks(batches, shard_bytes)):
-        lists, name = invert(rows), f"shard-{attempt:06d}-{number:04d}.arrow"
+    """Texts are inverted chunk by chunk as they arrive, so a task never holds those of a whole shard."""
+    attempt, chunk_bytes = TaskContext.get().taskAttemptId(), min(CHUNK_BYTES, shard_bytes)
+    chunks = text_chunks(batches, chunk_bytes)
+    for number, first in enumerate(chunks):
+        lists = invert(chain([first], islice(chunks, shard_bytes // chunk_bytes - 1)))
+        name = f"shard-{attempt:06d}-{number:04d}.arrow"
         table = pa.table({field: as_lists([0, len(values)], values) for field, values in lists.items()})
         with create_file(posixpath.join(index_dir, name)) as stream:
             feather.write_feather(table, stream, compression="zstd")
         terms = as_lists([0, len(lists["terms"])], as_structs(term=lists["terms"], df=lists["sizes"]))
-        yield [[name], [len(rows)], [lists["lengths"].sum()], terms]
+        yield [[name], [len(lists["doc_ids"])], [lists["lengths"].sum()], terms]
 
 
 def _write_query_blocks(spark: SparkSession, queries: DataFrame, index: Location, ranking: Ranking) -> Location:

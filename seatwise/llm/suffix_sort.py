@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from seatwise.llm.arrays import bounds_of, owners, ranges, run_bounds
+from seatwise.llm.arrays import bounds_of, owners, ranges, run_bounds, stable_order
 
 
 def sort_by_doubling(symbols: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def _group_by_lyndon_prefix(symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.
     group's member list, where it is skipped. Every lane ends with a smallest symbol, which is not processed.
     """
     count = len(symbols)
-    order = _stable_order(symbols)
+    order = stable_order(symbols)
     runs = run_bounds(symbols[order])
     members, listed = np.concatenate([order, order]), count
     group, size, list_start, list_length, ending_at = np.zeros((5, count + 1), np.int64)
@@ -106,7 +106,7 @@ def _group_by_lyndon_prefix(symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.
 def _emit_groups(group: np.ndarray, prefix_end: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """Members of a group share a prefix, so they sort as the suffixes behind it do, which are all smaller."""
     count = len(group)
-    waiting = _stable_order(prefix_end)
+    waiting = stable_order(prefix_end)
     waiting_group = group[waiting]
     waiting_count = np.bincount(prefix_end, minlength=count + 1)
     waiting_start = bounds_of(waiting_count)
@@ -122,8 +122,3 @@ def _emit_groups(group: np.ndarray, prefix_end: np.ndarray, lanes: np.ndarray) -
         suffixes[targets], next_free[groups] = waiting[released], targets + 1
         slot = slot + 1
     return suffixes
-
-
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of values below 2**31. Sorting them with their positions attached is much faster."""
-    return np.sort(values << 32 | np.arange(len(values))) & 0xFFFFFFFF

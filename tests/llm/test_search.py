@@ -65,7 +65,7 @@ def test_hits_equal_brute_force(spark, tmp_path, shard_bytes, ranking):
 def test_most_documents_are_pruned():
     rng = random.Random(8)
     texts = [prose(rng, 80) for _ in range(2000)]
-    lists = invert(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+    lists = invert([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
     shard = Shard(lists, pd.Series(np.log(1 + len(texts) / lists["sizes"]), lists["terms"]), 80, Ranking())
     query = pa.array([np.unique(Words.of([texts[3].encode()]).hashes().view(np.int64))])
     [(doc_ids, _)] = shard.search(query, np.zeros(1))

@@ -36,7 +36,7 @@ from seatwise.llm.arrays import (
     run_bounds,
 )
 from seatwise.llm.learning import Parameters, adam, softmax
-from seatwise.llm.runtime import text_function, utf8
+from seatwise.llm.runtime import stored, text_function, utf8
 
 UNDETERMINED = "und"
 
@@ -87,7 +87,8 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         labels = marginals.argmax(axis=1)[chains.place]
         runs = run_bounds(text_of, labels)
-        spans = as_structs(lang=names.take(labels[runs[:-1]]), start=words.start[runs[:-1]], end=words.end[runs[1:] - 1])
+        first, last = runs[:-1], runs[1:] - 1
+        spans = as_structs(lang=names.take(labels[first]), start=words.start[first], end=words.end[last])
         return as_structs(
             lang=names.take(np.where(counts > 0, totals.argmax(axis=1), len(self.languages))),
             score=(totals.max(axis=1) / np.maximum(counts, 1)).round(9),
@@ -101,10 +102,8 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
     Repeated texts count once. With nothing to learn from, the model calls every text ``und``.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(settings.seed)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("rank", rank)
-    drawn = drawn.where(F.col("rank") <= settings.max_documents)
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(settings.seed)), 11) / 2.0**53)
+    drawn = _smallest_draws(stored(rows.select("lang", "draw").distinct(), "draws"), settings.max_documents)
     excerpt = text_function(lambda texts: pa.array([_excerpt(t, settings.excerpt_bytes) for t in texts]), "string")
     sample = (
         rows.join(F.broadcast(drawn), ["lang", "draw"])
@@ -181,6 +180,14 @@ class _LetterWords:
         self.start, self.end = start - shift, end - shift
 
 
+def _smallest_draws(draws: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows per language. Each is thinned to about twice that first, so none is sorted whole."""
+    one_row_per_language = F.broadcast(draws.groupBy("lang").count())
+    thinned = draws.join(one_row_per_language, "lang").where(F.col("draw") * F.col("count") < 2 * limit + 20)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= limit).select("lang", "draw")
+
+
 def _features(words: pa.Array, lexicons: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and one of its features: hashed n-grams, prefixes and suffixes, and lexicons."""
     bounds, letters = from_blobs(words, np.uint32)

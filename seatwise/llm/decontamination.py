@@ -2,31 +2,41 @@
 
 Each task cuts its documents into shards and builds a suffix array over a shard's words. Every suffix of
 every benchmark item is binary-searched in it, which gives the suffix's longest verbatim match, and the
-neighbouring entries give all places where a whole window of it occurs. The corpus is never shuffled. The
-benchmark goes to the tasks in blocks of a measured size, with one pass over the corpus for each block.
+neighbouring entries give all places where a whole window of it occurs. The benchmark lies in shared files, in
+blocks of a measured size that a task searches one after the other. So however large the benchmark is, the
+corpus is read and sorted once, and never shuffled, not even to drop what is contaminated.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.arrays import as_lists, as_structs, owners, ranges, run_bounds
-from seatwise.llm.runtime import Batches, ids_and_texts, map_batches, stored, text_chunks, utf8
+from seatwise.llm.runtime import (
+    Batches,
+    ids_and_texts,
+    map_batches,
+    read_parquet_folder,
+    text_chunks,
+    text_function,
+    utf8,
+)
 from seatwise.llm.suffix_sort import sort_by_doubling
 from seatwise.llm.words import NOT_ALPHANUMERIC, Words
+from seatwise.sources.folders import scratch_folder
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
+_MATCH = pa.struct({"start": pa.int64(), "length": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()})
 # A longer match is put together from its windows. Following it from each of its words would take quadratic time.
 _SEARCH_DEPTH = 64
 
@@ -43,6 +53,9 @@ class ContaminationRules:
     shard_bytes: int = 4 * 2**20
     block_bytes: int = 8 * 2**20
 
+    def condemn(self, n_hit: Column, n_words: Column) -> Column:
+        return (n_hit > 0) & (self.words_per_hit * n_hit >= n_words)
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
@@ -55,27 +68,20 @@ def find_contamination(
     words but is not listed in ``item_ids``. An empty benchmark hits nothing, and an empty corpus has no rows.
     Other columns are ignored.
     """
-    schema = f"doc_id long, text_hash long, n_words long, matches {_MATCHES}"
-    found = (
-        _search(documents, benchmark, rules, _window_matches, schema)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.array_sort(F.flatten(F.collect_set("matches"))).alias("matches"))
-    )
+    searched = _matches_in_text(benchmark, rules).alias("found")
+    found = ids_and_texts(documents).select("doc_id", F.xxhash64("text").alias("text_hash"), searched)
+    distinct = found.select("doc_id", "text_hash", "found.*").dropDuplicates(["doc_id", "text_hash"])
     item_ids = F.array_sort(F.array_distinct(F.array_compact(F.col("matches.item_id"))))
-    hits = F.col("n_hit")
-    return found.withColumns({"n_hit": _covered_words(F.col("matches")), "item_ids": item_ids}).withColumn(
-        "contaminated", (hits > 0) & (rules.words_per_hit * hits >= F.col("n_words"))
-    )
+    measures = {"matches": F.array_sort("matches"), "n_hit": _covered_words(F.col("matches")), "item_ids": item_ids}
+    return distinct.withColumns(measures).withColumn("contaminated", rules.condemn(F.col("n_hit"), F.col("n_words")))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
     """The rows that are not contaminated, repeats included, with all their columns as they are."""
-    found = find_contamination(documents, benchmark, rules).where("contaminated")
-    bad = stored(found.select("doc_id", "text_hash"), "contaminated")
-    same = documents["doc_id"].eqNullSafe(bad["doc_id"]) & (F.xxhash64(documents["text"]) == bad["text_hash"])
-    return documents.join(bad, same, "left_anti")
+    found = _matches_in_text(benchmark, rules)
+    return documents.where(~rules.condemn(_covered_words(found["matches"]), found["n_words"]))
 
 
 def longest_matches(
@@ -87,7 +93,8 @@ def longest_matches(
     """
     place = ["length", "item_start", "doc_id", "start"]
     schema = "item_id string, " + ", ".join(f"{name} long" for name in place)
-    by_shard = _search(documents, benchmark, rules, _longest_by_item, schema)
+    search = partial(_longest_by_item, _write_blocks(benchmark, rules.block_bytes), rules)
+    by_shard = map_batches(ids_and_texts(documents), search, schema)
     return by_shard.groupBy("item_id").agg(F.max(F.struct(*place)).alias("best")).select("item_id", "best.*")
 
 
@@ -105,20 +112,29 @@ class _Items:
 
 
 class _Shard:
-    """The suffix array of some documents' words, and the benchmark spelled in the same symbols.
+    """The suffix array of some texts' words. Each ends with a symbol of its own, so no match runs on into the next."""
 
-    Every document ends with a symbol of its own, so no match runs on into the next.
-    """
-
-    def __init__(self, rows: pa.RecordBatch, items: _Items) -> None:
-        words = Words.of(utf8(rows["text"]), NOT_ALPHANUMERIC)
+    def __init__(self, texts: list[bytes]) -> None:
+        words = Words.of(texts, NOT_ALPHANUMERIC)
         coded = words.strings().dictionary_encode()
-        ends = len(coded.dictionary) + np.arange(len(rows))
-        self.rows, self.items, self.word_counts = rows, items, words.counts
-        self.bounds = words.bounds + np.arange(len(rows) + 1)
+        ends = len(coded.dictionary) + np.arange(len(texts))
+        self.dictionary, self.word_counts = coded.dictionary, words.counts
+        self.bounds = words.bounds + np.arange(len(texts) + 1)
         self.symbols = np.insert(coded.indices.to_numpy().astype(np.int64), words.bounds[1:], ends)
         self.suffixes = sort_by_doubling(self.symbols)
-        known = pc.index_in(items.words.dictionary, coded.dictionary).fill_null(-1).to_numpy()
+
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the word within it."""
+        row = np.searchsorted(self.bounds, positions, "right") - 1
+        return row, positions - self.bounds[row]
+
+
+class _Search:
+    """A block of the benchmark, spelled in the symbols of the shard in which it is searched."""
+
+    def __init__(self, shard: _Shard, items: _Items) -> None:
+        self.items, self.symbols, self.suffixes = items, shard.symbols, shard.suffixes
+        known = pc.index_in(items.words.dictionary, shard.dictionary).fill_null(-1).to_numpy()
         self.patterns = known[items.words.indices.to_numpy()]
 
     def longest(self, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -139,11 +155,6 @@ class _Shard:
             low, high = np.where(go_right, middle + 1, low), np.where(go_right, high, middle)
         return low
 
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the word within it."""
-        row = np.searchsorted(self.bounds, positions, "right") - 1
-        return row, positions - self.bounds[row]
-
     def _compare(self, positions: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words that corpus and pattern have in common, and the difference of the first that they do not."""
         common, sign = lengths.copy(), np.zeros(len(starts), np.int64)
@@ -156,64 +167,71 @@ class _Shard:
         return common, sign
 
 
-def _window_matches(shard: _Shard) -> list:
-    items = shard.items
-    found = np.flatnonzero(shard.longest(items.window.max(initial=_SEARCH_DEPTH))[0] >= items.window)
-    first = shard.bisect(found, items.window[found])
+def _matches_in_text(benchmark: DataFrame, rules: ContaminationRules) -> Column:
+    """A struct of the ``n_words`` of column ``text`` and its ``matches``, ordered by their start."""
+    search = partial(_matches_by_text, _write_blocks(benchmark, rules.block_bytes), rules.window)
+    return text_function(search, f"n_words long, matches {_MATCHES}", rules.shard_bytes)(F.col("text").cast("string"))
+
+
+def _matches_by_text(blocks: list[str], window: int, texts: list[bytes]) -> pa.Array:
+    shard = _Shard(texts)
+    found = [_window_matches(shard, _read_block(address, window)) for address in blocks]
+    positions = np.concatenate([np.empty(0, np.int64), *(positions for positions, _ in found)])
+    matches = pa.chunked_array([matches.cast(_MATCH) for _, matches in found], _MATCH).combine_chunks()
+    order = np.argsort(positions, kind="stable")
+    by_text = as_lists(np.searchsorted(positions[order], shard.bounds), matches.take(order))
+    return as_structs(n_words=shard.word_counts, matches=by_text)
+
+
+def _window_matches(shard: _Shard, items: _Items) -> tuple[np.ndarray, pa.Array]:
+    """The positions in the shard at which maximal matches start, and those matches."""
+    search = _Search(shard, items)
+    found = np.flatnonzero(search.longest(items.window.max(initial=_SEARCH_DEPTH))[0] >= items.window)
+    first = search.bisect(found, items.window[found])
     distinct = np.unique(items.item[found] << 32 | first, return_index=True)[1]
     found, first = found[distinct], first[distinct]
-    counts = shard.bisect(found, items.window[found], after=True) - first
+    counts = search.bisect(found, items.window[found], after=True) - first
     suffix, position = np.repeat(found, counts), shard.suffixes[ranges(first, counts)]
 
     # Windows that advance together in item and corpus are one match.
     order = np.lexsort((suffix, position - suffix))
     suffix, position = suffix[order], position[order]
     runs = run_bounds(position - suffix, suffix - np.arange(len(suffix)), items.item[suffix])
-    order = np.argsort(position[runs[:-1]], kind="stable")
-    suffix, position, windows = suffix[runs[order]], position[runs[order]], np.diff(runs)[order]
-    matches = as_structs(
+    suffix, position = suffix[runs[:-1]], position[runs[:-1]]
+    return position, as_structs(
         start=shard.locate(position)[1],
-        length=items.window[suffix] + windows - 1,
+        length=items.window[suffix] + np.diff(runs) - 1,
         item_id=items.ids.take(items.item[suffix]),
         item_start=items.offset[suffix],
     )
-    by_row = as_lists(np.searchsorted(position, shard.bounds), matches)
-    return [shard.rows["doc_id"], shard.rows["text_hash"], shard.word_counts, by_row]
 
 
-def _longest_by_item(shard: _Shard) -> list:
-    items = shard.items
-    lengths, positions = shard.longest()
-    best = np.lexsort((lengths, items.item))[run_bounds(items.item)[1:] - 1]
-    best = best[lengths[best] > 0]
-    row, start = shard.locate(positions[best])
-    return [items.ids.take(items.item[best]), lengths[best], items.offset[best], shard.rows["doc_id"].take(row), start]
+def _longest_by_item(blocks: list[str], rules: ContaminationRules, batches: Batches) -> Iterator[list]:
+    for rows in text_chunks(batches, rules.shard_bytes):
+        shard = _Shard(utf8(rows["text"]))
+        for address in blocks:
+            items = _read_block(address, rules.window)
+            lengths, positions = _Search(shard, items).longest()
+            best = np.lexsort((lengths, items.item))[run_bounds(items.item)[1:] - 1]
+            best = best[lengths[best] > 0]
+            row, start = shard.locate(positions[best])
+            yield [items.ids.take(items.item[best]), lengths[best], items.offset[best], rows["doc_id"].take(row), start]
 
 
-def _search(
-    documents: DataFrame, benchmark: DataFrame, rules: ContaminationRules, report: Callable[[_Shard], list], schema: str
-) -> DataFrame:
-    """What ``report`` says about every shard of the corpus and block of the benchmark."""
-
-    def search_shards(items: Broadcast, batches: Batches) -> Iterable[list]:
-        return (report(_Shard(rows, items.value)) for rows in text_chunks(batches, rules.shard_bytes))
-
-    texts = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-    passes = []
-    for block in _blocks(benchmark, rules.block_bytes):
-        items = documents.sparkSession.sparkContext.broadcast(_Items(block, rules.window))
-        passes.append(stored(map_batches(texts, partial(search_shards, items), schema), "benchmark-matches"))
-        items.destroy()
-    return reduce(DataFrame.union, passes)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many blocks as their measured size needs."""
+def _write_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Deal the distinct items by hash into as many blocks as their measured size needs, and give their addresses."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     size = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
-    count = size // block_bytes + 1
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), size // block_bytes + 1))
+    folder = scratch_folder(benchmark.sparkSession, "benchmark")
+    dealt.repartition("block").write.parquet(folder.path, partitionBy="block", compression="zstd")
+    return [(folder / name).qualified() for name in sorted(folder.children()) if name.startswith("block=")]
+
+
+@lru_cache(maxsize=1)
+def _read_block(address: str, window: int) -> _Items:
+    """A benchmark of one block is read only once by each Python worker."""
+    return _Items(read_parquet_folder(address), window)
 
 
 def _covered_words(matches: Column) -> Column:

@@ -80,6 +80,18 @@ def test_a_twentieth_is_enough_to_be_dropped(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([(2, below), (2, below), (None, None), (3, None)])
 
 
+def test_dropping_is_one_pass_without_a_shuffle_however_many_blocks(cluster_like):
+    items = [(number, numbered(f"w{number}x", 0, 20)) for number in range(30)]
+    rows = [(number, f"{text} tail" if number % 3 else "clean words") for number, text in items]
+    rules = ContaminationRules(block_bytes=400)
+    kept = drop_contaminated(documents(cluster_like, rows), benchmark(cluster_like, items), rules)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("over_texts(") == 1 and "Exchange" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 30, 3))
+    longest = longest_matches(documents(cluster_like, rows), benchmark(cluster_like, items), rules).collect()
+    assert {(row.doc_id, row.length) for row in longest} == {(number, 20) for number in range(30) if number % 3}
+
+
 def test_long_and_periodic_items(spark):
     long, periodic = numbered("w", 0, 20_000), "echo " * 20_000
     corpus, items = documents(spark, [(1, long), (2, periodic)]), benchmark(spark, [(7, long), (8, periodic)])

@@ -15,7 +15,7 @@ from seatwise.operators.lifecycle import with_lifetime
 from seatwise.plans.stages import is_stored, load_companies, load_months
 from seatwise.session import together
 from seatwise.settings import DEFAULTS, Settings
-from seatwise.sources.files import read_parquet, write_parquet
+from seatwise.sources.files import read_parquet, replacing, write_parquet
 from seatwise.sources.folders import output_folder
 from seatwise.sources.inputs import read_feeds, read_table
 from seatwise.sources.schemas import DETAILED_HISTORY, FEEDS, HEALTH_HISTORY, HISTORY_ACCOUNTS, PLAN_HISTORY
@@ -44,8 +44,7 @@ def monthly_health_history(
         if month is None:
             scores = as_stored(_load_history(spark, input_dir, settings), "month").select(DETAILED_HISTORY.columns)
             # Rebalancing gives each month a few well-sized files, and splits a month that is too large for one.
-            writer = scores.hint("rebalance", "month").write.partitionBy("month")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table.path)
+            replacing(scores.hint("rebalance", "month"), table, "month").parquet(table.path)
         else:
             first_day, months = month.replace(day=1), load_months(spark, input_dir)
             scores = history.health_as_of(companies, months, first_day, settings.health, settings.calendar)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
+from seatwise.errors import OutputError
 from seatwise.functions.text import DATE_FORMAT
 from seatwise.session import small_table
 from seatwise.sources.folders import Location
@@ -34,6 +36,9 @@ CSV_READ_OPTIONS = {
 # Fields may hold line breaks, so a CSV file is read by one task. This keeps every file small enough.
 _ROWS_PER_CSV_FILE = 2_000_000
 
+# How the names begin that Spark's writers leave in a table's folder, finished or not.
+_WRITER_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+
 
 def read_csv(location: Location, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV, failing on a wrong header or value. Without a schema, a first pass infers one."""
@@ -46,10 +51,17 @@ def csv_header(location: Location) -> list[str]:
     return location.spark.read.options(**CSV_READ_OPTIONS).csv(location.path).columns
 
 
+def replacing(frame: DataFrame, location: Location, *partition_by: str) -> DataFrameWriter:
+    """A writer for the next edition of a table. A place that holds anything but an earlier edition is refused."""
+    if location.exists():
+        _require_only_table(location, partition_by)
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
 def write_csv(frame: DataFrame, location: Location) -> DataFrame:
     """Replace a folder of headed CSV files, and return its rows as they read back."""
     options = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _ROWS_PER_CSV_FILE}
-    frame.write.mode("overwrite").options(**options).csv(location.path)
+    replacing(frame, location).options(**options).csv(location.path)
     return read_csv(location, frame.schema)
 
 
@@ -59,10 +71,20 @@ def read_parquet(location: Location, schema: StructType) -> DataFrame:
 
 def write_parquet(frame: DataFrame, location: Location) -> DataFrame:
     """Replace a folder of Parquet files, and return its rows as they read back."""
-    frame.write.mode("overwrite").parquet(location.path)
+    replacing(frame, location).parquet(location.path)
     return read_parquet(location, frame.schema)
 
 
 def write_report(report: str, location: Location) -> None:
     """Replace a folder with one text file that holds the report."""
-    small_table(location.spark, [(report,)], "report string").write.mode("overwrite").text(location.path)
+    replacing(small_table(location.spark, [(report,)], "report string"), location).text(location.path)
+
+
+def _require_only_table(location: Location, partition_by: Sequence[str]) -> None:
+    if not location.is_folder():
+        raise OutputError(f"{location.path} is a file that no job wrote; move it or write to another folder")
+    for name in location.children():
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            _require_only_table(location / name, partition_by[1:])
+        elif not name.startswith(_WRITER_NAMES):
+            raise OutputError(f"{location.path} holds {name}, which no job wrote; move it or write to another folder")

@@ -15,7 +15,7 @@ from seatwise.operators.csv_checks import (
     rejected,
     typed_lines,
 )
-from seatwise.sources.files import read_parquet
+from seatwise.sources.files import read_parquet, replacing
 from seatwise.sources.folders import Journal, Location, output_folder
 from seatwise.sources.schemas import SOURCE_TABLES
 from seatwise.sources.text_lines import numbered, stream_csv_lines
@@ -37,8 +37,8 @@ class CsvIngest(StreamJob):
         if self.has_result() and batch_id <= self._journal.latest()["batch"]:
             return
         lines = typed_lines(judge_lines(numbered(batch)))
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("destination")
-        writer.parquet((self.folder / "lines" / f"batch={batch_id}").path)
+        target = self.folder / "lines" / f"batch={batch_id}"
+        replacing(lines, target, "destination").parquet(target.path)
         self._journal.append({"batch": batch_id, "schema": lines.schema.jsonValue()})
 
     def has_result(self) -> bool:

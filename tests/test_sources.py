@@ -10,10 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seatwise.errors import InputError
+from seatwise.errors import InputError, OutputError
 from seatwise.plans.stages import load_months
 from seatwise.session import shared_folder, small_table
-from seatwise.sources.files import read_csv, write_csv
+from seatwise.sources.files import read_csv, replacing, write_csv
 from seatwise.sources.folders import Journal, Location, output_folder
 from seatwise.sources.inputs import check_schemas, read_table, stream_table
 from seatwise.sources.keyed_table import KeyedTable
@@ -25,6 +25,25 @@ from tests.tables import delivery, frame, header_of, write_tables
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
 
+@pytest.mark.parametrize("name", ["table", "table/notes.txt", "table/drafts/part-0.csv", "table/id=1/notes.txt"])
+def test_replacing_a_table_spares_what_no_job_wrote(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text("by hand")
+    rows, table = small_table(spark, [(1, 2)], "id long, seats long"), Location(spark, str(tmp_path / "table"))
+    with pytest.raises(OutputError, match="no job wrote"):
+        write_csv(rows, table)
+    with pytest.raises(OutputError, match="no job wrote"):
+        replacing(rows, table, "id").parquet(table.path)
+    assert (tmp_path / name).read_text() == "by hand"
+
+
+def test_a_partitioned_table_is_replaced_whole(spark, tmp_path):
+    table = Location(spark, str(tmp_path / "table"))
+    for edition in (1, 2):
+        replacing(small_table(spark, [(edition, 5)], "id long, seats long"), table, "id").parquet(table.path)
+    assert [row.id for row in spark.read.parquet(table.path).collect()] == [2]
+
+
 def test_csv_round_trip_keeps_any_text(spark, tmp_path):
     rng = random.Random(1)
     pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "🌿", "NA", "null", "\\N"]

@@ -39,6 +39,7 @@ from seatwise.llm.linking import Forest, link_within_groups
 from seatwise.llm.runtime import CHUNK_BYTES, Batches, ids_and_texts, map_batches, stored, text_chunks, utf8
 from seatwise.llm.set_sketch import REGISTERS, JointLikelihood, banding, set_sketches
 from seatwise.llm.words import Words
+from seatwise.session import broadcast_if_small
 
 _SKETCHES = "doc_id long, text_hash long, n_bytes long, n_shingles long, set_digest binary, registers binary"
 _ROW = ["doc_id", "text_hash"]
@@ -82,10 +83,19 @@ def group_near_duplicates(documents: DataFrame, rules: Similarity = Similarity()
 
 
 def drop_near_duplicates(documents: DataFrame, rules: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each group, once even if it is repeated, with all its columns as they are."""
-    surplus = stored(group_near_duplicates(documents, rules).where(~F.col("kept")).select(*_ROW), "duplicates")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    return rows.dropDuplicates(_ROW).join(surplus, _ROW, "left_anti").select("row.*")
+    """The row with the smallest id of each group, once even if it is repeated, with all its columns as they are.
+
+    Only rows that really repeat are collapsed. The others are not shuffled while the list of duplicates is small
+    enough to broadcast, and once beyond that.
+    """
+    counted = group_near_duplicates(documents, rules).groupBy(F.struct(*_ROW).alias("key"), "kept").count()
+    duplicates = stored(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "duplicates")
+    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    kept = rows.join(broadcast_if_small(duplicates.select("key")), "key", "left_anti")
+    if not (repeated := duplicates.where("kept")).isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:

@@ -107,3 +107,17 @@ def test_the_joint_estimate_is_close_and_registers_collide_as_often_as_sets_agre
 
 def test_bands_are_as_wide_as_the_miss_rate_allows():
     assert (banding(0.85, 1e-5), banding(0.8, 1e-5)) == ((36, 7), (42, 6))
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_duplicates(spark):
+    rng = random.Random(4)
+    rows = [(number, prose(rng, 60)) for number in range(20)]
+    kept = drop_near_duplicates(documents(spark, [*rows, (20, rows[3][1])]))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
+def test_dropping_without_a_broadcast_keeps_repeated_rows_once(cluster_like):
+    staying = [(1, "one text"), (3, "another"), (4, None), (None, "one text"), (None, None)]
+    kept = drop_near_duplicates(documents(cluster_like, [*staying, (2, "One text")] * 2 + [(5, "single")])).collect()
+    assert len(kept) == 6 and {row[:2] for row in kept} == {*staying, (5, "single")}

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from seatwise.llm.runtime import (
 )
 from seatwise.llm.suffix_sort import sort_by_doubling
 from seatwise.llm.words import NOT_ALPHANUMERIC, Words
+from seatwise.llm.worker_memory import step_cache
 from seatwise.sources.folders import scratch_folder
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
@@ -228,7 +229,7 @@ def _write_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
     return [(folder / name).qualified() for name in sorted(folder.children()) if name.startswith("block=")]
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def _read_block(address: str, window: int) -> _Items:
     """A benchmark of one block is read only once by each Python worker."""
     return _Items(read_parquet_folder(address), window)

@@ -25,6 +25,7 @@ from pyspark.sql.types import DataType, StructType
 
 from seatwise.errors import OutputError
 from seatwise.llm.arrays import run_bounds, slices_within
+from seatwise.llm.worker_memory import running
 from seatwise.sources.folders import Location, scratch_folder
 
 CHUNK_BYTES = 2**19
@@ -43,7 +44,8 @@ def text_function(
     arrow_type = to_arrow_type(data_type)
 
     def over_texts(column: pa.Array) -> pa.Array:
-        parts = [function(utf8(column[rows])) for rows in slices_within(_weights(column), chunk_bytes)]
+        with running(function):
+            parts = [function(utf8(column[rows])) for rows in slices_within(_weights(column), chunk_bytes)]
         return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
 
     return F.arrow_udf(over_texts, data_type)
@@ -54,7 +56,12 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
     _ship_library(frame.sparkSession.sparkContext)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    return frame.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), struct)
+
+    def over_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with running(function):
+            yield from _as_batches(function(batches), arrow_schema)
+
+    return frame.mapInArrow(over_partition, struct)
 
 
 def map_groups(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from seatwise.errors import JobError
 from seatwise.llm.arrays import as_blobs, bounds_of, from_blobs
 from seatwise.llm.runtime import utf8
 from seatwise.llm.words import Words
+from seatwise.llm.worker_memory import release_freed_memory, step_cache
 
 MEMORY_BYTES = 80 * 2**20
 _WORDS_PER_CALL = 2000
@@ -83,6 +83,8 @@ class Encoder:
         new = words.take(unknown)
         encoded = [self._encode_new(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        # The outgrown copies are too small ever to be used again.
+        release_freed_memory()
         return self._ids.take(places)
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
@@ -92,7 +94,7 @@ class Encoder:
         return as_blobs(bounds, np.array(encoding.ids, np.uint32))
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """One encoder for all tasks that a Python worker runs."""
+    """One encoder for all the encoding tasks that a Python worker runs in a row."""
     return Encoder(vocabulary)

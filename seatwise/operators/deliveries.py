@@ -6,14 +6,15 @@ downstream works on account-months instead, of which an account has no more than
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators.relational import stack
+from seatwise.operators.shares import in_bounded_shares
 from seatwise.sources.schemas import ACCOUNT_MONTH, FEEDS, PLAN_HISTORY, Feed
 
 Feeds = Mapping[Feed, DataFrame]
@@ -40,17 +41,16 @@ def delivered(feed: Feed) -> Column:
     return F.col(feed.version).isNotNull()
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
-    """Per account and month, each feed's latest delivery, whole and with its nulls.
+def latest_versions(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per account, month and any further keys ``within``, each feed's latest delivery, whole and with its nulls.
 
     The result has the columns of the input, so it can be stacked with later deliveries and reduced again:
-    batching, order and repeats make no difference. One ``max_by`` per measure, unlike one on a struct,
-    keeps this a hash aggregate that collapses a busy account before the shuffle.
+    batching, order and repeats make no difference. Most deliveries are the only one of their feed and month, so
+    reducing a large table where it is read would hold whole files in memory and save nothing. It is dealt by
+    account in bounded shares first, which the joins and windows by account that follow take over.
     """
-    latest = [
-        _latest(name, feed) for feed in feeds_in(deliveries) for name in (*measures_in(deliveries, feed), feed.version)
-    ]
-    return deliveries.groupBy(*ACCOUNT_MONTH).agg(*latest)
+    reduced = partial(_reduced, keys=[*ACCOUNT_MONTH, *within])
+    return reduced(in_bounded_shares(deliveries, "company_id", reduced))
 
 
 def account_months(feeds: Feeds) -> DataFrame:
@@ -71,6 +71,14 @@ def loaded_from(moment: datetime) -> Column:
     return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def _reduced(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``max_by`` per measure, unlike one on a struct, is a hash aggregate, which collapses a busy account early."""
+    latest = [
+        _latest(name, feed) for feed in feeds_in(deliveries) for name in (*measures_in(deliveries, feed), feed.version)
+    ]
+    return deliveries.groupBy(*keys).agg(*latest)
+
+
 @cache
 def _latest(name: str, feed: Feed) -> Column:
     return (F.max(name) if name == feed.version else F.max_by(name, feed.version)).alias(name)

@@ -76,6 +76,11 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return concurrently(spark, lambda step: step(), steps)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's guess at a table's size, as ``explain("cost")`` prints it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and say whether it is small enough to send to every executor.
 

@@ -9,6 +9,7 @@ from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from seatwise.specifications import statements, steps_of
 
@@ -55,6 +56,11 @@ def by_key(result: DataFrame, key: str = "company_id") -> dict[Any, Row]:
     return {row[key]: row for row in rows}
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task puts out."""
+    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def _same(a: Any, b: Any, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.operators.shares import ROWS_PER_TASK_SETTING
 from seatwise.plans.stages import load_health
 from seatwise.session import BROADCAST_LIMIT_SETTING, build_session, checkpointed
 from seatwise.settings import DEFAULTS
@@ -36,6 +37,14 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark: SparkSession) -> SparkSession:
+    """A session in which a task takes 100 rows, so that the test tables count as large."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -65,6 +65,27 @@ def activity(feed: Feed) -> Mapping[str, Column]:
     return {"avg_payment_delay": F.avg("payment_delay_days"), "payment_failures": F.sum("payment_failed")}
 
 
+def listed_activity(feed: Feed, months: Sequence[Column]) -> Mapping[str, Column]:
+    """The ``activity`` that the features read, from months that one row holds as structs, newest first, or as nulls."""
+
+    def added(name: str) -> Column:
+        return sum(F.zeroifnull(month[name].cast("double")) for month in months)
+
+    def mean(name: str) -> Column:
+        return F.try_divide(added(name), sum(month[name].isNotNull().cast("int") for month in months))
+
+    if feed is USAGE:
+        first = last = F.when(months[0]["month"].isNotNull(), months[0]["active_users"])
+        for month in months[1:]:
+            first = F.when(month["month"].isNotNull(), month["active_users"]).otherwise(first)
+        means = {"avg_active_users": mean("active_users"), "avg_features_used": mean("features_used")}
+        return {**means, "first_active_users": first, "last_active_users": last}
+    if feed is SUPPORT:
+        sums = {"tickets": added("tickets_raised"), "breaches": added("tickets_breached_sla")}
+        return {"avg_resolution_hours": mean("avg_resolution_hours"), **sums}
+    return {"avg_payment_delay": mean("payment_delay_days"), "payment_failures": added("payment_failed").cast("long")}
+
+
 def summarize_activity(recent: DataFrame, *more: Column, within: Sequence[str] = ()) -> DataFrame:
     """One row per id with the ``activity`` of every feed. It reuses the shuffle of ``recent_months``."""
     aggregates = [column for feed in feeds_in(recent) for column in named(activity(feed))]

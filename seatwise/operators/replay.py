@@ -2,71 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import ChainMap
+from collections.abc import Iterator
+from itertools import zip_longest
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatwise.operators.deliveries import Feeds
-from seatwise.operators.features import summarize_activity, with_features
+from seatwise.operators.deliveries import Feeds, delivered, latest_versions, stack_deliveries
+from seatwise.operators.features import listed_activity, with_features
 from seatwise.operators.health import is_at_risk, with_health
 from seatwise.operators.relational import stack
 from seatwise.settings import HealthRules
-from seatwise.sources.schemas import ACCOUNT_MONTH, FEEDS, PLAN_HISTORY
+from seatwise.sources.schemas import FEEDS, PLAN_HISTORY, Feed
+
+_UNSCORED = ("logins", "key_action_count", "invoice_amount", "plan_tier", "mrr")
 
-_SOURCES = (*FEEDS, PLAN_HISTORY)
-_UNSCORED = {"logins", "key_action_count", "invoice_amount", "plan_tier", "mrr"}
-_MEASURES = [name for feed in _SOURCES for name in feed.measures if name not in _UNSCORED]
+# Columns to add, step by step. Window steps alternate with row steps, so that several sweeps can share their passes.
+_Sweep = Iterator[dict[str, Column]]
 
 
 def weekly_scores(companies: DataFrame, feeds: Feeds, rules: HealthRules) -> DataFrame:
     """Each account's health at every ``run`` that brought it news. In between, its score cannot move.
 
     Runs are on Mondays at midnight. ``feeds`` includes the plan history, which gives the seats. Deliveries are
-    first cut to one version per month and run, so an account's versions are bounded by the calendar.
+    first cut to one row per month and run, so an account's rows are bounded by the calendar. They are sorted once
+    and swept in the order of the runs, carrying along only the months that count.
     """
+    run = F.col("run")
+    dated = {
+        feed: feeds[feed].drop(*_UNSCORED).withColumn("run", F.next_day(F.to_date("loaded_at"), "Monday"))
+        for feed in (*FEEDS, PLAN_HISTORY)
+    }
+    deliveries = stack_deliveries({feed: rows.dropna(subset="loaded_at") for feed, rows in dated.items()})
+    versions = latest_versions(stack([deliveries, companies.select("company_id").dropna()]), within=["run"])
 
-    def latest_months(source: int, n: int) -> Column:
-        run = F.col("run")
-        current = F.filter(f"source_{source}", lambda row: (row.since <= run) & ~(row.until <= run).eqNullSafe(True))
-        return F.slice(current, 1, n)
-
-    deliveries = stack(feeds[feed].withColumn("source", F.lit(number)) for number, feed in enumerate(_SOURCES))
-    source, plans = F.col("source"), _SOURCES.index(PLAN_HISTORY)
-    versions = (
-        deliveries.groupBy(*ACCOUNT_MONTH, source, F.next_day(F.to_date("loaded_at"), "Monday").alias("since"))
-        .agg(*[F.max_by(name, "loaded_at").alias(name) for name in _MEASURES])
-        .repartition("company_id")
-        .withColumn("until", F.lead("since").over(Window.partitionBy(*ACCOUNT_MONTH, source).orderBy("since")))
-    )
-    version = F.struct("month", "since", "until", source, *_MEASURES)
-    counts = (source != plans) | F.isnotnull("seats_licensed")
-    newest_first = [
-        F.sort_array(F.collect_list(F.when((source == number) & counts, version)), asc=False).alias(f"source_{number}")
-        for number in range(len(_SOURCES))
-    ]
-    seen = F.concat(*[latest_months(number, rules.recent_months) for number in range(plans)], latest_months(plans, 1))
-    recent = (
-        versions.groupBy("company_id")
-        .agg(F.collect_set("since").alias("runs"), *newest_first)
-        .join(companies, "company_id", "left_semi")
-        .withColumn("run", F.explode("runs"))
-        .select("company_id", "run", F.inline_outer(seen))
-        .withColumns({feed.version: F.when(source == number, F.col("since")) for number, feed in enumerate(FEEDS)})
-        .withColumns(dict.fromkeys(_UNSCORED, F.lit(None).cast("long")))
-    )
-    summary = summarize_activity(recent, F.max("seats_licensed").alias("seats_licensed"), within=["run"])
-    return with_health(with_features(summary), rules).select("company_id", "run", "health_score", "health_segment")
+    swept = _with_id_hash(versions)
+    sweeps = [_marks(), _seats(), *(_latest_months(feed, rules.recent_months) for feed in FEEDS)]
+    for step in zip_longest(*sweeps, fillvalue={}):
+        swept = swept.withColumns(dict(ChainMap(*step)))
+    activity = [listed_activity(feed, [*map(F.col, _places(feed, rules.recent_months))]) for feed in FEEDS]
+    summary = swept.where(F.col("is_account") & ~run.eqNullSafe(F.col("next_run")))
+    scores = with_health(with_features(summary.withColumns(dict(ChainMap(*activity)))), rules)
+    return scores.select("company_id", "run", "health_score", "health_segment")
 
 
 def alert_stretches(scores: DataFrame) -> DataFrame:
     """Each unbroken stretch of At-Risk runs: when it was raised and cleared, and its first and lowest score."""
-    in_order = Window.partitionBy("company_id").orderBy("run")
-    marked = scores.withColumns(
+    in_order = _by_account().orderBy("run")
+    marked = _with_id_hash(scores).withColumns(
         {"calm_runs": F.count_if(~is_at_risk()).over(in_order), "next_run": F.lead("run").over(in_order)}
     )
-    stretches = marked.where(is_at_risk()).groupBy("company_id", "calm_runs")
+    stretches = marked.where(is_at_risk()).groupBy("id_hash", "company_id", "calm_runs")
     return stretches.agg(
         F.min("run").alias("raised_on"),
         F.max_by("next_run", "run").alias("cleared_on"),
         F.min_by("health_score", "run").alias("first_score"),
         F.min("health_score").alias("lowest_score"),
-    ).drop("calm_runs")
+    ).drop("id_hash", "calm_runs")
+
+
+def _marks() -> _Sweep:
+    """The ``next_run``, and ``is_account``: an account's own row has no run, so it comes before its deliveries."""
+    yield {}
+    yield {"next_run": F.lead("run").over(_in_order()), "is_account": F.bool_or(F.isnull("run")).over(_earlier())}
+
+
+def _latest_months(feed: Feed, n: int) -> _Sweep:
+    """A feed's ``n`` latest months so far, each in its latest version so far.
+
+    Each place is a running maximum of the versions that reach it. Of two months, the older one moves on to the
+    next place; of two versions of one month, the older one drops out.
+    """
+    version, holder = f"{feed.topic}_version", f"{feed.topic}_holder"
+    measures = [name for name in feed.measures if name not in _UNSCORED]
+    same_month = F.equal_null(f"{version}.month", f"{holder}.month")
+    displaced = F.when(F.isnotnull(version) & F.isnotnull(holder) & ~same_month, F.least(version, holder))
+    yield {version: F.when(delivered(feed), F.struct("month", "run", *measures))}
+    for place in _places(feed, n):
+        yield {holder: F.max(version).over(_earlier())}
+        yield {place: F.greatest(version, holder), version: displaced}
+
+
+def _seats() -> _Sweep:
+    """The ``seats_licensed`` of the latest month whose latest version so far has any.
+
+    A running maximum will do for most versions. Those that a later blank withdraws are listed beside it.
+    """
+    run, has_seats, lasts = F.col("run"), F.isnotnull("seats_licensed"), F.isnull("plan.withdrawn_on")
+    so_far = _in_order().rowsBetween(Window.unboundedPreceding, 0)
+    ever = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    yield {"blank": F.when(delivered(PLAN_HISTORY) & ~has_seats, F.struct("month", run))}
+    yield {"blanks": F.collect_list("blank").over(ever)}
+    later_blanks = F.filter("blanks", lambda blank: blank["month"].eqNullSafe(F.col("month")) & (blank["run"] > run))
+    withdrawn_on = F.array_min(later_blanks)["run"].alias("withdrawn_on")
+    yield {"plan": F.when(has_seats, F.struct("month", run, "seats_licensed", withdrawn_on))}
+    yield {
+        "lasting": F.max(F.when(lasts, F.col("plan"))).over(so_far),
+        "passing": F.collect_list(F.when(~lasts, F.col("plan"))).over(ever),
+    }
+    in_force = F.filter("passing", lambda plan: (plan["run"] <= run) & (run < plan["withdrawn_on"]))
+    yield {"seats_licensed": F.greatest("lasting", F.array_max(in_force))["seats_licensed"]}
+
+
+def _places(feed: Feed, n: int) -> list[str]:
+    return [f"{feed.topic}_{number}" for number in range(1, n + 1)]
+
+
+def _with_id_hash(rows: DataFrame) -> DataFrame:
+    """Ids all start alike, which makes them slow to sort. Leading with their hash settles most comparisons."""
+    return rows.withColumn("id_hash", F.xxhash64("company_id"))
+
+
+def _by_account() -> WindowSpec:
+    return Window.partitionBy("id_hash", "company_id")
+
+
+def _in_order() -> WindowSpec:
+    return _by_account().orderBy("run", "month")
+
+
+def _earlier() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, -1)

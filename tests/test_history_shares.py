@@ -11,6 +11,7 @@ from tests.compare import assert_matches
 REPORTS = [
     "forward_churn_by_segment",
     "segment_forecast",
+    "segment_transitions",
 ]
 
 

@@ -12,6 +12,7 @@ REPORTS = [
     "forward_churn_by_segment",
     "segment_forecast",
     "segment_transitions",
+    "churn_lead_up",
 ]
 
 

@@ -152,7 +152,7 @@ def export_tokens(documents: DataFrame, output_dir: str, tokenizer_dir: str | No
     """
     spark = documents.sparkSession
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_tokens(documents, output_dir, Vocabulary.from_file(path, END_ID, by_word=True))
+    write_tokens(documents, output_dir, Vocabulary.from_file(path, END_ID, by_word=True, by_letters=True))
     return read_tokens(spark, output_dir).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

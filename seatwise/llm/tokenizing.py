@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from seatwise.errors import JobError
-from seatwise.llm.arrays import as_blobs, bounds_of, from_blobs
-from seatwise.llm.runtime import utf8
+from seatwise.llm.arrays import as_blobs, bounds_of, from_blobs, ranges
+from seatwise.llm.word_memory import WordMemory
 from seatwise.llm.words import Words
-from seatwise.llm.worker_memory import release_freed_memory, step_cache
+from seatwise.llm.worker_memory import step_cache
 
 MEMORY_BYTES = 80 * 2**20
 _WORDS_PER_CALL = 2000
+_IS_MARK = bytes(code in b".,;:!?" for code in range(256))
+_END_OF_CYRILLIC = 0x500
 _PROBE = "It's  a\tTest,\n of 12 words . "
 
 
@@ -27,20 +29,30 @@ class Vocabulary:
 
     ``by_word`` states that the tokenizer drops white space and never looks across it. Each distinct word is
     then encoded only once, which gives the same ids several times faster.
+
+    ``by_letters`` states in addition that it starts afresh at punctuation after a letter, and that the last token
+    of every run of letters carries its end-of-word suffix. A word is then the same one whatever mark follows it,
+    and words of letters are encoded without the cost of tracking offsets.
     """
 
     definition: str
     end_id: int
     by_word: bool = False
+    by_letters: bool = False
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Vocabulary:
-        vocabulary = cls(Path(path).read_text("utf-8"), end_id, by_word)
+    def from_file(cls, path: str, end_id: int, by_word: bool = False, by_letters: bool = False) -> Vocabulary:
+        vocabulary = cls(Path(path).read_text("utf-8"), end_id, by_word, by_letters)
         if by_word:
             tokenizer = Tokenizer.from_str(vocabulary.definition)
             apart = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
             if apart.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
                 raise JobError(f"{path} encodes white space, so it cannot be applied word by word")
+            if by_letters:
+                pieces = _with_marks_apart(Words.of([_PROBE.encode()], lower=False)).strings().to_pylist()
+                parted = tokenizer.encode(b" ".join(pieces).decode(), add_special_tokens=False)
+                if parted.ids != apart.ids or not _word_ends(tokenizer).any():
+                    raise JobError(f"{path} does not mark the end of each run of letters")
         return vocabulary
 
 
@@ -52,7 +64,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._memory = WordMemory(MEMORY_BYTES)
+        self._ends_word = _word_ends(self._tokenizer) if vocabulary.by_letters else None
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order, end ids included."""
@@ -66,30 +79,37 @@ class Encoder:
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, lower=False)
+        if self._vocabulary.by_letters:
+            words = _with_marks_apart(words)
         coded = words.strings().dictionary_encode()
-        bounds, ids = from_blobs(self._look_up(coded.dictionary).take(coded.indices), np.uint32)
-        return bounds[words.bounds], ids
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full memory keeps its older half, where the frequent words are."""
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        # Hashing the chunk's few words and probing with the many remembered ones is faster than the reverse.
-        among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        remembered, places = np.flatnonzero(among_words >= 0), np.full(len(words), -1)
-        places[among_words[remembered]] = remembered
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        encoded = [self._encode_new(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        # The outgrown copies are too small ever to be used again.
-        release_freed_memory()
-        return self._ids.take(places)
+        codes, examples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+        examples[codes] = np.arange(len(codes))
+        hashes = replace(words, starts=words.starts[examples], lengths=words.lengths[examples]).hashes()
+        bounds, ids = from_blobs(self._memory.ids_of(coded.dictionary, hashes, self._encode_new), np.uint32)
+        counts = np.diff(bounds)[codes]
+        return bounds_of(counts)[words.bounds], ids[ranges(bounds[codes], counts)]
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in utf8(words)]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        parts = [self._encode_some(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    def _encode_some(self, words: pa.Array) -> pa.Array:
+        strings = np.array([word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)], object)
+        if not self._vocabulary.by_letters:
+            return self._encode_apart(strings.tolist())
+        mixed = ~np.fromiter(map(str.isalpha, strings), bool)
+        parts = [self._encode_joined(strings[~mixed].tolist()), self._encode_apart(strings[mixed].tolist())]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(mixed, kind="stable")))
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """Each word of letters has at least one end. As many ends as words means that each has exactly one."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return as_blobs(np.append(0, ends), ids) if len(ends) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return as_blobs(bounds, np.array(encoding.ids, np.uint32))
 
@@ -98,3 +118,34 @@ class Encoder:
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """One encoder for all the encoding tasks that a Python worker runs in a row."""
     return Encoder(vocabulary)
+
+
+def _with_marks_apart(words: Words) -> Words:
+    """Start a new word at every punctuation mark that follows a letter."""
+    data = np.frombuffer(words.data, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(words.data.translate(_IS_MARK), bool))
+    cuts = marks[_letter_endings()[data[marks - 2], data[marks - 1]]]
+    next_word = np.searchsorted(words.starts, cuts)
+    starts = np.insert(words.starts, next_word, cuts)
+    ends = np.insert(words.starts + words.lengths, next_word - 1, cuts)
+    bounds = words.bounds + np.searchsorted(next_word, words.bounds, "right")
+    return replace(words, starts=starts, lengths=ends - starts, bounds=bounds)
+
+
+@cache
+def _letter_endings() -> np.ndarray:
+    """Whether two bytes end in a Latin, Greek or Cyrillic letter. İ is left out: in lower case its dot joins a mark."""
+    endings = np.zeros((256, 256), bool)
+    for letter in map(chr, range(_END_OF_CYRILLIC)):
+        if letter.isalpha() and letter.lower().isalpha():
+            *lead, last = letter.encode()
+            endings[lead or slice(None), last] = True
+    return endings
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token carries the end-of-word suffix."""
+    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(max(ids.values()) + 1, bool)
+    ends[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
+    return ends

@@ -3,18 +3,20 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from seatwise.errors import InputError, JobError, OutputError
 from seatwise.llm import tokenizing
 from seatwise.llm.token_files import Layout, TokenFile, read_tokens, write_tokens
 from seatwise.llm.tokenizing import Encoder, Vocabulary, encoder_for
+from seatwise.llm.words import Words
 from tests.llm.corpus import documents, prose
 
 WORD_LEVEL = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -27,6 +29,11 @@ def vocabulary():
     return Vocabulary.from_file(WORD_LEVEL, end_id=2, by_word=True)
 
 
+@pytest.fixture(scope="module")
+def by_letters():
+    return Vocabulary.from_file(WORD_LEVEL, end_id=2, by_word=True, by_letters=True)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(WORD_LEVEL)
@@ -51,6 +58,55 @@ def test_forgetting_words_changes_no_id(vocabulary, tokenizer, monkeypatch):
         assert encoder.encode([text.encode()])[1].tolist() == ids_of(tokenizer, text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*TRICKY, *",;:!?é語\u0958"])).map("".join) | st.text(), min_size=1))
+def test_encoding_by_letters_equals_encoding_whole_texts(by_letters, tokenizer, texts):
+    counts, ids = encoder_for(by_letters).encode([text.encode() for text in texts])
+    expected = [ids_of(tokenizer, text) for text in texts]
+    assert (counts.tolist(), ids.tolist()) == (list(map(len, expected)), sum(expected, []))
+
+
+def test_a_mark_after_any_early_character_keeps_its_ids(by_letters, tokenizer):
+    texts = [f"{chr(code)}, a{chr(code)}.b:{chr(code)}" for code in range(0x1000)]
+    counts, ids = Encoder(by_letters).encode([text.encode() for text in texts])
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [ids_of(tokenizer, text) for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(by_letters, tokenizer):
+    encoder = Encoder(by_letters)
+    library = encoder._tokenizer = Mock(wraps=tokenizer)
+    for text in ("seat, seat.", "seat! seat"):
+        assert encoder.encode([text.encode()])[1].tolist() == ids_of(tokenizer, text)
+    assert str(library.mock_calls).count("seat") == 1
+
+
+def test_a_short_text_costs_the_same_however_many_words_are_remembered(vocabulary):
+    encoder, pool = Encoder(vocabulary), pa.default_memory_pool()
+    encoder.encode([b" ".join(b"%d" % number for number in range(20_000))])
+    before = pool.total_bytes_allocated()
+    encoder.encode([b"7 seats"])
+    assert pool.total_bytes_allocated() - before < 100_000
+
+
+@pytest.mark.parametrize("memory_bytes", [0, 2000, 2**20])
+def test_equal_hashes_and_words_beyond_the_memory_change_no_id(by_letters, tokenizer, monkeypatch, memory_bytes):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", memory_bytes)
+    monkeypatch.setattr(Words, "hashes", lambda words: words.lengths.astype(np.uint64) << np.uint64(40))
+    rng, encoder = random.Random(3), Encoder(by_letters)
+    # The broken UTF-8 is made up for the test.
+    for text in [b"", b"ab" * 3000, b"cut\xc3, a.\xff", *(prose(rng, 100).encode() for _ in range(4))] * 2:
+        assert encoder.encode([text])[1].tolist() == ids_of(tokenizer, text.decode(errors="replace"))
+
+
+def test_a_tokenizer_without_word_ends_is_not_applied_by_letters(tmp_path):
+    unmarked = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    unmarked.pre_tokenizer = pre_tokenizers.Whitespace()
+    unmarked.save(str(tmp_path / "unmarked.json"))
+    with pytest.raises(JobError, match="run of letters"):
+        Vocabulary.from_file(str(tmp_path / "unmarked.json"), 2, by_word=True, by_letters=True)
+
+
 @pytest.mark.parametrize(
     "path, end_id, layout",
     [(WORD_LEVEL, 2, Layout()), (WORD_LEVEL, 0, Layout(1001, plane_bits=1)), (BYTE_LEVEL, 2**32 - 1, Layout(300))],
